@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.period import Period
-from retailflow.schemas import BIGINT, only, record
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import Spread, Table, empty_frame
+from retailflow.sources.tables import Spread, Table
 
 FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_counts(table: Table) -> DataFrame:
-    """The number of `files` and their `bytes` in each partition, from the listing alone."""
-    schema = record(record(length=BIGINT), only(table.stored_schema, *table.partition_columns))
-    if table.exists():
-        listing = table.spark.read.format("binaryFile").schema(schema).load(table.path)
-    else:
-        listing = empty_frame(table.spark, schema)
-    return listing.groupBy(*table.partition_columns).agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes")
+    """The number of `files` that hold rows in each partition, and their `bytes`. Reads no column."""
+    return (
+        _with_place_in_file(table)
+        .where(F.col("_row") == 0)
+        .groupBy(*table.partition_columns)
+        .agg(F.count("*").alias("files"), F.sum("_file_bytes").alias("bytes"))
     )
 
 
@@ -51,9 +48,16 @@ def compact(
     (task_count,) = plan.agg(F.sum("_tasks")).first()
     if task_count:
         # Dealing rows out by their place in the source file is even, and the same on a retry.
-        turn = F.col("_metadata.file_size") + F.col("_metadata.row_index")
-        rows = source.read_stored().where(chosen).withColumn("_turn", turn)
-        task = (F.col("_last_task") - F.col("_turn") % F.col("_tasks")).cast("int")
-        dealt = rows.join(plan, partition == F.col("_partition")).repartitionById(task_count, task)
-        target.replace(dealt)
+        turn = F.col("_file_bytes") + F.col("_row")
+        task = (F.col("_last_task") - turn % F.col("_tasks")).cast("int")
+        rows = _with_place_in_file(source).where(chosen).join(plan, partition == F.col("_partition"))
+        target.replace(rows.repartitionById(task_count, task))
     return target
+
+
+def _with_place_in_file(table: Table) -> DataFrame:
+    origin = {"_file_bytes": "_metadata.file_size", "_row": "_metadata.row_index"}
+    has_files = table.exists()
+    return table.read_stored().withColumns(
+        {name: F.col(field) if has_files else F.lit(0) for name, field in origin.items()}
+    )

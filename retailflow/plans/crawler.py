@@ -72,10 +72,8 @@ def crawl_table(spark: SparkSession, database: str, folder: str) -> Crawl:
             clauses = " ".join(_partition_clause(folder, keys, path) for path in paths)
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
     else:
-        declared = [f"{quoted(key)} {PARTITION_TYPES.get(key, 'string')}" for key in keys]
         catalog.create_database(spark, database)
-        catalog.create_table(spark, name, folder, [*map(_declaration, columns), *declared], keys)
-        spark.catalog.recoverPartitions(name)
+        _declare(spark, name, folder, columns, keys)
     log.info("%s: registered %d new partitions", name, len(new))
     return Crawl(table, [_values(path) for path in new], columns)
 
@@ -85,6 +83,17 @@ def deprecated_columns(spark: SparkSession, database: str, table: str) -> list[s
     return [field.name for field in schema if _is_deprecated(field)]
 
 
+def _declare(
+    spark: SparkSession, name: str, folder: str, columns: StructType, keys: list[str]
+) -> None:
+    declared = [_declaration(field) for field in columns]
+    declared += [f"{quoted(key)} {PARTITION_TYPES.get(key, 'string')}" for key in keys]
+    # Declared straight on a folder that a stream writes, a table would lose its partition keys.
+    catalog.create_table(spark, name, f"{folder}/_unused", declared, keys)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+    spark.catalog.recoverPartitions(name)
+
+
 def _update_columns(spark: SparkSession, name: str, found: StructType, keys: list[str]) -> None:
     known = {field.name: field for field in spark.table(name).schema if field.name not in keys}
     for field in found:

@@ -31,7 +31,6 @@ def create_table(
     spark: SparkSession, name: str, path: str, columns: Sequence[str], partition_by: Sequence[str]
 ) -> None:
     """Declare an external Parquet table, unless it exists. Dropping it leaves its files alone."""
-    files.make_folder(spark, path)
     keys = ", ".join(map(quoted, partition_by))
     partitioning = f"PARTITIONED BY ({keys})" if keys else ""
     spark.sql(

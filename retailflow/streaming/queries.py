@@ -104,7 +104,7 @@ def stream_dedupe_purchases(
     """The purchase events of the topic that were not landed before, each once."""
     with _job(spark, data_dir, output_dir) as (streams, data, lake):
         decoded = ingest.decoded_stream(data.topics, PURCHASE_TOPIC)
-        passed = screening.pass_new_purchases(streams, decoded, data.landed_purchases(), lake)
+        passed = screening.pass_new_purchases(streams, decoded, lake, data.landed_purchases())
     return passed.read().select(
         "event_id",
         *POSITION.names,

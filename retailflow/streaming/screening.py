@@ -9,7 +9,7 @@ from retailflow.functions.clock import parse_instant
 from retailflow.functions.labels import first_match
 from retailflow.operators.decode import decode_json
 from retailflow.operators.dedupe import LOG_ORDER, first_per_key
-from retailflow.operators.joins import union_labelled, without_known
+from retailflow.operators.joins import union_all, union_labelled, without_known
 from retailflow.session import run_together
 from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import cached
@@ -61,9 +61,9 @@ def unidentified_purchases(lake: Lake) -> Table:
 
 
 def pass_new_purchases(
-    streams: Streams, decoded: DataFrame, landed: DataFrame, lake: Lake
+    streams: Streams, decoded: DataFrame, lake: Lake, landed: DataFrame | None = None
 ) -> Table:
-    """Append the first record to arrive of each event id that `landed` does not hold.
+    """Append the first record to arrive of each event id, except ids that `landed` before.
 
     The output table is itself the memory of seen ids. That memory has no horizon, a replayed
     batch finds its own rows and adds nothing, and unlike `dropDuplicates` the survivor is not an
@@ -74,7 +74,7 @@ def pass_new_purchases(
 
     def pass_on(batch: DataFrame) -> None:
         firsts = first_per_key(batch.dropna(subset="event_id"), ["event_id"], ARRIVAL_ORDER)
-        seen = landed.select("event_id").union(passed.read().select("event_id"))
+        seen = passed.read() if landed is None else union_all([passed.read(), landed])
         passed.append(without_known(firsts, seen, ["event_id"]))
 
     def set_aside(batch: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import union_labelled
-from retailflow.sources import catalog
+from retailflow.sources import catalog, files
 from retailflow.sources.tables import Spread, Table, by_hash_of, store
 from retailflow.warehouse.model import (
     ALL_TABLES,
@@ -57,6 +57,7 @@ class Warehouse:
         catalog.create_database(self.spark, self.database)
         for model in models:
             table = self.table(model)
+            files.make_folder(self.spark, table.path)
             catalog.create_table(
                 self.spark,
                 catalog.qualified(self.database, model.name),
