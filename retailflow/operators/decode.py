@@ -23,14 +23,17 @@ def decode_json(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     def outcome(event, error):
         return F.struct(event.alias("event"), F.lit(error).cast("string").alias("decode_error"))
 
+    salvaged = json_text.parse_leniently(text, schema)
     decoded = (
         F.when(json_text.is_flawless(parsed), outcome(json_text.framed_value(parsed), None))
-        .when(json_text.is_object(text), outcome(json_text.parse_leniently(text, schema), WRONG_TYPE))
+        .when(json_text.is_object(text), outcome(salvaged, WRONG_TYPE))
         .otherwise(outcome(F.lit(None), MALFORMED))
     )
+    # A projection that parses JSON is compiled, whereas a generator that does is interpreted.
     return (
         rows.withColumn("_parsed", json_text.parse_framed(text, schema))
-        .withColumn("_decoded", once(decoded))
+        .withColumn("_decoded", decoded)
+        .withColumn("_decoded", once(F.col("_decoded")))
         .select(*rows.columns, "_decoded.event.*", "_decoded.decode_error")
     )
 

@@ -7,10 +7,10 @@ WITH record_lines AS (
     FROM record_lines GROUP BY ALL
 ), checks AS (
     SELECT kafka_partition, kafka_offset, 'final_price' AS rule_name, line_index, order_id,
-        line_total AS stated, due AS expected
+        line_total AS stated, due::DECIMAL(38, 12) AS expected
     FROM record_lines
     UNION
-    SELECT kafka_partition, kafka_offset, rule_name, -1, order_id, stated, expected
+    SELECT kafka_partition, kafka_offset, rule_name, -1, order_id, stated, expected::DECIMAL(38, 12)
     FROM purchase_rows LEFT JOIN line_sums USING (kafka_partition, kafka_offset), LATERAL (VALUES
         ('subtotal', exact_subtotal, coalesce(amount, 0)),
         ('item_count', item_count, coalesce(units, 0)),
