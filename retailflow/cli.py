@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.config import Config
-from retailflow.deployment import LIVE_TABLES, REPORTS, Deployment
+from retailflow.deployment import Deployment
+from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MODELS, REPORTS
 from retailflow.session import build_session
 from retailflow.sources.lake import PROCESSED_LAYOUTS
 
@@ -29,14 +30,20 @@ _COMMANDS = {
     Deployment.track: {"table": {"choices": LIVE_TABLES}, **_ONCE},
     Deployment.crawl: {"layer": {"choices": ["processed", "curated"]}},
     Deployment.curate: {"day": _DAY},
+    Deployment.curate_arrivals: {},
     Deployment.backfill: {**_DAYS, "--name": {"default": "backfill"}},
     Deployment.load_warehouse: {"--accounts": {}, "--products": {}},
+    Deployment.update_warehouse: {"since": _DAY},
     Deployment.reload_sales: _DAYS,
     Deployment.load_exports: {"folder": {}},
     Deployment.compact: {"table": {"choices": PROCESSED_LAYOUTS}, "target_root": {}, **_DAYS},
     Deployment.republish: {"--folder": {}},
     Deployment.replay_dead_letters: {"--folder": {}},
     Deployment.report: {"name": {"choices": REPORTS}, "--today": _DAY},
+    Deployment.analyze: {"name": {"choices": ANALYSES}},
+    Deployment.audit: {"name": {"choices": AUDITS}},
+    Deployment.validate: {},
+    Deployment.train: {"name": {"choices": MODELS}, "day": _DAY},
     Deployment.sql: {"statement": {}},
 }
 
@@ -55,7 +62,8 @@ def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    command, config_file, rows = options.pop("command"), options.pop("config"), options.pop("rows")
+    command, config_file = options.pop("command"), options.pop("config")
+    rows, result_folder = options.pop("rows"), options.pop("save")
     if command == "list":
         for name, query in dataset_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -75,7 +83,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         deployment = Deployment(spark, Config.load(config_file))
         result = getattr(deployment, command.replace("-", "_"))(**options)
-    if result is not None:
+    if result is not None and result_folder:
+        result.write.parquet(result_folder)
+    elif result is not None:
         result.show(rows, truncate=False)
 
 
@@ -83,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="retailflow", description="Retail event analytics.")
     parser.add_argument("--config", metavar="FILE", help="the deployment's TOML settings")
     parser.add_argument("--rows", type=int, default=100, help="how many result rows to print")
+    parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for method, arguments in _COMMANDS.items():
         description = inspect.getdoc(method)

@@ -1,7 +1,8 @@
 """The settings of one deployment, shared by all of its jobs."""
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,13 @@ class Config:
     trigger_interval: str = "30 seconds"
     records_per_trigger: int = 50_000
     files_per_trigger: int | None = None
+    publish_bytes_per_trigger: int = 128 * 1024 * 1024
+    window_lateness: str | None = None
     processed_database: str = "retail_processed"
     curated_database: str = "retail_curated"
     warehouse_database: str = "retail"
+    broker_topics: Mapping[str, str] = field(default_factory=dict)
+    broker_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if (self.topic_folder is None) == (self.bootstrap_servers is None):
@@ -42,12 +47,20 @@ class Config:
         """`starting_offsets` is where a broker is read from when a job has no checkpoint yet."""
         if self.topic_folder:
             return TopicFolder(spark, self.topic_folder, self.files_per_trigger)
-        return Broker(spark, self.bootstrap_servers, starting_offsets, self.records_per_trigger)
+        return Broker(
+            spark,
+            self.bootstrap_servers,
+            starting_offsets,
+            self.records_per_trigger,
+            self.broker_topics,
+            self.broker_options,
+        )
 
     def outbox_stream(self, spark: SparkSession) -> DataFrame:
         if self.outbox is None:
             raise ValueError("Publishing needs the outbox setting")
-        return stream_files(spark, self.outbox, OUTBOX, self.files_per_trigger)
+        size_limit = self.publish_bytes_per_trigger if self.bootstrap_servers else None
+        return stream_files(spark, self.outbox, OUTBOX, self.files_per_trigger, size_limit)
 
     def lake(self, spark: SparkSession) -> Lake:
         return Lake(spark, self.lake_root, self.processed_database)

@@ -2,59 +2,22 @@
 
 import datetime as dt
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow import schemas
 from retailflow.config import Config
+from retailflow.operators.joins import union_labelled
 from retailflow.period import Period
 from retailflow.plans import compaction, crawler, curation, end_to_end, exports, publishing
-from retailflow.reports import finance, sales, traffic
+from retailflow.quality import validation
+from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MODELS, REPORTS
 from retailflow.sources.lake import Lake
 from retailflow.sources.topics import TopicFolder, Topics
-from retailflow.streaming import (
-    checkouts,
-    counters,
-    ingest,
-    screening,
-    trending,
-    users,
-    visits,
-    windows,
-)
+from retailflow.streaming import ingest
 from retailflow.streaming.runtime import Streams, running
-from retailflow.warehouse import loads, model
-
-# Each report and live table: its function, and the names of the inputs that the function takes.
-REPORTS = {
-    "daily_revenue_trend": (sales.revenue_trend, ["lake"]),
-    "top_products": (sales.top_products, ["lake"]),
-    "city_revenue": (sales.top_cities, ["lake"]),
-    "payment_method_breakdown": (sales.payment_methods, ["lake"]),
-    "coupon_effectiveness": (sales.coupons, ["lake"]),
-    "customer_segment_summary": (sales.segments, ["lake", "dim_user"]),
-    "device_channel_revenue": (sales.device_channels, ["lake"]),
-    "device_channel_revenue_once": (sales.device_channels_once, ["lake"]),
-    "conversion_funnel": (traffic.funnel, ["lake"]),
-    "hourly_traffic": (traffic.hourly, ["lake"]),
-    "ab_test_results": (traffic.variants, ["lake"]),
-    "daily_revenue_growth": (finance.revenue_growth, ["daily_sales"]),
-    "month_to_date_revenue": (finance.month_to_date, ["daily_sales"]),
-    "category_contribution": (finance.category_shares, ["category_performance"]),
-    "top_customers": (finance.top_customers, ["fact_orders", "dim_user"]),
-}
-LIVE_TABLES = {
-    "closed_sales": (windows.append_closed_sales, ["live_purchases"]),
-    "estimated_funnel": (windows.track_estimated_funnel, ["live_activity"]),
-    "payment_failures": (windows.track_payment_failures, ["live_purchases"]),
-    "trending_products": (trending.track_trending, ["live_activity", "dim_product"]),
-    "checkouts": (checkouts.track_checkouts, ["live_activity", "live_purchases"]),
-    "visits": (visits.track_visits, ["live_activity"]),
-    "users": (users.track_users, ["live_activity", "dim_user"]),
-    "new_purchases": (screening.pass_new_purchases, ["decoded_purchases"]),
-    "quarantine": (screening.split_unusable, ["topics"]),
-    "send_counts": (counters.track_sends, ["topics"]),
-}
+from retailflow.warehouse import loads, model, updates
 
 
 class Deployment:
@@ -79,7 +42,7 @@ class Deployment:
     def ingest(self, once: bool = False) -> None:
         """Stream both topics into the raw, processed and windowed tables."""
         with self._streams(once) as streams:
-            ingest.ingest_lake(streams, self.topics, self.lake)
+            ingest.ingest_lake(streams, self.topics, self.lake, self.config.window_lateness)
 
     def ingest_processed(self, once: bool = False) -> None:
         """Stream both topics from their start into the processed tables only.
@@ -106,6 +69,11 @@ class Deployment:
         """Check and summarise one day, and replace it in the warehouse."""
         return curation.run_daily(self.lake, self.lake, self.warehouse, day)
 
+    def curate_arrivals(self) -> None:
+        """Curate and load the days that have gained events since this last ran."""
+        with self._streams(once=True) as streams:
+            end_to_end.curate_arrivals(streams, self.lake, self.warehouse)
+
     def backfill(
         self, first: dt.date | None = None, last: dt.date | None = None, name: str = "backfill"
     ) -> DataFrame:
@@ -121,6 +89,10 @@ class Deployment:
         seeds = read(accounts, schemas.USER_ACCOUNT), read(products, schemas.CATALOG_PRODUCT)
         return loads.load_star(self.warehouse, self.lake, *seeds)
 
+    def update_warehouse(self, since: dt.date) -> None:
+        """Merge the events of recent days into the dimensions and facts."""
+        updates.update_star(self.warehouse, self.lake, since)
+
     def reload_sales(self, first: dt.date | None = None, last: dt.date | None = None) -> None:
         """Repair a range of days in the warehouse's sales summary."""
         self.warehouse.create()
@@ -132,7 +104,11 @@ class Deployment:
         exports.load_exports(files, f"{self.lake.root}/imported")
 
     def compact(
-        self, table: str, target_root: str, first: dt.date | None = None, last: dt.date | None = None
+        self,
+        table: str,
+        target_root: str,
+        first: dt.date | None = None,
+        last: dt.date | None = None,
     ) -> None:
         """Copy a processed table, or some of its days, into large files in another lake."""
         period = Period(first, last) if first or last else None
@@ -154,6 +130,31 @@ class Deployment:
         build, inputs = REPORTS[name]
         return build(*map(self._input, inputs), today or dt.datetime.now(dt.UTC).date())
 
+    def analyze(self, name: str) -> DataFrame:
+        """Run an analysis of shopper behavior over all history."""
+        build, inputs = ANALYSES[name]
+        return build(*map(self._input, inputs))
+
+    def audit(self, name: str) -> DataFrame:
+        """Run a data quality audit over all history."""
+        build, inputs = AUDITS[name]
+        return build(*map(self._input, inputs))
+
+    def validate(self) -> DataFrame:
+        """Split the raw tables into passing and failing records, and count the violations."""
+        violations = {
+            topic: validation.validate(
+                landed, validation.RULES[topic], f"{self.lake.root}/validated/{topic}"
+            )
+            for topic, landed in self.lake.landed().items()
+        }
+        return union_labelled("topic", violations).groupBy("topic", "field", "problem").count()
+
+    def train(self, name: str, day: dt.date) -> DataFrame:
+        """Train a model as of a day, save it in the lake's `models` layer, and apply it."""
+        fit, inputs = MODELS[name]
+        return fit(*map(self._input, inputs), day, f"{self.lake.root}/models")
+
     def sql(self, statement: str) -> DataFrame:
         """Bring the catalog up to date, then run a SQL statement on its tables."""
         self.crawl("processed")
@@ -173,16 +174,18 @@ class Deployment:
         return self.topics
 
     def _input(self, name: str):
-        match name:
-            case "lake":
-                return self.lake
-            case "topics":
-                return self.topics
-            case "live_activity":
-                return ingest.activity_stream(self.topics)
-            case "live_purchases":
-                return ingest.purchase_stream(self.topics)
-            case "decoded_purchases":
-                return ingest.decoded_stream(self.topics, schemas.PURCHASE_TOPIC)
-        (table,) = (table for table in model.ALL_TABLES if table.name == name)
-        return self.warehouse.read(table)
+        lake, topics = self.lake, self.topics
+        sources = {
+            "lake": lambda: lake,
+            "landed": lake.landed,
+            "activity": lake.activity,
+            "purchases": lake.purchases,
+            "lines": lake.order_items,
+            "topics": lambda: topics,
+            "live_activity": partial(ingest.activity_stream, topics),
+            "live_purchases": partial(ingest.purchase_stream, topics),
+            "decoded_activity": partial(ingest.decoded_stream, topics, schemas.ACTIVITY_TOPIC),
+            "decoded_purchases": partial(ingest.decoded_stream, topics, schemas.PURCHASE_TOPIC),
+            **{table.name: partial(self.warehouse.read, table) for table in model.ALL_TABLES},
+        }
+        return sources[name]()

@@ -1,20 +1 @@
 """Column expressions. All are built from Spark's own functions and run inside the JVM."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def once(expression: Column) -> Column:
-    """Evaluate a costly expression exactly once per row.
-
-    Catalyst pushes a filter below a projection by pasting the projected expression into every
-    place where the filter names it, so one parse can turn into a dozen. Filters on the output of
-    a generator stay above it, while filters on other columns still reach the scan.
-    """
-    return F.explode(F.array(expression))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retailflow.functions import ColumnOrName, as_column
+from retailflow.functions.columns import ColumnOrName, as_column
 
 _LOCAL_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _WITH_OFFSET = _LOCAL_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"
@@ -20,10 +20,11 @@ def parse_instant(text: ColumnOrName) -> Column:
     """An ISO-8601 date and time as an instant (UTC if it has no offset); null for other text.
 
     The shape is checked first because a bare cast also accepts "2025" or a time without a date.
+    The usual offset is spelled `Z` for the cast, which then takes half the time.
     """
     text = as_column(text)
     return (
-        F.when(text.rlike(_WITH_OFFSET), text)
+        F.when(text.rlike(_WITH_OFFSET), F.replace(text, F.lit("+00:00"), F.lit("Z")))
         .when(text.rlike(_WITHOUT_OFFSET), F.concat(text, F.lit("Z")))
         .try_cast("timestamp")
     )

@@ -86,10 +86,12 @@ def split_objects(text: Column) -> Column:
 def field_types(text: Column) -> Column:
     """The top-level fields of a well-formed object, as a list of (field, json_type).
 
-    Where a name repeats, its last value counts. Read as text, "1" and 1 look alike, so every
-    string first gets a leading `s`; the first character of a value then tells its type.
+    Where a name repeats, its last value counts. Read as text, "1" and 1 look alike, so a space is
+    first put behind every unescaped quote. Between tokens it means nothing, but now each string
+    starts with a space, and the first character of any value tells its type.
     """
-    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+    spaced = F.replace(text, F.lit('"'), F.lit('" '))
+    marked = F.replace(spaced, F.lit('\\" '), F.lit('\\"'))
     entries = F.map_entries(F.from_json(marked, T.MapType(TEXT, TEXT), STANDARD_JSON))
     return F.flatten(F.transform(F.array(entries), _describe_last_entries))
 
@@ -106,7 +108,7 @@ def _describe_last_entries(entries: Column) -> Column:
 def _describe_entry(entry: Column) -> Column:
     lead = F.left(entry["value"], F.lit(1))
     json_type = (
-        F.when(lead == "s", "string")
+        F.when(lead == " ", "string")
         .when(lead.isNull(), "null")
         .when(lead == "{", "object")
         .when(lead == "[", "array")

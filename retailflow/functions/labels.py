@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retailflow.functions import ColumnOrName, as_column
+from retailflow.functions.columns import ColumnOrName, as_column, first_match
 from retailflow.functions.money import finite
 
 # Sites recognised anywhere in a referrer, by the channel they stand for. The first match wins.
@@ -22,15 +22,6 @@ HIGH_VALUE_SECONDS = 300
 HIGH_VALUE_PAGES = 5
 
 
-def first_match(cases: list[tuple[Column, str]], default: str | None = None) -> Column:
-    """The label of the first true condition, or the default."""
-    (condition, label), *others = cases
-    choice = F.when(condition, label)
-    for condition, label in others:
-        choice = choice.when(condition, label)
-    return choice.otherwise(default)
-
-
 def traffic_channel(referrer: ColumnOrName) -> Column:
     """How a visitor arrived. Matching is case-sensitive, and only a null referrer is direct."""
     referrer = as_column(referrer)

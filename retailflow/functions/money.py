@@ -2,7 +2,8 @@
 
 Events carry amounts as doubles that stand for decimals: 19.99 means exactly 19.99. A sum of doubles
 depends on the order in which tasks finish, and can land on the wrong side of half a cent. So
-amounts are added as decimals and only turned back into doubles at the very end.
+amounts are added as decimals and only turned back into doubles at the very end. The decimals have
+18 digits before the point and 10 after it; a larger number is no amount, like NaN and infinity.
 """
 
 from decimal import Decimal
@@ -10,11 +11,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from retailflow.functions import ColumnOrName, as_column
+from retailflow.functions.columns import ColumnOrName, as_column
 
 # Summing adds ten digits of headroom, which reaches Spark's widest decimal and no further.
 _AMOUNT = "decimal(28,10)"
 _MEAN = "decimal(38,16)"
+_MAX_UNITS = 1e17
 
 
 def finite(amount: ColumnOrName) -> Column:
@@ -70,8 +72,11 @@ def _in_last_digits(dividend: ColumnOrName, divisor: ColumnOrName, digits: int)
     """A quotient as a whole number of 10^-digits, halves going away from zero.
 
     Decimal division is itself rounded and can lift 0.00499999999999 to a half. Integer division
-    cuts off instead, and cutting off one digit further never changes how a value is rounded.
+    cuts off instead, and cutting off one digit further never changes how a value is rounded. A
+    quotient too large for an integer has no such digits left in a double, and is not rounded.
     """
     tenth_of_unit = F.nullif(as_column(divisor), F.lit(0)) * Decimal(1).scaleb(-digits - 1)
     tenths = F.call_function("div", as_column(dividend), tenth_of_unit)
-    return F.call_function("div", F.round(tenths, -1), F.lit(10))
+    units = F.call_function("div", F.round(tenths, -1), F.lit(10))
+    unrounded = as_column(dividend).cast("double") / tenth_of_unit / 10
+    return F.when(F.abs(unrounded) < _MAX_UNITS, units).otherwise(unrounded)

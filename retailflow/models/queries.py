@@ -13,7 +13,6 @@ from retailflow.models import (
 )
 from retailflow.sources.dataset import SNAPSHOT_DAY, Dataset
 from retailflow.sources.scratch import output_folder
-from retailflow.sources.tables import store
 
 # By default the current month is held out, or the last full horizon for repeat purchases.
 MONTH_START = SNAPSHOT_DAY.replace(day=1)
@@ -43,11 +42,8 @@ def customer_value_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: dt.date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Each buyer's recency, frequency and spend, and which of four clusters that puts them in."""
-    values = value_clusters.customer_values(Dataset(spark, data_dir).purchases(), today)
-    clustered = value_clusters.with_clusters(values)
-    centres = value_clusters.cluster_centres(clustered)
-    store(centres, f"{output_folder(spark, output_dir)}/cluster_centres")
-    return clustered
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    return value_clusters.segment_customers(data.purchases(), today, folder)
 
 
 def product_recommendations(

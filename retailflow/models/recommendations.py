@@ -39,9 +39,9 @@ _PAIR = ["user_id", "product_id"]
 
 def interactions(activity: DataFrame, purchases: DataFrame, cutoff: dt.date) -> DataFrame:
     """Each user and product that ever met, with the `times` that they did before the cutoff day."""
-    events = [distinct_events(activity, _PAIR, is_type(*INTEREST_TYPES)), bought_products(purchases)]
+    browsed = distinct_events(activity, _PAIR, is_type(*INTEREST_TYPES))
     return (
-        union_all(events)
+        union_all([browsed, bought_products(purchases)])
         .dropna(subset=_PAIR)
         .groupBy(_PAIR)
         .agg(F.count_if(utc_date("event_ts") < cutoff).alias("times"))
@@ -102,7 +102,8 @@ def _taste_groups(known: DataFrame) -> DataFrame:
     )
     vectors = weighting.transform(users)
     k_means = KMeans(k=groups, distanceMeasure="cosine", initMode="random", maxIter=8, seed=1)
-    return k_means.fit(vectors).transform(vectors).select("user_id", F.col("prediction").alias("group"))
+    grouped = k_means.fit(vectors).transform(vectors)
+    return grouped.select("user_id", F.col("prediction").alias("group"))
 
 
 def _rankings(grouped: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ is being scored.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions import money
@@ -29,6 +29,8 @@ _PRIOR_PURCHASES = 3
 
 _TRAITS = {"place": "country_code", "device": "device_type"}
 _SIGNALS = ("amount", *_TRAITS, "retry")
+# A buyer in one country on one kind of device.
+_HAUNT = ("user_id", *_TRAITS.values())
 
 
 def score_purchases(purchases: DataFrame, activity: DataFrame) -> DataFrame:
@@ -37,8 +39,9 @@ def score_purchases(purchases: DataFrame, activity: DataFrame) -> DataFrame:
     events = distinct_events(purchases, [*columns, "payment_status", *_TRAITS.values()])
     events = materialize(events, "purchase-events")
     sized = _with_relative_size(events)
-    habits = _amount_habits(sized).join(_trait_habits(events, activity), "user_id", "left")
-    compared = salted_join(sized, habits, "user_id", ["event_id"], "left").join(
+    habits = materialize(_habits(sized, activity), "buyer-habits")
+    placed = sized.withColumn("haunt", F.struct(*_HAUNT))
+    compared = salted_join(placed, habits, "haunt", ["event_id"], "left").join(
         _recent_failures(events), "event_id", "left"
     )
     surprises = {
@@ -80,10 +83,30 @@ def _with_relative_size(events: DataFrame) -> DataFrame:
     return normed.withColumn("size", size)
 
 
-def _amount_habits(sized: DataFrame) -> DataFrame:
+def _habits(sized: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per `haunt`: the buyer's sizes and sessions in all, and their sessions with each trait."""
     size = F.col("size")
-    return sized.groupBy("user_id").agg(
-        F.count(size).alias("sizes"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares")
+    totals = {
+        "sizes": F.count(size),
+        "sum": F.sum(size),
+        "squares": F.sum(size * size),
+        "sessions": F.count_distinct("session_id"),
+    }
+    seen = [*_HAUNT, "session_id"]
+    haunts = (
+        union_all([sized.select(*seen, size), activity.select(*seen)])
+        .dropna(subset="user_id")
+        .groupBy(*_HAUNT)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
+
+    def summed(name: str, *within: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("user_id", *within))
+
+    return haunts.select(
+        F.struct(*_HAUNT).alias("haunt"),
+        *(summed(name).alias(name) for name in totals),
+        *(summed("sessions", by).alias(f"{trait}_sessions") for trait, by in _TRAITS.items()),
     )
 
 
@@ -96,31 +119,12 @@ def _amount_surprise() -> Column:
     return F.try_divide(F.pow(size - usual, 2), 2 * variance)
 
 
-def _trait_habits(events: DataFrame, activity: DataFrame) -> DataFrame:
-    """Per user, the `sessions` they had in each country and kind of device: a short list."""
-    columns = ["user_id", "session_id", *_TRAITS.values()]
-    return (
-        events.select(columns)
-        .union(activity.select(columns))
-        .dropna(subset=["user_id", "session_id"])
-        .groupBy("user_id", *_TRAITS.values())
-        .agg(F.count_distinct("session_id").alias("sessions"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct(*_TRAITS.values(), "sessions")).alias("haunts"))
-    )
-
-
 def _trait_surprise(trait: str) -> Column:
     """0 if all of the buyer's other sessions share this trait, and more the fewer of them do."""
-    column = _TRAITS[trait]
-    alike = F.filter("haunts", lambda haunt: haunt[column] == F.col(column))
-    own_session = F.isnotnull("session_id").cast("long")
-
-    def others_plus_one(haunts: Column) -> Column:
-        return F.aggregate(haunts, 1 - own_session, lambda count, haunt: count + haunt["sessions"])
-
-    rarity = F.try_divide(others_plus_one(F.col("haunts")), others_plus_one(alike))
-    return F.when(F.isnotnull(column), F.log(rarity))
+    # The purchase counts as one session on both sides of the ratio, also if it names none.
+    untracked = F.isnull("session_id").cast("int")
+    rarity = F.try_divide(F.col("sessions") + untracked, F.col(f"{trait}_sessions") + untracked)
+    return F.when(F.isnotnull(_TRAITS[trait]), F.log(rarity))
 
 
 def _recent_failures(events: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from retailflow.functions.labels import is_paid
 from retailflow.operators.dedupe import distinct_events
 from retailflow.session import run_together
 from retailflow.sources.scratch import materialize
+from retailflow.sources.tables import store
 
 CLUSTERS = 4
 MEASURES = ("recency_days", "frequency", "monetary")
@@ -66,3 +67,10 @@ def cluster_centres(clustered: DataFrame) -> DataFrame:
     """Each cluster's `customers` and its centre, turned back into days, purchases and money."""
     centre = [F.expm1(F.avg(F.log1p(name))).alias(name) for name in MEASURES]
     return clustered.groupBy("cluster").agg(F.count("*").alias("customers"), *centre)
+
+
+def segment_customers(purchases: DataFrame, today: dt.date, folder: str) -> DataFrame:
+    """Cluster all buyers, and store the centres under a folder."""
+    clustered = with_clusters(customer_values(purchases, today))
+    store(cluster_centres(clustered), f"{folder}/cluster_centres")
+    return clustered

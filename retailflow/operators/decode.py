@@ -1,10 +1,13 @@
 """Turn JSON messages into typed columns, in batch or streaming, without failing on any input."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailflow.functions import json_text, once
+from retailflow.functions import json_text
+from retailflow.functions.columns import once
 from retailflow.schemas import DELIVERY
 
 MALFORMED = "malformed"
@@ -18,20 +21,10 @@ def decode_json(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     that does not fit its field is a `wrong_type` and gives null there only. Absent fields are
     null and unknown ones are ignored. Sound messages are parsed once; only faulty ones again.
     """
-    text, parsed = F.col(column), F.col("_parsed")
-
-    def outcome(event, error):
-        return F.struct(event.alias("event"), F.lit(error).cast("string").alias("decode_error"))
-
-    salvaged = json_text.parse_leniently(text, schema)
-    decoded = (
-        F.when(json_text.is_flawless(parsed), outcome(json_text.framed_value(parsed), None))
-        .when(json_text.is_object(text), outcome(salvaged, WRONG_TYPE))
-        .otherwise(outcome(F.lit(None), MALFORMED))
-    )
+    parsed, decoded = _decoding_steps(column, schema)
     # A projection that parses JSON is compiled, whereas a generator that does is interpreted.
     return (
-        rows.withColumn("_parsed", json_text.parse_framed(text, schema))
+        rows.withColumn("_parsed", parsed)
         .withColumn("_decoded", decoded)
         .withColumn("_decoded", once(F.col("_decoded")))
         .select(*rows.columns, "_decoded.event.*", "_decoded.decode_error")
@@ -40,4 +33,21 @@ def decode_json(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
 
 def decode_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Topic records as landed rows: position, send time and event fields. Every record stays."""
-    return decode_json(records, "message_value", schema).select(*DELIVERY.names, *schema.names)
+    return decode_json(records, "message_value", schema).selectExpr(*DELIVERY.names, *schema.names)
+
+
+@cache
+def _decoding_steps(column: str, schema: StructType) -> tuple[Column, Column]:
+    """The strict parse of a column, and the event and error that follow from it as `_parsed`."""
+    text, parsed = F.col(column), F.col("_parsed")
+
+    def outcome(event: Column, error: str | None) -> Column:
+        return F.struct(event.alias("event"), F.lit(error).cast("string").alias("decode_error"))
+
+    salvaged = json_text.parse_leniently(text, schema)
+    decoded = (
+        F.when(json_text.is_flawless(parsed), outcome(json_text.framed_value(parsed), None))
+        .when(json_text.is_object(text), outcome(salvaged, WRONG_TYPE))
+        .otherwise(outcome(F.lit(None), MALFORMED))
+    )
+    return json_text.parse_framed(text, schema), decoded

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions import ColumnOrName
+from retailflow.functions.columns import ColumnOrName
 
 LOG_ORDER = ("kafka_offset", "kafka_partition")
 EVENT_ORDER = ("event_ts", *LOG_ORDER)

@@ -1,10 +1,17 @@
-"""Landed events to processed rows. Row by row, so the same code serves batches and streams."""
+"""Landed events to processed rows. Row by row, so the same code serves batches and streams.
+
+Nearly every job starts here, and building a column takes several calls into the JVM, so the
+columns are built once and kept.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow import schemas
-from retailflow.functions import clock, labels, once
+from retailflow.functions import clock, labels
+from retailflow.functions.columns import once
 
 # Flat column -> the nested field it is copied from.
 _PLACE = {name: f"geo.{name}" for name in schemas.PLACE.names}
@@ -25,36 +32,19 @@ _LINE = {name: f"line.{name}" for name in schemas.PRODUCT.names} | {
 
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add `event_ts` and its UTC calendar columns, all null where `timestamp` is unreadable."""
-    day = clock.utc_date("event_ts")
-    return events.withColumn("event_ts", once(clock.parse_instant("timestamp"))).withColumns(
-        {
-            "year": F.year(day),
-            "month": F.month(day),
-            "day": F.dayofmonth(day),
-            "hour": clock.utc_hour("event_ts"),
-            "date": day,
-        }
-    )
+    return events.withColumn("event_ts", _event_time()).withColumns(_calendar_columns())
 
 
 def process_activity(landed: DataFrame) -> DataFrame:
     """One processed row per landed activity row, with its channel and high-value flag."""
-    derived = _copies(_CLIENT | _PLACE) | {
-        "channel": labels.traffic_channel("referrer"),
-        "is_high_value_session": labels.is_high_value(
-            "session_duration_sec", "page_views_in_session", "is_bounce"
-        ),
-    }
-    return with_event_time(landed.withColumns(derived)).select(schemas.PROCESSED_ACTIVITY.names)
+    enriched = with_event_time(landed.withColumns(_activity_columns()))
+    return enriched.selectExpr(*schemas.PROCESSED_ACTIVITY.names)
 
 
 def process_purchases(landed: DataFrame) -> DataFrame:
     """One processed row per landed purchase row, with its discount ratio and size class."""
-    derived = _copies(_PAYMENT | _CLIENT | _PLACE) | {
-        "effective_discount_pct": labels.discount_ratio("discount_amount", "subtotal"),
-        "order_size": labels.order_size("order_total"),
-    }
-    return with_event_time(landed.withColumns(derived)).select(schemas.PROCESSED_PURCHASE.names)
+    enriched = with_event_time(landed.withColumns(_purchase_columns()))
+    return enriched.selectExpr(*schemas.PROCESSED_PURCHASE.names)
 
 
 def order_lines(purchases: DataFrame) -> DataFrame:
@@ -64,8 +54,44 @@ def order_lines(purchases: DataFrame) -> DataFrame:
     own amounts repeat on each of its lines and must not be summed here.
     """
     order_columns = [name for name in purchases.columns if name != "items"]
-    lines = purchases.select(*order_columns, F.posexplode("items").alias("line_index", "line"))
-    return lines.withColumns(_copies(_LINE)).select(*order_columns, *_LINE, "line_index")
+    line_columns = [f"{path} AS {name}" for name, path in _LINE.items()]
+    lines = purchases.select("*", F.posexplode("items").alias("line_index", "line"))
+    return lines.selectExpr(*order_columns, *line_columns, "line_index")
+
+
+@cache
+def _event_time() -> Column:
+    return once(clock.parse_instant("timestamp"))
+
+
+@cache
+def _calendar_columns() -> dict[str, Column]:
+    day = clock.utc_date("event_ts")
+    return {
+        "year": F.year(day),
+        "month": F.month(day),
+        "day": F.dayofmonth(day),
+        "hour": clock.utc_hour("event_ts"),
+        "date": day,
+    }
+
+
+@cache
+def _activity_columns() -> dict[str, Column]:
+    return _copies(_CLIENT | _PLACE) | {
+        "channel": labels.traffic_channel("referrer"),
+        "is_high_value_session": labels.is_high_value(
+            "session_duration_sec", "page_views_in_session", "is_bounce"
+        ),
+    }
+
+
+@cache
+def _purchase_columns() -> dict[str, Column]:
+    return _copies(_PAYMENT | _CLIENT | _PLACE) | {
+        "effective_discount_pct": labels.discount_ratio("discount_amount", "subtotal"),
+        "order_size": labels.order_size("order_total"),
+    }
 
 
 def _copies(sources: dict[str, str]) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions import ColumnOrName, as_column
+from retailflow.functions.columns import ColumnOrName, as_column
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,8 @@ class Period:
 
 
 ALL_DAYS = Period()
+
+
+def days_of(rows: DataFrame, day: Column | str = "date") -> list[dt.date]:
+    """The days that rows fall on, in order. The calendar bounds the list, not the rows."""
+    return sorted(value for (value,) in rows.select(day).dropna().distinct().collect())

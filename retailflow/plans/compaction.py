@@ -5,6 +5,8 @@ import dataclasses
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.functions.clock import parse_instant
+from retailflow.operators.joins import union_all
 from retailflow.period import Period
 from retailflow.sources.scratch import materialize
 from retailflow.sources.tables import Spread, Table
@@ -13,7 +15,7 @@ FILE_BYTES = 128 * 1024 * 1024
 
 
 def file_counts(table: Table) -> DataFrame:
-    """The number of `files` that hold rows in each partition, and their `bytes`. Reads no column."""
+    """How many `files` hold rows in each partition, and their `bytes`. Reads no column."""
     return (
         _with_place_in_file(table)
         .where(F.col("_row") == 0)
@@ -38,6 +40,7 @@ def compact(
     partition = F.struct(*source.partition_columns)
 
     # Each output file is one task. A partition gets a run of task numbers as long as it needs.
+    # The window holds one row for each folder.
     plan = (
         file_counts(source)
         .where(chosen)
@@ -50,11 +53,34 @@ def compact(
         # Dealing rows out by their place in the source file is even, and the same on a retry.
         turn = F.col("_file_bytes") + F.col("_row")
         task = (F.col("_last_task") - turn % F.col("_tasks")).cast("int")
-        rows = _with_place_in_file(source).where(chosen).join(plan, partition == F.col("_partition"))
-        target.replace(rows.repartitionById(task_count, task))
+        rows = _with_place_in_file(source).where(chosen)
+        planned = rows.join(plan, partition == F.col("_partition"))
+        target.replace(planned.repartitionById(task_count, task))
     return target
 
 
+def compaction_report(source: Table, target: Table) -> DataFrame:
+    """Per day of a table of landed events: what the copy holds, and the files before and after."""
+    event_ts = parse_instant("timestamp").alias("event_ts")
+    parts = [
+        target.read().select("date", "event_id", event_ts, F.lit(True).alias("is_row")),
+        file_counts(source).select("date", F.col("files").alias("files_before")),
+        file_counts(target).select("date", F.col("files").alias("files_after")),
+    ]
+    return (
+        union_all(parts)
+        .groupBy("date")
+        .agg(
+            F.count("is_row").alias("row_count"),
+            F.count_distinct("event_id").alias("event_count"),
+            F.min("event_ts").alias("first_event_ts"),
+            F.max("event_ts").alias("last_event_ts"),
+            F.sum("files_before").cast("int").alias("files_before"),
+            F.sum("files_after").cast("int").alias("files_after"),
+        )
+    )
+
+
 def _with_place_in_file(table: Table) -> DataFrame:
     origin = {"_file_bytes": "_metadata.file_size", "_row": "_metadata.row_index"}
     has_files = table.exists()

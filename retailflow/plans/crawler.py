@@ -1,23 +1,28 @@
 """Discover partitioned Parquet folders and keep catalog tables in step with them.
 
-Only metadata is handled: folder names, and the file footers of folders not seen before.
+A crawl handles only metadata: folder names, and the file footers of folders not seen before.
 """
 
 import itertools
 import logging
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from retailflow.session import run_together
+from retailflow.operators.joins import union_all
+from retailflow.schemas import BIGINT, INT, TEXT, record
+from retailflow.session import run_together, tune
 from retailflow.sources import catalog, files
 from retailflow.sources.catalog import literal, quoted
-from retailflow.sources.tables import prefer_fewer_listing_tasks
+from retailflow.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +32,12 @@ DEPRECATED = "Deprecated: the newest folders no longer have this column"
 
 _PARTITIONS_PER_STATEMENT = 1000
 
-Partition = tuple[str | None, ...]
+COLUMN_CHANGE = record(
+    column_name=TEXT, data_type=TEXT, state=TEXT, total_rows=BIGINT, filled_rows=BIGINT
+)
+
+# A folder as its keys, from the outermost inwards, each with its value.
+Partition = tuple[tuple[str, str | None], ...]
 
 
 @dataclass(frozen=True)
@@ -55,27 +65,27 @@ def crawl_table(spark: SparkSession, database: str, folder: str) -> Crawl:
     table = posixpath.basename(folder)
     name = catalog.qualified(database, table)
     registered = _registered_partitions(spark, name)
-    new = [path for path in _partition_paths(spark, folder) if _values(path) not in registered]
+    new = [path for path in _partition_paths(spark, folder) if _partition(path) not in registered]
     if registered:
         spark.catalog.refreshTable(name)
     if not new:
         return Crawl(table, [], StructType())
 
-    prefer_fewer_listing_tasks(spark)
+    tune(spark)
     # A stream may be in the middle of a file, which then has no footer yet.
     reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True, recursiveFileLookup=True)
     columns = reader.parquet(*(files.escape_pattern(f"{folder}/{path}") for path in new)).schema
-    keys = [part.partition("=")[0] for part in new[0].split("/")]
+    keys = [key for key, _ in _partition(new[0])]
     if registered:
         _update_columns(spark, name, columns, keys)
         for paths in itertools.batched(new, _PARTITIONS_PER_STATEMENT):
-            clauses = " ".join(_partition_clause(folder, keys, path) for path in paths)
+            clauses = " ".join(_partition_clause(folder, path) for path in paths)
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
     else:
         catalog.create_database(spark, database)
         _declare(spark, name, folder, columns, keys)
     log.info("%s: registered %d new partitions", name, len(new))
-    return Crawl(table, [_values(path) for path in new], columns)
+    return Crawl(table, [_partition(path) for path in new], columns)
 
 
 def deprecated_columns(spark: SparkSession, database: str, table: str) -> list[str]:
@@ -83,6 +93,55 @@ def deprecated_columns(spark: SparkSession, database: str, table: str) -> list[s
     return [field.name for field in schema if _is_deprecated(field)]
 
 
+def folder_contents(
+    spark: SparkSession, database: str, history: Sequence[Sequence[Crawl]], keys: StructType
+) -> DataFrame:
+    """One row per folder that a layer's successive crawls registered, named by its `keys`.
+
+    `crawl` numbers the crawl that found the folder, from 1. `row_count` is read through the
+    catalog, and so shows what SQL readers get.
+    """
+    layout = record(record(table_name=TEXT), keys, crawl=INT)
+    folders = [
+        {"table_name": crawl.table, "crawl": str(number), **dict(partition)}
+        for number, crawls in enumerate(history, start=1)
+        for crawl in crawls
+        for partition in crawl.new_partitions
+    ]
+    as_text = pa.Table.from_pylist(folders, pa.schema(dict.fromkeys(layout.names, pa.string())))
+    typed = (F.col(field.name).cast(field.dataType) for field in layout)
+    parts = [spark.createDataFrame(as_text).select(*typed)]
+    for table, folder in {folder["table_name"]: folder for folder in folders}.items():
+        rows = spark.table(catalog.qualified(database, table))
+        own_keys = [key for key in keys.names if key in folder]
+        parts.append(rows.select(F.lit(table).alias("table_name"), *own_keys))
+    return (
+        union_all(parts)
+        .groupBy("table_name", *keys.names)
+        .agg(F.min("crawl").alias("crawl"), F.count_if(F.isnull("crawl")).alias("row_count"))
+    )
+
+
+def column_changes(spark: SparkSession, database: str, earlier: Crawl, later: Crawl) -> DataFrame:
+    """Each column as `kept`, `added` or `deprecated` between two crawls, and how full it is."""
+    fields = {field.name: field for field in [*earlier.columns, *later.columns]}
+    if not fields:
+        return empty_frame(spark, COLUMN_CHANGE)
+
+    def state(name: str) -> str:
+        if name not in later.columns.names:
+            return "deprecated"
+        return "kept" if name in earlier.columns.names else "added"
+
+    def described(field: StructField) -> Column:
+        labels = map(F.lit, (field.name, field.dataType.simpleString(), state(field.name)))
+        return F.struct(*labels, F.count("*"), F.count(quoted(field.name))).cast(COLUMN_CHANGE)
+
+    rows = spark.table(catalog.qualified(database, later.table))
+    columns = F.array(*map(described, fields.values())).alias("columns")
+    return rows.agg(columns).select(F.inline("columns"))
+
+
 def _declare(
     spark: SparkSession, name: str, folder: str, columns: StructType, keys: list[str]
 ) -> None:
@@ -119,37 +178,33 @@ def _declaration(field: StructField) -> str:
 
 def _partition_paths(spark: SparkSession, folder: str) -> list[str]:
     """The `key=value/...` paths of the innermost folders. Their files are not listed."""
-    paths = [""]
-    while paths and _holds_partitions(spark, posixpath.join(folder, paths[0])):
-        paths = [
-            posixpath.join(parent, name)
-            for parent in paths
-            for name in files.entries(spark, posixpath.join(folder, parent))
-            if "=" in name
-        ]
-    return [path for path in paths if path]
-
-
-def _holds_partitions(spark: SparkSession, folder: str) -> bool:
-    return "=" in posixpath.basename(files.any_entry(spark, folder) or "")
+    levels, inner = [], files.any_entry(spark, folder)
+    while inner and "=" in posixpath.basename(inner):
+        levels.append("*=*")
+        inner = files.any_entry(spark, inner)
+    return files.matching(spark, folder, "/".join(levels)) if levels else []
 
 
 def _registered_partitions(spark: SparkSession, name: str) -> set[Partition]:
     if not spark.catalog.tableExists(name):
         return set()
     try:
-        return {_values(path) for (path,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        return {_partition(path) for (path,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     except AnalysisException:
         # The first crawl declared the table, but stopped before it had registered any partition.
         return set()
 
 
-def _values(path: str) -> Partition:
-    texts = (unquote(part.partition("=")[2]) for part in path.split("/"))
-    return tuple(None if text == files.NULL_PARTITION else text for text in texts)
+def _partition(path: str) -> Partition:
+    parts = (part.split("=", 1) for part in path.split("/"))
+    return tuple(
+        (key, None if value == files.NULL_PARTITION else unquote(value)) for key, value in parts
+    )
 
 
-def _partition_clause(folder: str, keys: list[str], path: str) -> str:
-    values = (files.NULL_PARTITION if value is None else value for value in _values(path))
-    spec = ", ".join(f"{quoted(key)} = {literal(value)}" for key, value in zip(keys, values))
+def _partition_clause(folder: str, path: str) -> str:
+    spec = ", ".join(
+        f"{quoted(key)} = {literal(files.NULL_PARTITION if value is None else value)}"
+        for key, value in _partition(path)
+    )
     return f"PARTITION ({spec}) LOCATION {literal(f'{folder}/{path}')}"

@@ -18,11 +18,11 @@ from retailflow.functions import money
 from retailflow.operators import summaries
 from retailflow.operators.dedupe import LOG_ORDER
 from retailflow.operators.joins import union_all, union_labelled
-from retailflow.period import ALL_DAYS, Period
+from retailflow.period import ALL_DAYS, Period, days_of
 from retailflow.quality.duplicates import repeat_counts
 from retailflow.schemas import DATE, record
 from retailflow.session import run_together
-from retailflow.sources.dataset import EventTables
+from retailflow.sources.dataset import EventTables, event_dates
 from retailflow.sources.lake import Lake
 from retailflow.sources.tables import Table
 from retailflow.warehouse import model
@@ -81,12 +81,6 @@ FUNNEL = Summary(
 SUMMARIES = (SALES, CATEGORIES, FUNNEL)
 
 
-def days_of(*frames: DataFrame) -> list[dt.date]:
-    """The days that processed rows fall on, in order. The calendar bounds the list."""
-    days = union_all(rows.select("date") for rows in frames).dropna().distinct()
-    return sorted(day for (day,) in days.collect())
-
-
 def rebuild(summary: Summary, events: EventTables, lake: Lake) -> DataFrame:
     """Rebuild one summary for all days, and return it as stored."""
     table = summary.table(lake)
@@ -165,8 +159,7 @@ def backfill(
     """
     progress = lake.table("audit", name, record(date=DATE))
     finished = set(days_of(progress.read()))
-    event_days = days_of(events.activity(period), events.purchases(period))
-    open_days = [day for day in event_days if day not in finished]
+    open_days = [day for day in days_of(event_dates(events, period)) if day not in finished]
     for days in itertools.batched(open_days, days_per_step):
         curate(events, lake, days, warehouse)
         progress.append(lake.spark.tvf.explode(F.lit(list(days))).toDF("date"))

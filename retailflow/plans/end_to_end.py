@@ -1,24 +1,43 @@
-"""One run from unsent events to warehouse rows."""
+"""From unsent events to warehouse rows, doing only the work that is new since the last run."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.config import Config
+from retailflow.operators.joins import union_all
+from retailflow.period import days_of
 from retailflow.plans import crawler, curation, publishing
+from retailflow.sources.lake import PROCESSED_LAYOUTS, Lake
 from retailflow.streaming import ingest
-from retailflow.streaming.runtime import running
+from retailflow.streaming.runtime import Streams, running
+from retailflow.warehouse.store import Warehouse
+
+
+def curate_arrivals(streams: Streams, lake: Lake, warehouse: Warehouse) -> None:
+    """Register, curate and load every day whose processed tables have gained rows, however old.
+
+    The stream's checkpoint remembers which files have been dealt with, so a late event gets its
+    day restated and days without news are not read.
+    """
+
+    def apply(arrivals: DataFrame) -> None:
+        if lake.processed_database:
+            crawler.crawl_layer(lake.spark, lake.processed_database, f"{lake.root}/processed")
+        curation.curate(lake, lake, days_of(arrivals), warehouse)
+
+    dates = union_all(lake.processed(name).stream().select("date") for name in PROCESSED_LAYOUTS)
+    streams.each_batch("curate", dates, apply)
 
 
 def run_all(spark: SparkSession, config: Config) -> None:
-    """Publish the outbox, ingest the topics, register the tables, curate and load every day.
+    """Publish the outbox, ingest the topics, then register, curate and load what has arrived.
 
-    Each stage reads what the one before wrote. The two streaming stages resume from their
-    checkpoints and the others replace what they write, so after a stop just run it again.
+    Each stage reads what the one before wrote and resumes from its own checkpoint, so after a
+    stop just run it again.
     """
     topics, lake = config.topics(spark, starting_offsets="earliest"), config.lake(spark)
     with running(config.checkpoint_root) as streams:
         publishing.publish(streams, config.outbox_stream(spark), topics)
         streams.catch_up()
         ingest.ingest_processed(streams, topics, lake, keep_unidentified=True, preview_rows=0)
-    crawler.crawl_layer(spark, config.processed_database, f"{lake.root}/processed")
-    days = curation.days_of(lake.activity(), lake.purchases())
-    curation.curate(lake, lake, days, config.warehouse(spark))
+        streams.catch_up()
+        curate_arrivals(streams, lake, config.warehouse(spark))

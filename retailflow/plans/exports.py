@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow import schemas
-from retailflow.functions import json_text, once
+from retailflow.functions import json_text
+from retailflow.functions.columns import once
 from retailflow.operators.decode import decode_json
 from retailflow.session import run_together
 from retailflow.sources.scratch import materialize

@@ -1,6 +1,6 @@
 """Put events on topics: new ones from the outbox, landed ones again, and failed ones once more.
 
-Messages are keyed by user, so that each user's events share a partition and keep their order.
+Messages are keyed by user, so each user's events share a partition. New ones also keep their order.
 """
 
 import logging
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from retailflow import schemas
 from retailflow.functions import json_text
-from retailflow.functions.labels import first_match
+from retailflow.functions.columns import first_match
 from retailflow.operators.decode import MALFORMED, decode_json
-from retailflow.operators.dedupe import LOG_ORDER
+from retailflow.operators.dedupe import LOG_ORDER, first_per_key
 from retailflow.operators.joins import salted_join, union_all, without_known
 from retailflow.schemas import ACTIVITY_TOPIC, DEAD_LETTER_TOPIC, PURCHASE_TOPIC, TEXT, record
 from retailflow.session import run_together
@@ -56,7 +56,7 @@ def publish(streams: Streams, outbox: DataFrame, topics: Topics) -> None:
     def send(messages: DataFrame) -> None:
         with cached(messages):
             sent = Counter(dict(messages.groupBy("topic").count().collect()))
-            _send_routed(messages, topics, PARTITION_COUNTS)
+            _send_routed(messages, topics, PARTITION_COUNTS, in_order=True)
         log.info(
             "Published activity=%d purchases=%d errors=%d",
             sent[ACTIVITY_TOPIC],
@@ -69,16 +69,14 @@ def publish(streams: Streams, outbox: DataFrame, topics: Topics) -> None:
 
 def as_messages(landed: DataFrame, topic: str) -> DataFrame:
     """Each identified landed record once, serialised back into the message it was decoded from."""
-    return (
-        landed.where(F.col("event_id").isNotNull())
-        .dropDuplicates(list(LOG_ORDER))
-        .select(
-            _log_sequence().alias("sequence"),
-            _user_key().alias("message_key"),
-            json_text.serialize(*schemas.EVENT_SCHEMAS[topic].names).alias("message_value"),
-            F.col("kafka_partition").alias("source_partition"),
-            F.col("kafka_offset").alias("source_offset"),
-        )
+    # Rows at one position are alike, and ranking them is far cheaper than `dropDuplicates`.
+    records = first_per_key(landed.dropna(subset="event_id"), LOG_ORDER, ["kafka_timestamp"])
+    return records.select(
+        _log_sequence().alias("sequence"),
+        _user_key().alias("message_key"),
+        json_text.serialize(*schemas.EVENT_SCHEMAS[topic].names).alias("message_value"),
+        F.col("kafka_partition").alias("source_partition"),
+        F.col("kafka_offset").alias("source_offset"),
     )
 
 
@@ -146,9 +144,11 @@ def replay_dead_letters(source: Topics, target: Topics, unusable_path: str) -> D
     return letters
 
 
-def _send_routed(messages: DataFrame, topics: Topics, names: Iterable[str]) -> None:
+def _send_routed(
+    messages: DataFrame, topics: Topics, names: Iterable[str], in_order: bool = False
+) -> None:
     def send(topic: str) -> None:
-        topics.send(topic, messages.where(F.col("topic") == topic).drop("topic"))
+        topics.send(topic, messages.where(F.col("topic") == topic).drop("topic"), in_order)
 
     run_together(topics.spark, *(partial(send, topic) for topic in names))
 

@@ -18,6 +18,7 @@ from retailflow.sources.dataset import Dataset
 from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import materialize, output_folder
 from retailflow.sources.topics import LOG_TABLES, TopicFolder, stream_files
+from retailflow.streaming import windows
 from retailflow.streaming.runtime import running
 from retailflow.warehouse.store import Warehouse
 
@@ -57,6 +58,20 @@ def funnel_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return curation.rebuild(curation.FUNNEL, *_open(spark, data_dir, output_dir))
 
 
+def sales_window_history(
+    spark: SparkSession, data_dir: str, length: str = windows.SALES_WINDOW
+) -> DataFrame:
+    """The live sales windows, computed in batch for history that the broker no longer holds."""
+    return windows.sales_windows(Dataset(spark, data_dir).purchases(), length)
+
+
+def funnel_window_history(
+    spark: SparkSession, data_dir: str, length: str = windows.FUNNEL_WINDOW
+) -> DataFrame:
+    """The live funnel windows, computed in batch for history that the broker no longer holds."""
+    return windows.funnel_windows(Dataset(spark, data_dir).activity(), length)
+
+
 def daily_curation_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: dt.date = PROCESSING_DAY
 ) -> DataFrame:

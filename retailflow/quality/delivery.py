@@ -61,7 +61,7 @@ def arrival_delays(landed: DataFrame) -> DataFrame:
 
 
 def field_drift(records: DataFrame, schema: StructType) -> DataFrame:
-    """Every top-level field and JSON type seen in a topic, and whether the schema knows the name."""
+    """Every top-level field and JSON type in a topic, and whether the schema knows the name."""
     text = F.col("message_value")
     return (
         records.where(json_text.is_object(text))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailflow import schemas
-from retailflow.functions.labels import first_match
-from retailflow.operators.dedupe import LOG_ORDER
+from retailflow.functions.columns import first_match
+from retailflow.operators.dedupe import LOG_ORDER, first_per_key
 from retailflow.operators.joins import salted_join
 
 
@@ -28,22 +28,25 @@ def repeat_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def surviving_events(landed: DataFrame, schema: StructType) -> DataFrame:
-    """The first copy of each identified event, with its `copies` and whether they are `conflicting`.
+    """The first copy of each identified event, its `copies`, and whether they are `conflicting`.
 
     Copies are compared by a 64-bit fingerprint of their event fields, so only one of them per
-    map task has to cross the shuffle.
+    map task has to cross the shuffle. Both sides of the join hold each id once.
     """
-    content = [name for name in landed.columns if name != "event_id"]
-    return (
-        landed.where(F.col("event_id").isNotNull())
-        .withColumn("fingerprint", _fingerprint(schema))
+    identified = landed.where(F.col("event_id").isNotNull())
+    repeated = (
+        identified.select("event_id", _fingerprint(schema).alias("fingerprint"))
         .groupBy("event_id")
         .agg(
-            F.min_by(F.struct(*content), F.struct(*LOG_ORDER)).alias("first"),
             F.count("*").alias("copies"),
             (F.min("fingerprint") != F.max("fingerprint")).alias("conflicting"),
         )
-        .select("event_id", "first.*", "copies", "conflicting")
+        .where(F.col("copies") > 1)
+    )
+    return (
+        first_per_key(identified, ["event_id"])
+        .join(repeated, "event_id", "left")
+        .fillna({"copies": 1, "conflicting": False})
     )
 
 

@@ -80,7 +80,9 @@ def revenue_by_layer(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _check(rule: str, stated: Column, expected: Column, index: Column | int = WHOLE_ORDER) -> Column:
+def _check(
+    rule: str, stated: Column, expected: Column, index: Column | int = WHOLE_ORDER
+) -> Column:
     return F.struct(
         F.lit(rule).alias("rule_name"),
         F.lit(index).alias("line_index"),

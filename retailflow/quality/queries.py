@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from retailflow import schemas
 from retailflow.functions.clock import parse_instant
-from retailflow.operators.joins import union_labelled
-from retailflow.operators.summaries import EVENT_KEY, LINE_KEY
-from retailflow.quality import delivery, duplicates, orders, validation
+from retailflow.quality import audits, duplicates, orders, validation
 from retailflow.session import run_together
 from retailflow.sources.dataset import Dataset
 from retailflow.sources.scratch import output_folder
@@ -32,13 +30,7 @@ def validate_purchases(
 
 def event_id_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, missing event ids and repeats of each processed table, day by day."""
-    data = Dataset(spark, data_dir)
-    counts = {
-        "user_activity": duplicates.repeat_counts(data.activity(), EVENT_KEY),
-        "purchases": duplicates.repeat_counts(data.purchases(), EVENT_KEY),
-        "order_items": duplicates.repeat_counts(data.order_items(), LINE_KEY),
-    }
-    return union_labelled("table_name", counts)
+    return audits.event_ids(Dataset(spark, data_dir))
 
 
 def dedupe_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,12 +62,7 @@ def dedupe_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that could not serve as primary keys of the facts as they are, and why."""
-    data = Dataset(spark, data_dir)
-    conflicts = {
-        "fact_orders": duplicates.key_conflicts(data.landed_purchases(), "order_id"),
-        "fact_user_activity": duplicates.key_conflicts(data.landed_activity(), "event_id"),
-    }
-    return union_labelled("table_name", conflicts)
+    return audits.fact_keys(Dataset(spark, data_dir).landed())
 
 
 def order_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,42 +71,26 @@ def order_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per currency in the lake, the curated layer and the order fact, side by side."""
+    """Daily revenue per currency as the lake, the curated layer and the order fact count it."""
     return orders.revenue_by_layer(Dataset(spark, data_dir).purchases())
 
 
 def dimension_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and signed-in users that appear in events but not in their dimension."""
     data = Dataset(spark, data_dir)
-    activity, products, accounts = data.activity(), data.products(), data.accounts()
-    relations = {
-        "line_product": delivery.orphans(data.order_items(), products, "product_id"),
-        "activity_product": delivery.orphans(activity, products, "product_id"),
-        "order_user": delivery.orphans(data.purchases(), accounts, "user_id"),
-        "activity_user": delivery.orphans(activity.where(~F.col("anonymous")), accounts, "user_id"),
-    }
-    return union_labelled("relation", relations)
+    return audits.unknown_ids(data, data.products(), data.accounts())
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker offsets that are missing from the landed tables."""
-    landed = Dataset(spark, data_dir).landed()
-    gaps = {name: delivery.offset_gaps(rows) for name, rows in landed.items()}
-    return union_labelled("table_name", gaps)
+    return audits.lost_offsets(Dataset(spark, data_dir).landed())
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's records were sent, which shows what a lateness cutoff would lose."""
-    landed = Dataset(spark, data_dir).landed()
-    delays = {name: delivery.arrival_delays(rows) for name, rows in landed.items()}
-    return union_labelled("table_name", delays)
+    return audits.send_delays(Dataset(spark, data_dir).landed())
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in both topics, including those that decoding ignores."""
-    topics = Dataset(spark, data_dir).topics
-    fields = {
-        topic: delivery.field_drift(topics.read(topic), schema)
-        for topic, schema in schemas.EVENT_SCHEMAS.items()
-    }
-    return union_labelled("topic", fields)
+    return audits.payload_fields(Dataset(spark, data_dir).topics)

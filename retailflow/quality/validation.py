@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from retailflow import schemas
-from retailflow.functions import once
 from retailflow.functions.clock import parse_instant
 from retailflow.session import run_together
 from retailflow.sources.tables import store
@@ -21,6 +20,17 @@ Test = Callable[[Column], Column]
 MAX_LINE_DISCOUNT = 0.5
 
 
+@dataclass(frozen=True)
+class Finding:
+    """What can be wrong with a field: it is `missing` or `invalid`."""
+
+    field: str
+    problem: str
+
+    def column(self) -> Column:
+        return F.expr(f"named_struct('field', '{self.field}', 'problem', '{self.problem}')")
+
+
 @dataclass(frozen=True)
 class EventRules:
     """Every field is required unless `optional`, and must pass its entry in `tests` if it has one.
@@ -32,22 +42,20 @@ class EventRules:
     optional: Collection[str]
     tests: Mapping[str, Test]
 
-    def findings(self) -> Column:
-        """A record's violations as `field:problem` items between commas; empty if it is sound."""
-        return F.concat_ws(
-            ",",
-            *(
-                F.when(is_broken(F.col(field.name)), finding)
-                for field in self.schema
-                for finding, is_broken in self._checks(field, field.name)
-            ),
-        )
-
-    def _checks(self, field: StructField, path: str) -> Iterator[tuple[str, Test]]:
+    def checks(self) -> dict[Finding, Column]:
+        """Each finding that a record can have, with the condition under which it does."""
+        return {
+            finding: is_broken(F.col(field.name))
+            for field in self.schema
+            for finding, is_broken in self._checks(field, field.name)
+        }
+
+    def _checks(self, field: StructField, path: str) -> Iterator[tuple[Finding, Test]]:
         if path not in self.optional:
-            yield f"{path}:missing", F.isnull
+            yield Finding(path, "missing"), F.isnull
         if path in self.tests:
-            yield f"{path}:invalid", lambda value: value.isNotNull() & ~self.tests[path](value)
+            passes = self.tests[path]
+            yield Finding(path, "invalid"), lambda value: value.isNotNull() & ~passes(value)
         is_list = isinstance(field.dataType, ArrayType)
         inner_type = field.dataType.elementType if is_list else field.dataType
         for inner in inner_type if isinstance(inner_type, StructType) else []:
@@ -107,20 +115,16 @@ PURCHASE_RULES = EventRules(
     },
 )
 
+RULES = {schemas.ACTIVITY_TOPIC: ACTIVITY_RULES, schemas.PURCHASE_TOPIC: PURCHASE_RULES}
+
 
 def split_by_rules(landed: DataFrame, rules: EventRules) -> tuple[DataFrame, DataFrame]:
     """The passing rows, and the failing ones with a list of `violations` (field, problem)."""
-    checked = landed.withColumn("findings", once(rules.findings()))
-    is_sound = F.col("findings") == ""
-    violations = F.transform(
-        F.split("findings", ","),
-        lambda finding: F.struct(
-            F.substring_index(finding, ":", 1).alias("field"),
-            F.substring_index(finding, ":", -1).alias("problem"),
-        ),
-    )
-    failing = checked.where(~is_sound).withColumn("violations", violations)
-    return checked.where(is_sound).drop("findings"), failing.drop("findings")
+    checks = rules.checks()
+    has_finding = F.array_contains(F.array(*checks.values()), True).eqNullSafe(True)
+    findings = F.array(*(F.when(applies, finding.column()) for finding, applies in checks.items()))
+    failing = landed.where(has_finding).withColumn("violations", F.array_compact(findings))
+    return landed.where(~has_finding), failing
 
 
 def validate(landed: DataFrame, rules: EventRules, folder: str) -> DataFrame:

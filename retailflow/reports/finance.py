@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions import money
+from retailflow.functions.columns import largest_first
 from retailflow.functions.labels import is_paid
 from retailflow.period import Period
-from retailflow.reports.sales import largest_first
 from retailflow.warehouse.model import RATIO
 
 

@@ -43,6 +43,11 @@ def coupon_effectiveness(
     return sales.coupons(Dataset(spark, data_dir), today)
 
 
+def order_size_mix(spark: SparkSession, data_dir: str, today: dt.date = SNAPSHOT_DAY) -> DataFrame:
+    """How each currency's revenue since 30 days ago splits over the order size classes."""
+    return sales.order_sizes(Dataset(spark, data_dir), today)
+
+
 def customer_segment_summary(
     spark: SparkSession, data_dir: str, today: dt.date = SNAPSHOT_DAY
 ) -> DataFrame:
@@ -82,6 +87,13 @@ def ab_test_results(spark: SparkSession, data_dir: str, today: dt.date = SNAPSHO
     return traffic.variants(Dataset(spark, data_dir), today)
 
 
+def channel_engagement(
+    spark: SparkSession, data_dir: str, today: dt.date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Two weeks of sessions per traffic channel, with their high-value and bounce shares."""
+    return traffic.channels(Dataset(spark, data_dir), today)
+
+
 def daily_revenue_growth(
     spark: SparkSession, data_dir: str, today: dt.date = SNAPSHOT_DAY, days: int = 7
 ) -> DataFrame:

@@ -6,10 +6,11 @@ Amounts of different currencies are added up unconverted unless a report groups
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions import money
+from retailflow.functions.columns import largest_first
 from retailflow.functions.labels import has_failed, is_paid, is_type
 from retailflow.operators.dedupe import distinct_events, latest_per_key
 from retailflow.operators.joins import salted_join
@@ -19,11 +20,6 @@ from retailflow.sources.dataset import EventTables
 COUPON_MIN_ORDERS = 6
 
 
-def largest_first(measure: str, *tie_breaks: str) -> list[Column]:
-    """A total order for a report, so that its top rows are the same on every run."""
-    return [F.desc_nulls_last(measure), *(F.asc_nulls_last(name) for name in tie_breaks)]
-
-
 def revenue_trend(events: EventTables, today: dt.date, days: int = 30) -> DataFrame:
     """Paid orders, revenue and buyers per day, country and currency, newest day first."""
     market = ["country_code", "payment_currency"]
@@ -115,6 +111,33 @@ def coupons(events: EventTables, today: dt.date, days: int = 30) -> DataFrame:
     )
 
 
+def order_sizes(events: EventTables, today: dt.date, days: int = 30) -> DataFrame:
+    """Paid orders and revenue per currency and size class, and each class's share of revenue.
+
+    It shows how much of a market hangs on a few very large orders.
+    """
+    per_size = (
+        events.purchases(Period.trailing(today, days))
+        .where(is_paid())
+        .groupBy("payment_currency", "order_size")
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            money.exact_sum("order_total").alias("amount"),
+            money.mean_percent("effective_discount_pct", 1).alias("avg_discount_pct"),
+        )
+    )
+    # A window holds one row for each size class.
+    in_currency = F.sum("amount").over(Window.partitionBy("payment_currency"))
+    return per_size.select(
+        "payment_currency",
+        "order_size",
+        "orders",
+        money.rounded("amount", 2).alias("revenue"),
+        money.percent("amount", in_currency).alias("revenue_share_pct"),
+        "avg_discount_pct",
+    ).orderBy(F.asc_nulls_last("payment_currency"), *largest_first("revenue", "order_size"))
+
+
 def segments(events: EventTables, users: DataFrame, today: dt.date, days: int = 30) -> DataFrame:
     """Buyers, claimed lifetime figures and revenue per `user_segment` of `users`.
 
@@ -175,7 +198,7 @@ def device_channels(events: EventTables, today: dt.date, days: int = 14) -> Data
 
 
 def device_channels_once(events: EventTables, today: dt.date, days: int = 14) -> DataFrame:
-    """Revenue by purchase device and the channel of the session's last checkout, without repeats."""
+    """Revenue without repeats, by purchase device and the session's last checkout channel."""
     has_session = F.col("session_id").isNotNull()
     checkouts = distinct_events(
         events.activity(), ["session_id", "channel"], is_type("checkout_start") & has_session

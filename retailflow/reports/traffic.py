@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions import money
+from retailflow.functions.columns import largest_first
 from retailflow.functions.labels import is_type
 from retailflow.period import Period
-from retailflow.reports.sales import largest_first
 from retailflow.schemas import FUNNEL_STEPS
 from retailflow.sources.dataset import EventTables
 
@@ -70,3 +70,29 @@ def variants(events: EventTables, today: dt.date, days: int = 14) -> DataFrame:
         )
         .orderBy(largest_first("add_to_cart_rate_pct", "ab_test_variant"))
     )
+
+
+def channels(events: EventTables, today: dt.date, days: int = 14) -> DataFrame:
+    """The sessions that each channel brings, and how many become high-value or bounce.
+
+    A session counts for every channel that one of its events came from.
+    """
+    sessions, high_value, bounced = F.count("*"), F.count_if("high_value"), F.count_if("bounced")
+    return (
+        events.activity(Period.trailing(today, days))
+        .where(F.col("session_id").isNotNull())
+        .groupBy("channel", "session_id")
+        .agg(
+            F.bool_or("is_high_value_session").alias("high_value"),
+            F.bool_or("is_bounce").alias("bounced"),
+        )
+        .groupBy("channel")
+        .agg(
+            sessions.alias("sessions"),
+            high_value.alias("high_value_sessions"),
+            bounced.alias("bounced_sessions"),
+            money.percent(high_value, sessions).alias("high_value_pct"),
+            money.percent(bounced, sessions).alias("bounce_pct"),
+        )
+        .orderBy(largest_first("sessions", "channel"))
+    )

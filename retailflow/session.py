@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,13 +14,28 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, carries no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that change no result, and so are also given to sessions that others have built.
+RUNTIME_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A write pays per file. Late events make hundreds of tiny partitions, and at the default of
+    # 1 MB one task would write them all, one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Keep streaming state on the executors' disks, not their heaps, and upload only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_tuned_sessions: WeakSet[SparkSession] = WeakSet()
+
 
 def build_session(
     name: str = "retailflow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,10 +45,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def prefer(spark: SparkSession, key: str, value: str) -> None:
-    """Give a runtime setting a better default, unless the session's owner has chosen a value."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+def tune(spark: SparkSession) -> None:
+    """Apply the `RUNTIME_DEFAULTS`, except where the session's owner has chosen a value."""
+    if spark in _tuned_sessions:
+        return
+    # Partition folders are listed by one task per core rather than by one task per folder.
+    defaults = RUNTIME_DEFAULTS | {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    _tuned_sessions.add(spark)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -13,6 +13,7 @@ from retailflow.functions.clock import DAY
 from retailflow.operators import enrich
 from retailflow.operators.decode import decode_records
 from retailflow.period import Period
+from retailflow.session import tune
 from retailflow.sources.topics import TopicFolder
 
 # The day that queries over a dataset take as today unless they are given another.
@@ -32,6 +33,11 @@ class EventTables(Protocol):
     def order_items(self, period: Period | None = None) -> DataFrame: ...
 
 
+def event_dates(events: EventTables, period: Period | None = None) -> DataFrame:
+    """The `date` of every activity and purchase row."""
+    return events.activity(period).select("date").union(events.purchases(period).select("date"))
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Landed events are enriched as they are read, so reports need no lake to be built first."""
@@ -39,6 +45,9 @@ class Dataset:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 

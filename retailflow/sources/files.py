@@ -48,6 +48,14 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if _is_visible(name))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under a folder that match a pattern like `*/*`, relative to the folder."""
+    system, location = locate(spark, f"{escape_pattern(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in system.globStatus(location))
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
 def any_entry(spark: SparkSession, folder: str) -> str | None:
     """The path of one visible entry of a folder, found without listing the others."""
     system, location = locate(spark, folder)

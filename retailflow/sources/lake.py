@@ -5,6 +5,9 @@
     aggregated/   live tables kept by the streaming jobs          by day
     curated/      daily summaries of deduplicated events          by day
     screened/     decoded events that passed a streaming check    by day of sending
+    validated/    raw records, split by the event rules
+    imported/     events from export files
+    models/       saved models and their scores
     quarantine/   input that was set aside, with the reason
     state/        what streaming jobs remember in tables of their own
     audit/        what each batch run found and finished

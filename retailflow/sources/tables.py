@@ -17,8 +17,9 @@ from pyspark.sql.types import DataType, StructType
 
 from retailflow.functions.clock import utc_date
 from retailflow.schemas import DATE, INT, record
-from retailflow.session import prefer
+from retailflow.session import tune
 from retailflow.sources import files
+from retailflow.sources.catalog import quoted
 from retailflow.sources.scratch import OwnFolder, cached
 
 log = logging.getLogger(__name__)
@@ -60,12 +61,6 @@ def is_among(column: str, values: Iterable) -> Column:
     return known | F.col(column).isNull() if None in values else known
 
 
-def prefer_fewer_listing_tasks(spark: SparkSession) -> None:
-    """List partition folders with one task per core rather than one task per folder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    prefer(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of snappy Parquet files with a fixed schema.
@@ -80,6 +75,9 @@ class Table:
     sort_by: Sequence[str] = ()
     spread: Spread = Spread.BY_SIZE
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     @property
     def partition_columns(self) -> list[str]:
         return [part if isinstance(part, str) else part.name for part in self.partition_by]
@@ -102,21 +100,19 @@ class Table:
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows, or none before the first write. `where` may name derived partitions."""
         stored = self.read_stored()
-        return (stored if where is None else stored.where(where)).select(self.schema.names)
+        return self._own_columns(stored if where is None else stored.where(where))
 
     def read_stored(self) -> DataFrame:
         """The rows together with their derived partition columns."""
         if not self.exists():
             return empty_frame(self.spark, self.stored_schema)
-        prefer_fewer_listing_tasks(self.spark)
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
-        prefer_fewer_listing_tasks(self.spark)
         files.make_folder(self.spark, self.path)
         stored = self.spark.readStream.schema(self.stored_schema).parquet(self.path)
-        return stored.select(self.schema.names)
+        return self._own_columns(stored)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in the stored columns, spread over tasks ready for writing."""
@@ -140,7 +136,9 @@ class Table:
         self.recover()
         self._replace(rows, self._folders(partitions))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], replaces: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], replaces: DataFrame | None = None
+    ) -> None:
         """Store rows in place of those with the same key, rewriting only partitions they touch.
 
         Null is a key value. The stored row is looked for in the new row's partition, so pass any
@@ -155,6 +153,7 @@ class Table:
             changes = changes.union(self._as_stored(replaces).withColumn("_is_new", F.lit(False)))
         (partition,) = self.partition_columns
         with cached(changes):
+            # One value for each day or hash bucket.
             touched = [row[0] for row in changes.select(partition).distinct().collect()]
             if not touched:
                 return
@@ -162,7 +161,7 @@ class Table:
             kept = self.read(is_among(partition, touched)).join(
                 changed_keys, F.struct(*key) == F.col("_key"), "left_anti"
             )
-            self.rewrite(kept.union(changes.where("_is_new").select(self.schema.names)), touched)
+            self.rewrite(kept.union(self._own_columns(changes.where("_is_new"))), touched)
 
     def rewrite(self, rows: DataFrame, partitions: Iterable) -> None:
         """Like `replace`, for rows that are computed from the table itself.
@@ -172,7 +171,7 @@ class Table:
         """
         stage = OwnFolder(self.spark, self._staging_root, "rewrite")
         files.write_note(self.spark, f"{stage.path}/folders", json.dumps(self._folders(partitions)))
-        rows.select(self.schema.names).write.parquet(f"{stage.path}/rows")
+        self._own_columns(rows).write.parquet(f"{stage.path}/rows")
         files.write_note(self.spark, f"{stage.path}/ready")
         self._apply(stage.path)
         stage.remove()
@@ -211,8 +210,11 @@ class Table:
                 nothing = empty_frame(self.spark, self.schema).drop(*self.partition_columns)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(quoted, self.schema.names))
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, *(p.value.alias(p.name) for p in self._derived))
+        return self._own_columns(rows).withColumns({p.name: p.value for p in self._derived})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         stored = self.arranged(rows)

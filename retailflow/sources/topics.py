@@ -1,6 +1,7 @@
 """Topics, held by a Kafka broker or in folders of Parquet files. Jobs work the same on both."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ LOG_TABLES = {
     DEAD_LETTER_TOPIC: "dead_letter_topic",
 }
 
+_PRODUCER_OPTIONS = {"acks": "all", "enable.idempotence": "true", "compression.type": "gzip"}
+
 
 class Topics(Protocol):
     """Records are read in the `TOPIC_RECORD` layout."""
@@ -31,17 +34,26 @@ class Topics(Protocol):
     def read(self, topic: str) -> DataFrame:
         """All the records that the topic holds now."""
 
-    def send(self, topic: str, messages: DataFrame) -> None:
-        """Publish `message_key` and `message_value`, per key in the order of a unique `sequence`."""
+    def send(self, topic: str, messages: DataFrame, in_order: bool = False) -> None:
+        """Publish `message_key` and `message_value`. Equal keys share a partition.
+
+        Messages carry a unique `sequence`. With `in_order`, each key's offsets rise with it.
+        """
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A folder of Parquet files, or a single file, as a stream."""
+    """A folder of Parquet files, or a single file, as a stream. A limit on files goes first."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    elif bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     if files.is_file(spark, path):
         # The file source only takes folders and patterns, so name the file by a pattern.
         folder, _, name = path.rpartition("/")
@@ -53,8 +65,8 @@ def stream_files(
 class TopicFolder:
     """Topics as Parquet logs under one folder, always read from their first record.
 
-    A message's `sequence` becomes its offset. Sending therefore needs no shuffle, and sending a
-    message again does nothing, but each sender needs a folder of its own.
+    A message's `sequence` becomes its offset. Sending is therefore always in order without a
+    shuffle, and sending a message again does nothing, but each sender needs a folder of its own.
     """
 
     spark: SparkSession
@@ -73,7 +85,7 @@ class TopicFolder:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(topic))
 
-    def send(self, topic: str, messages: DataFrame) -> None:
+    def send(self, topic: str, messages: DataFrame, in_order: bool = False) -> None:
         partition = F.pmod(F.hash("message_key"), F.lit(PARTITION_COUNTS[topic]))
         records = messages.select(
             F.col("sequence").alias("kafka_offset"),
@@ -94,13 +106,16 @@ class Broker:
     """Topics on a Kafka cluster. Needs the spark-sql-kafka connector on the class path.
 
     Streams go on when the broker has already deleted records they have not read. The offset gap
-    audit finds such losses afterwards.
+    audit finds such losses afterwards. `topic_names` gives the broker's name for a topic where it
+    differs, and `client_options` are Kafka client properties such as `security.protocol`.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     starting_offsets: str = "latest"
     records_per_trigger: int | None = 50_000
+    topic_names: Mapping[str, str] = field(default_factory=dict)
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream_options(self, topic: str) -> dict[str, str]:
         options = self._source_options(topic) | {"startingOffsets": self.starting_offsets}
@@ -116,26 +131,26 @@ class Broker:
         reader = self.spark.read.format("kafka").options(**self._source_options(topic))
         return from_broker_rows(reader.load())
 
-    def send(self, topic: str, messages: DataFrame) -> None:
+    def sink_options(self, topic: str) -> dict[str, str]:
+        return self._client(_PRODUCER_OPTIONS) | {"topic": self.topic_names.get(topic, topic)}
+
+    def send(self, topic: str, messages: DataFrame, in_order: bool = False) -> None:
         """Delivers at least once: a retried task sends its messages again."""
-        options = {
-            "topic": topic,
-            "kafka.bootstrap.servers": self.bootstrap_servers,
-            "kafka.acks": "all",
-            "kafka.enable.idempotence": "true",
-            "kafka.compression.type": "gzip",
-        }
-        to_broker_rows(messages).write.format("kafka").options(**options).save()
+        writer = to_broker_rows(messages, in_order).write.format("kafka")
+        writer.options(**self.sink_options(topic)).save()
 
     def _source_options(self, topic: str) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
-            "subscribe": topic,
+        return self._client({}) | {
+            "subscribe": self.topic_names.get(topic, topic),
             "failOnDataLoss": "false",
             # Cut busy partitions into offset ranges, so that a hot key is read by many tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
 
+    def _client(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        options = {**defaults, "bootstrap.servers": self.bootstrap_servers, **self.client_options}
+        return {f"kafka.{name}": value for name, value in options.items()}
+
 
 def from_broker_rows(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka source as topic records."""
@@ -148,14 +163,12 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_broker_rows(messages: DataFrame) -> DataFrame:
+def to_broker_rows(messages: DataFrame, in_order: bool) -> DataFrame:
     """Messages as rows for the Kafka sink.
 
-    A broker keeps a key's order only within one producer, so each key's messages of one send go
-    through one task. Keep sends small by capping the publisher's micro-batches.
+    A broker keeps a key's order only within one producer, so `in_order` takes each key's messages
+    through one task. Only the publisher asks for that, and its micro-batches are of bounded size.
     """
-    return (
-        messages.repartition("message_key")
-        .sortWithinPartitions("sequence")
-        .select(F.col("message_key").alias("key"), F.col("message_value").alias("value"))
-    )
+    if in_order:
+        messages = messages.repartition("message_key").sortWithinPartitions("sequence")
+    return messages.select(F.col("message_key").alias("key"), F.col("message_value").alias("value"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.clock import MINUTE, shifted, time_slot, utc_date
 from retailflow.functions.labels import is_paid, is_type
-from retailflow.operators.joins import union_all
+from retailflow.operators.joins import salted_join, union_all
 from retailflow.operators.spans import merge_spans, to_spans
 from retailflow.operators.timeline import Timeline, following, running_sum
+from retailflow.period import days_of
 from retailflow.schemas import BIGINT, FLAG, INSTANT, TEXT, record
 from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import cached
@@ -72,13 +73,16 @@ def track_checkouts(
     def apply(batch: DataFrame) -> None:
         with cached(batch.distinct()) as signals:
             reach = F.array(utc_date("event_ts"), utc_date(shifted("event_ts", -PAYMENT_WINDOW)))
-            days = [day for (day,) in signals.select(F.explode(reach)).distinct().collect()]
+            days = days_of(signals, F.explode(reach))
             if not days:
                 return
             # A replayed batch appends its signals twice, which the outcomes do not notice.
             history.append(signals)
             nearby = history.read(F.col("date").isin(days) | F.date_sub("date", 1).isin(days))
-            current = checkout_outcomes(nearby.join(signals, "session_id", "semi"))
+            sessions = signals.select("session_id").distinct()
+            current = checkout_outcomes(
+                salted_join(nearby, sessions, "session_id", ["event_ts"], "semi")
+            )
             affected = current.where(utc_date("checkout_ts").isin(days))
             outcomes.upsert(affected, ["session_id", "checkout_ts"])
 

@@ -35,22 +35,25 @@ def land_raw(streams: Streams, topics: Topics, lake: Lake, topic: str) -> Table:
     return table
 
 
-def ingest_lake(streams: Streams, topics: Topics, lake: Lake) -> list[Table]:
+def ingest_lake(
+    streams: Streams, topics: Topics, lake: Lake, lateness: str | None = None
+) -> list[Table]:
     """The full job: raw, processed and windowed tables, keeping every record, late or repeated.
 
     Only the raw outputs read the topics. The other five follow the raw tables, so each message is
     fetched and decoded once, and all seven outputs start from the very same records. The price is
-    one more trigger interval of delay.
+    one more trigger interval of delay. A `lateness` bounds the state of the two windowed tables.
     """
     raw = {topic: land_raw(streams, topics, lake, topic) for topic in EVENT_SCHEMAS}
     streams.catch_up()
     activity = enrich.process_activity(raw[ACTIVITY_TOPIC].stream())
     purchases = enrich.process_purchases(raw[PURCHASE_TOPIC].stream())
+    sales, funnel = streams.every(windows.SALES_WINDOW), streams.every(windows.FUNNEL_WINDOW)
     return [
         *raw.values(),
         *_append_processed(streams, lake, activity, purchases),
-        windows.track_sales(streams.every(windows.SALES_WINDOW), purchases, lake),
-        windows.track_funnel(streams.every(windows.FUNNEL_WINDOW), activity, lake),
+        windows.track_sales(sales, purchases, lake, lateness=lateness),
+        windows.track_funnel(funnel, activity, lake, lateness=lateness),
     ]
 
 

@@ -116,6 +116,16 @@ def stream_dedupe_purchases(
     )
 
 
+def stream_dedupe_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The decoded activity topic without the retries that follow an event within a day."""
+    with _job(spark, data_dir, output_dir) as (streams, data, lake):
+        decoded = ingest.decoded_stream(data.topics, ACTIVITY_TOPIC)
+        passed = screening.pass_new_activity(streams, decoded, lake)
+    return passed.read()
+
+
 def topic_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The running number of activity, purchase and failed sends, every ten seconds."""
     with _job(spark, data_dir, output_dir) as (streams, data, lake):

@@ -11,19 +11,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from retailflow.session import prefer
+from retailflow.session import tune
 from retailflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Keep state on the executors' disks instead of their heaps, and upload only what has changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _POLL_SECONDS = 1
 
 
@@ -87,8 +79,7 @@ class Streams:
                 log.warning("%s: batch %d dropped late events", query.name, batch.batchId)
 
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> None:
-        for key, value in STATE_SETTINGS.items():
-            prefer(rows.sparkSession, key, value)
+        tune(rows.sparkSession)
         if self.trigger_interval is None:
             writer = writer.trigger(availableNow=True)
         else:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow import schemas
-from retailflow.functions import once
 from retailflow.functions.clock import parse_instant
-from retailflow.functions.labels import first_match
+from retailflow.functions.columns import first_match, once
 from retailflow.operators.decode import decode_json
 from retailflow.operators.dedupe import LOG_ORDER, first_per_key
 from retailflow.operators.joins import union_all, union_labelled, without_known
@@ -19,6 +18,10 @@ from retailflow.streaming.runtime import Streams
 
 ARRIVAL_ORDER = ("kafka_timestamp", *LOG_ORDER)
 
+# How long after an activity event was read its retries are still recognised.
+RETRY_HORIZON = "1 day"
+_LANES = 256
+
 
 def with_error(records: DataFrame, topic: str) -> DataFrame:
     """Decoded records with the first `error` that makes them unusable, or null."""
@@ -89,3 +92,30 @@ def pass_new_purchases(
 
     streams.each_batch("new_purchases", decoded, apply)
     return passed
+
+
+def pass_new_activity(
+    streams: Streams, decoded: DataFrame, lake: Lake, horizon: str = RETRY_HORIZON
+) -> Table:
+    """Append one record of each event id, and every record that has none.
+
+    Activity is too much to search in every batch, so ids are kept in Spark's state, and only for
+    the `horizon`. That runs from when a record is read, so no record is ever dropped as late.
+    Which of an event's copies in one batch survives is open.
+    """
+    passed = lake.daily("screened", "new_activity", schemas.LANDED_ACTIVITY, "kafka_timestamp")
+    marked = decoded.withColumns(
+        {
+            "stand_in_id": F.when(F.isnull("event_id"), F.concat_ws("/", *LOG_ORDER)),
+            "lane": F.pmod(F.hash(*LOG_ORDER), F.lit(_LANES)),
+            "read_at": F.current_timestamp(),
+        }
+    )
+    # Streams do not drop copies before the shuffle, so a first pass thins out a flood of one id.
+    unique = (
+        marked.withWatermark("read_at", horizon)
+        .dropDuplicatesWithinWatermark(["event_id", "stand_in_id", "lane"])
+        .dropDuplicatesWithinWatermark(["event_id", "stand_in_id"])
+    )
+    streams.append("new_activity", unique, passed)
+    return passed

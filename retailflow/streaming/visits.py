@@ -14,7 +14,7 @@ from retailflow.functions.clock import MINUTE, shifted, time_slot, utc_date
 from retailflow.functions.labels import is_type
 from retailflow.operators.joins import union_all
 from retailflow.operators.spans import merge_spans, to_spans
-from retailflow.period import Period
+from retailflow.period import Period, days_of
 from retailflow.schemas import BIGINT, FLAG, INSTANT, TEXT, record
 from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import cached
@@ -58,8 +58,9 @@ def track_visits(
             visits.recover()
             with cached(_touched(batch, visits.read(Period(first_day).contains()), gap)) as touched:
                 bounds = touched.select(*_BOUNDS).distinct()
-                days = bounds.agg(utc_date(F.min("visit_start")), utc_date(F.max("visit_end")))
-                counted = _counted(bounds, footprints.read(Period(*days.first()).contains()), gap)
+                spanned = F.sequence(utc_date("visit_start"), utc_date("visit_end"))
+                days = days_of(touched, F.explode(spanned))
+                counted = _counted(bounds, footprints.read(F.col("date").isin(days)), gap)
                 outdated = touched.where(F.isnotnull("stored")).select("stored.*")
                 visits.upsert(counted, ["user_id", "visit_start"], replaces=outdated)
 

@@ -167,6 +167,9 @@ def _with_exact_distincts(
     partitions, and its first sighting joins the events as a row to be counted.
     """
     distinct = [name for name, measure in measures.items() if isinstance(measure, str)]
+    if not windowed.isStreaming:
+        counts = {name: F.count_distinct(measures[name]) for name in distinct}
+        return _per_window(windowed, groups, {**measures, **counts})
     ids = F.posexplode(F.array(*(measures[name] for name in distinct))).alias("_kind", "_id")
     first_sightings = windowed.select("window", *groups, ids).dropDuplicates()
     counts = {

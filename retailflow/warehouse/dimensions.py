@@ -8,7 +8,6 @@ from retailflow.operators.dedupe import LOG_ORDER, first_per_key, latest_per_key
 from retailflow.operators.joins import union_all
 from retailflow.operators.timeline import Timeline, following, preceding, running_sum
 from retailflow.schemas import USER_ACCOUNT
-from retailflow.sources.dataset import EventTables
 from retailflow.sources.scratch import materialize
 from retailflow.sources.tables import Table
 from retailflow.warehouse import merge
@@ -52,11 +51,10 @@ def merge_products(table: Table, lines: DataFrame) -> DataFrame:
     return plan
 
 
-def calendar(events: EventTables) -> DataFrame:
-    """One row for every day from the first event to the last. Weeks are ISO: Monday is day 1."""
-    event_days = events.activity().select("date").union(events.purchases().select("date"))
+def calendar(dated: DataFrame) -> DataFrame:
+    """One row for every day from the first `date` to the last. Weeks are ISO: Monday is day 1."""
     day = F.col("full_date")
-    days = event_days.agg(F.sequence(F.min("date"), F.max("date")).alias("days"))
+    days = dated.agg(F.sequence(F.min("date"), F.max("date")).alias("days"))
     described = days.select(F.explode("days").alias("full_date")).withColumns(
         {
             "date_key": date_key(day),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.clock import date_key
-from retailflow.functions.labels import first_match
+from retailflow.functions.columns import first_match
 from retailflow.operators.dedupe import first_per_key, latest_per_key
 from retailflow.operators.enrich import order_lines
 from retailflow.schemas import INSTANT, TEXT, record
@@ -60,16 +60,20 @@ def order_facts(orders: DataFrame) -> DataFrame:
     return model.FACT_ORDERS.fit(_dated(orders).withColumn("created_at", F.current_timestamp()))
 
 
-def line_facts(orders: DataFrame) -> DataFrame:
-    """`current_orders` as rows of the line fact.
+def line_facts(orders: DataFrame, other_lines: DataFrame | None = None) -> DataFrame:
+    """`current_orders` as rows of the line fact, with keys that none of `other_lines` has.
 
     Surrogate keys follow from order and product, so they stay the same from load to load. A bare
     64-bit hash would collide within billions of lines; numbering the collisions keeps it unique.
     """
-    lines = once_per_product(model.fit_text(real_lines(orders), only=["product_id"]))
     slot = F.shiftrightunsigned(F.xxhash64("order_id", "product_id"), _COLLISION_BITS + 1)
-    collision = F.row_number().over(Window.partitionBy(slot).orderBy("order_id", "product_id"))
-    keyed = lines.withColumn("item_surrogate_key", F.shiftleft(slot, _COLLISION_BITS) + collision)
+    lines = once_per_product(model.fit_text(real_lines(orders), only=["product_id"]))
+    lines, last_key = lines.withColumn("slot", slot), F.shiftleft("slot", _COLLISION_BITS)
+    if other_lines is not None:
+        lines = lines.join(_last_taken_keys(other_lines, lines.select("slot")), "slot", "left")
+        last_key = F.coalesce("last_taken", last_key)
+    collision = F.row_number().over(Window.partitionBy("slot").orderBy("order_id", "product_id"))
+    keyed = lines.withColumn("item_surrogate_key", last_key + collision)
     return model.FACT_ORDER_ITEMS.fit(_dated(keyed))
 
 
@@ -94,11 +98,21 @@ def merge_order_states(table: Table, purchases: DataFrame) -> DataFrame:
 
     Only the days that changed orders leave or enter are rewritten.
     """
-    plan = merge.plan_merge(table, order_states(purchases), "order_id", merge.is_newer(["event_ts"]))
+    is_later = merge.is_newer(["event_ts"])
+    plan = merge.plan_merge(table, order_states(purchases), "order_id", is_later)
     plan = materialize(plan, "order-merge")
     merge.apply_merge(table, plan, "order_id")
     return plan
 
 
+def _last_taken_keys(stored_lines: DataFrame, slots: DataFrame) -> DataFrame:
+    return (
+        stored_lines.withColumn("slot", F.shiftright("item_surrogate_key", _COLLISION_BITS))
+        .join(slots, "slot", "semi")
+        .groupBy("slot")
+        .agg(F.max("item_surrogate_key").alias("last_taken"))
+    )
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"order_date": F.col("date"), "date_key": date_key("date")})

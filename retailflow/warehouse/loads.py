@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import summaries
 from retailflow.operators.joins import union_labelled
-from retailflow.period import Period
+from retailflow.period import Period, days_of
 from retailflow.session import run_together
-from retailflow.sources.dataset import EventTables
+from retailflow.sources.dataset import EventTables, event_dates
 from retailflow.warehouse import dimensions, facts, merge, model
 from retailflow.warehouse.store import Warehouse
 
 
-def load_products(warehouse: Warehouse, events: EventTables, catalog: DataFrame | None) -> DataFrame:
+def load_products(
+    warehouse: Warehouse, events: EventTables, catalog: DataFrame | None
+) -> DataFrame:
     """Start the product dimension from `catalog`, merge in order lines, and return the plan."""
     table = warehouse.table(model.DIM_PRODUCT)
     if catalog is not None:
@@ -32,7 +34,7 @@ def load_users(warehouse: Warehouse, events: EventTables, accounts: DataFrame |
 
 
 def load_calendar(warehouse: Warehouse, events: EventTables) -> None:
-    warehouse.table(model.DIM_DATE).overwrite(dimensions.calendar(events))
+    warehouse.table(model.DIM_DATE).overwrite(dimensions.calendar(event_dates(events)))
 
 
 def load_orders(warehouse: Warehouse, events: EventTables) -> DataFrame:
@@ -110,9 +112,9 @@ def reload_daily_sales(warehouse: Warehouse, events: EventTables, period: Period
     single row.
     """
     table = warehouse.table(model.DAILY_SALES)
-    stored_days = table.read(period.contains()).select("date").distinct().collect()
+    stored_days = days_of(table.read(period.contains()))
     summary = summaries.daily_sales(with_fitted_market(events.purchases(period)))
-    replace_summary_days(warehouse, model.DAILY_SALES, summary, [day for (day,) in stored_days])
+    replace_summary_days(warehouse, model.DAILY_SALES, summary, stored_days)
 
 
 def with_fitted_market(purchases: DataFrame) -> DataFrame:

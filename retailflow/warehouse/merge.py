@@ -14,7 +14,7 @@ def plan_merge(table: Table, source: DataFrame, key: str, update_if: Column) ->
     """The source rows, one per key, each with the table's row as `stored` and an `action`."""
     table.recover()
     stored = table.read().select(key, F.struct(*table.schema.names).alias("stored"))
-    action = F.when(F.col("stored").isNull(), INSERTED).when(update_if, UPDATED).otherwise(UNCHANGED)
+    action = F.when(F.isnull("stored"), INSERTED).when(update_if, UPDATED).otherwise(UNCHANGED)
     return source.join(stored, key, "left").withColumn("action", action)
 
 

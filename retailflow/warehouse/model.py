@@ -66,7 +66,10 @@ class TableModel:
 
     def fit(self, rows: DataFrame) -> DataFrame:
         """The rows in this table's columns and types. A value that does not fit becomes null."""
-        casts = (f"try_cast({f.name} as {f.dataType.simpleString()}) as {f.name}" for f in self.schema)
+        casts = (
+            f"try_cast({field.name} as {field.dataType.simpleString()}) as {field.name}"
+            for field in self.schema
+        )
         return fit_text(rows.selectExpr(*casts))
 
 
@@ -221,7 +224,10 @@ CATEGORY_PERFORMANCE = _summary(
     "category_performance", summaries.CATEGORY_PERFORMANCE, revenue=REVENUE, avg_discount_pct=RATIO
 )
 FUNNEL_METRICS = _summary(
-    "funnel_metrics", summaries.FUNNEL_METRICS, avg_session_sec=DecimalType(10, 2), bounce_rate=RATIO
+    "funnel_metrics",
+    summaries.FUNNEL_METRICS,
+    avg_session_sec=DecimalType(10, 2),
+    bounce_rate=RATIO,
 )
 
 STAR_TABLES = (DIM_PRODUCT, DIM_USER, DIM_DATE, FACT_ORDERS, FACT_ORDER_ITEMS, FACT_USER_ACTIVITY)

@@ -1,4 +1,4 @@
-"""The warehouse: typed Parquet tables under one root, which SQL reads through a catalog database."""
+"""The warehouse: typed Parquet tables under one root, which SQL reads through the catalog."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass

@@ -194,4 +194,5 @@ class AwkwardShop:
     def _topic(self, events: list[dict]) -> list[dict]:
         first_sent, pace = dt.datetime(2025, 3, 20, 22), dt.timedelta(seconds=25)
         places = self._positions(len(events), first_sent, pace)
-        return [place | {"message_value": self._text(event)} for place, event in zip(places, events)]
+        texts = map(self._text, events)
+        return [place | {"message_value": text} for place, text in zip(places, texts)]

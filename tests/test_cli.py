@@ -5,15 +5,18 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from retailflow import cli, schemas
 from retailflow.config import Config
-from retailflow.deployment import LIVE_TABLES, REPORTS, Deployment
+from retailflow.deployment import Deployment
 from retailflow.plans import curation
+from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MODELS, REPORTS
 from retailflow.session import run_together
 from retailflow.sources.lake import Lake
-from retailflow.sources.topics import TopicFolder
+from retailflow.sources.topics import LOG_TABLES, TopicFolder
 from retailflow.sql_specs import library_specs
+from retailflow.warehouse import model
 from tests.support import shop
 from tests.support.compare import assert_matches_sql, tuples_of
 
@@ -43,14 +46,58 @@ def deployment(spark, config_file) -> Deployment:
     return Deployment(spark, Config.load(config_file))
 
 
-def test_reports_on_lake_and_warehouse_equal_those_on_the_landed_events(spark, deployment, tmp_path):
-    landed = shop.write_dataset(tmp_path)
-    for name, rows in deployment.lake.landed().items():
-        rows.write.mode("append").parquet(f"{landed}/{name}.parquet")
-    for name in REPORTS:
+@pytest.fixture(scope="module")
+def landed_dir(deployment, tmp_path_factory) -> str:
+    """What the deployment's topics, raw tables and dimensions hold, as a dataset."""
+    folder = shop.write_dataset(tmp_path_factory.mktemp("landed"))
+    tables = deployment.lake.landed() | {
+        "user_accounts": deployment.warehouse.read(model.DIM_USER),
+        "product_catalog": deployment.warehouse.read(model.DIM_PRODUCT),
+        **{name: deployment.topics.read(topic) for topic, name in LOG_TABLES.items()},
+    }
+    for name, rows in tables.items():
+        rows.write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_reports_on_lake_and_warehouse_equal_those_on_raw_events(spark, deployment, landed_dir):
+    def check(name: str) -> None:
         report = deployment.report(name, today=dt.date(2025, 3, 20))
         assert not report.isEmpty()
-        assert_matches_sql(report, landed, SPECS[name], ordered=True)
+        assert_matches_sql(report, landed_dir, SPECS[name], ordered=True)
+
+    run_together(spark, *(partial(check, name) for name in REPORTS))
+
+
+def test_analyses_and_audits_of_the_lake_equal_those_of_raw_events(spark, deployment, landed_dir):
+    def check(command, name: str) -> None:
+        if name in SPECS:
+            assert_matches_sql(command(name), landed_dir, SPECS[name])
+        else:
+            assert not command(name).isEmpty()
+
+    checks = [partial(check, deployment.analyze, name) for name in ANALYSES]
+    checks += [partial(check, deployment.audit, name) for name in AUDITS]
+    run_together(spark, *checks)
+
+
+def test_names_mean_the_same_on_a_deployment_and_a_dataset():
+    assert {*REPORTS, *ANALYSES, *AUDITS, *MODELS} <= cli.dataset_queries().keys()
+
+
+def test_every_model_trains_on_the_lake(spark, deployment):
+    def train(name: str) -> bool:
+        return deployment.train(name, dt.date(2025, 3, 21)).isEmpty()
+
+    assert not any(run_together(spark, *(partial(train, name) for name in MODELS)))
+    assert len(list(Path(deployment.lake.root, "models").iterdir())) == len(MODELS)
+
+
+def test_a_whole_result_can_be_saved(spark, config_file, landed_dir, tmp_path):
+    cli.main(["--config", config_file, "--save", f"{tmp_path}/counts", "validate"])
+    saved = spark.read.parquet(f"{tmp_path}/counts").where("topic = 'purchases'").drop("topic")
+    counted = f"SELECT field, problem, count(*) AS count FROM ({SPECS['validate_purchases']})"
+    assert_matches_sql(saved, landed_dir, f"{counted} GROUP BY ALL")
 
 
 def test_the_daily_job_prints_its_figures_and_sql_sees_all_layers(config_file, deployment, capsys):
@@ -81,14 +128,20 @@ def test_maintenance_commands_copy_everything(spark, config_file, deployment, tm
         with pytest.raises(ValueError, match="single sender"):
             cli.main(["--config", config_file, command])
         cli.main(["--config", config_file, command, "--folder", f"{tmp_path}/{command}"])
-        assert not TopicFolder(spark, f"{tmp_path}/{command}").read(schemas.ACTIVITY_TOPIC).isEmpty()
+        sent = TopicFolder(spark, f"{tmp_path}/{command}").read(schemas.ACTIVITY_TOPIC)
+        assert not sent.isEmpty()
 
 
-def test_the_whole_run_takes_in_a_grown_outbox_after_a_stop(spark, tmp_path, awkward_tables, monkeypatch):
+def test_the_whole_run_takes_in_a_grown_outbox_after_a_stop(
+    spark, tmp_path, awkward_tables, monkeypatch
+):
     outbox = awkward_tables["event_outbox"]
     data = shop.write_dataset(tmp_path / "data", event_outbox=outbox[:120])
-    path = write_config(tmp_path, topic_folder=f"{tmp_path}/topics", outbox=f"{data}/event_outbox.parquet")
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+    path = write_config(
+        tmp_path, topic_folder=f"{tmp_path}/topics", outbox=f"{data}/event_outbox.parquet"
+    )
+    stops = pytest.raises(StreamingQueryException, match="ZeroDivisionError")
+    with monkeypatch.context() as patch, stops:
         patch.setattr(curation, "curate", lambda *_: 1 / 0)
         cli.main(["--config", path, "run"])
 
@@ -98,12 +151,33 @@ def test_the_whole_run_takes_in_a_grown_outbox_after_a_stop(spark, tmp_path, awk
     assert_matches_sql(sales, data, SPECS["outbox_to_warehouse_run"])
 
 
+def test_only_days_with_new_events_are_curated_again(spark, tmp_path):
+    data = shop.write_dataset(tmp_path / "data")
+    deployment = Deployment(spark, Config.load(write_config(tmp_path, topic_folder=data)))
+
+    def orders_after(*events: dict) -> list[tuple]:
+        shop.deliver(data, purchase_topic=shop.records(events))
+        deployment.ingest_processed(once=True)
+        deployment.curate_arrivals()
+        return tuples_of(deployment.warehouse.read(model.DAILY_SALES), "date", "orders")
+
+    def todays_files() -> set[Path]:
+        return set(tmp_path.rglob(f"daily_sales/date={today}/*.parquet"))
+
+    today, week_ago, a_week = dt.date(2025, 3, 20), dt.date(2025, 3, 13), 7 * 24 * 60
+    assert orders_after(shop.purchase(), shop.purchase(-a_week)) == [(week_ago, 1), (today, 1)]
+    untouched = todays_files()
+    assert orders_after(shop.purchase(-a_week)) == [(week_ago, 2), (today, 1)]
+    assert len(untouched) == 2 and todays_files() == untouched
+
+
 def test_dataset_queries_need_no_settings(spark, shop_dir, capsys):
     cli.main(["list"])
     assert "top_products: " in capsys.readouterr().out
     cli.main(["query", "month_to_date_revenue", shop_dir, "--today", "1999-01-01"])
     assert capsys.readouterr().out.count("NULL") == 4
-    for wrong in (["curate", "2025-03-20"], ["query", "dim_date", shop_dir, "--today", "1999-01-01"]):
+    needless_date = ["query", "dim_date", shop_dir, "--today", "1999-01-01"]
+    for wrong in (["curate", "2025-03-20"], needless_date):
         with pytest.raises(SystemExit):
             cli.main(wrong)
 
@@ -113,3 +187,12 @@ def test_settings_name_exactly_one_source_of_topics(tmp_path):
     assert example.bootstrap_servers and example.records_per_trigger == 50_000
     with pytest.raises(ValueError, match="exactly one"):
         Config.load(write_config(tmp_path))
+
+
+def test_broker_settings_reach_both_source_and_sink(spark):
+    broker = Config.load(Path(__file__).parents[1] / "config.example.toml").topics(spark)
+    reading, writing = broker.stream_options("dlq"), broker.sink_options("dlq")
+    assert reading["subscribe"] == writing["topic"] == "failed_sends"
+    assert reading["kafka.security.protocol"] == writing["kafka.security.protocol"] == "SSL"
+    assert writing["kafka.acks"] == "all"
+    assert broker.sink_options("purchases")["topic"] == "purchases"

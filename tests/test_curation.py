@@ -98,8 +98,9 @@ def test_a_reload_clears_days_that_no_longer_have_sales(dataset_of, warehouse):
     faulty = dataset_of(*(purchase(day * A_DAY, order_total=1.0) for day in range(3)))
     loads.reload_daily_sales(warehouse, faulty, Period())
     untouched = sales_files(warehouse.root, DAYS[0])
+    corrected = dataset_of(purchase(), purchase(A_DAY))
     for _ in range(2):
-        loads.reload_daily_sales(warehouse, dataset_of(purchase(), purchase(A_DAY)), Period(DAYS[1]))
+        loads.reload_daily_sales(warehouse, corrected, Period(DAYS[1]))
         stored = warehouse.read(model.DAILY_SALES)
         assert tuples_of(stored, "date", "gross_revenue") == [(DAYS[0], 1), (DAYS[1], 20)]
     assert untouched and sales_files(warehouse.root, DAYS[0]) == untouched

@@ -69,8 +69,10 @@ def test_a_text_field_takes_any_value(spark):
 
 def test_documents_split_only_if_they_hold_nothing_but_objects(spark):
     good = {"{}": ["{}"], " [ ]\r\n": [], '[{"a": [1]},\n{}]': ['{"a":[1]}', "{}"]}
-    bad = ["", "[", "[{},]", "[,]", "[{}, null]", "[{}, 1]", '["{}"]', "[[{}]]", "[{}] [{}]", "{},{}"]
-    assert apply(spark, json_text.split_objects, [*good, *bad]) == [*good.values()] + [None] * len(bad)
+    bad = ["", "[", "[{},]", "[,]", "[{}, null]", "[{}, 1]", '["{}"]', "[[{}]]"]
+    bad += ["[{}] [{}]", "{},{}"]
+    split = apply(spark, json_text.split_objects, [*good, *bad])
+    assert split == [*good.values()] + [None] * len(bad)
 
 
 def test_field_types_follow_the_last_value_of_each_name(spark):

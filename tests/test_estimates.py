@@ -40,7 +40,8 @@ def test_percentiles_are_real_totals_of_nearly_the_right_rank(spark, data_dir):
     for group, row in estimated.items():
         totals = exact[group]["totals"]
         count = len(totals)
-        assert (row["purchase_count"], row["min_total"], row["max_total"]) == (count, totals[0], totals[-1])
+        assert row["purchase_count"] == count
+        assert (row["min_total"], row["max_total"]) == (totals[0], totals[-1])
         for name, share in PERCENTILES.items():
             ranks = [rank for rank, total in enumerate(totals, start=1) if total == row[name]]
             assert min(abs(rank - share * count) for rank in ranks) <= count / 1000 + 1

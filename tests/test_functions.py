@@ -24,7 +24,8 @@ def assert_maps(spark, expression: Column, schema: str, cases: list[tuple]) -> N
 def test_only_real_iso_times_are_readable(spark):
     unreadable = [
         *(None, "", "2025", "2025-03-01", "10:00:00", "2025-03-01 10:00:00", "2025-03-01T10:00"),
-        *("2025-02-29T10:00:00", "2025-03-01T24:00:00", "2025-03-01T23:59:60", "0000-01-01T00:00:00"),
+        *("2025-02-29T10:00:00", "2025-03-01T24:00:00", "2025-03-01T23:59:60"),
+        "0000-01-01T00:00:00",
         *("2025-03-01T10:00:00.", "2025-03-01T10:00:00.1234567", "2025-03-01T10:00:00+0100"),
         *(" 2025-03-01T10:00:00", "2025-03-01T10:00:00\n", "2025-03-01T10:00:00 UTC"),
     ]
@@ -103,7 +104,9 @@ def test_discount_ratio_needs_a_positive_subtotal(spark):
 
 def test_amounts_add_up_as_the_decimals_they_stand_for(spark):
     amounts = frame(spark, [(0.1,), (0.2,), (0.705,), (NAN,), (INFINITY,), (None,)], "x double")
-    figures = amounts.agg(money.total("x"), money.total("x", 2), money.mean("x"), money.mean("x", 2))
+    figures = amounts.agg(
+        money.total("x"), money.total("x", 2), money.mean("x"), money.mean("x", 2)
+    )
     assert tuples_of(figures) == [(1.005, 1.01, 0.335, 0.34)]
     assert tuples_of(amounts.limit(0).agg(money.total("x"), money.mean("x", 2))) == [(None, None)]
 
@@ -114,8 +117,10 @@ def test_quotients_take_halves_away_from_zero_exactly(spark):
         return int(cents + Fraction(1 if cents > 0 else -1, 2)) / 100
 
     chance = random.Random(0)
-    pairs = [(Decimal(chance.randint(-999, 999)) / 100, chance.choice([2, -4, 7])) for _ in range(99)]
+    pairs = [
+        (Decimal(chance.randint(-999, 999)) / 100, chance.choice([2, -4, 7])) for _ in range(99)
+    ]
     just_below_a_half = (Decimal("4999999999999.99"), 10**15)
     cases = [(*pair, expected(*pair)) for pair in [*pairs, just_below_a_half]]
-    cases += [(Decimal(1), 0, None), (None, 1, None)]
+    cases += [(Decimal(1), 0, None), (None, 1, None), (Decimal(2**59), 2, 2.0**58)]
     assert_maps(spark, money.quotient("a", "b", 2), "a decimal(38,10), b long", cases)

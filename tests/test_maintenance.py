@@ -67,7 +67,8 @@ def test_columns_are_added_deprecated_and_revived_in_place(spark, tmp_path, data
 
 def test_compaction_keeps_every_row_and_splits_only_large_days(spark, tmp_path):
     day = F.when(F.col("id") < 20, FIRST).when(F.col("id") >= 40, SECOND)
-    rows = spark.range(4_000).select(F.sha2(F.expr("string(id % 3000)"), 512).alias("text"), day.alias("date"))
+    text = F.sha2(F.expr("string(id % 3000)"), 512)
+    rows = spark.range(4_000).select(text.alias("text"), day.alias("date"))
     source = Table(spark, f"{tmp_path}/source", rows.schema, ["date"], spread=Spread.AS_GIVEN)
     source.append(rows.repartition(20))
 
@@ -75,7 +76,8 @@ def test_compaction_keeps_every_row_and_splits_only_large_days(spark, tmp_path):
     assert partly.read().count() == 20
     copy = compaction.compact(source, f"{tmp_path}/copy", file_bytes=200_000)
     assert tuples_of(copy.read()) == tuples_of(rows)
-    assert tuples_of(compaction.file_counts(copy), "date", "files") == [(None, 1), (FIRST, 1), (SECOND, 3)]
+    file_counts = tuples_of(compaction.file_counts(copy), "date", "files")
+    assert file_counts == [(None, 1), (FIRST, 1), (SECOND, 3)]
     assert max(file.stat().st_size for file in tmp_path.glob("copy/*/*.parquet")) < 200_000
     with pytest.raises(ValueError):
         compaction.compact(source, source.path)
@@ -90,7 +92,8 @@ def test_a_folder_of_exports_loads_whole_events_and_reports_empty_files(spark, t
     for name, text in contents.items():
         (tmp_path / "in" / name).write_bytes(text.encode())
 
-    loaded = exports.load_exports(exports.read_export_folder(spark, f"{tmp_path}/in"), str(tmp_path))
+    files = exports.read_export_folder(spark, f"{tmp_path}/in")
+    loaded = exports.load_exports(files, str(tmp_path))
     assert rows_of(loaded.activity) == [{"file_name": "a b%.json", "event_index": 0} | view]
     assert rows_of(loaded.purchases) == [{"file_name": "a b%.json", "event_index": 1} | order]
     assert tuples_of(loaded.broken) == [("cut.json", listed[:-9]), ("em pty.json", "")]

@@ -76,9 +76,10 @@ def test_repeat_buyers_are_told_apart_without_looking_past_the_cutoff(spark, sho
 
     # Moving all later events a year on removes the answers, yet keeps which copy of each is first.
     is_later = F.col("date") >= queries.HORIZON_START
-    postponed = F.when(is_later, F.col("event_ts") + dt.timedelta(days=365)).otherwise(F.col("event_ts"))
+    event_ts = F.col("event_ts")
+    moved = F.when(is_later, event_ts + dt.timedelta(days=365)).otherwise(event_ts)
     data = Dataset(spark, shop_dir)
-    events = [rows.withColumn("event_ts", postponed) for rows in (data.activity(), data.purchases())]
+    events = [rows.withColumn("event_ts", moved) for rows in (data.activity(), data.purchases())]
     blind = repeat_purchase.score_buyers(*events, queries.HORIZON_START, str(tmp_path))
     assert blind.where("bought_again").isEmpty()
     expected = dict(zip(scored.user_id, scored.score))
@@ -138,7 +139,8 @@ def test_suggestions_hold_up_on_little_odd_or_no_data(spark, datasets):
 
 def test_hit_rate_counts_only_served_users_who_found_something_new(spark):
     layout = "user_id string, product_id string, place int"
-    suggestions = shop.frame(spark, [("a", "P1", 1), ("a", "P2", 2), ("b", "P1", 1), ("c", "P1", 1)], layout)
+    offered = [("a", "P1", 1), ("a", "P2", 2), ("b", "P1", 1), ("c", "P1", 1)]
+    suggestions = shop.frame(spark, offered, layout)
     found = [("a", "P1"), ("a", "P2"), ("b", "P9"), ("stranger", "P1")]
     discovered = shop.frame(spark, found, "user_id string, product_id string")
     assert tuples_of(recommendations.hit_rate(suggestions, discovered)) == [(2, 0.5)]

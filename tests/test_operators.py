@@ -18,8 +18,8 @@ from tests.support.shop import frame
 @pytest.mark.parametrize("slice_width", [1, 7, 1000])
 def test_timeline_equals_a_window_over_each_whole_key(spark, slice_width):
     chance = random.Random(slice_width)
-    values = [None] * 8 + [-1, 2, 5]
-    rows = [(chance.choice(["a", "a", "b", None]), time, chance.choice(values)) for time in range(300)]
+    keys, values = ["a", "a", "b", None], [None] * 8 + [-1, 2, 5]
+    rows = [(chance.choice(keys), time, chance.choice(values)) for time in range(300)]
     history = frame(spark, rows, "key string, time int, value int")
     timeline = Timeline(["key"], ["time"], F.floor(F.col("time") / slice_width))
     annotated = timeline.annotate(
@@ -79,7 +79,8 @@ def test_page_rank_converges_despite_traps_and_dead_ends(spark):
     weights |= {(0, 31): 50, (31, 32): 1, (32, 31): 1}
     edges = [(*edge, weight) for edge, weight in weights.items()]
     scores = graph.page_rank(
-        frame(spark, zip(nodes), "node int"), frame(spark, edges, "source int, target int, weight long")
+        frame(spark, zip(nodes), "node int"),
+        frame(spark, edges, "source int, target int, weight long"),
     )
     assert dict(tuples_of(scores)) == pytest.approx(brute_force.page_rank(nodes, edges), rel=1e-3)
 

@@ -63,8 +63,9 @@ def test_each_lost_event_is_replayed_once_however_often_the_job_runs(spark, tmp_
         purchase_topic=shop.records([arrived]),
         dead_letter_topic=shop.records([*letters, "made-up broken letter"]),
     )
-    outcomes = queries.dead_letter_replay(spark, data, str(tmp_path)).orderBy("kafka_offset")
-    assert [row.outcome for row in outcomes.collect()] == ["delivered", "replayed", "repeat", "unusable"]
+    triaged = queries.dead_letter_replay(spark, data, str(tmp_path)).orderBy("kafka_offset")
+    outcomes = [row.outcome for row in triaged.collect()]
+    assert outcomes == ["delivered", "replayed", "repeat", "unusable"]
 
     more = shop.records([{"original_event": later}, {"original_event": lost}])
     shop.deliver(data, dead_letter_topic=[more[0], more[1] | {"kafka_offset": 0}])
@@ -87,7 +88,8 @@ def test_a_broker_is_read_from_its_end_in_capped_batches_despite_data_loss(spark
         "maxOffsetsPerTrigger": "50000",
         "failOnDataLoss": "false",
     }
-    assert Broker(spark, "kafka.example:9092").stream_options("purchases").items() >= expected.items()
+    options = Broker(spark, "kafka.example:9092").stream_options("purchases")
+    assert options.items() >= expected.items()
 
 
 def test_broker_rows_map_to_topic_records_and_back(spark):
@@ -97,6 +99,7 @@ def test_broker_rows_map_to_topic_records_and_back(spark):
     assert records.schema == schemas.TOPIC_RECORD
     assert tuples_of(records) == [(7, 2, shop.NOON, "ann", "é")]
 
-    shuffled = shop.frame(spark, [(n * 7 % 20, "ann", f"{n * 7 % 20:02}") for n in range(20)], MESSAGE)
-    sent = [row.value for row in topics.to_broker_rows(shuffled).collect()]
+    messages = [(n * 7 % 20, "ann", f"{n * 7 % 20:02}") for n in range(20)]
+    shuffled = shop.frame(spark, messages, MESSAGE)
+    sent = [row.value for row in topics.to_broker_rows(shuffled, in_order=True).collect()]
     assert sent == sorted(sent)

@@ -44,7 +44,9 @@ class Job:
     def after(self, *events: dict):
         bought = [event for event in events if event["event_type"] == "purchase"]
         browsed = [event for event in events if event not in bought]
-        return self.receive(activity_topic=shop.records(browsed), purchase_topic=shop.records(bought))
+        return self.receive(
+            activity_topic=shop.records(browsed), purchase_topic=shop.records(bought)
+        )
 
 
 @pytest.mark.parametrize(
@@ -59,7 +61,7 @@ class Job:
 )
 def test_batches_restarts_and_replays_change_nothing(spark, tmp_path, awkward_tables, names):
     def check(name: str) -> None:
-        static = {table: rows for table, rows in awkward_tables.items() if table not in TOPIC_TABLES}
+        static = {table: awkward_tables[table] for table in awkward_tables.keys() - TOPIC_TABLES}
         job = Job(spark, tmp_path / name, getattr(queries, name), **static)
         for part in (slice(0, 150), slice(150, 390), slice(390, None)):
             if part.stop is None:
@@ -89,7 +91,8 @@ def test_a_payment_settles_a_checkout_of_the_day_before_whichever_arrives_first(
     job = Job(spark, tmp_path, queries.stream_checkout_outcomes)
     waiting = job.after(activity(710, "checkout_start"), purchase(725, session_id="s2"))
     assert tuples_of(waiting) == [("s1", at(710), 0, None, True)]
-    assert tuples_of(job.after(purchase(740), purchase(740.01))) == [("s1", at(710), 1, at(740), False)]
+    paid = job.after(purchase(740), purchase(740.01))
+    assert tuples_of(paid) == [("s1", at(710), 1, at(740), False)]
     settled = job.after(activity(700, "checkout_start", session_id="s2"))
     assert tuples_of(settled)[1] == ("s2", at(700), 1, at(725), False)
 
@@ -130,7 +133,8 @@ def test_estimated_windows_stay_close_to_the_exact_counts(spark, tmp_path, awkwa
     estimates = rows_of(job.receive(activity_topic=shop.records(crowd[8_000:])))
 
     def by_group(rows: list[dict]) -> dict:
-        return {tuple(row[name] for name in ("window_start", *windows.FUNNEL_GROUPS)): row for row in rows}
+        key = ("window_start", *windows.FUNNEL_GROUPS)
+        return {tuple(row[name] for name in key): row for row in rows}
 
     exact = by_group(sql_rows(job.data, SPECS["stream_funnel_windows"]))
     assert len(estimates) == len(exact)
@@ -158,6 +162,42 @@ def test_purchases_without_an_id_are_set_aside_once(spark, tmp_path):
     assert tuples_of(screening.unidentified_purchases(job.lake).read(), "order_id") == [("lost",)]
 
 
+def test_each_activity_event_passes_once_despite_floods_and_replays(spark, tmp_path):
+    flood, ancient, nameless = activity(), activity(-99_999), activity(event_id=None)
+    job = Job(spark, tmp_path, queries.stream_dedupe_activity)
+    job.after(*[flood] * 1_000, nameless, activity(event_id=""))
+    forget_last_commits(job.output)
+    passed = job.after(flood | {"user_id": "bob"}, ancient, ancient, nameless)
+    ids = sorted(["", flood["event_id"], ancient["event_id"]])
+    assert tuples_of(passed, "event_id", "user_id") == [(id_, "ann") for id_ in [None, None, *ids]]
+
+
+def test_activity_ids_are_forgotten_after_the_horizon(spark, tmp_path):
+    def pass_on(spark, data_dir, output_dir):
+        decoded = ingest.decoded_stream(Dataset(spark, data_dir).topics, schemas.ACTIVITY_TOPIC)
+        with running(f"{output_dir}/checkpoints") as streams:
+            screening.pass_new_activity(streams, decoded, Lake(spark, output_dir), "1 millisecond")
+        return [state.numRowsTotal for state in streams.queries[0].lastProgress.stateOperators]
+
+    job = Job(spark, tmp_path, pass_on)
+    assert job.after(activity(), activity(), activity()) == [3, 3]
+    assert job.after(activity()) == [1, 1]
+
+
+def test_a_lateness_closes_windows_but_loses_no_event(spark, tmp_path):
+    def ingest_bounded(spark, data_dir, output_dir):
+        topics, lake = Dataset(spark, data_dir).topics, Lake(spark, f"{output_dir}/lake")
+        with running(f"{output_dir}/checkpoints") as streams:
+            *_, sales, _ = ingest.ingest_lake(streams, topics, lake, lateness="1 hour")
+        return sales.read().select("window_start", "order_count", "unique_buyers")
+
+    job = Job(spark, tmp_path, ingest_bounded)
+    job.after(purchase(0), purchase(100), purchase(120))
+    sales = job.after(purchase(1, user_id="bob"), purchase(101, user_id="bob"), purchase(102))
+    assert tuples_of(sales) == [(at(0), 1, 1), (at(100), 3, 2), (at(120), 1, 1)]
+    assert job.lake.purchases().count() == 6
+
+
 def test_lean_ingestion_previews_purchases_and_keeps_any_category(spark, tmp_path, capsys):
     categories = ["", "007", "__HIVE_DEFAULT_PARTITION__", "a/b", "nul\0", "é" * 300]
     long_id = "order-" + "9" * 60

@@ -1,10 +1,12 @@
+import datetime as dt
 from decimal import Decimal
 
 import pytest
 
+from retailflow.operators.enrich import with_event_time
 from retailflow.sources.catalog import scratch_database
 from retailflow.sources.dataset import Dataset
-from retailflow.warehouse import facts, loads, model, queries
+from retailflow.warehouse import facts, loads, model, queries, updates
 from retailflow.warehouse.store import KeyViolation, Warehouse
 from tests.support import shop
 from tests.support.compare import rows_of, tuples_of
@@ -18,19 +20,51 @@ def test_loading_the_star_again_changes_nothing_that_sql_sees(spark, tmp_path, a
         def load() -> list:
             warehouse = Warehouse(spark, str(tmp_path), database)
             loads.load_star(warehouse, data, data.accounts(), data.products())
-            tables = {table.name: spark.table(f"{database}.{table.name}") for table in model.STAR_TABLES}
+            names = [table.name for table in model.STAR_TABLES]
+            tables = {name: spark.table(f"{database}.{name}") for name in names}
             tables["fact_orders"] = tables["fact_orders"].drop("created_at")
             return [tuples_of(rows) for rows in tables.values()]
 
         first = load()
         assert all(first) and load() == first
         assert len(spark.sql(f"SHOW TABLES IN {database}").where("NOT isTemporary").collect()) == 9
-        declared = {row[0]: row[1] for row in spark.sql(f"DESCRIBE {database}.fact_orders").collect()}
+        description = spark.sql(f"DESCRIBE {database}.fact_orders").collect()
+        declared = {row[0]: row[1] for row in description}
         assert (declared["order_id"], declared["tax"]) == ("varchar(50)", "decimal(10,2)")
 
 
+def test_updating_from_recent_days_gives_what_a_full_load_gives(
+    spark, tmp_path, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(facts, "_COLLISION_BITS", 58)
+    everything, since = Dataset(spark, awkward_dir), dt.date(2025, 3, 13)
+    earlier = shop.write_dataset(tmp_path / "earlier")
+    for name, landed in everything.landed().items():
+        old = with_event_time(landed).where(f"date IS NULL OR date < '{since}'")
+        old.select(landed.columns).write.mode("append").parquet(f"{earlier}/{name}.parquet")
+    rebuilt, updated = (Warehouse(spark, f"{tmp_path}/{name}") for name in ("rebuilt", "updated"))
+    loads.load_star(rebuilt, everything)
+    loads.load_star(updated, Dataset(spark, earlier))
+
+    def contents(warehouse: Warehouse) -> dict[str, list]:
+        tables = {table.name: warehouse.read(table) for table in model.STAR_TABLES}
+        # Of an activity event's copies, an update keeps the one that was stored first.
+        tables["fact_user_activity"] = tables["fact_user_activity"].select("event_id")
+        open_columns = ("created_at", "updated_at", "item_surrogate_key")
+        return {name: tuples_of(rows.drop(*open_columns)) for name, rows in tables.items()}
+
+    expected = contents(rebuilt)
+    assert all(rows != expected[name] for name, rows in contents(updated).items())
+    for _ in range(2):
+        updates.update_star(updated, everything, since)
+        assert contents(updated) == expected
+        updated.check_keys()
+
+
 def test_rows_without_usable_ids_are_rejected_with_a_reason(spark, tmp_path, dataset_of):
-    events = dataset_of(purchase(order_id=None), purchase(event_id="e" * 51), activity(event_id=None))
+    events = dataset_of(
+        purchase(order_id=None), purchase(event_id="e" * 51), activity(event_id=None)
+    )
     warehouse = Warehouse(spark, str(tmp_path))
     assert tuples_of(loads.load_orders(warehouse, events), "reason") == [
         ("event_id is too long",),
@@ -57,7 +91,11 @@ def test_products_are_stamped_only_when_they_change(spark, tmp_path):
     )
     merged = queries.dim_product_upsert(spark, data, str(tmp_path))
     assert {
-        row["product_id"]: (row["action"], row["created_at"] > shop.NOON, row["updated_at"] > shop.NOON)
+        row["product_id"]: (
+            row["action"],
+            row["created_at"] > shop.NOON,
+            row["updated_at"] > shop.NOON,
+        )
         for row in rows_of(merged)
     } == {
         "same": ("unchanged", False, False),
@@ -66,20 +104,24 @@ def test_products_are_stamped_only_when_they_change(spark, tmp_path):
         "new": ("inserted", True, True),
     }
     stored = tuples_of(merged.drop("action"))
-    assert tuples_of(queries.dim_product_upsert(spark, data, str(tmp_path)).drop("action")) == stored
+    merged_again = queries.dim_product_upsert(spark, data, str(tmp_path))
+    assert tuples_of(merged_again.drop("action")) == stored
 
 
 def test_a_settled_order_moves_to_its_new_day_and_stays_there(spark, tmp_path, dataset_of):
     table = facts.order_state_table(spark, str(tmp_path))
     pending, paid = purchase(0, "pending", order_id="o"), purchase(24 * 60, order_id="o")
-    for event, action in [(pending, "inserted"), (paid, "updated"), (paid, "unchanged"), (pending, "unchanged")]:
+    steps = [(pending, "inserted"), (paid, "updated"), (paid, "unchanged"), (pending, "unchanged")]
+    for event, action in steps:
         plan = facts.merge_order_states(table, dataset_of(event).purchases())
         assert tuples_of(plan, "action") == [(action,)]
     assert tuples_of(table.read(), "order_id", "payment_status") == [("o", "success")]
 
 
 @pytest.mark.parametrize("collision_bits", [facts._COLLISION_BITS, 60])
-def test_surrogate_keys_stay_unique_when_hashes_collide(spark, shop_dir, monkeypatch, collision_bits):
+def test_surrogate_keys_stay_unique_when_hashes_collide(
+    spark, shop_dir, monkeypatch, collision_bits
+):
     monkeypatch.setattr(facts, "_COLLISION_BITS", collision_bits)
     lines = facts.line_facts(facts.current_orders(Dataset(spark, shop_dir).purchases()))
     keys = [key for (key,) in tuples_of(lines, "item_surrogate_key")]
