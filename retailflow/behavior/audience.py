@@ -145,12 +145,13 @@ def identities(*event_tables: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("b"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = salted_join(in_sessions.withColumnRenamed("user_id", "a"), shared, "session_id", ["a"])
-    linked = materialize(connected_components(links), "linked-users")
+    links = salted_join(in_sessions, shared, "session_id", ["user_id"], counted_in="users")
+    components = connected_components(links.withColumnRenamed("user_id", "a"))
+    linked = materialize(components, "linked-users")
     groups = linked.groupBy("component").agg(
         F.min("node").alias("identity_id"), F.count("*").alias("identity_size")
     )
-    members = salted_join(linked, groups, "component", ["node"])
+    members = salted_join(linked, groups, "component", ["node"], counted_in="identity_size")
     return (
         sightings.select("user_id")
         .distinct()

@@ -44,6 +44,11 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
+def days_in_reach(instant: ColumnOrName, back: dt.timedelta) -> Column:
+    """Generator: the instant's day, and that of an instant up to a day earlier."""
+    return F.explode(F.array(utc_date(instant), utc_date(shifted(instant, -back))))
+
+
 def utc_hour(instant: ColumnOrName) -> Column:
     return F.pmod(time_slot(instant, HOUR), F.lit(24)).cast("int")
 

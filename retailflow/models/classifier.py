@@ -1,5 +1,6 @@
 """Train, save, apply and assess a logistic model on a frame of features."""
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,11 +9,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import union_all
 from retailflow.session import run_together
+from retailflow.sources import files
 from retailflow.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -52,9 +54,18 @@ class Classifier:
         probability = vector_to_array(F.col("probability"))[1]
         return model.transform(rows).select(*rows.columns, probability.alias("score"))
 
-    def load(self, folder: str) -> PipelineModel:
-        """The model that `train_and_score` saved under a folder."""
-        return PipelineModel.load(f"{folder}/{self.name}/model")
+    def save(self, spark: SparkSession, model: PipelineModel, folder: str) -> None:
+        """Add a version of the model under a folder. It only counts once it is complete."""
+        version = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f")
+        model.save(f"{folder}/{self.name}/versions/{version}")
+        files.write_note(spark, f"{folder}/{self.name}/complete/{version}")
+
+    def load(self, spark: SparkSession, folder: str) -> PipelineModel:
+        """The newest version that was saved under a folder."""
+        versions = files.entries(spark, f"{folder}/{self.name}/complete")
+        if not versions:
+            raise FileNotFoundError(f"No {self.name} model has been saved under {folder}")
+        return PipelineModel.load(f"{folder}/{self.name}/versions/{versions[-1]}")
 
     def train_and_score(
         self, examples: DataFrame, rows: DataFrame, columns: Sequence[str], folder: str
@@ -65,7 +76,7 @@ class Classifier:
         stored, _ = run_together(
             rows.sparkSession,
             lambda: store(scores, f"{folder}/{self.name}/scores"),
-            lambda: model.write().overwrite().save(f"{folder}/{self.name}/model"),
+            lambda: self.save(rows.sparkSession, model, folder),
         )
         log.info("%s: %s", self.name, self.quality(stored).first().asDict())
         return stored

@@ -28,7 +28,7 @@ def repeated_pairs(contents: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
     in, `baskets_a` and `baskets_b`. `contents` is read several times, so pass a stored frame.
     """
     large = materialize(_large_baskets(contents, tile_items), "large-baskets")
-    marked = salted_join(contents, large, "basket", ["item"], "left")
+    marked = salted_join(contents, large, "basket", ["item"], "left", counted_in="count")
     items = materialize(
         marked.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
@@ -52,7 +52,7 @@ def _large_baskets(contents: DataFrame, tile_items: int) -> DataFrame:
     place = F.row_number().over(Window.orderBy(*largest_first)) - 1
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     masked = sizes.orderBy(*largest_first).limit(_MASK_BITS).select("basket", bit.alias("bit"))
-    tiled = sizes.select("basket", F.ceil(F.col("count") / tile_items).alias("tiles"))
+    tiled = sizes.withColumn("tiles", F.ceil(F.col("count") / tile_items))
     return tiled.join(masked, "basket", "left")
 
 

@@ -20,23 +20,25 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a frame with few rows per key, splitting hot keys over many tasks.
 
     The result is that of `rows.join(lookup, key, how)` for inner, left, semi and anti joins.
     Adaptive execution cannot split a skewed join whose other side comes straight from an
     aggregation on the join key, as lookups mostly do. So the heavy keys are counted first, their
-    rows get a salt from `spread_by`, and only their lookup rows are repeated for each salt.
+    rows get a salt from `spread_by`, and only their lookup rows are repeated for each salt. If a
+    column of the lookup already holds each key's number of rows, `counted_in` saves that pass.
     """
+    hashed = F.xxhash64(key).alias("_hot")
+    if counted_in:
+        heavy = lookup.where(F.col(counted_in) > rows_per_salt)
+        counts = heavy.groupBy(hashed).agg(F.max(counted_in).alias("count"))
+    else:
+        counts = rows.groupBy(hashed).count().where(F.col("count") > rows_per_salt)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(
-        rows.groupBy(F.xxhash64(key).alias("_hot"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_hot")
-        .limit(HOT_KEYS)
-        .select("_hot", salts.alias("_salts"))
-    )
+    heaviest = counts.orderBy(F.desc("count"), "_hot").limit(HOT_KEYS)
+    hot = F.broadcast(heaviest.select("_hot", salts.alias("_salts")))
 
     def salted(side: DataFrame, salt) -> DataFrame:
         marked = side.join(hot, F.xxhash64(key) == F.col("_hot"), "left")

@@ -2,6 +2,7 @@
 
 import calendar
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
@@ -39,9 +40,9 @@ class Period:
         day = F.col(column)
         condition = day.isNotNull()
         if self.first:
-            condition &= day >= self.first
+            condition &= day >= F.expr(_literal(self.first))
         if self.last:
-            condition &= day <= self.last
+            condition &= day <= F.expr(_literal(self.last))
         return condition
 
 
@@ -49,5 +50,16 @@ ALL_DAYS = Period()
 
 
 def days_of(rows: DataFrame, day: Column | str = "date") -> list[dt.date]:
-    """The days that rows fall on, in order. The calendar bounds the list, not the rows."""
-    return sorted(value for (value,) in rows.select(day).dropna().distinct().collect())
+    """The days of the years 1 to 9999 that rows fall on, in order. The calendar bounds the list."""
+    days = rows.select(day).toDF("date").where(Period(dt.date.min, dt.date.max).contains())
+    return sorted(value for (value,) in days.distinct().collect())
+
+
+def on_days(days: Collection[dt.date], day: str = "date") -> Column:
+    """Whether a date column, or a SQL expression on one, is among the days. Prunes partitions."""
+    return F.expr(f"{day} IN ({', '.join(map(_literal, days))})") if days else F.lit(False)
+
+
+def _literal(day: dt.date) -> str:
+    # PySpark cannot hand the JVM a date before the year 1000, and unset clocks give the year 1.
+    return f"DATE '{day.isoformat()}'"

@@ -18,7 +18,7 @@ from retailflow.functions import money
 from retailflow.operators import summaries
 from retailflow.operators.dedupe import LOG_ORDER
 from retailflow.operators.joins import union_all, union_labelled
-from retailflow.period import ALL_DAYS, Period, days_of
+from retailflow.period import ALL_DAYS, Period, days_of, on_days
 from retailflow.quality.duplicates import repeat_counts
 from retailflow.schemas import DATE, record
 from retailflow.session import run_together
@@ -97,7 +97,7 @@ def curate(
     """
     if not days:
         return
-    period, chosen = Period(min(days), max(days)), F.col("date").isin(*days)
+    period, chosen = Period(min(days), max(days)), on_days(days)
 
     def replace_days(summary: Summary) -> None:
         table = summary.table(lake)
@@ -162,7 +162,8 @@ def backfill(
     open_days = [day for day in days_of(event_dates(events, period)) if day not in finished]
     for days in itertools.batched(open_days, days_per_step):
         curate(events, lake, days, warehouse)
-        progress.append(lake.spark.tvf.explode(F.lit(list(days))).toDF("date"))
+        done = F.lit([day.isoformat() for day in days]).cast("array<date>")
+        progress.append(lake.spark.tvf.explode(done).toDF("date"))
         log.info("%s: finished %s to %s", name, days[0], days[-1])
     return _contents_by_day(lake, progress.read()).where(period.contains())
 
@@ -175,7 +176,7 @@ def restate_sales(landed: EventTables, arrivals: DataFrame, lake: Lake) -> list[
     """
     days = days_of(arrivals)
     if days:
-        earlier = landed.purchases(Period(days[0], days[-1])).where(F.col("date").isin(days))
+        earlier = landed.purchases(Period(days[0], days[-1])).where(on_days(days))
         purchases = earlier.withColumn("is_late", F.lit(False)).unionByName(
             arrivals.withColumn("is_late", F.lit(True))
         )

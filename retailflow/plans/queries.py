@@ -10,7 +10,7 @@ from retailflow.config import Config
 from retailflow.functions.clock import parse_instant
 from retailflow.operators.decode import decode_json
 from retailflow.operators.joins import union_labelled
-from retailflow.period import ALL_DAYS, Period
+from retailflow.period import ALL_DAYS, Period, on_days
 from retailflow.plans import curation, end_to_end, exports, publishing
 from retailflow.schemas import BIGINT, INT, TEXT, record
 from retailflow.sources.catalog import scratch_database
@@ -108,7 +108,7 @@ def late_arrival_restatement(
         .select(*key, "orders", "gross_revenue", "unique_buyers")
         .join(previous, F.struct(*key) == F.col("key"), "left")
         .drop("key")
-        .withColumn("restated", F.col("date").isin(days))
+        .withColumn("restated", on_days(days))
     )
 
 
@@ -137,8 +137,9 @@ def republish_landed_events(
     topics = TopicFolder(spark, f"{output_folder(spark, output_dir)}/republished")
     landed = Dataset(spark, data_dir).landed()
     publishing.republish(landed, topics)
-    shown = record(source_partition=INT, source_offset=BIGINT, message_key=TEXT, message_value=TEXT)
-    return union_labelled("topic", {topic: topics.read(topic, shown) for topic in landed})
+    layout = record(schemas.TOPIC_RECORD, source_partition=INT, source_offset=BIGINT)
+    logs = union_labelled("topic", {topic: topics.read(topic, layout) for topic in landed})
+    return logs.select("topic", "source_partition", "source_offset", "message_key", "message_value")
 
 
 def dead_letter_replay(

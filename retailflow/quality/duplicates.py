@@ -10,6 +10,7 @@ from retailflow import schemas
 from retailflow.functions.columns import first_match
 from retailflow.operators.dedupe import LOG_ORDER, first_per_key
 from retailflow.operators.joins import salted_join
+from retailflow.sources.scratch import materialize
 
 
 def repeat_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -85,7 +86,10 @@ def key_conflicts(landed: DataFrame, key: str) -> DataFrame:
     rows = landed.select(F.col(key).alias("key_value"), "event_id", "user_id", *LOG_ORDER)
     has_key = F.col("key_value").isNotNull()
     repeated = rows.where(has_key).groupBy("key_value").count().where(F.col("count") > 1)
-    suspects = salted_join(rows.where(has_key), repeated, "key_value", LOG_ORDER, "semi")
+    repeated = materialize(repeated, "repeated-keys")
+    suspects = salted_join(
+        rows.where(has_key), repeated, "key_value", LOG_ORDER, "semi", counted_in="count"
+    )
     cause = first_match(
         [
             (~has_key, "null_key"),

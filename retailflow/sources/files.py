@@ -5,6 +5,7 @@ import re
 from pyspark.sql import SparkSession
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def locate(spark: SparkSession, path: str):
@@ -23,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def is_small_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file that is no larger than one Parquet row group usually is."""
+    system, location = locate(spark, path)
+    return is_file(spark, path) and system.getFileStatus(location).getLen() <= _ROW_GROUP_BYTES
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme. The catalog would resolve a relative one against its own folder."""
     system, location = locate(spark, path)

@@ -33,8 +33,9 @@ PROCESSED_LAYOUTS = {
     ORDER_ITEMS: (record(schemas.PROCESSED_LINE, odd_category=TEXT), ["date", "category"]),
 }
 
-# Escaping can triple a name's bytes, and file systems allow 255 for "category=" and the name.
-_MAX_FOLDER_BYTES = 80
+# File systems allow 255 bytes in a folder's name. Spark writes each of these characters as three.
+_MAX_CATEGORY_BYTES = 255 - len("category=")
+_ESCAPED = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,8 @@ def with_folder_safe_category(lines: DataFrame) -> DataFrame:
     An empty category would come back as null, and a very long one would stop the stream.
     """
     category = F.col("category")
-    fits = F.octet_length(category).between(1, _MAX_FOLDER_BYTES)
+    escaped_bytes = F.octet_length(category) + 2 * F.regexp_count(category, F.lit(_ESCAPED))
+    fits = escaped_bytes.between(1, _MAX_CATEGORY_BYTES)
     safe = fits & (category != files.NULL_PARTITION) & ~category.contains("\0")
     return lines.withColumns(
         {"category": F.when(safe, category), "odd_category": F.when(~safe, category)}

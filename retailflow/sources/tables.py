@@ -1,13 +1,13 @@
 """Partitioned Parquet tables, with writes that are safe to repeat after a stop.
 
-Plain Parquet has no transactions, so changes are made by Spark's dynamic partition overwrite,
-which keeps the old files in place until all new ones are written. One job writes a table at a time.
+Plain Parquet has no transactions, so partitions are changed by Spark's dynamic overwrite, which
+keeps their old files in place until all new ones are written. One job writes a table at a time.
 """
 
 import json
 import logging
 import posixpath
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -54,11 +54,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
 
 
-def is_among(column: str, values: Iterable) -> Column:
+def is_among(column: Column, values: Collection) -> Column:
     """Like `isin`, but a None among the values matches nulls."""
-    values = list(values)
-    known = F.col(column).isin([value for value in values if value is not None])
-    return known | F.col(column).isNull() if None in values else known
+    known = column.isin([value for value in values if value is not None])
+    return known | column.isNull() if None in values else known
 
 
 @dataclass(frozen=True)
@@ -151,9 +150,9 @@ class Table:
         changes = self._as_stored(rows).withColumn("_is_new", F.lit(True))
         if replaces is not None:
             changes = changes.union(self._as_stored(replaces).withColumn("_is_new", F.lit(False)))
-        (partition,) = self.partition_columns
+        (partition,) = (F.col(name).cast("string") for name in self.partition_columns)
         with cached(changes):
-            # One value for each day or hash bucket.
+            # One folder name for each day or hash bucket.
             touched = [row[0] for row in changes.select(partition).distinct().collect()]
             if not touched:
                 return

@@ -77,13 +77,15 @@ class TopicFolder:
         return f"{self.root}/{LOG_TABLES[topic]}.parquet"
 
     def stream(self, topic: str) -> DataFrame:
-        return stream_files(self.spark, self.path(topic), TOPIC_RECORD, self.files_per_trigger)
+        records = stream_files(self.spark, self.path(topic), TOPIC_RECORD, self.files_per_trigger)
+        return self._on_all_cores(topic, records)
 
     def read(self, topic: str, schema: StructType = TOPIC_RECORD) -> DataFrame:
         """The log so far. Pass a wider schema to see further columns that were sent along."""
         if not files.exists(self.spark, self.path(topic)):
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(topic))
+        records = self.spark.read.schema(schema).parquet(self.path(topic))
+        return self._on_all_cores(topic, records)
 
     def send(self, topic: str, messages: DataFrame, in_order: bool = False) -> None:
         partition = F.pmod(F.hash("message_key"), F.lit(PARTITION_COUNTS[topic]))
@@ -100,6 +102,12 @@ class TopicFolder:
             records = records.join(sent, "kafka_offset", "left_anti")
         records.write.mode("append").parquet(self.path(topic))
 
+    def _on_all_cores(self, topic: str, records: DataFrame) -> DataFrame:
+        """Deal out a log that only one task can read. Parsing costs far more than that shuffle."""
+        if not files.is_small_file(self.spark, self.path(topic)):
+            return records
+        return records.repartition(self.spark.sparkContext.defaultParallelism, "kafka_offset")
+
 
 @dataclass(frozen=True)
 class Broker:

@@ -8,12 +8,12 @@ kept in a table instead, and each batch re-evaluates the checkouts that it could
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.clock import MINUTE, shifted, time_slot, utc_date
+from retailflow.functions.clock import MINUTE, days_in_reach, shifted, time_slot, utc_date
 from retailflow.functions.labels import is_paid, is_type
 from retailflow.operators.joins import salted_join, union_all
 from retailflow.operators.spans import merge_spans, to_spans
 from retailflow.operators.timeline import Timeline, following, running_sum
-from retailflow.period import days_of
+from retailflow.period import days_of, on_days
 from retailflow.schemas import BIGINT, FLAG, INSTANT, TEXT, record
 from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import cached
@@ -72,18 +72,17 @@ def track_checkouts(
 
     def apply(batch: DataFrame) -> None:
         with cached(batch.distinct()) as signals:
-            reach = F.array(utc_date("event_ts"), utc_date(shifted("event_ts", -PAYMENT_WINDOW)))
-            days = days_of(signals, F.explode(reach))
+            days = days_of(signals, days_in_reach("event_ts", PAYMENT_WINDOW))
             if not days:
                 return
             # A replayed batch appends its signals twice, which the outcomes do not notice.
             history.append(signals)
-            nearby = history.read(F.col("date").isin(days) | F.date_sub("date", 1).isin(days))
+            nearby = history.read(on_days(days) | on_days(days, "date_sub(date, 1)"))
             sessions = signals.select("session_id").distinct()
             current = checkout_outcomes(
                 salted_join(nearby, sessions, "session_id", ["event_ts"], "semi")
             )
-            affected = current.where(utc_date("checkout_ts").isin(days))
+            affected = current.withColumn("date", utc_date("checkout_ts")).where(on_days(days))
             outcomes.upsert(affected, ["session_id", "checkout_ts"])
 
     streams.each_batch("checkouts", checkout_signals(activity, purchases), apply)

@@ -10,11 +10,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions.clock import MINUTE, shifted, time_slot, utc_date
+from retailflow.functions.clock import MINUTE, days_in_reach, time_slot, utc_date
 from retailflow.functions.labels import is_type
 from retailflow.operators.joins import union_all
 from retailflow.operators.spans import merge_spans, to_spans
-from retailflow.period import Period, days_of
+from retailflow.period import Period, days_of, on_days
 from retailflow.schemas import BIGINT, FLAG, INSTANT, TEXT, record
 from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import cached
@@ -50,19 +50,21 @@ def track_visits(
 
     def apply(batch: DataFrame) -> None:
         with cached(batch):
-            (first_day,) = batch.agg(utc_date(shifted(F.min("event_ts"), -gap))).first()
-            if first_day is None:
+            days = days_of(batch, days_in_reach("event_ts", gap))
+            if not days:
                 return
             # A replayed batch appends its events twice, which distinct counts do not notice.
             footprints.append(batch)
             visits.recover()
-            with cached(_touched(batch, visits.read(Period(first_day).contains()), gap)) as touched:
-                bounds = touched.select(*_BOUNDS).distinct()
-                spanned = F.sequence(utc_date("visit_start"), utc_date("visit_end"))
-                days = days_of(touched, F.explode(spanned))
-                counted = _counted(bounds, footprints.read(F.col("date").isin(days)), gap)
-                outdated = touched.where(F.isnotnull("stored")).select("stored.*")
-                visits.upsert(counted, ["user_id", "visit_start"], replaces=outdated)
+            with cached(_touched(batch, visits.read(Period(days[0]).contains()), gap)) as touched:
+                recount(touched)
+
+    def recount(touched: DataFrame) -> None:
+        spanned = F.explode(F.sequence(utc_date("visit_start"), utc_date("visit_end")))
+        nearby = footprints.read(on_days(days_of(touched, spanned)))
+        counted = _counted(touched.select(*_BOUNDS).distinct(), nearby, gap)
+        outdated = touched.where(F.isnotnull("stored")).select("stored.*")
+        visits.upsert(counted, ["user_id", "visit_start"], replaces=outdated)
 
     streams.each_batch("visits", events, apply)
     return visits

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from retailflow import schemas
 
 NOON = dt.datetime(2025, 3, 20, 12)
+# What clients send whose clock was never set.
+UNSET_CLOCKS = ("0001-01-01T00:00:00", "1970-01-01T00:00:00Z", "9999-12-31T23:50:00")
 
 TABLES = {
     "user_activity": schemas.LANDED_ACTIVITY,

@@ -78,6 +78,14 @@ def test_a_stopped_backfill_goes_on_with_the_open_days(dataset_of, lake, monkeyp
     assert finished and sales_files(lake.root, DAYS[0]) == finished
 
 
+def test_days_at_the_ends_of_the_calendar_are_curated_like_any_other(dataset_of, lake, warehouse):
+    events = dataset_of(*(purchase(timestamp=text) for text in shop.UNSET_CLOCKS))
+    report = curation.backfill(events, lake, warehouse=warehouse)
+    expected = [(dt.date.fromisoformat(text[:10]), 20) for text in shop.UNSET_CLOCKS]
+    for stored in (report, warehouse.read(model.DAILY_SALES)):
+        assert tuples_of(stored, "date", "gross_revenue") == expected
+
+
 def test_a_restatement_rebuilds_only_the_days_of_late_purchases(spark, tmp_path, lake):
     landed = purchase(A_DAY)
     late = shop.records([landed | {"order_total": 999.0}, purchase(A_DAY, order_total=5.0)])

@@ -52,7 +52,8 @@ def test_propensity_ranks_new_sessions_and_scores_alike_when_reloaded(spark, sho
     reported = classifier.quality(result).first()
     assert reported.roc_auc == pytest.approx(roc_auc(scored, "purchased"), abs=1e-3)
     features = propensity.session_features(data.activity(), data.purchases())
-    again = classifier.score(classifier.load(str(tmp_path)), features)
+    (tmp_path / classifier.name / "versions" / "9999-stopped-while-saving").mkdir()
+    again = classifier.score(classifier.load(spark, str(tmp_path)), features)
     assert set(tuples_of(again, "session_id", "score")) >= set(zip(scored.session_id, scored.score))
 
 

@@ -46,12 +46,14 @@ def test_salted_join_equals_a_plain_join(spark, monkeypatch, how):
     assert tuples_of(salted) == tuples_of(rows.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_a_hot_key_over_all_tasks(spark):
+@pytest.mark.parametrize("counted_in", [None, "count"])
+def test_salted_join_spreads_a_hot_key_over_all_tasks(spark, counted_in):
     unaided = spark.newSession()
     unaided.conf.set("spark.sql.adaptive.enabled", "false")
     unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = unaided.range(20_000).selectExpr("id", "if(id < 15000, 0, id) as key")
-    joined = joins.salted_join(rows, rows.groupBy("key").count(), "key", ["id"], rows_per_salt=100)
+    sizes = rows.groupBy("key").count()
+    joined = joins.salted_join(rows, sizes, "key", ["id"], rows_per_salt=100, counted_in=counted_in)
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 20_000
     assert max(per_task) < 5_000

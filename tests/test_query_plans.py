@@ -76,6 +76,6 @@ def test_a_filter_on_decoded_fields_does_not_parse_a_message_again(spark, shop_d
     assert 0 < parses[0] == parses[1]
 
 
-def test_a_bulk_send_to_a_broker_does_not_gather_a_key_in_one_task(spark, shop_dir, capsys):
-    messages = Dataset(spark, shop_dir).topics.read("purchases")
+def test_a_bulk_send_to_a_broker_does_not_gather_a_key_in_one_task(spark, awkward_dir, capsys):
+    messages = Dataset(spark, awkward_dir).topics.read("purchases")
     assert "Exchange" not in plan_of(topics.to_broker_rows(messages, in_order=False), capsys)

@@ -73,6 +73,20 @@ def test_batches_restarts_and_replays_change_nothing(spark, tmp_path, awkward_ta
     run_together(spark, *(partial(check, name) for name in names.split()))
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, tmp_path):
+    def events() -> list[dict]:
+        makers = (partial(activity, event_type="checkout_start"), purchase)
+        return [make(timestamp=text) for make in makers for text in shop.UNSET_CLOCKS]
+
+    def check(name: str) -> None:
+        job = Job(spark, tmp_path / name, getattr(queries, name))
+        job.after(*events())
+        assert_matches_sql(job.after(*events()), job.data, SPECS[name])
+
+    names = ("stream_user_visits", "stream_checkout_outcomes", "stream_sales_windows")
+    run_together(spark, *(partial(check, name) for name in names))
+
+
 def test_a_late_event_joins_two_visits_across_midnight(spark, tmp_path):
     job = Job(spark, tmp_path, queries.stream_user_visits)
     early, checkout = activity(690), activity(750, "checkout_start", session_id="s2")
@@ -200,13 +214,15 @@ def test_a_lateness_closes_windows_but_loses_no_event(spark, tmp_path):
 
 def test_lean_ingestion_previews_purchases_and_keeps_any_category(spark, tmp_path, capsys):
     categories = ["", "007", "__HIVE_DEFAULT_PARTITION__", "a/b", "nul\0", "é" * 300]
+    categories = sorted([*categories, "x" * 246, "x" * 247, "/" * 82, "/" * 83, "*" * 83])
     long_id = "order-" + "9" * 60
     events = [purchase(order_id=long_id, items=[shop.line(category=name)]) for name in categories]
     job = Job(spark, tmp_path, queries.stream_processed_ingest)
     job.after(*events)
     assert capsys.readouterr().out.count(long_id) == ingest.PREVIEW_ROWS
     assert tuples_of(job.lake.order_items(), "category") == list(zip(categories))
-    assert (job.output / "lake/processed/order_items/date=2025-03-20/category=007").is_dir()
+    day_folder = job.output / "lake/processed/order_items/date=2025-03-20"
+    assert all((day_folder / f"category={name}").is_dir() for name in ("007", "x" * 246))
 
 
 def test_continuous_ingestion_follows_topics_that_start_out_empty(spark, tmp_path):
