@@ -75,11 +75,13 @@ def weekly_retention(purchases: DataFrame) -> DataFrame:
         .dropna(subset=["user_id", "date"])
         .select("user_id", "order_id", F.trunc("date", "week").alias("week"))
     )
-    orders = materialize(orders, "paid-weeks")
-    cohorts = orders.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    orders = materialize(orders.distinct(), "paid-weeks")
+    cohorts = orders.groupBy("user_id").agg(
+        F.min("week").alias("cohort_week"), F.count("*").alias("order_weeks")
+    )
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
     weekly = (
-        salted_join(orders, cohorts, "user_id", ["order_id"])
+        salted_join(orders, cohorts, "user_id", ["order_id"], counted_in="order_weeks")
         .groupBy("cohort_week", weeks_since)
         .agg(
             F.count_distinct("user_id").alias("active_buyers"),

@@ -29,6 +29,7 @@ def salted_join(
     aggregation on the join key, as lookups mostly do. So the heavy keys are counted first, their
     rows get a salt from `spread_by`, and only their lookup rows are repeated for each salt. If a
     column of the lookup already holds each key's number of rows, `counted_in` saves that pass.
+    Rows that also agree in `spread_by` are left to adaptive execution, which can split this join.
     """
     hashed = F.xxhash64(key).alias("_hot")
     if counted_in:
@@ -54,9 +55,10 @@ def without_known(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> Da
     """The rows whose key does not occur in a much larger `history`.
 
     A plain anti join shuffles the whole history. Searching the history for these keys first lets
-    Spark broadcast them while they are few enough, and merely scan it.
+    Spark broadcast them while they are few enough, and merely scan it. Beyond that, copies of a
+    key in the history are merged before they are shuffled.
     """
-    known = history.select(*key).join(rows.select(*key), list(key), "semi").distinct()
+    known = history.select(*key).distinct().join(rows.select(*key), list(key), "semi")
     return rows.join(known, list(key), "anti")
 
 

@@ -22,6 +22,7 @@ from retailflow.schemas import BIGINT, INT, TEXT, record
 from retailflow.session import run_together, tune
 from retailflow.sources import catalog, files
 from retailflow.sources.catalog import literal, quoted
+from retailflow.sources.scratch import scratch_folder
 from retailflow.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
@@ -148,7 +149,7 @@ def _declare(
     declared = [_declaration(field) for field in columns]
     declared += [f"{quoted(key)} {PARTITION_TYPES.get(key, 'string')}" for key in keys]
     # Declared straight on a folder that a stream writes, a table would lose its partition keys.
-    catalog.create_table(spark, name, f"{folder}/_unused", declared, keys)
+    catalog.create_table(spark, name, scratch_folder(spark, "empty-table"), declared, keys)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
     spark.catalog.recoverPartitions(name)
 

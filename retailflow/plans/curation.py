@@ -32,7 +32,7 @@ from retailflow.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 # The most work that a stopped backfill has to repeat.
-DAYS_PER_STEP = 92
+DAYS_PER_STEP = 7
 
 
 @dataclass(frozen=True)

@@ -86,7 +86,8 @@ def curated_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_DAYS
 ) -> DataFrame:
     """Curate all history in resumable steps, and report each day's summary rows and revenue."""
-    return curation.backfill(*_open(spark, data_dir, output_dir), period)
+    # A dataset has no folders by day, so every step scans it. Hence a quarter at a time.
+    return curation.backfill(*_open(spark, data_dir, output_dir), period, days_per_step=92)
 
 
 def late_arrival_restatement(

@@ -52,7 +52,7 @@ def category_shares(category_performance: DataFrame, today: dt.date, days: int =
 
     The discount is the plain mean of the summary's daily means, not weighted by lines.
     """
-    daily_discount = money.exact("avg_discount_pct").try_cast(RATIO)
+    daily_discount = F.col("avg_discount_pct").try_cast(RATIO)
     per_category = (
         category_performance.where(Period.trailing(today, days).contains())
         .groupBy("category")

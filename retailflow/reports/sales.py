@@ -182,11 +182,16 @@ def device_channels(events: EventTables, today: dt.date, days: int = 14) -> Data
         .groupBy("session_id", "channel")
         .agg(F.count("*").alias("checkouts"))
     )
-    paid = events.purchases(Period.trailing(today, days)).where(is_paid() & has_session)
     amount, weight = money.exact("order_total"), F.col("checkouts")
-    revenue, pairs = F.sum(amount * weight), F.sum(F.when(amount.isNotNull(), weight))
+    paid = (
+        events.purchases(Period.trailing(today, days))
+        .where(is_paid() & has_session)
+        .groupBy("session_id", "order_id", "device_type")
+        .agg(F.sum(amount).alias("paid"), F.count(amount).alias("amounts"))
+    )
+    revenue, pairs = F.sum(F.col("paid") * weight), F.sum(F.col("amounts") * weight)
     return (
-        salted_join(paid, checkouts, "session_id", spread_by=["kafka_offset"])
+        salted_join(paid, checkouts, "session_id", spread_by=["order_id"])
         .groupBy("device_type", "channel")
         .agg(
             F.count_distinct("order_id").alias("orders"),

@@ -45,12 +45,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def tune(spark: SparkSession) -> None:
     """Apply the `RUNTIME_DEFAULTS`, except where the session's owner has chosen a value."""
     if spark in _tuned_sessions:
         return
+    cores = str(spark.sparkContext.defaultParallelism)
     # Partition folders are listed by one task per core rather than by one task per folder.
-    defaults = RUNTIME_DEFAULTS | {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    defaults = RUNTIME_DEFAULTS | {_LISTING_TASKS: cores}
+    if is_local(spark):
+        # A stream opens a state store for each partition, and 200 take one machine minutes.
+        defaults["spark.sql.shuffle.partitions"] = cores
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

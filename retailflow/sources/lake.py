@@ -67,6 +67,10 @@ class Lake:
     def aggregated(self, name: str, schema: StructType, instant: str = "window_start") -> Table:
         return self.daily("aggregated", name, schema, instant, spread=Spread.ONE_FILE)
 
+    def screened(self, name: str, schema: StructType) -> Table:
+        """A batch spans only a day or two of sending, so it is written without a shuffle."""
+        return self.daily("screened", name, schema, "kafka_timestamp", spread=Spread.AS_GIVEN)
+
     def curated(self, name: str, schema: StructType) -> Table:
         return self.table("curated", name, schema, partition_by=["date"], spread=Spread.ONE_FILE)
 

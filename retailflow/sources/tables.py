@@ -26,7 +26,10 @@ log = logging.getLogger(__name__)
 
 
 class Spread(Enum):
-    """How a write spreads rows over tasks, and so over files."""
+    """How a write spreads rows over tasks, and so over files.
+
+    `BY_SIZE` relies on adaptive execution, which Spark turns off in streams that keep state.
+    """
 
     BY_SIZE = "large partitions are split and small ones share a task"
     ONE_FILE = "each partition is one file; for aggregates, which do not grow with the events"

@@ -37,7 +37,7 @@ def with_error(records: DataFrame, topic: str) -> DataFrame:
 
 def usable_table(lake: Lake, topic: str) -> Table:
     schema = schemas.record(schemas.DELIVERY, schemas.EVENT_SCHEMAS[topic])
-    return lake.daily("screened", topic, schema, "kafka_timestamp")
+    return lake.screened(topic, schema)
 
 
 def split_unusable(streams: Streams, topics: Topics, lake: Lake) -> Table:
@@ -72,7 +72,7 @@ def pass_new_purchases(
     batch finds its own rows and adds nothing, and unlike `dropDuplicates` the survivor is not an
     arbitrary copy.
     """
-    passed = lake.daily("screened", "new_purchases", schemas.LANDED_PURCHASE, "kafka_timestamp")
+    passed = lake.screened("new_purchases", schemas.LANDED_PURCHASE)
     unidentified = unidentified_purchases(lake)
 
     def pass_on(batch: DataFrame) -> None:
@@ -103,7 +103,7 @@ def pass_new_activity(
     the `horizon`. That runs from when a record is read, so no record is ever dropped as late.
     Which of an event's copies in one batch survives is open.
     """
-    passed = lake.daily("screened", "new_activity", schemas.LANDED_ACTIVITY, "kafka_timestamp")
+    passed = lake.screened("new_activity", schemas.LANDED_ACTIVITY)
     marked = decoded.withColumns(
         {
             "stand_in_id": F.when(F.isnull("event_id"), F.concat_ws("/", *LOG_ORDER)),

@@ -55,7 +55,10 @@ def fit_text(rows: DataFrame, only: Collection[str] = TEXT_WIDTHS.keys()) -> Dat
 
 @dataclass(frozen=True)
 class TableModel:
-    """A warehouse table, partitioned by `day_column`, or else into `buckets` by its key."""
+    """A warehouse table, partitioned by `day_column`, or else into `buckets` by its key.
+
+    A partition is the unit that a merge rewrites. A large one is still written by many tasks.
+    """
 
     name: str
     schema: StructType

@@ -84,6 +84,12 @@ def test_field_types_follow_the_last_value_of_each_name(spark):
     ]
 
 
+def test_field_names_keep_their_quotes_spaces_and_backslashes(spark):
+    names = [" a", "a", 'say " hi', '"', "ends\\", '\\" ']
+    (fields,) = apply(spark, json_text.field_types, [json.dumps(dict.fromkeys(names, "\\"))])
+    assert [tuple(field.values()) for field in fields] == [(name, "string") for name in names]
+
+
 def test_field_types_cope_with_long_escaped_text(spark):
     (fields,) = apply(spark, json_text.field_types, [json.dumps({"a": 'é"x' * 100_000, "n": -1})])
     assert [field["json_type"] for field in fields] == ["string", "number"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from retailflow.cli import dataset_queries
 from retailflow.operators.dedupe import distinct_events, latest_per_key
+from retailflow.operators.joins import without_known
 from retailflow.registry import AUDITS, REPORTS
 from retailflow.reports import sales
 from retailflow.sources import topics
@@ -69,6 +70,18 @@ def test_copies_of_a_key_are_thinned_out_before_the_shuffle(spark, shop_dir, cap
         assert plan.count("hashpartitioning") == 1
 
 
+def test_a_history_is_only_scanned_for_few_keys_and_thinned_out_for_many(spark, shop_dir, capsys):
+    def steps_above_the_history(session) -> list[str]:
+        data = Dataset(session, shop_dir)
+        unknown = without_known(data.accounts(), data.landed_activity(), ["user_id"])
+        return re.findall(r"^\(\d+\) (HashAggregate|\w+Join)", plan_of(unknown, capsys), re.M)
+
+    assert steps_above_the_history(spark)[0] == "BroadcastHashJoin"
+    at_scale = spark.newSession()
+    at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert steps_above_the_history(at_scale)[0] == "HashAggregate"
+
+
 def test_a_filter_on_decoded_fields_does_not_parse_a_message_again(spark, shop_dir, capsys):
     purchases = Dataset(spark, shop_dir).unlanded_purchases()
     filtered = purchases.where("payment_status = 'success' AND date IS NOT NULL AND tax > 0")

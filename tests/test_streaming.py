@@ -225,6 +225,17 @@ def test_lean_ingestion_previews_purchases_and_keeps_any_category(spark, tmp_pat
     assert all((day_folder / f"category={name}").is_dir() for name in ("007", "x" * 246))
 
 
+def test_a_busy_hour_is_written_by_many_tasks(spark, tmp_path):
+    data = shop.write_dataset(tmp_path / "data")
+    for _ in range(4):
+        shop.deliver(data, activity_topic=shop.records(activity() for _ in range(500)))
+    scaled_down = spark.newSession()
+    scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    scaled_down.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    assert queries.land_raw_activity(scaled_down, data, str(tmp_path)).count() == 2_000
+    assert len(list(tmp_path.glob("lake/raw/user_activity/*/hour=12/*.parquet"))) == 4
+
+
 def test_continuous_ingestion_follows_topics_that_start_out_empty(spark, tmp_path):
     data, lake = shop.write_dataset(tmp_path / "data"), Lake(spark, f"{tmp_path}/lake")
     with pytest.raises(InterruptedError), running(f"{tmp_path}/checkpoints", "1 second") as streams:
