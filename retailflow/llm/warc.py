@@ -288,7 +288,7 @@ def _read_header(member: BinaryIO, limit: int) -> tuple[bytes, dict[str, str]]:
         if not text.strip("\r\n"):
             break
         if name and text[0] in " \t":
-            fields[name] += " " + text.strip()
+            fields[name] = f"{fields[name]} {text.strip()}".strip()
         else:
             name, _, value = text.partition(":")
             name = name.strip().lower()
