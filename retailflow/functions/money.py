@@ -2,11 +2,14 @@
 
 Events carry amounts as doubles that stand for decimals: 19.99 means exactly 19.99. A sum of doubles
 depends on the order in which tasks finish, and can land on the wrong side of half a cent. So
-amounts are added as decimals and only turned back into doubles at the very end. The decimals have
-18 digits before the point and 10 after it; a larger number is no amount, like NaN and infinity.
+amounts are added as decimals and only turned back into doubles at the very end. What a decimal
+cannot hold is added up beside it as a double, so every finite amount counts in full.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from decimal import Decimal
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,66 +20,114 @@ from retailflow.functions.columns import ColumnOrName, as_column
 _AMOUNT = "decimal(28,10)"
 _MEAN = "decimal(38,16)"
 _MAX_UNITS = 1e17
+# A rest below this share of an amount is the rounding of a double, as in a computed ratio.
+_DOUBLE_NOISE = 1e-15
 
 
-def finite(amount: ColumnOrName) -> Column:
-    """The amount itself, or null for NaN and infinity."""
-    return F.when(F.abs(amount) < float("inf"), as_column(amount))
+@dataclass(frozen=True)
+class Amount:
+    """An `exact` decimal plus a double, the `rest`. Both are null where there is no amount.
+
+    The rest is 0 unless a number has over 18 digits before the point or over 10 after it.
+    """
+
+    exact: Column
+    rest: Column
+
+    @classmethod
+    def of(cls, number: ColumnOrName) -> Self:
+        decimal = F.coalesce(as_column(number).try_cast(_AMOUNT), F.lit(0))
+        whole = finite(as_column(number).cast("double"))
+        return cls(F.when(whole.isNotNull(), decimal), whole - decimal.cast("double"))
+
+    @classmethod
+    def unpacked(cls, packed: ColumnOrName) -> Self:
+        return cls(as_column(packed)["exact"], as_column(packed)["rest"])
 
+    def packed(self) -> Column:
+        """Both parts as one column, to carry an amount from one step of a query to the next."""
+        return F.struct(self.exact.alias("exact"), self.rest.alias("rest"))
 
-def exact(amount: ColumnOrName) -> Column:
-    """The decimal that an amount stands for; null for NaN and infinity."""
-    return as_column(amount).try_cast(_AMOUNT)
+    def map(self, linear: Callable[[Column], Column]) -> Self:
+        """Apply a function that distributes over addition, such as a sum, a lag or a factor."""
+        return Amount(linear(self.exact), linear(self.rest))
 
+    def sum(self) -> Self:
+        """Aggregate: the sum, null if there is no amount."""
+        return self.map(F.sum)
 
-def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum, null if there is no amount."""
-    return F.sum(exact(amount))
+    def __add__(self, other: Self) -> Self:
+        return Amount(self.exact + other.exact, self.rest + other.rest)
+
+    def __sub__(self, other: Self) -> Self:
+        return Amount(self.exact - other.exact, self.rest - other.rest)
+
+    def is_decimal(self) -> Column:
+        return F.abs(self.rest) <= _DOUBLE_NOISE * F.abs(self.exact.cast("double"))
+
+    def value(self, digits: int | None = None) -> Column:
+        """The amount as a double, to `digits` decimals if given, halves going away from zero."""
+        whole = self.exact.cast("double") + self.rest
+        if digits is None:
+            return whole
+        as_decimal = F.round(self.exact, digits).cast("double")
+        return F.when(self.is_decimal(), as_decimal).otherwise(F.round(whole, digits))
+
+
+def finite(amount: ColumnOrName) -> Column:
+    """The amount itself, or null for NaN and infinity."""
+    return F.when(F.abs(amount) < float("inf"), as_column(amount))
 
 
 def total(amount: ColumnOrName, digits: int | None = None) -> Column:
     """Aggregate: the sum as a double, to `digits` decimals if given."""
-    summed = exact_sum(amount)
-    return summed.cast("double") if digits is None else rounded(summed, digits)
+    return Amount.of(amount).sum().value(digits)
 
 
 def mean(amount: ColumnOrName, digits: int | None = None) -> Column:
     """Aggregate: the mean as a double, to `digits` decimals if given."""
-    summed, count = exact_sum(amount), F.count(exact(amount))
-    if digits is None:
-        return F.try_divide(summed.try_cast(_MEAN), count).cast("double")
-    return quotient(summed, count, digits)
+    summed, count = Amount.of(amount).sum(), F.count(finite(amount))
+    return average(summed, count) if digits is None else quotient(summed, count, digits)
 
 
 def mean_percent(ratio: ColumnOrName, digits: int) -> Column:
     """Aggregate: the mean of a ratio as a percentage, to `digits` decimals."""
-    return percent(exact_sum(ratio), F.count(exact(ratio)), digits)
+    return percent(Amount.of(ratio).sum(), F.count(finite(ratio)), digits)
 
 
-def rounded(decimal: ColumnOrName, digits: int) -> Column:
-    """A decimal as a double of `digits` decimals, halves going away from zero."""
-    return F.round(decimal, digits).cast("double")
+def average(summed: Amount, count: Column) -> Column:
+    """A sum divided by a count, as an unrounded double; null if the count is 0."""
+    as_decimal = F.try_divide(summed.exact.try_cast(_MEAN), count).cast("double")
+    return F.coalesce(F.when(summed.is_decimal(), as_decimal), F.try_divide(summed.value(), count))
 
 
-def quotient(dividend: ColumnOrName, divisor: ColumnOrName, digits: int) -> Column:
-    """The quotient of decimals or integers to `digits` decimals; null if the divisor is 0."""
+def quotient(
+    dividend: Amount | ColumnOrName, divisor: Amount | ColumnOrName, digits: int
+) -> Column:
+    """The quotient of amounts, decimals or integers to `digits` decimals; null for a divisor 0."""
     return _in_last_digits(dividend, divisor, digits) / 10**digits
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName, digits: int = 2) -> Column:
+def percent(part: Amount | ColumnOrName, whole: Amount | ColumnOrName, digits: int = 2) -> Column:
     """100 * part / whole to `digits` decimals; null if the whole is 0."""
     return _in_last_digits(part, whole, digits + 2) / 10**digits
 
 
-def _in_last_digits(dividend: ColumnOrName, divisor: ColumnOrName, digits: int) -> Column:
+def _in_last_digits(
+    dividend: Amount | ColumnOrName, divisor: Amount | ColumnOrName, digits: int
+) -> Column:
     """A quotient as a whole number of 10^-digits, halves going away from zero.
 
     Decimal division is itself rounded and can lift 0.00499999999999 to a half. Integer division
-    cuts off instead, and cutting off one digit further never changes how a value is rounded. A
-    quotient too large for an integer has no such digits left in a double, and is not rounded.
+    cuts off instead, and cutting off one digit further never changes how a value is rounded.
     """
-    tenth_of_unit = F.nullif(as_column(divisor), F.lit(0)) * Decimal(1).scaleb(-digits - 1)
-    tenths = F.call_function("div", as_column(dividend), tenth_of_unit)
+    dividend, divisor = (
+        side if isinstance(side, Amount) else Amount(as_column(side), F.lit(0.0))
+        for side in (dividend, divisor)
+    )
+    tenth_of_unit = F.nullif(divisor.exact, F.lit(0)) * Decimal(1).scaleb(-digits - 1)
+    tenths = F.call_function("div", dividend.exact, tenth_of_unit)
     units = F.call_function("div", F.round(tenths, -1), F.lit(10))
-    unrounded = as_column(dividend).cast("double") / tenth_of_unit / 10
-    return F.when(F.abs(unrounded) < _MAX_UNITS, units).otherwise(unrounded)
+    unrounded = F.try_divide(dividend.value(), divisor.value()) * 10**digits
+    fits = dividend.is_decimal() & divisor.is_decimal() & (F.abs(unrounded) < _MAX_UNITS)
+    return F.when(fits, units).otherwise(F.round(unrounded))

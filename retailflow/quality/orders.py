@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import money
 from retailflow.functions.labels import is_paid
+from retailflow.functions.money import Amount
 from retailflow.operators.joins import union_labelled
 from retailflow.operators.summaries import once_per_day
 from retailflow.schemas import POSITION
@@ -26,28 +27,31 @@ def arithmetic_errors(landed_purchases: DataFrame) -> DataFrame:
     Checks each line's `final_price`, and the order's `subtotal`, `item_count` and `order_total`.
     Sums over lines skip nulls; any other null operand skips the check.
     """
-    charges = money.exact("subtotal") + money.exact("tax") + money.exact("shipping_cost")
+    charges = Amount.of("subtotal") + Amount.of("tax") + Amount.of("shipping_cost")
     order_checks = F.array(
         _check("subtotal", F.col("subtotal"), _sum_over_lines("final_price")),
         _check("item_count", F.col("item_count"), _sum_over_lines("quantity")),
-        _check("order_total", F.col("order_total"), charges - money.exact("discount_amount")),
+        _check("order_total", F.col("order_total"), charges - Amount.of("discount_amount")),
     )
     line_checks = F.transform(
         F.coalesce("items", F.array()),
         lambda line, index: _check("final_price", line["final_price"], _line_price(line), index),
     )
+    expected = Amount.unpacked("expected")
+    error = Amount.of("stated") - expected
+    is_off = F.when(error.is_decimal(), F.abs(error.exact) > TOLERANCE)
     return (
         landed_purchases.select(
             *POSITION.names, "order_id", F.inline(F.concat(order_checks, line_checks))
         )
-        .where(F.abs(money.exact("stated") - F.col("expected")) > TOLERANCE)
+        .where(is_off.otherwise(F.abs(error.value()) > float(TOLERANCE)))
         .select(
             *POSITION.names,
             "rule_name",
             "line_index",
             "order_id",
             "stated",
-            F.col("expected").cast("double"),
+            expected.value().alias("expected"),
         )
         .distinct()
     )
@@ -81,28 +85,42 @@ def revenue_by_layer(purchases: DataFrame) -> DataFrame:
 
 
 def _check(
-    rule: str, stated: Column, expected: Column, index: Column | int = WHOLE_ORDER
+    rule: str, stated: Column, expected: Amount, index: Column | int = WHOLE_ORDER
 ) -> Column:
     return F.struct(
         F.lit(rule).alias("rule_name"),
         F.lit(index).alias("line_index"),
         stated.cast("double").alias("stated"),
-        expected.try_cast(_CHECKED).alias("expected"),
+        _widened(expected).alias("expected"),
     )
 
 
-def _line_price(line: Column) -> Column:
+def _widened(amount: Amount) -> Column:
+    """The amount packed in the one type that all checks share."""
+    fitted = amount.exact.try_cast(_CHECKED)
+    rest = F.when(fitted.isNull(), amount.value()).otherwise(amount.rest)
+    return Amount(F.coalesce(fitted, F.lit(0)), rest).packed()
+
+
+def _line_price(line: Column) -> Amount:
+    """The exact product where decimals hold both factors whole, and else that of the doubles."""
+
+    def if_whole(number: Column, decimal_type: str) -> Column:
+        decimal = number.try_cast(decimal_type)
+        return F.when(decimal.cast("double") == number, decimal)
+
+    price, discount = money.finite(line["price"]), money.finite(line["discount_pct"])
     # These widths multiply to 38 digits, the most that Spark computes without cutting decimals.
-    before_discount = (money.exact(line["price"]) * line["quantity"]).try_cast("decimal(22,6)")
-    share_paid = (1 - money.exact(line["discount_pct"])).try_cast("decimal(15,8)")
-    return before_discount * share_paid
+    undiscounted = (if_whole(price, "decimal(22,6)") * line["quantity"]).try_cast("decimal(22,6)")
+    product = undiscounted * (1 - if_whole(discount, "decimal(14,8)")).cast("decimal(15,8)")
+    rest = F.when(product.isNull(), price * (line["quantity"] * (1 - discount))).otherwise(0.0)
+    return Amount(F.coalesce(product, F.lit(0)), rest)
 
 
-def _sum_over_lines(field: str) -> Column:
-    zero = F.lit(0).cast(_CHECKED)
-    summed = F.aggregate(
-        f"items.{field}",
-        zero,
-        lambda so_far, value: (so_far + F.coalesce(money.exact(value), zero)).try_cast(_CHECKED),
-    )
-    return F.coalesce(summed, zero)
+def _sum_over_lines(field: str) -> Amount:
+    def added(so_far: Column, value: Column) -> Column:
+        counted = F.coalesce(money.finite(value.cast("double")), F.lit(0.0))
+        return _widened(Amount.unpacked(so_far) + Amount.of(counted))
+
+    values = F.coalesce(f"items.{field}", F.array())
+    return Amount.unpacked(F.aggregate(values, _widened(Amount.of(F.lit(0))), added))

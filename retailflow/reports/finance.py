@@ -1,6 +1,7 @@
 """Reports over deduplicated data: the daily summaries (curated or warehouse) and the order fact."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from retailflow.functions import money
 from retailflow.functions.columns import largest_first
 from retailflow.functions.labels import is_paid
+from retailflow.functions.money import Amount
 from retailflow.period import Period
 from retailflow.warehouse.model import RATIO
 
@@ -17,15 +19,18 @@ def revenue_growth(daily_sales: DataFrame, today: dt.date, days: int = 7) -> Dat
     per_day = (
         daily_sales.where(Period.trailing(today, days).contains())
         .groupBy("date")
-        .agg(F.sum(_cents("gross_revenue")).alias("revenue"), F.sum("orders").alias("orders"))
+        .agg(
+            _cents("gross_revenue").sum().packed().alias("revenue"), F.sum("orders").alias("orders")
+        )
     )
+    revenue = Amount.unpacked("revenue")
     # The window holds one row for each day of the period.
-    revenue, previous = F.col("revenue"), F.lag("revenue").over(Window.orderBy("date"))
+    previous = revenue.map(lambda part: F.lag(part).over(Window.orderBy("date")))
     return per_day.select(
         "date",
-        revenue.cast("double").alias("daily_revenue"),
+        revenue.value().alias("daily_revenue"),
         F.col("orders").alias("daily_orders"),
-        previous.cast("double").alias("prev_day_revenue"),
+        previous.value().alias("prev_day_revenue"),
         money.percent(revenue - previous, previous).alias("revenue_growth_pct"),
     ).orderBy("date")
 
@@ -37,12 +42,12 @@ def month_to_date(daily_sales: DataFrame, today: dt.date) -> DataFrame:
     def sum_in(month: Period, value: Column) -> Column:
         return F.sum(F.when(month.contains(), value))
 
-    revenue = sum_in(this_month, _cents("gross_revenue"))
-    previous = sum_in(last_month, _cents("gross_revenue"))
+    revenue = _cents("gross_revenue").map(partial(sum_in, this_month))
+    previous = _cents("gross_revenue").map(partial(sum_in, last_month))
     return daily_sales.where(Period(last_month.first, this_month.last).contains()).agg(
-        revenue.cast("double").alias("mtd_revenue"),
+        revenue.value().alias("mtd_revenue"),
         sum_in(this_month, F.col("orders")).alias("mtd_orders"),
-        previous.cast("double").alias("prev_month_revenue"),
+        previous.value().alias("prev_month_revenue"),
         money.percent(revenue - previous, previous).alias("mom_growth_pct"),
     )
 
@@ -57,32 +62,32 @@ def category_shares(category_performance: DataFrame, today: dt.date, days: int =
         category_performance.where(Period.trailing(today, days).contains())
         .groupBy("category")
         .agg(
-            F.sum(_cents("revenue")).alias("revenue"),
+            _cents("revenue").sum().packed().alias("revenue"),
             F.sum("units_sold").alias("units_sold"),
             money.mean_percent(daily_discount, 1).alias("avg_discount_pct"),
         )
     )
+    revenue = Amount.unpacked("revenue")
     # The window holds one row for each category.
-    all_revenue = F.sum("revenue").over(Window.partitionBy())
+    all_revenue = revenue.map(lambda part: F.sum(part).over(Window.partitionBy()))
     return per_category.select(
         "category",
-        F.col("revenue").cast("double").alias("category_revenue"),
+        revenue.value().alias("category_revenue"),
         "units_sold",
-        money.percent("revenue", all_revenue).alias("revenue_share_pct"),
+        money.percent(revenue, all_revenue).alias("revenue_share_pct"),
         "avg_discount_pct",
     ).orderBy(largest_first("category_revenue", "category"))
 
 
-def top_customers(
-    orders: DataFrame, users: DataFrame, today: dt.date, days: int = 90, count: int = 100
-) -> DataFrame:
-    """The customers who spent most, from the order fact and the user dimension.
+def top_customers(orders: DataFrame, users: DataFrame, today: dt.date, **options) -> DataFrame:
+    """The `top_spenders` of the order fact, described by the user dimension."""
+    top = top_spenders(orders, today, **options)
+    return with_profiles(top, among(top, users))
 
-    The top rows are chosen before the join, so the dimension is searched for `count` ids only.
-    """
+
+def top_spenders(orders: DataFrame, today: dt.date, days: int = 90, count: int = 100) -> DataFrame:
     first_day, last_day = F.min("order_date"), F.max("order_date")
-    ranking = largest_first("total_spend", "user_id")
-    top = (
+    return (
         orders.where(is_paid() & Period.trailing(today, days).contains("order_date"))
         .groupBy("user_id")
         .agg(
@@ -93,13 +98,22 @@ def top_customers(
             last_day.alias("last_order_date"),
             F.datediff(last_day, first_day).alias("customer_lifespan_days"),
         )
-        .orderBy(ranking)
+        .orderBy(largest_first("total_spend", "user_id"))
         .limit(count)
     )
+
+
+def among(top: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the few `top_spenders`, found by a scan without a shuffle."""
+    return rows.join(F.broadcast(top.select("user_id")), "user_id", "semi")
+
+
+def with_profiles(top: DataFrame, users: DataFrame) -> DataFrame:
     profile = ["user_id", "user_segment", "country_code"]
-    profiles = users.select(profile).join(F.broadcast(top.select("user_id")), "user_id", "semi")
-    return top.join(profiles, "user_id", "left").select(*profile, *top.columns[1:]).orderBy(ranking)
+    described = top.join(users.select(profile), "user_id", "left")
+    ranking = largest_first("total_spend", "user_id")
+    return described.select(*profile, *top.columns[1:]).orderBy(ranking)
 
 
-def _cents(amount: str) -> Column:
-    return F.round(money.exact(amount), 2)
+def _cents(amount: str) -> Amount:
+    return Amount.of(F.round(amount, 2))

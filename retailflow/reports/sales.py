@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from retailflow.functions import money
 from retailflow.functions.columns import largest_first
 from retailflow.functions.labels import has_failed, is_paid, is_type
+from retailflow.functions.money import Amount
 from retailflow.operators.dedupe import distinct_events, latest_per_key
 from retailflow.operators.joins import salted_join
 from retailflow.period import Period
@@ -122,18 +123,19 @@ def order_sizes(events: EventTables, today: dt.date, days: int = 30) -> DataFram
         .groupBy("payment_currency", "order_size")
         .agg(
             F.count_distinct("order_id").alias("orders"),
-            money.exact_sum("order_total").alias("amount"),
+            Amount.of("order_total").sum().packed().alias("amount"),
             money.mean_percent("effective_discount_pct", 1).alias("avg_discount_pct"),
         )
     )
+    amount = Amount.unpacked("amount")
     # A window holds one row for each size class.
-    in_currency = F.sum("amount").over(Window.partitionBy("payment_currency"))
+    in_currency = amount.map(lambda part: F.sum(part).over(Window.partitionBy("payment_currency")))
     return per_size.select(
         "payment_currency",
         "order_size",
         "orders",
-        money.rounded("amount", 2).alias("revenue"),
-        money.percent("amount", in_currency).alias("revenue_share_pct"),
+        amount.value(2).alias("revenue"),
+        money.percent(amount, in_currency).alias("revenue_share_pct"),
         "avg_discount_pct",
     ).orderBy(F.asc_nulls_last("payment_currency"), *largest_first("revenue", "order_size"))
 
@@ -151,19 +153,20 @@ def segments(events: EventTables, users: DataFrame, today: dt.date, days: int =
         .agg(
             F.sum("customer_order_count").alias("order_sum"),
             F.count("customer_order_count").alias("order_claims"),
-            money.exact_sum("customer_total_spend").alias("spend_sum"),
-            F.count(money.exact("customer_total_spend")).alias("spend_claims"),
-            money.exact_sum("order_total").alias("revenue"),
+            Amount.of("customer_total_spend").sum().packed().alias("spend_sum"),
+            F.count(money.finite("customer_total_spend")).alias("spend_claims"),
+            Amount.of("order_total").sum().packed().alias("revenue"),
         )
     )
+    spend, revenue = Amount.unpacked("spend_sum").sum(), Amount.unpacked("revenue").sum()
     return (
         per_buyer.join(users.select("user_id", "user_segment"), "user_id", "left")
         .groupBy("user_segment")
         .agg(
             F.count("user_id").alias("user_count"),
             money.quotient(F.sum("order_sum"), F.sum("order_claims"), 1).alias("avg_orders"),
-            money.quotient(F.sum("spend_sum"), F.sum("spend_claims"), 2).alias("avg_ltv"),
-            money.rounded(F.sum("revenue"), 2).alias("segment_revenue"),
+            money.quotient(spend, F.sum("spend_claims"), 2).alias("avg_ltv"),
+            revenue.value(2).alias("segment_revenue"),
         )
         .orderBy(largest_first("segment_revenue", "user_segment"))
     )
@@ -182,20 +185,21 @@ def device_channels(events: EventTables, today: dt.date, days: int = 14) -> Data
         .groupBy("session_id", "channel")
         .agg(F.count("*").alias("checkouts"))
     )
-    amount, weight = money.exact("order_total"), F.col("checkouts")
+    amount, weight = Amount.of("order_total"), F.col("checkouts")
     paid = (
         events.purchases(Period.trailing(today, days))
         .where(is_paid() & has_session)
         .groupBy("session_id", "order_id", "device_type")
-        .agg(F.sum(amount).alias("paid"), F.count(amount).alias("amounts"))
+        .agg(amount.sum().packed().alias("paid"), F.count(amount.exact).alias("amounts"))
     )
-    revenue, pairs = F.sum(F.col("paid") * weight), F.sum(F.col("amounts") * weight)
+    revenue = Amount.unpacked("paid").map(lambda part: F.sum(part * weight))
+    pairs = F.sum(F.col("amounts") * weight)
     return (
         salted_join(paid, checkouts, "session_id", spread_by=["order_id"])
         .groupBy("device_type", "channel")
         .agg(
             F.count_distinct("order_id").alias("orders"),
-            money.rounded(revenue, 2).alias("revenue"),
+            revenue.value(2).alias("revenue"),
             money.quotient(revenue, pairs, 2).alias("avg_order_value"),
         )
         .orderBy(largest_first("revenue", "device_type", "channel"))

@@ -23,7 +23,7 @@ def revenue_rollup(purchases: DataFrame, products: DataFrame) -> DataFrame:
         "payment_currency",
         F.trunc("date", "month").alias("month_start"),
         "quantity",
-        money.exact("item_revenue").alias("amount"),
+        "item_revenue",
     )
     # No hint: Spark broadcasts the catalog while it is small, and splits hot products otherwise.
     described = lines.join(products.select("product_id", "category", "brand"), "product_id", "left")
@@ -32,7 +32,7 @@ def revenue_rollup(purchases: DataFrame, products: DataFrame) -> DataFrame:
         described.groupingSets(depths, *LEVELS)
         .agg(
             (len(LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-            money.total("amount").alias("revenue"),
+            money.total("item_revenue").alias("revenue"),
             F.sum("quantity").alias("units"),
             F.count_distinct("order_id").alias("orders"),
         )

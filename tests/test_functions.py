@@ -124,3 +124,14 @@ def test_quotients_take_halves_away_from_zero_exactly(spark):
     cases = [(*pair, expected(*pair)) for pair in [*pairs, just_below_a_half]]
     cases += [(Decimal(1), 0, None), (None, 1, None), (Decimal(2**59), 2, 2.0**58)]
     assert_maps(spark, money.quotient("a", "b", 2), "a decimal(38,10), b long", cases)
+
+
+def test_no_finite_amount_is_too_large_or_too_fine_to_count(spark):
+    def figures(*values: float) -> tuple:
+        measures = [measure("x", n) for measure in (money.total, money.mean) for n in (None, 2)]
+        return tuples_of(frame(spark, zip(values), "x double").agg(*measures))[0]
+
+    assert figures(2e18, 2e3, 2e3, 4e3) == (2e18 + 8e3, 2e18 + 8e3, 5e17 + 2e3, 5e17 + 2e3)
+    assert figures(1e300, -1e300, 1.005) == (1.005, 1.01, 0.335, 0.34)
+    assert figures(0.333333333333) == (0.333333333333, 0.33, 0.333333333333, 0.33)
+    assert figures(0.00499999999999) == (0.00499999999999, 0.0, 0.00499999999999, 0.0)
