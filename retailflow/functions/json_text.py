@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailflow.functions.money import finite
 from retailflow.schemas import FLAG, TEXT, record
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -57,12 +58,27 @@ def parse_leniently(text: Column, schema: T.StructType) -> Column:
     outer = record(**{f.name: T.ArrayType(TEXT) if f.name in lists else f.dataType for f in schema})
     parsed = F.from_json(text, outer, STANDARD_JSON)
     for name, element in lists.items():
-        parsed = parsed.withField(name, _parse_each(parsed[name], element))
+        marked_list = record(**{f" {name}": T.ArrayType(TEXT)})
+        marked = F.from_json(_mark_strings(text), marked_list, STANDARD_JSON)[f" {name}"]
+        parsed = parsed.withField(name, _parse_objects(parsed[name], marked, element))
     return parsed
 
 
-def _parse_each(texts: Column, schema: T.StructType) -> Column:
-    return F.transform(texts, lambda text: F.when(is_object(text), parse_leniently(text, schema)))
+def _parse_objects(texts: Column, marked: Column, schema: T.StructType) -> Column:
+    def parse(text: Column, mark: Column) -> Column:
+        return F.when(mark.startswith("{"), parse_leniently(text, schema))
+
+    return F.zip_with(texts, marked, parse)
+
+
+def _mark_strings(text: Column) -> Column:
+    """Put a space behind every unescaped quote. Read as text, "1" and 1 would look alike.
+
+    Between tokens a space means nothing, but now each string and each name starts with one, and the
+    first character of any value tells its type.
+    """
+    spaced = F.replace(text, F.lit('"'), F.lit('" '))
+    return F.replace(spaced, F.lit('\\" '), F.lit('\\"'))
 
 
 def split_objects(text: Column) -> Column:
@@ -86,13 +102,9 @@ def split_objects(text: Column) -> Column:
 def field_types(text: Column) -> Column:
     """The top-level fields of a well-formed object, as a list of (field, json_type).
 
-    Where a name repeats, its last value counts. Read as text, "1" and 1 look alike, so a space is
-    first put behind every unescaped quote. Between tokens it means nothing, but now each string
-    starts with a space, and the first character of any value tells its type.
+    Where a name repeats, its last value counts.
     """
-    spaced = F.replace(text, F.lit('"'), F.lit('" '))
-    marked = F.replace(spaced, F.lit('\\" '), F.lit('\\"'))
-    entries = F.map_entries(F.from_json(marked, T.MapType(TEXT, TEXT), STANDARD_JSON))
+    entries = F.map_entries(F.from_json(_mark_strings(text), T.MapType(TEXT, TEXT), STANDARD_JSON))
     return F.flatten(F.transform(F.array(entries), _describe_last_entries))
 
 
@@ -121,3 +133,17 @@ def _describe_entry(entry: Column) -> Column:
 def serialize(*fields: Column | str) -> Column:
     """The fields as one JSON object, with nulls written out at every depth."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def serialize_event(schema: T.StructType) -> Column:
+    """The columns of a schema as one object. JSON has no NaN or infinity, so they become null."""
+    return serialize(*(_finite_only(F.col(f.name), f.dataType).alias(f.name) for f in schema))
+
+
+def _finite_only(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda element: _finite_only(element, kind.elementType))
+    if isinstance(kind, T.StructType):
+        fields = (_finite_only(value[f.name], f.dataType).alias(f.name) for f in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return finite(value) if isinstance(kind, T.DoubleType) else value

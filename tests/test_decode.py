@@ -52,6 +52,7 @@ def test_an_unfit_value_gives_null_in_its_own_place_only(spark):
         ({"tax": {"event_id": "inner"}}, {"tax": None}),
         ({"device": "hidden", "items": "none"}, {"device": None, "items": None}),
         ({"geo": shop.GEO | {"latitude": "north"}}, {"geo": shop.GEO | {"latitude": None}}),
+        ({"items": [json.dumps(shop.line()), shop.line()]}, {"items": [None, shop.line()]}),
         (
             {"items": [shop.line(quantity="two"), 5, None, shop.line()]},
             {"items": [shop.line(quantity=None), None, None, shop.line()]},
