@@ -1,24 +1,20 @@
 """Count how often two items share a basket, exactly, without letting huge baskets dominate.
 
 An ordinary basket is a handful of items, and its pairs are counted map-side. A basket of n items
-holds n^2 / 2 pairs, though, and nearly all pairs of a huge one occur nowhere else. So:
+holds n^2 / 2 pairs, though. So:
 
 - Items that occur in one basket only are dropped first; they cannot be in a repeated pair.
-- The largest baskets are not expanded. Each item carries a bit mask of those it is in, and a pair
-  that was found elsewhere reads its count among them from the two masks. A pair that only they
-  share is found in the smaller of two, among the items it has in common with larger ones.
-- Whatever is expanded is first cut into tiles of a few dozen items, so that no task ever holds a
-  whole large basket.
+- The others get integer codes, which makes a pair cheap to count and to shuffle.
+- A basket is cut into tiles of a few dozen items, so that no task ever holds a whole large one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import salted_join
 from retailflow.sources.scratch import materialize
 
 TILE_ITEMS = 64
-_MASK_BITS = 63
 
 
 def repeated_pairs(contents: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -27,57 +23,38 @@ def repeated_pairs(contents: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
     Returns `item_a` < `item_b`, the baskets they are in `together`, and the baskets that each is
     in, `baskets_a` and `baskets_b`. `contents` is read several times, so pass a stored frame.
     """
-    large = materialize(_large_baskets(contents, tile_items), "large-baskets")
-    marked = salted_join(contents, large, "basket", ["item"], "left", counted_in="count")
-    items = materialize(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask"))
-        .where(F.col("baskets") > 1),
-        "basket-items",
-    )
-    in_larger_basket = F.col("mask").bitwiseAND(F.col("bit") - 1) != 0
-    pairs = _count_by_tiles(marked.join(items, "item").where(F.isnull("bit") | in_larger_basket))
+    items = contents.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets > 1")
+    # Codes rise with the items, so both sort alike.
+    items = items.orderBy("item").withColumn("code", F.monotonically_increasing_id())
+    items = materialize(items, "basket-items")
+    large = contents.groupBy("basket").count().where(F.col("count") > tile_items)
+    large = materialize(large.withColumn("tiles", F.ceil(F.col("count") / tile_items)), "baskets")
+    coded = contents.join(items, "item").select("basket", "code")
+    tiled = salted_join(coded, large, "basket", ["code"], "left", counted_in="count")
+    pairs = _count_by_tiles(tiled).where(F.col("together") > 1)
     for side in ("a", "b"):
         described = items.toDF(*(f"{name}_{side}" for name in items.columns))
-        pairs = pairs.join(described, f"item_{side}")
-    together = F.col("expanded") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    counted = pairs.select("item_a", "item_b", together.alias("together"), "baskets_a", "baskets_b")
-    return counted.where(F.col("together") > 1)
-
-
-def _large_baskets(contents: DataFrame, tile_items: int) -> DataFrame:
-    """The baskets that need several `tiles`. The very largest get a `bit`, the lowest first."""
-    sizes = contents.groupBy("basket").count().where(F.col("count") > tile_items)
-    largest_first = [F.desc("count"), "basket"]
-    place = F.row_number().over(Window.orderBy(*largest_first)) - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    masked = sizes.orderBy(*largest_first).limit(_MASK_BITS).select("basket", bit.alias("bit"))
-    tiled = sizes.withColumn("tiles", F.ceil(F.col("count") / tile_items))
-    return tiled.join(masked, "basket", "left")
+        pairs = pairs.join(described, f"code_{side}")
+    return pairs.select("item_a", "item_b", "together", "baskets_a", "baskets_b")
 
 
 def _count_by_tiles(contents: DataFrame) -> DataFrame:
-    """Every pair that some basket proposes, with the number of `expanded` baskets that hold it."""
-    tile = F.pmod(F.xxhash64("item"), F.coalesce("tiles", F.lit(1))).alias("tile")
-    tiles = contents.groupBy("basket", "bit", "tiles", tile).agg(
-        F.collect_list("item").alias("items")
-    )
+    """Every pair of codes that some basket holds, with the number of baskets that do."""
+    tile = F.pmod(F.xxhash64("code"), F.coalesce("tiles", F.lit(1))).alias("tile")
+    tiles = contents.groupBy("basket", "tiles", tile).agg(F.collect_list("code").alias("codes"))
     split = tiles.where(F.isnotnull("tiles"))
     earlier_tiles = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
     tile_pairs = (
         split.where(F.col("tile") > 0)
         .withColumn("tile", earlier_tiles)
-        .join(split.select("basket", "tile", F.col("items").alias("others")), ["basket", "tile"])
-    )
-    within = _item_pairs(tiles.withColumn("others", F.col("items"))).where("one < other")
-    ordered = F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
-    return (
-        within.union(_item_pairs(tile_pairs))
-        .groupBy(*ordered)
-        .agg(F.count_if(F.isnull("bit")).alias("expanded"))
+        .join(split.select("basket", "tile", F.col("codes").alias("others")), ["basket", "tile"])
     )
+    within = _code_pairs(tiles.withColumn("others", F.col("codes"))).where("one < other")
+    ordered = F.least("one", "other").alias("code_a"), F.greatest("one", "other").alias("code_b")
+    pairs = within.union(_code_pairs(tile_pairs))
+    return pairs.groupBy(*ordered).agg(F.count("*").alias("together"))
 
 
-def _item_pairs(tile_pairs: DataFrame) -> DataFrame:
-    ones = tile_pairs.select("bit", F.explode("items").alias("one"), "others")
-    return ones.select("bit", "one", F.explode("others").alias("other"))
+def _code_pairs(tile_pairs: DataFrame) -> DataFrame:
+    ones = tile_pairs.select(F.explode("codes").alias("one"), "others")
+    return ones.select("one", F.explode("others").alias("other"))
