@@ -47,14 +47,24 @@ def customer_value_clusters(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: dt.date = MONTH_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: dt.date = MONTH_START,
+    groups: int = recommendations.TASTE_GROUPS,
 ) -> DataFrame:
     """Ten products for each user that they had not met before the cutoff."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    return recommendations.recommend(data.activity(), data.purchases(), cutoff, folder)
+    return recommendations.recommend(data.activity(), data.purchases(), cutoff, folder, groups)
 
 
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase event scored for an unusual amount, place, device or run of failed payments."""
     data = Dataset(spark, data_dir)
     return unusual_orders.score_purchases(data.purchases(), data.activity())
+
+
+def fraud_review_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the orders from each score up were later disputed as fraud."""
+    chargebacks = Dataset(spark, data_dir).chargebacks()
+    return unusual_orders.review_yield(unusual_order_scores(spark, data_dir), chargebacks)

@@ -26,9 +26,9 @@ log = logging.getLogger(__name__)
 
 INTEREST_TYPES = ("product_view", "add_to_cart", "wishlist_add")
 SUGGESTIONS = 10
+# More groups tell finer tastes apart. Each costs one ranking of the catalog.
+TASTE_GROUPS = 64
 
-_MAX_GROUPS = 64
-_MIN_GROUP_USERS = 8
 _HASHED_PRODUCTS = 2**13
 # Each group starts from this many interactions spread as in the whole shop, so a group that is
 # too small to tell much falls back on what is popular.
@@ -48,9 +48,9 @@ def interactions(activity: DataFrame, purchases: DataFrame, cutoff: dt.date) ->
     )
 
 
-def suggest(known: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
+def suggest(known: DataFrame, groups: int = TASTE_GROUPS, count: int = SUGGESTIONS) -> DataFrame:
     """For each user of `known` (user_id, product_id, times), the best products not among theirs."""
-    grouped = known.join(materialize(_taste_groups(known), "taste-groups"), "user_id")
+    grouped = known.join(materialize(_taste_groups(known, groups), "taste-groups"), "user_id")
     ranking = materialize(_rankings(grouped), "group-rankings")
     # The first free ranks are among the first `count` plus the number taken. A user takes each
     # rank once, so the list is no longer than the catalog.
@@ -77,23 +77,28 @@ def hit_rate(suggestions: DataFrame, discovered: DataFrame) -> DataFrame:
     )
 
 
-def recommend(activity: DataFrame, purchases: DataFrame, cutoff: dt.date, folder: str) -> DataFrame:
+def recommend(
+    activity: DataFrame,
+    purchases: DataFrame,
+    cutoff: dt.date,
+    folder: str,
+    groups: int = TASTE_GROUPS,
+) -> DataFrame:
     """Store suggestions learned before the cutoff day, and log how they did from then on."""
     met = materialize(interactions(activity, purchases, cutoff), "interactions")
     was_known = F.col("times") > 0
-    suggestions = store(suggest(met.where(was_known)), f"{folder}/product_suggestions")
+    suggestions = store(suggest(met.where(was_known), groups), f"{folder}/product_suggestions")
     log.info("Suggestions: %s", hit_rate(suggestions, met.where(~was_known)).first().asDict())
     return suggestions
 
 
-def _taste_groups(known: DataFrame) -> DataFrame:
+def _taste_groups(known: DataFrame, groups: int) -> DataFrame:
     """Each user's `group`, by spherical k-means on TF-IDF vectors of their products."""
     mentions = F.array_repeat("product_id", F.round(F.log2(F.col("times") + 1)).cast("int"))
     baskets = known.groupBy("user_id").agg(F.flatten(F.collect_list(mentions)).alias("products"))
     hashing = HashingTF(inputCol="products", outputCol="counts", numFeatures=_HASHED_PRODUCTS)
     users = materialize(hashing.transform(baskets).drop("products"), "user-vectors")
-    groups = min(_MAX_GROUPS, users.count() // _MIN_GROUP_USERS)
-    if groups < 2:
+    if users.isEmpty():
         return users.select("user_id", F.lit(0).alias("group"))
     # A product that everybody has would weigh nothing, and leave some users without a direction.
     rarity = IDF(inputCol="counts").fit(users).idf.toArray().clip(min=0.1)

@@ -1,8 +1,8 @@
 """Score purchases by how little they resemble their buyer, to put them in line for fraud checks.
 
 Each signal is a surprise, roughly the negative logarithm of its chance, so the signals add up. A
-buyer's habits are learned from all their other purchases and sessions, never from the one that
-is being scored.
+buyer's habits are learned from their other orders and sessions. No event of the order that is being
+scored counts, so an order that is sent as pending and again as paid cannot vouch for itself.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions import money
 from retailflow.functions.clock import HOUR, shifted, time_slot
-from retailflow.functions.labels import has_failed
+from retailflow.functions.labels import has_failed, is_paid
 from retailflow.operators.dedupe import distinct_events
 from retailflow.operators.joins import salted_join, union_all
 from retailflow.operators.timeline import Timeline, running_sum
@@ -26,6 +26,10 @@ RETRY_WINDOW = HOUR
 _SURPRISE_PER_FAILURE = math.log(10)
 # A buyer's usual amount starts out as that of this many purchases by an average buyer.
 _PRIOR_PURCHASES = 3
+# A currency with fewer purchases is measured against those of all currencies.
+_MIN_CURRENCY_PURCHASES = 20
+# Before the data has its say, buyers are taken to change a trait this often in so many chances.
+_PRIOR_CHANGES, _PRIOR_CHANCES = 0.1, 2.0
 
 _TRAITS = {"place": "country_code", "device": "device_type"}
 _SIGNALS = ("amount", *_TRAITS, "retry")
@@ -35,10 +39,11 @@ _HAUNT = ("user_id", *_TRAITS.values())
 
 def score_purchases(purchases: DataFrame, activity: DataFrame) -> DataFrame:
     """Every purchase event with its four surprises, their sum as `score`, and its `main_signal`."""
-    columns = ["order_id", "user_id", "session_id", "order_total", "payment_currency"]
-    events = distinct_events(purchases, [*columns, "payment_status", *_TRAITS.values()])
+    ids = ["order_id", "user_id", "session_id"]
+    columns = [*ids, "order_total", "payment_currency", "payment_status"]
+    events = distinct_events(purchases, [*columns, *_TRAITS.values()])
     events = materialize(events, "purchase-events")
-    sized = _with_relative_size(events)
+    sized = materialize(_with_own_order(_with_relative_size(events)), "sized-purchases")
     habits = materialize(_habits(sized, activity), "buyer-habits")
     placed = sized.withColumn("haunt", F.struct(*_HAUNT))
     compared = salted_join(placed, habits, "haunt", ["event_id"], "left").join(
@@ -46,7 +51,7 @@ def score_purchases(purchases: DataFrame, activity: DataFrame) -> DataFrame:
     )
     surprises = {
         "amount_surprise": _amount_surprise(),
-        **{f"{trait}_surprise": _trait_surprise(trait) for trait in _TRAITS},
+        **{f"{trait}_surprise": _trait_surprise(trait, habits) for trait in _TRAITS},
         "retry_surprise": F.col("failures") * _SURPRISE_PER_FAILURE,
     }
     score = sum(F.col(name) for name in surprises)
@@ -71,16 +76,56 @@ def score_purchases(purchases: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def review_yield(scored: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """What a review of all paid orders from each whole `min_score` up would have found.
+
+    `precision` is the share of those orders that were disputed as fraud, and `recall` their share
+    of all such orders. Scores beyond twice the `FLAG_SCORE` are taken together.
+    """
+    disputed = chargebacks.where(F.lower("reason") == "fraud").select("order_id", "reason")
+    orders = (
+        union_all([scored.where(is_paid()).select("order_id", "score"), disputed])
+        .groupBy("order_id")
+        .agg(F.max("score").alias("score"), (F.count("reason") > 0).alias("is_fraud"))
+        .dropna()
+    )
+    band = F.floor(F.least("score", F.lit(2 * FLAG_SCORE))).cast("int").alias("min_score")
+    bands = orders.groupBy(band).agg(F.count("*").alias("all"), F.count_if("is_fraud").alias("bad"))
+    # The windows hold one row for each whole score.
+    upwards = Window.orderBy(F.desc("min_score"))
+    reviewed, found = F.sum("all").over(upwards), F.sum("bad").over(upwards)
+    return bands.select(
+        "min_score",
+        reviewed.alias("orders"),
+        found.alias("fraud_orders"),
+        (found / reviewed).alias("precision"),
+        F.try_divide(found, F.sum("bad").over(Window.partitionBy())).alias("recall"),
+    ).orderBy("min_score")
+
+
 def _with_relative_size(events: DataFrame) -> DataFrame:
     """Add `size`: the logarithm of the total, standardised within its currency."""
     amount = money.finite("order_total")
     log_amount = F.signum(amount) * F.log1p(F.abs(amount))
-    norms = events.groupBy("payment_currency").agg(
-        F.avg(log_amount).alias("typical"), F.stddev_pop(log_amount).alias("spread")
-    )
-    size = F.try_divide(log_amount - F.col("typical"), "spread")
+    measures = F.avg(log_amount).alias("typical"), F.stddev_pop(log_amount).alias("spread")
+    norms = events.groupBy("payment_currency").agg(*measures, F.count(amount).alias("amounts"))
+    norms = norms.where((F.col("amounts") >= _MIN_CURRENCY_PURCHASES) & (F.col("spread") > 0))
+    overall = events.agg(*measures).first().asDict()
+    typical, spread = (F.coalesce(name, F.lit(value)) for name, value in overall.items())
     normed = events.join(materialize(norms, "currency-norms"), "payment_currency", "left")
-    return normed.withColumn("size", size)
+    return normed.withColumn("size", F.try_divide(log_amount - typical, spread))
+
+
+def _with_own_order(sized: DataFrame) -> DataFrame:
+    """Add what each event's whole order puts into the habits: one size and one session."""
+    keyed = sized.withColumn("order", F.struct("user_id", F.coalesce("order_id", "event_id")))
+    orders = keyed.groupBy("order").agg(
+        F.avg("size").alias("order_size"),
+        F.min("session_id").alias("order_session"),
+        F.min("event_id").alias("order_event"),
+        F.count("*").alias("order_events"),
+    )
+    return salted_join(keyed, orders, "order", ["event_id"], counted_in="order_events")
 
 
 def _habits(sized: DataFrame, activity: DataFrame) -> DataFrame:
@@ -92,9 +137,13 @@ def _habits(sized: DataFrame, activity: DataFrame) -> DataFrame:
         "squares": F.sum(size * size),
         "sessions": F.count_distinct("session_id"),
     }
-    seen = [*_HAUNT, "session_id"]
+    bought = sized.select(
+        *_HAUNT,
+        F.col("order_session").alias("session_id"),
+        F.when(F.col("event_id") == F.col("order_event"), F.col("order_size")).alias("size"),
+    )
     haunts = (
-        union_all([sized.select(*seen, size), activity.select(*seen)])
+        union_all([bought, activity.select(*_HAUNT, "session_id")])
         .dropna(subset="user_id")
         .groupBy(*_HAUNT)
         .agg(*(total.alias(name) for name, total in totals.items()))
@@ -112,19 +161,38 @@ def _habits(sized: DataFrame, activity: DataFrame) -> DataFrame:
 
 def _amount_surprise() -> Column:
     """Half the squared distance from the buyer's usual size, in units of their usual spread."""
-    size = F.col("size")
+    own = F.col("order_size")
     count = F.col("sizes") - 1 + _PRIOR_PURCHASES
-    usual = (F.col("sum") - size) / count
-    variance = (F.col("squares") - size * size + _PRIOR_PURCHASES) / count - usual * usual
-    return F.try_divide(F.pow(size - usual, 2), 2 * variance)
+    usual = (F.col("sum") - own) / count
+    variance = (F.col("squares") - own * own + _PRIOR_PURCHASES) / count - usual * usual
+    as_nobodys = F.pow("size", 2) / 2
+    return F.coalesce(F.try_divide(F.pow(F.col("size") - usual, 2), 2 * variance), as_nobodys)
+
+
+def _trait_surprise(trait: str, habits: DataFrame) -> Column:
+    """0 if all of the buyer's other sessions share this trait, and more the fewer of them do.
+
+    A value that the buyer has never shown counts as a part of one session. That part is the
+    concentration of a Chinese restaurant process, estimated from how often all buyers change.
+    """
+    changes, chances = _changes_of_all_buyers(trait, habits)
+    novelty = (max(changes - 1, 0) + _PRIOR_CHANGES) / (chances + _PRIOR_CHANCES)
+    own = F.isnotnull("order_session").cast("int")
+    others, alike = F.col("sessions") - own, F.col(f"{trait}_sessions") - own
+    rarity = F.when(alike > 0, others / alike).otherwise(1 + others / novelty)
+    return F.when(F.isnotnull(_TRAITS[trait]), F.log(rarity))
 
 
-def _trait_surprise(trait: str) -> Column:
-    """0 if all of the buyer's other sessions share this trait, and more the fewer of them do."""
-    # The purchase counts as one session on both sides of the ratio, also if it names none.
-    untracked = F.isnull("session_id").cast("int")
-    rarity = F.try_divide(F.col("sessions") + untracked, F.col(f"{trait}_sessions") + untracked)
-    return F.when(F.isnotnull(_TRAITS[trait]), F.log(rarity))
+def _changes_of_all_buyers(trait: str, habits: DataFrame) -> tuple[int, float]:
+    """The values that buyers have shown beyond their first, and their chances to show one."""
+    value = F.col(f"haunt.{_TRAITS[trait]}")
+    buyers = (
+        habits.where((F.col("sizes") > 0) & (F.col("sessions") > 1) & value.isNotNull())
+        .groupBy("haunt.user_id", "sessions")
+        .agg((F.count_distinct(value) - 1).alias("changes"))
+    )
+    changes, chances = buyers.agg(F.sum("changes"), F.sum(F.log("sessions"))).first()
+    return changes or 0, chances or 0.0
 
 
 def _recent_failures(events: DataFrame) -> DataFrame:

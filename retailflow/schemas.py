@@ -134,6 +134,9 @@ USER_ACCOUNT = record(
 CATALOG_PRODUCT = record(
     PRODUCT, base_price=T.DecimalType(10, 2), created_at=INSTANT, updated_at=INSTANT
 )
+CHARGEBACK = record(
+    chargeback_id=BIGINT, opened_at=INSTANT, order_id=TEXT, transaction_id=TEXT, reason=TEXT
+)
 
 # Event tables. Landed rows are decoded but not cleaned; processed rows are enriched and flat.
 

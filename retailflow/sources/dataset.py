@@ -1,8 +1,9 @@
 """Read a dataset: a folder that holds the shop's inputs, one Parquet file or folder per table."""
 
 import datetime as dt
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,31 @@ def event_dates(events: EventTables, period: Period | None = None) -> DataFrame:
     return events.activity(period).select("date").union(events.purchases(period).select("date"))
 
 
+@dataclass(frozen=True)
+class LandedEvents:
+    """The processed tables as they follow from landed rows, given by the topic they came from."""
+
+    landed: Mapping[str, DataFrame]
+
+    def sent(self, first: dt.date | None = None, before: dt.date | None = None) -> Self:
+        """Only the rows that were sent from one UTC day on, or before another."""
+        condition, sent_at = F.lit(True), F.col("kafka_timestamp")
+        if first:
+            condition &= sent_at >= F.lit(f"{first}T00:00:00Z").cast("timestamp")
+        if before:
+            condition &= sent_at < F.lit(f"{before}T00:00:00Z").cast("timestamp")
+        return LandedEvents({topic: rows.where(condition) for topic, rows in self.landed.items()})
+
+    def activity(self, period: Period | None = None) -> DataFrame:
+        return _processed(enrich.process_activity, self.landed[schemas.ACTIVITY_TOPIC], period)
+
+    def purchases(self, period: Period | None = None) -> DataFrame:
+        return _processed(enrich.process_purchases, self.landed[schemas.PURCHASE_TOPIC], period)
+
+    def order_items(self, period: Period | None = None) -> DataFrame:
+        return enrich.order_lines(self.purchases(period))
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Landed events are enriched as they are read, so reports need no lake to be built first."""
@@ -74,14 +100,17 @@ class Dataset:
     def products(self) -> DataFrame:
         return self._read("product_catalog", schemas.CATALOG_PRODUCT)
 
+    def chargebacks(self) -> DataFrame:
+        return self._read("chargebacks", schemas.CHARGEBACK)
+
     def export_files(self) -> DataFrame:
         return self._read("export_files", schemas.EXPORT_FILE)
 
     def activity(self, period: Period | None = None) -> DataFrame:
-        return _within(enrich.process_activity(_near(self.landed_activity(), period)), period)
+        return _processed(enrich.process_activity, self.landed_activity(), period)
 
     def purchases(self, period: Period | None = None) -> DataFrame:
-        return _within(enrich.process_purchases(_near(self.landed_purchases(), period)), period)
+        return _processed(enrich.process_purchases, self.landed_purchases(), period)
 
     def order_items(self, period: Period | None = None) -> DataFrame:
         return enrich.order_lines(self.purchases(period))
@@ -108,5 +137,8 @@ def _near(landed: DataFrame, period: Period | None) -> DataFrame:
     return landed
 
 
-def _within(processed: DataFrame, period: Period | None) -> DataFrame:
+def _processed(
+    process: Callable[[DataFrame], DataFrame], landed: DataFrame, period: Period | None
+) -> DataFrame:
+    processed = process(_near(landed, period))
     return processed.where(period.contains()) if period else processed

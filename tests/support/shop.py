@@ -28,6 +28,7 @@ TABLES = {
     "export_files": schemas.EXPORT_FILE,
     "user_accounts": schemas.USER_ACCOUNT,
     "product_catalog": schemas.CATALOG_PRODUCT,
+    "chargebacks": schemas.CHARGEBACK,
 }
 
 DEVICE = {

@@ -168,7 +168,39 @@ def test_each_planted_oddity_gets_the_top_score_for_its_signal(dataset_of):
         assert (top["event_id"], top["main_signal"]) == (signal, signal)
     ordinary = {event["event_id"] for event in habits + lavish}
     assert max(row["score"] for row in rows if row["event_id"] in ordinary) < 1
-    assert {row["event_id"] for row in rows if row["is_flagged"]} == {"amount", "retry"}
+    flagged = {row["event_id"] for row in rows if row["is_flagged"]}
+    assert flagged == {"amount", "place", "device", "retry"}
+
+
+def test_an_outlier_cannot_hide_behind_its_own_events_or_a_missing_currency(dataset_of):
+    def order(day: int, user: str, **fields) -> dict:
+        usual = {"session_id": f"s{day}", "order_total": 20.0 + day % 5, "user_id": user}
+        return purchase(day * 24 * 60, **usual | fields)
+
+    abroad, no_currency = shop.GEO | {"country_code": "ZZ"}, shop.PAYMENT | {"currency": None}
+    data = dataset_of(
+        *(order(day, user) for day in range(20) for user in ("ann", "bob", "cy")),
+        order(30, "ann", order_id="settled", order_total=3000.0, status="pending"),
+        order(31, "ann", order_id="settled", order_total=3000.0),
+        order(30, "bob", order_id="no currency", order_total=3e6, payment=no_currency),
+        order(30, "cy", order_id="abroad", geo=abroad, status="pending"),
+        order(31, "cy", order_id="abroad", geo=abroad),
+    )
+    scores = unusual_orders.score_purchases(data.purchases(), data.activity())
+    flagged = Counter(order_id for (order_id,) in tuples_of(scores.where("is_flagged"), "order_id"))
+    assert flagged == {"settled": 2, "no currency": 1, "abroad": 2}
+
+
+def test_flagged_orders_are_disputed_far_more_often_than_others(spark, large_dir):
+    bands = {row["min_score"]: row for row in rows_of(queries.fraud_review_yield(spark, large_dir))}
+    everything, flagged = bands[0], bands[unusual_orders.FLAG_SCORE]
+    assert everything["recall"] == 1 and flagged["orders"] < 0.05 * everything["orders"]
+    assert flagged["precision"] > 3 * everything["precision"]
+
+
+def test_one_user_is_enough_for_any_number_of_taste_groups(spark):
+    layout = "user_id string, product_id string, times long"
+    assert recommendations.suggest(shop.frame(spark, [("a", "P1", 1)], layout), 100).isEmpty()
 
 
 def test_every_purchase_event_gets_a_finite_score(spark, datasets):
