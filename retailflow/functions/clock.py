@@ -44,9 +44,10 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
-def days_in_reach(instant: ColumnOrName, back: dt.timedelta) -> Column:
-    """Generator: the instant's day, and that of an instant up to a day earlier."""
-    return F.explode(F.array(utc_date(instant), utc_date(shifted(instant, -back))))
+def duration_micros(duration: str) -> Column:
+    """The length of a duration like "5 minutes", as Spark's windows take them."""
+    seconds = F.expr(f"INTERVAL '{duration}'").cast("interval second").cast("decimal(20,6)")
+    return (seconds * 10**6).cast("long")
 
 
 def utc_hour(instant: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Ranges of UTC days, as used by reports and daily jobs."""
+"""Ranges of UTC days and hours, as used by reports and daily jobs."""
 
 import calendar
 import datetime as dt
@@ -6,9 +6,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.functions.clock import HOUR, time_slot
+from retailflow.functions.columns import ColumnOrName, as_column
+
 
 @dataclass(frozen=True)
 class Period:
@@ -35,9 +38,9 @@ class Period:
     def month_before(cls, day: dt.date) -> Self:
         return cls.month_of(day.replace(day=1) - dt.timedelta(days=1))
 
-    def contains(self, column: str = "date") -> Column:
+    def contains(self, column: ColumnOrName = "date") -> Column:
         """A filter on a date column that can prune partitions. A null date is in no period."""
-        day = F.col(column)
+        day = as_column(column)
         condition = day.isNotNull()
         if self.first:
             condition &= day >= F.expr(_literal(self.first))
@@ -55,9 +58,21 @@ def days_of(rows: DataFrame, day: Column | str = "date") -> list[dt.date]:
     return sorted(value for (value,) in days.distinct().collect())
 
 
-def on_days(days: Collection[dt.date], day: str = "date") -> Column:
-    """Whether a date column, or a SQL expression on one, is among the days. Prunes partitions."""
-    return F.expr(f"{day} IN ({', '.join(map(_literal, days))})") if days else F.lit(False)
+def days_frame(spark: SparkSession, days: Collection[dt.date]) -> DataFrame:
+    listed = F.lit([day.isoformat() for day in days]).cast("array<date>")
+    return spark.tvf.explode(listed).toDF("date")
+
+
+def hours_of(rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> list[int]:
+    """The hours, counted from 1970, that reach into any row's time from `first` to `last`."""
+    spans = rows.select(time_slot(first, HOUR), time_slot(last, HOUR)).toDF("first", "last")
+    hours = spans.distinct().select(F.explode(F.sequence("first", "last")))
+    return sorted(hour for (hour,) in hours.distinct().collect())
+
+
+def on_days(days: Collection[dt.date]) -> Column:
+    """Whether the `date` is among the days. Prunes partitions."""
+    return F.expr(f"date IN ({', '.join(map(_literal, days))})") if days else F.lit(False)
 
 
 def _literal(day: dt.date) -> str:

@@ -33,6 +33,7 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MAX_JOBS_AT_ONCE = 32
 
 _tuned_sessions: WeakSet[SparkSession] = WeakSet()
 
@@ -70,6 +71,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -5,7 +5,6 @@ import re
 from pyspark.sql import SparkSession
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def locate(spark: SparkSession, path: str):
@@ -24,12 +23,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def is_small_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a file that is no larger than one Parquet row group usually is."""
-    system, location = locate(spark, path)
-    return is_file(spark, path) and system.getFileStatus(location).getLen() <= _ROW_GROUP_BYTES
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme. The catalog would resolve a relative one against its own folder."""
     system, location = locate(spark, path)
@@ -55,14 +48,30 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if _is_visible(name))
 
 
+def modification_times(spark: SparkSession, folder: str) -> dict[str, int]:
+    """When each of a folder's `entries` last changed, or 0 where the store does not say."""
+    system, location = locate(spark, folder)
+    listed = system.listStatus(location) if system.exists(location) else []
+    times = {status.getPath().getName(): status.getModificationTime() for status in listed}
+    return {name: time for name, time in times.items() if _is_visible(name)}
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under a folder that match a pattern like `*/*`, relative to the folder."""
     system, location = locate(spark, f"{escape_pattern(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in system.globStatus(location))
+    paths = (status.getPath().toString() for status in system.globStatus(location) or [])
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path in the same store."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def any_entry(spark: SparkSession, folder: str) -> str | None:
     """The path of one visible entry of a folder, found without listing the others."""
     system, location = locate(spark, folder)

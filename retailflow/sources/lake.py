@@ -13,6 +13,7 @@
     audit/        what each batch run found and finished
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ from retailflow import schemas
 from retailflow.period import Period
 from retailflow.schemas import ACTIVITY_TOPIC, PURCHASE_TOPIC, TEXT, record
 from retailflow.sources import catalog, files
-from retailflow.sources.tables import Spread, Table, by_day_of
+from retailflow.sources.live_table import FOLD_EVERY, LiveTable
+from retailflow.sources.tables import Spread, Table, by_day_of, by_hour_of
 
 ORDER_ITEMS = "order_items"
 
@@ -36,18 +38,22 @@ PROCESSED_LAYOUTS = {
 # File systems allow 255 bytes in a folder's name. Spark writes each of these characters as three.
 _MAX_CATEGORY_BYTES = 255 - len("category=")
 _ESCAPED = r"""[\p{Cntrl}"#%'*/:=?\\{\[\]^]"""
+_DIGEST_PREFIX = "sha256-"
 
 
 @dataclass(frozen=True)
 class Lake:
     """Names the tables of a lake and reads its processed events.
 
-    Tables that are registered in `processed_database` are read through the catalog.
+    Tables that are registered in `processed_database` are read through the catalog. A small shop
+    can do without `subfolders`, which divide a day by hour or by category.
     """
 
     spark: SparkSession
     root: str
     processed_database: str | None = None
+    subfolders: bool = True
+    fold_every: int = FOLD_EVERY
 
     def table(self, layer: str, name: str, schema: StructType, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}", schema.toNullable(), **layout)
@@ -56,13 +62,20 @@ class Lake:
         """A table partitioned by the day of its `instant` column."""
         return self.table(layer, name, schema, partition_by=[by_day_of(instant)], **layout)
 
+    def hourly(self, layer: str, name: str, schema: StructType, instant: str, **layout) -> Table:
+        """A table partitioned by the hour of its `instant` column."""
+        return self.table(layer, name, schema, partition_by=[by_hour_of(instant)], **layout)
+
+    def live(self, base: Table, key: Sequence[str], version: Sequence[str] = ()) -> LiveTable:
+        return LiveTable(base, key, version, self.fold_every)
+
     def raw(self, topic: str) -> Table:
         schema = record(schemas.DELIVERY, schemas.EVENT_SCHEMAS[topic], schemas.CALENDAR)
-        return self.table("raw", topic, schema, partition_by=["date", "hour"])
+        return self.table("raw", topic, schema, partition_by=self._levels(["date", "hour"]))
 
     def processed(self, name: str) -> Table:
         schema, partition_by = PROCESSED_LAYOUTS[name]
-        return self.table("processed", name, schema, partition_by=partition_by)
+        return self.table("processed", name, schema, partition_by=self._levels(partition_by))
 
     def aggregated(self, name: str, schema: StructType, instant: str = "window_start") -> Table:
         return self.daily("aggregated", name, schema, instant, spread=Spread.ONE_FILE)
@@ -79,6 +92,11 @@ class Lake:
         calendar = schemas.CALENDAR.names
         return {topic: self.raw(topic).read().drop(*calendar) for topic in schemas.EVENT_SCHEMAS}
 
+    def lacks_raw_layer(self) -> bool:
+        """Whether events were processed without being landed, as the lean ingestion does."""
+        topics = schemas.EVENT_SCHEMAS
+        return any(self.processed(own).exists() and not self.raw(own).exists() for own in topics)
+
     def activity(self, period: Period | None = None) -> DataFrame:
         return self._read(ACTIVITY_TOPIC, period)
 
@@ -87,13 +105,26 @@ class Lake:
 
     def order_items(self, period: Period | None = None) -> DataFrame:
         lines = self._read(ORDER_ITEMS, period)
-        restored = lines.withColumn("category", F.coalesce("category", "odd_category"))
+        restored = lines.withColumn("category", F.coalesce("odd_category", "category"))
         return restored.drop("odd_category")
 
+    def refresh(self) -> None:
+        """Let readers of the registered tables see partitions that were rewritten."""
+        for name in PROCESSED_LAYOUTS:
+            if registered := self._registered(name):
+                self.spark.catalog.recoverPartitions(registered)
+                self.spark.catalog.refreshTable(registered)
+
+    def _registered(self, name: str) -> str | None:
+        qualified = self.processed_database and catalog.qualified(self.processed_database, name)
+        return qualified if qualified and self.spark.catalog.tableExists(qualified) else None
+
+    def _levels(self, partition_by: list[str]) -> list[str]:
+        return partition_by if self.subfolders else partition_by[:1]
+
     def _read(self, name: str, period: Period | None) -> DataFrame:
         table = self.processed(name)
-        registered = self.processed_database and catalog.qualified(self.processed_database, name)
-        if registered and self.spark.catalog.tableExists(registered):
+        if registered := self._registered(name):
             rows = self.spark.table(registered).select(table.schema.names)
         else:
             rows = table.read()
@@ -103,12 +134,14 @@ class Lake:
 def with_folder_safe_category(lines: DataFrame) -> DataFrame:
     """Move categories that cannot name a folder to `odd_category`, where the lake finds them.
 
-    An empty category would come back as null, and a very long one would stop the stream.
+    A very long category would stop the stream, so its folder is named by its digest. An empty one
+    goes to the folder for null.
     """
     category = F.col("category")
     escaped_bytes = F.octet_length(category) + 2 * F.regexp_count(category, F.lit(_ESCAPED))
     fits = escaped_bytes.between(1, _MAX_CATEGORY_BYTES)
     safe = fits & (category != files.NULL_PARTITION) & ~category.contains("\0")
-    return lines.withColumns(
-        {"category": F.when(safe, category), "odd_category": F.when(~safe, category)}
-    )
+    safe &= ~category.startswith(_DIGEST_PREFIX)
+    digest = F.concat(F.lit(_DIGEST_PREFIX), F.sha2(category, 256))
+    folder = F.when(safe, category).when(category != "", digest)
+    return lines.withColumns({"category": folder, "odd_category": F.when(~safe, category)})

@@ -7,17 +7,18 @@ keeps their old files in place until all new ones are written. One job writes a
 import json
 import logging
 import posixpath
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from retailflow.functions.clock import utc_date
-from retailflow.schemas import DATE, INT, record
-from retailflow.session import tune
+from retailflow.functions.clock import HOUR, time_slot, utc_date
+from retailflow.schemas import BIGINT, DATE, INT, record
+from retailflow.session import run_together, tune
 from retailflow.sources import files
 from retailflow.sources.catalog import quoted
 from retailflow.sources.scratch import OwnFolder, cached
@@ -49,6 +50,10 @@ def by_day_of(instant: str) -> DerivedPartition:
     return DerivedPartition("date", DATE, utc_date(instant))
 
 
+def by_hour_of(instant: str) -> DerivedPartition:
+    return DerivedPartition("epoch_hour", BIGINT, time_slot(instant, HOUR))
+
+
 def by_hash_of(key: str, buckets: int) -> DerivedPartition:
     return DerivedPartition("bucket", INT, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 
@@ -110,11 +115,29 @@ class Table:
             return empty_frame(self.spark, self.stored_schema)
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
+    def read_partitions(self, partitions: Iterable) -> DataFrame:
+        """The rows of some outermost partitions. The folders of the others are not even listed."""
+        paths = (f"{self.path}/{folder}" for folder in self._folders(partitions))
+        if not (present := [path for path in paths if files.exists(self.spark, path)]):
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.stored_schema).option("basePath", self.path)
+        return self._own_columns(reader.parquet(*present))
+
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The outermost partitions that rows fall in: one text for each day, hour or bucket."""
+        name = self.partition_columns[0]
+        outermost = F.col(name).cast("string") if name in rows.columns else self._outermost
+        return [value for (value,) in rows.select(outermost).distinct().collect()]
+
+    def falls_in(self, partitions: Iterable) -> Column:
+        """Whether a row belongs in one of these outermost partitions."""
+        return is_among(self._outermost, [None if p is None else str(p) for p in partitions])
+
     def stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream."""
+        """The rows of new files as a stream. Those of a rewritten partition come again."""
         files.make_folder(self.spark, self.path)
-        stored = self.spark.readStream.schema(self.stored_schema).parquet(self.path)
-        return self._own_columns(stored)
+        reader = self.spark.readStream.schema(self.stored_schema).option("ignoreMissingFiles", True)
+        return self._own_columns(reader.parquet(self.path))
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows in the stored columns, spread over tasks ready for writing."""
@@ -126,17 +149,42 @@ class Table:
         return stored.hint("rebalance", *partitions)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(self.arranged(rows)).mode("append").parquet(self.path)
+
+    def append_once(self, rows: DataFrame, batch: int) -> None:
+        """Append a stream's batch exactly once, wherever an earlier try of it has stopped.
+
+        The batch is written beside the table, and its files are then moved in. Unlike Spark's file
+        sink this leaves a plain folder, whose partitions can later be rewritten in place.
+        """
+        notes, tries = f"{self._staging_root}/appended", f"{self._staging_root}/appending"
+        # Only the last batch is ever replayed, so two notes in turn remember enough.
+        note = f"{notes}/{batch % 2}"
+        if files.exists(self.spark, note) and files.read_note(self.spark, note) == str(batch):
+            return
+        complete = files.matching(self.spark, tries, f"{batch}-*/ready")
+        if complete:
+            own, stage = None, f"{tries}/{posixpath.dirname(complete[0])}"
+        else:
+            own = OwnFolder(self.spark, tries, str(batch))
+            stage = own.path
+            self._writer(self.arranged(rows)).parquet(f"{stage}/rows")
+            files.write_note(self.spark, f"{stage}/ready")
+        self._move_in(f"{stage}/rows")
+        files.write_note(self.spark, note, str(batch))
+        if own:
+            own.remove()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make these rows the table's whole content."""
         self.recover()
-        self._replace(rows, files.entries(self.spark, self.path) if self.partition_by else [])
+        folders = files.entries(self.spark, self.path) if self.partition_by else []
+        self._replace(self.arranged(rows), folders)
 
     def replace(self, rows: DataFrame, partitions: Iterable = ()) -> None:
         """Replace the partitions that the rows fall in, and empty the other `partitions` named."""
         self.recover()
-        self._replace(rows, self._folders(partitions))
+        self._replace(self.arranged(rows), self._folders(partitions))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], replaces: DataFrame | None = None
@@ -148,34 +196,37 @@ class Table:
         """
         self.recover()
         if not self.exists():
-            self._replace(rows, [])
+            self._replace(self.arranged(rows), [])
             return
-        changes = self._as_stored(rows).withColumn("_is_new", F.lit(True))
+        changes = self._own_columns(rows).withColumn("_is_new", F.lit(True))
         if replaces is not None:
-            changes = changes.union(self._as_stored(replaces).withColumn("_is_new", F.lit(False)))
-        (partition,) = (F.col(name).cast("string") for name in self.partition_columns)
+            changes = changes.union(self._own_columns(replaces).withColumn("_is_new", F.lit(False)))
         with cached(changes):
-            # One folder name for each day or hash bucket.
-            touched = [row[0] for row in changes.select(partition).distinct().collect()]
-            if not touched:
+            if not (touched := self.partitions_of(changes)):
                 return
             changed_keys = changes.select(F.struct(*key).alias("_key"))
-            kept = self.read(is_among(partition, touched)).join(
+            kept = self.read_partitions(touched).join(
                 changed_keys, F.struct(*key) == F.col("_key"), "left_anti"
             )
             self.rewrite(kept.union(self._own_columns(changes.where("_is_new"))), touched)
 
-    def rewrite(self, rows: DataFrame, partitions: Iterable) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Iterable,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Like `replace`, for rows that are computed from the table itself.
 
         A stop while partitions are swapped could lose rows that exist nowhere else. So the new
         content is first staged beside the table, from where `recover` can finish the swap.
+        `arrange` spreads the staged rows over tasks, in place of the table's `spread`.
         """
         stage = OwnFolder(self.spark, self._staging_root, "rewrite")
         files.write_note(self.spark, f"{stage.path}/folders", json.dumps(self._folders(partitions)))
         self._own_columns(rows).write.parquet(f"{stage.path}/rows")
         files.write_note(self.spark, f"{stage.path}/ready")
-        self._apply(stage.path)
+        self._apply(stage.path, arrange or self.arranged)
         stage.remove()
 
     def recover(self) -> None:
@@ -184,33 +235,53 @@ class Table:
             stage = f"{self._staging_root}/{name}"
             if files.entries(self.spark, stage) == ["folders", "ready", "rows"]:
                 log.warning("Finishing an interrupted rewrite of %s", self.path)
-                self._apply(stage)
+                self._apply(stage, self.arranged)
 
     @property
     def _staging_root(self) -> str:
         parent, name = posixpath.split(self.path.rstrip("/"))
         return posixpath.join(parent, "_staging", name)
 
-    def _apply(self, stage: str) -> None:
+    @property
+    def _outermost(self) -> Column:
+        first = self.partition_by[0]
+        return (F.col(first) if isinstance(first, str) else first.value).cast("string")
+
+    def _move_in(self, staged: str) -> None:
+        def move(path: str) -> None:
+            files.move(self.spark, f"{staged}/{path}", f"{self.path}/{path}")
+
+        paths = files.matching(self.spark, staged, "*=*/" * len(self.partition_by) + "part-*")
+        run_together(self.spark, *(partial(move, path) for path in paths))
+
+    def _apply(self, stage: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
         folders = json.loads(files.read_note(self.spark, f"{stage}/folders"))
-        self._replace(self.spark.read.schema(self.schema).parquet(f"{stage}/rows"), folders)
+        staged = self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
+        self._replace(arrange(staged), folders)
         files.write_note(self.spark, f"{stage}/applied")
 
     def _folders(self, partitions: Iterable) -> list[str]:
         values = [files.NULL_PARTITION if value is None else value for value in partitions]
         return [f"{self.partition_columns[0]}={value}" for value in values]
 
-    def _replace(self, rows: DataFrame, folders: list[str]) -> None:
+    def _replace(self, stored: DataFrame, folders: list[str]) -> None:
         # Dynamic overwrite skips a partition that gets no rows. An old file that is still there
         # afterwards gives such a partition away, without a second pass over the rows.
-        present = set(files.entries(self.spark, self.path)) & set(folders) if folders else set()
-        old_files = {name: files.any_entry(self.spark, f"{self.path}/{name}") for name in present}
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        old_files = {path: files.any_entry(self.spark, path) for path in self._innermost(folders)}
+        writer = self._writer(stored).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-        for name, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                nothing = empty_frame(self.spark, self.schema).drop(*self.partition_columns)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        skipped = [path for path, old in old_files.items() if old and files.exists(self.spark, old)]
+        run_together(self.spark, *(partial(self._empty, path) for path in skipped))
+
+    def _innermost(self, folders: list[str]) -> list[str]:
+        paths = [f"{self.path}/{name}" for name in folders]
+        for _ in self.partition_by[1:]:
+            paths = [f"{path}/{name}" for path in paths for name in files.entries(self.spark, path)]
+        return paths
+
+    def _empty(self, partition_path: str) -> None:
+        nothing = empty_frame(self.spark, self.schema).drop(*self.partition_columns)
+        nothing.write.mode("overwrite").parquet(partition_path)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quoted, self.schema.names))
@@ -218,8 +289,7 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return self._own_columns(rows).withColumns({p.name: p.value for p in self._derived})
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        stored = self.arranged(rows)
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
         if self.sort_by:
             stored = stored.sortWithinPartitions(*self.partition_columns, *self.sort_by)
         return stored.write.option("compression", "snappy").partitionBy(*self.partition_columns)

@@ -2,13 +2,23 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailflow.schemas import ACTIVITY_TOPIC, DEAD_LETTER_TOPIC, PURCHASE_TOPIC, TOPIC_RECORD
+from retailflow.operators.joins import without_known
+from retailflow.schemas import (
+    ACTIVITY_TOPIC,
+    BIGINT,
+    DEAD_LETTER_TOPIC,
+    INT,
+    PURCHASE_TOPIC,
+    TOPIC_RECORD,
+    record,
+)
 from retailflow.sources import files
 from retailflow.sources.tables import empty_frame
 
@@ -20,6 +30,10 @@ LOG_TABLES = {
     DEAD_LETTER_TOPIC: "dead_letter_topic",
 }
 
+# The position of the record that a message was taken from.
+SOURCE = record(source_partition=INT, source_offset=BIGINT)
+BYTES_PER_ORDERED_SEND = 128 * 1024 * 1024
+
 _PRODUCER_OPTIONS = {"acks": "all", "enable.idempotence": "true", "compression.type": "gzip"}
 
 
@@ -40,20 +54,17 @@ class Topics(Protocol):
         Messages carry a unique `sequence`. With `in_order`, each key's offsets rise with it.
         """
 
+    def resend(self, topic: str, messages: DataFrame) -> None:
+        """Publish, in any order, messages that their `SOURCE` position identifies."""
+
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    files_per_trigger: int | None = None,
-    bytes_per_trigger: int | None = None,
+    spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A folder of Parquet files, or a single file, as a stream. A limit on files goes first."""
+    """A folder of Parquet files, or a single file, as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    elif bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     if files.is_file(spark, path):
         # The file source only takes folders and patterns, so name the file by a pattern.
         folder, _, name = path.rpartition("/")
@@ -77,36 +88,38 @@ class TopicFolder:
         return f"{self.root}/{LOG_TABLES[topic]}.parquet"
 
     def stream(self, topic: str) -> DataFrame:
-        records = stream_files(self.spark, self.path(topic), TOPIC_RECORD, self.files_per_trigger)
-        return self._on_all_cores(topic, records)
+        return stream_files(self.spark, self.path(topic), TOPIC_RECORD, self.files_per_trigger)
 
     def read(self, topic: str, schema: StructType = TOPIC_RECORD) -> DataFrame:
         """The log so far. Pass a wider schema to see further columns that were sent along."""
         if not files.exists(self.spark, self.path(topic)):
             return empty_frame(self.spark, schema)
-        records = self.spark.read.schema(schema).parquet(self.path(topic))
-        return self._on_all_cores(topic, records)
+        return self.spark.read.schema(schema).parquet(self.path(topic))
 
     def send(self, topic: str, messages: DataFrame, in_order: bool = False) -> None:
-        partition = F.pmod(F.hash("message_key"), F.lit(PARTITION_COUNTS[topic]))
-        records = messages.select(
-            F.col("sequence").alias("kafka_offset"),
-            partition.alias("kafka_partition"),
-            F.current_timestamp().alias("kafka_timestamp"),
-            *(name for name in messages.columns if name != "sequence"),
-        )
+        records = messages.withColumnRenamed("sequence", "kafka_offset")
         if files.any_entry(self.spark, self.path(topic)):
             # The lower bound lets Parquet statistics skip all but the end of the log.
             lowest = messages.agg(F.min("sequence")).first()[0]
             sent = self.read(topic).where(F.col("kafka_offset") >= lowest)
             records = records.join(sent, "kafka_offset", "left_anti")
-        records.write.mode("append").parquet(self.path(topic))
+        self._append(topic, records)
+
+    def resend(self, topic: str, messages: DataFrame) -> None:
+        last = None
+        if files.any_entry(self.spark, self.path(topic)):
+            sent = self.read(topic, record(TOPIC_RECORD, SOURCE))
+            (last,) = sent.agg(F.max("kafka_offset")).first()
+            messages = without_known(messages, sent, SOURCE.names)
+        offset = F.monotonically_increasing_id() + (0 if last is None else last + 1)
+        self._append(topic, messages.withColumn("kafka_offset", offset))
 
-    def _on_all_cores(self, topic: str, records: DataFrame) -> DataFrame:
-        """Deal out a log that only one task can read. Parsing costs far more than that shuffle."""
-        if not files.is_small_file(self.spark, self.path(topic)):
-            return records
-        return records.repartition(self.spark.sparkContext.defaultParallelism, "kafka_offset")
+    def _append(self, topic: str, records: DataFrame) -> None:
+        partition = F.pmod(F.hash("message_key"), F.lit(PARTITION_COUNTS[topic]))
+        stamps = {"kafka_partition": partition, "kafka_timestamp": F.current_timestamp()}
+        extra = [name for name in records.columns if name not in TOPIC_RECORD.names]
+        complete = records.withColumns(stamps).select(*TOPIC_RECORD.names, *extra)
+        complete.write.mode("append").parquet(self.path(topic))
 
 
 @dataclass(frozen=True)
@@ -124,6 +137,7 @@ class Broker:
     records_per_trigger: int | None = 50_000
     topic_names: Mapping[str, str] = field(default_factory=dict)
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    bytes_per_ordered_send: int = BYTES_PER_ORDERED_SEND
 
     def stream_options(self, topic: str) -> dict[str, str]:
         options = self._source_options(topic) | {"startingOffsets": self.starting_offsets}
@@ -144,8 +158,15 @@ class Broker:
 
     def send(self, topic: str, messages: DataFrame, in_order: bool = False) -> None:
         """Delivers at least once: a retried task sends its messages again."""
-        writer = to_broker_rows(messages, in_order).write.format("kafka")
-        writer.options(**self.sink_options(topic)).save()
+        parts = sequence_ranges(messages, self.bytes_per_ordered_send) if in_order else [messages]
+        for part in parts:
+            self._write(topic, to_broker_rows(part, in_order))
+
+    def resend(self, topic: str, messages: DataFrame) -> None:
+        self.send(topic, messages)
+
+    def _write(self, topic: str, rows: DataFrame) -> None:
+        rows.write.format("kafka").options(**self.sink_options(topic)).save()
 
     def _source_options(self, topic: str) -> dict[str, str]:
         return self._client({}) | {
@@ -171,11 +192,23 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def sequence_ranges(messages: DataFrame, range_bytes: int) -> list[DataFrame]:
+    """Cut messages into consecutive ranges of `sequence` that hold about so many bytes each."""
+    (total,) = messages.agg(F.sum(F.octet_length("message_value"))).first()
+    if (count := -(-(total or 0) // range_bytes)) <= 1:
+        return [messages]
+    shares = [number / count for number in range(1, count)]
+    (cuts,) = messages.agg(F.percentile_approx("sequence", shares)).first()
+    sequence, cuts = F.col("sequence"), sorted(set(cuts))
+    middle = [(sequence > low) & (sequence <= high) for low, high in pairwise(cuts)]
+    return [messages.where(own) for own in (sequence <= cuts[0], *middle, sequence > cuts[-1])]
+
+
 def to_broker_rows(messages: DataFrame, in_order: bool) -> DataFrame:
     """Messages as rows for the Kafka sink.
 
     A broker keeps a key's order only within one producer, so `in_order` takes each key's messages
-    through one task. Only the publisher asks for that, and its micro-batches are of bounded size.
+    through one task. Only the publisher asks for that, one bounded range of messages at a time.
     """
     if in_order:
         messages = messages.repartition("message_key").sortWithinPartitions("sequence")

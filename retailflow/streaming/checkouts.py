@@ -2,22 +2,22 @@
 
 A stream-stream outer join can only report an unpaid checkout once a watermark rules out its
 payment, and it builds every checkout-purchase pair of a session. Here both kinds of signal are
-kept in a table instead, and each batch re-evaluates the checkouts that it could have changed.
+kept in a table by hour, and each batch re-evaluates the checkouts that it could have changed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.clock import MINUTE, days_in_reach, shifted, time_slot, utc_date
+from retailflow.functions.clock import MINUTE, shifted, time_slot
 from retailflow.functions.labels import is_paid, is_type
 from retailflow.operators.joins import salted_join, union_all
 from retailflow.operators.spans import merge_spans, to_spans
 from retailflow.operators.timeline import Timeline, following, running_sum
-from retailflow.period import days_of, on_days
+from retailflow.period import hours_of
 from retailflow.schemas import BIGINT, FLAG, INSTANT, TEXT, record
 from retailflow.sources.lake import Lake
+from retailflow.sources.live_table import LiveTable
 from retailflow.sources.scratch import cached
-from retailflow.sources.tables import Table
 from retailflow.streaming.runtime import Streams
 
 PAYMENT_WINDOW = 30 * MINUTE
@@ -63,29 +63,31 @@ def checkout_outcomes(signals: DataFrame) -> DataFrame:
     )
 
 
+def checkout_table(lake: Lake) -> LiveTable:
+    base = lake.hourly("aggregated", "checkouts", OUTCOME, "checkout_ts")
+    return lake.live(base, ["session_id", "checkout_ts"])
+
+
 def track_checkouts(
     streams: Streams, activity: DataFrame, purchases: DataFrame, lake: Lake
-) -> Table:
+) -> LiveTable:
     """Keep one current row per checkout, whichever side arrives first and however late."""
-    history = lake.daily("state", "checkout_signals", SIGNAL, "event_ts")
-    outcomes = lake.daily("aggregated", "checkouts", OUTCOME, "checkout_ts")
+    history = lake.hourly("state", "checkout_signals", SIGNAL, "event_ts")
+    outcomes = checkout_table(lake)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         with cached(batch.distinct()) as signals:
-            days = days_of(signals, days_in_reach("event_ts", PAYMENT_WINDOW))
-            if not days:
-                return
             # A replayed batch appends its signals twice, which the outcomes do not notice.
             history.append(signals)
-            nearby = history.read(on_days(days) | on_days(days, "date_sub(date, 1)"))
+            hours = hours_of(signals, shifted("event_ts", -PAYMENT_WINDOW), "event_ts")
+            nearby = history.read_partitions({*hours, *(hour + 1 for hour in hours)})
             sessions = signals.select("session_id").distinct()
             current = checkout_outcomes(
                 salted_join(nearby, sessions, "session_id", ["event_ts"], "semi")
             )
-            affected = current.withColumn("date", utc_date("checkout_ts")).where(on_days(days))
-            outcomes.upsert(affected, ["session_id", "checkout_ts"])
+            outcomes.write(number, current.where(outcomes.base.falls_in(hours)))
 
-    streams.each_batch("checkouts", checkout_signals(activity, purchases), apply)
+    streams.each_numbered_batch("checkouts", checkout_signals(activity, purchases), apply)
     return outcomes
 
 

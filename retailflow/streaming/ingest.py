@@ -1,11 +1,21 @@
 """Stream the two event topics into the lake."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from retailflow.operators import enrich
 from retailflow.operators.decode import decode_records
 from retailflow.schemas import ACTIVITY_TOPIC, EVENT_SCHEMAS, PURCHASE_TOPIC
-from retailflow.sources.lake import ORDER_ITEMS, Lake, with_folder_safe_category
+from retailflow.session import run_together
+from retailflow.sources.lake import (
+    ORDER_ITEMS,
+    PROCESSED_LAYOUTS,
+    Lake,
+    with_folder_safe_category,
+)
+from retailflow.sources.scratch import cached
 from retailflow.sources.tables import Table
 from retailflow.sources.topics import Topics
 from retailflow.streaming import windows
@@ -13,6 +23,9 @@ from retailflow.streaming.runtime import Streams
 
 PREVIEW_ROWS = 3
 
+# Tables, each with the rows that are meant for it.
+Outputs = list[tuple[Table, DataFrame]]
+
 
 def decoded_stream(topics: Topics, topic: str) -> DataFrame:
     return decode_records(topics.stream(topic), EVENT_SCHEMAS[topic])
@@ -28,10 +41,36 @@ def purchase_stream(topics: Topics) -> DataFrame:
     return enrich.process_purchases(decoded_stream(topics, PURCHASE_TOPIC))
 
 
+def raw_outputs(lake: Lake, topic: str, landed: DataFrame) -> Outputs:
+    return [(lake.raw(topic), enrich.with_event_time(landed))]
+
+
+def processed_outputs(lake: Lake, topic: str, landed: DataFrame) -> Outputs:
+    """What the landed rows of a topic add to the processed tables."""
+    if topic == ACTIVITY_TOPIC:
+        return [(lake.processed(topic), enrich.process_activity(landed))]
+    purchases = enrich.process_purchases(landed)
+    lines = with_folder_safe_category(enrich.order_lines(purchases))
+    return [(lake.processed(topic), purchases), (lake.processed(ORDER_ITEMS), lines)]
+
+
+def fan_out(
+    streams: Streams, name: str, landed: DataFrame, outputs: Callable[[DataFrame], Outputs]
+) -> None:
+    """Fetch and decode each batch once, and append each of its outputs exactly once."""
+
+    def apply(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            appends = [partial(table.append_once, rows, number) for table, rows in outputs(batch)]
+            run_together(batch.sparkSession, *appends)
+
+    streams.each_numbered_batch(name, landed, apply)
+
+
 def land_raw(streams: Streams, topics: Topics, lake: Lake, topic: str) -> Table:
     """Append every record of a topic to its raw table, undecodable ones as rows of nulls."""
-    table = lake.raw(topic)
-    streams.append(f"raw_{topic}", enrich.with_event_time(decoded_stream(topics, topic)), table)
+    table, rows = lake.raw(topic), enrich.with_event_time(decoded_stream(topics, topic))
+    streams.each_numbered_batch(f"raw_{topic}", rows, table.append_once)
     return table
 
 
@@ -40,20 +79,21 @@ def ingest_lake(
 ) -> list[Table]:
     """The full job: raw, processed and windowed tables, keeping every record, late or repeated.
 
-    Only the raw outputs read the topics. The other five follow the raw tables, so each message is
-    fetched and decoded once, and all seven outputs start from the very same records. The price is
-    one more trigger interval of delay. A `lateness` bounds the state of the two windowed tables.
+    The raw and processed tables of a topic are written from the same batches. The two windowed
+    tables read the topics at their own slower pace, and ignore what is later than `lateness`.
     """
-    raw = {topic: land_raw(streams, topics, lake, topic) for topic in EVENT_SCHEMAS}
-    streams.catch_up()
-    activity = enrich.process_activity(raw[ACTIVITY_TOPIC].stream())
-    purchases = enrich.process_purchases(raw[PURCHASE_TOPIC].stream())
+
+    def outputs(topic: str, landed: DataFrame) -> Outputs:
+        return raw_outputs(lake, topic, landed) + processed_outputs(lake, topic, landed)
+
+    for topic in EVENT_SCHEMAS:
+        fan_out(streams, f"lake_{topic}", decoded_stream(topics, topic), partial(outputs, topic))
     sales, funnel = streams.every(windows.SALES_WINDOW), streams.every(windows.FUNNEL_WINDOW)
     return [
-        *raw.values(),
-        *_append_processed(streams, lake, activity, purchases),
-        windows.track_sales(sales, purchases, lake, lateness=lateness),
-        windows.track_funnel(funnel, activity, lake, lateness=lateness),
+        *map(lake.raw, EVENT_SCHEMAS),
+        *map(lake.processed, PROCESSED_LAYOUTS),
+        windows.SALES.track(sales, purchase_stream(topics), lake, lateness),
+        windows.FUNNEL.track(funnel, activity_stream(topics), lake, lateness),
     ]
 
 
@@ -68,23 +108,13 @@ def ingest_processed(
 
     Records without an event id, which include undecodable ones, are dropped unless asked for.
     """
-    activity, purchases = activity_stream(topics), purchase_stream(topics)
-    if not keep_unidentified:
-        activity, purchases = (rows.dropna(subset="event_id") for rows in (activity, purchases))
-    _append_processed(streams, lake, activity, purchases)
-    if preview_rows:
-        # The console sink would gather the whole batch in one place to print a few rows of it.
-        streams.each_batch("preview", purchases, lambda batch: batch.show(preview_rows, False))
 
+    def outputs(topic: str, landed: DataFrame) -> Outputs:
+        if preview_rows and topic == PURCHASE_TOPIC:
+            enrich.process_purchases(landed).show(preview_rows, truncate=False)
+        return processed_outputs(lake, topic, landed)
 
-def _append_processed(
-    streams: Streams, lake: Lake, activity: DataFrame, purchases: DataFrame
-) -> list[Table]:
-    outputs = {
-        ACTIVITY_TOPIC: activity,
-        PURCHASE_TOPIC: purchases,
-        ORDER_ITEMS: with_folder_safe_category(enrich.order_lines(purchases)),
-    }
-    for name, rows in outputs.items():
-        streams.append(f"processed_{name}", rows, lake.processed(name))
-    return [lake.processed(name) for name in outputs]
+    for topic in EVENT_SCHEMAS:
+        landed = decoded_stream(topics, topic)
+        landed = landed if keep_unidentified else landed.dropna(subset="event_id")
+        fan_out(streams, f"processed_{topic}", landed, partial(outputs, topic))

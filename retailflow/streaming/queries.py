@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from retailflow.functions import money
 from retailflow.functions.clock import parse_instant
 from retailflow.operators.joins import union_labelled
-from retailflow.schemas import ACTIVITY_TOPIC, EVENT_SCHEMAS, POSITION, PURCHASE_TOPIC
+from retailflow.schemas import (
+    ACTIVITY_TOPIC,
+    EVENT_SCHEMAS,
+    LANDED_PURCHASE,
+    POSITION,
+    PURCHASE_TOPIC,
+)
 from retailflow.sources.dataset import Dataset
 from retailflow.sources.lake import ORDER_ITEMS, Lake
 from retailflow.sources.scratch import output_folder
+from retailflow.sources.topics import stream_files
 from retailflow.streaming import (
     checkouts,
     counters,
@@ -104,7 +111,8 @@ def stream_dedupe_purchases(
     """The purchase events of the topic that were not landed before, each once."""
     with _job(spark, data_dir, output_dir) as (streams, data, lake):
         decoded = ingest.decoded_stream(data.topics, PURCHASE_TOPIC)
-        passed = screening.pass_new_purchases(streams, decoded, lake, data.landed_purchases())
+        landed = stream_files(spark, data.path("purchases"), LANDED_PURCHASE)
+        passed = screening.pass_new_purchases(streams, decoded, lake, landed)
     return passed.read().select(
         "event_id",
         *POSITION.names,
@@ -117,12 +125,12 @@ def stream_dedupe_purchases(
 
 
 def stream_dedupe_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: str | None = None
 ) -> DataFrame:
-    """The decoded activity topic without the retries that follow an event within a day."""
+    """The decoded activity topic without retries, or only without those sent within a `horizon`."""
     with _job(spark, data_dir, output_dir) as (streams, data, lake):
         decoded = ingest.decoded_stream(data.topics, ACTIVITY_TOPIC)
-        passed = screening.pass_new_activity(streams, decoded, lake)
+        passed = screening.pass_new_activity(streams, decoded, lake, horizon)
     return passed.read()
 
 
@@ -141,7 +149,7 @@ def stream_sales_windows(
 ) -> DataFrame:
     """Paid sales per window, country and currency, with every late purchase counted."""
     with _job(spark, data_dir, output_dir) as (streams, data, lake):
-        table = windows.track_sales(streams, purchase_stream(data.topics), lake, length=length)
+        table = windows.SALES.of_length(length).track(streams, purchase_stream(data.topics), lake)
     return table.read()
 
 
@@ -153,7 +161,7 @@ def stream_funnel_windows(
 ) -> DataFrame:
     """Activity per window, event type, country and device, with exact distinct counts."""
     with _job(spark, data_dir, output_dir) as (streams, data, lake):
-        table = windows.track_funnel(streams, activity_stream(data.topics), lake, length=length)
+        table = windows.FUNNEL.of_length(length).track(streams, activity_stream(data.topics), lake)
     return table.read()
 
 

@@ -36,7 +36,7 @@ class Streams:
         return dataclasses.replace(self, trigger_interval=self.trigger_interval and interval)
 
     def append(self, name: str, rows: DataFrame, table: Table) -> None:
-        """Append to a table exactly once. Readers see only the files of committed batches."""
+        """Append exactly once to a table that is never rewritten: readers go by the sink's log."""
         writer = table.arranged(rows).writeStream.format("parquet").option("path", table.path)
         self._start(name, rows, writer.partitionBy(*table.partition_columns))
 
@@ -48,8 +48,17 @@ class Streams:
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None], mode: str = "append"
     ) -> None:
         """Pass each micro-batch to `apply`, which must tolerate seeing the last one again."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
-        self._start(name, rows, writer)
+        self.each_numbered_batch(name, rows, lambda batch, _: apply(batch), mode)
+
+    def each_numbered_batch(
+        self,
+        name: str,
+        rows: DataFrame,
+        apply: Callable[[DataFrame, int], None],
+        mode: str = "append",
+    ) -> None:
+        """Like `each_batch`, with each batch's number. A replayed batch has the same one again."""
+        self._start(name, rows, rows.writeStream.outputMode(mode).foreachBatch(apply))
 
     def catch_up(self) -> None:
         """Call before starting outputs that read the earlier ones, so they find all their input."""

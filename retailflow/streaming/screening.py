@@ -1,14 +1,16 @@
 """Keep bad and repeated messages away from consumers, without throwing any evidence away."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow import schemas
-from retailflow.functions.clock import parse_instant
+from retailflow.functions.clock import duration_micros, parse_instant
 from retailflow.functions.columns import first_match, once
 from retailflow.operators.decode import decode_json
-from retailflow.operators.dedupe import LOG_ORDER, first_per_key
-from retailflow.operators.joins import union_all, union_labelled, without_known
+from retailflow.operators.dedupe import LOG_ORDER
+from retailflow.operators.joins import salted_join, union_all, union_labelled
 from retailflow.session import run_together
 from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import cached
@@ -17,10 +19,7 @@ from retailflow.sources.topics import Topics
 from retailflow.streaming.runtime import Streams
 
 ARRIVAL_ORDER = ("kafka_timestamp", *LOG_ORDER)
-
-# How long after an activity event was read its retries are still recognised.
-RETRY_HORIZON = "1 day"
-_LANES = 256
+_SPAN = "struct<start timestamp, end timestamp>"
 
 
 def with_error(records: DataFrame, topic: str) -> DataFrame:
@@ -66,56 +65,84 @@ def unidentified_purchases(lake: Lake) -> Table:
 def pass_new_purchases(
     streams: Streams, decoded: DataFrame, lake: Lake, landed: DataFrame | None = None
 ) -> Table:
-    """Append the first record to arrive of each event id, except ids that `landed` before.
+    """Append the first record to arrive of each event id, and set records without an id aside.
 
-    The output table is itself the memory of seen ids. That memory has no horizon, a replayed
-    batch finds its own rows and adds nothing, and unlike `dropDuplicates` the survivor is not an
-    arbitrary copy.
+    Ids are remembered for ever. Those of `landed`, a stream of earlier rows, count as seen.
     """
     passed = lake.screened("new_purchases", schemas.LANDED_PURCHASE)
-    unidentified = unidentified_purchases(lake)
-
-    def pass_on(batch: DataFrame) -> None:
-        firsts = first_per_key(batch.dropna(subset="event_id"), ["event_id"], ARRIVAL_ORDER)
-        seen = passed.read() if landed is None else union_all([passed.read(), landed])
-        passed.append(without_known(firsts, seen, ["event_id"]))
-
-    def set_aside(batch: DataFrame) -> None:
-        records = batch.where(F.isnull("event_id"))
-        unidentified.append(without_known(records, unidentified.read(), LOG_ORDER))
+    unidentified, has_id = unidentified_purchases(lake), F.isnotnull("event_id")
 
-    def apply(batch: DataFrame) -> None:
-        with cached(batch):
-            # Counting fills the cache, which tells the planner whether the ids can be broadcast.
-            if batch.count():
-                run_together(lake.spark, lambda: pass_on(batch), lambda: set_aside(batch))
+    def store(records: DataFrame, number: int) -> None:
+        run_together(
+            lake.spark,
+            lambda: passed.append_once(records.where(has_id), number),
+            lambda: unidentified.append_once(records.where(~has_id), number),
+        )
 
-    streams.each_batch("new_purchases", decoded, apply)
+    _without_retries(streams, "new_purchases", decoded, _owners(decoded, landed), store)
     return passed
 
 
 def pass_new_activity(
-    streams: Streams, decoded: DataFrame, lake: Lake, horizon: str = RETRY_HORIZON
+    streams: Streams, decoded: DataFrame, lake: Lake, horizon: str | None = None
 ) -> Table:
-    """Append one record of each event id, and every record that has none.
+    """Append the first record to arrive of each event id, and every record that has none.
 
-    Activity is too much to search in every batch, so ids are kept in Spark's state, and only for
-    the `horizon`. That runs from when a record is read, so no record is ever dropped as late.
-    Which of an event's copies in one batch survives is open.
+    A `horizon` of send time bounds the state: a retry is dropped if it was sent within the horizon
+    of an earlier copy, and passes after twice as long. A first copy passes however late it is.
     """
     passed = lake.screened("new_activity", schemas.LANDED_ACTIVITY)
-    marked = decoded.withColumns(
-        {
-            "stand_in_id": F.when(F.isnull("event_id"), F.concat_ws("/", *LOG_ORDER)),
-            "lane": F.pmod(F.hash(*LOG_ORDER), F.lit(_LANES)),
-            "read_at": F.current_timestamp(),
-        }
-    )
-    # Streams do not drop copies before the shuffle, so a first pass thins out a flood of one id.
-    unique = (
-        marked.withWatermark("read_at", horizon)
-        .dropDuplicatesWithinWatermark(["event_id", "stand_in_id", "lane"])
-        .dropDuplicatesWithinWatermark(["event_id", "stand_in_id"])
-    )
-    streams.append("new_activity", unique, passed)
+    owners = _owners(decoded, horizon=horizon)
+    _without_retries(streams, "new_activity", decoded, owners, passed.append_once)
     return passed
+
+
+def _owners(
+    decoded: DataFrame, landed: DataFrame | None = None, horizon: str | None = None
+) -> DataFrame:
+    """For each `event_id`, the `owner`: its first record, and the send times that this holds for.
+
+    Unlike `dropDuplicates`, an aggregate picks no arbitrary copy and thins out a flood of one id
+    before the shuffle. Only ids and positions enter the state, so a batch scans no history.
+    """
+    arrival = F.struct(F.current_timestamp().alias("batch_time"), *ARRIVAL_ORDER).alias("by")
+    claims = decoded.select("event_id", "kafka_timestamp", F.struct(arrival).alias("claim"))
+    if landed is not None:
+        # A claim by no record sorts first, so it wins.
+        nobody = F.struct(F.lit(None).alias("by")).alias("claim")
+        claims = claims.union(landed.select("event_id", "kafka_timestamp", nobody))
+    claims, span = claims.dropna(subset="event_id"), F.lit(None).cast(_SPAN)
+    if horizon:
+        (micros,) = decoded.sparkSession.range(1).select(duration_micros(horizon)).first()
+        claims = claims.withWatermark("kafka_timestamp", horizon)
+        span = F.window("kafka_timestamp", f"{2 * micros} microseconds", horizon)
+    firsts = claims.groupBy("event_id", span.alias("span")).agg(F.min("claim").alias("claim"))
+    return firsts.select("event_id", F.struct("claim.by", "span.start", "span.end").alias("owner"))
+
+
+def _without_retries(
+    streams: Streams,
+    name: str,
+    decoded: DataFrame,
+    owners: DataFrame,
+    store: Callable[[DataFrame, int], None],
+) -> None:
+    """Hand `store` each batch's records, except those whose id another record owns."""
+
+    def is_another(owner: Column) -> Column:
+        sent = F.col("kafka_timestamp")
+        holds = owner["start"].isNull() | (owner["start"] <= sent) & (sent < owner["end"])
+        position = F.struct(*(owner["by"][field] for field in LOG_ORDER))
+        return holds & (position != F.struct(*LOG_ORDER))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            # The state moves on only if the batch is computed, which a replayed `store` may skip.
+            batch.count()
+            known = batch.dropna(subset="owner").groupBy("event_id")
+            known = known.agg(F.collect_list("owner").alias("owners"))
+            records = batch.where(F.isnull("owner"))
+            judged = salted_join(records, known, "event_id", LOG_ORDER, "left")
+            store(judged.where(~F.exists("owners", is_another).eqNullSafe(True)), number)
+
+    streams.each_numbered_batch(name, union_all([decoded, owners]), apply, mode="update")

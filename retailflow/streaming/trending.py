@@ -10,7 +10,7 @@ from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import cached
 from retailflow.sources.tables import Table
 from retailflow.streaming.runtime import Streams
-from retailflow.streaming.windows import in_windows
+from retailflow.streaming.windows import ExactWindows
 
 RANKING = record(
     hour_start=INSTANT,
@@ -21,39 +21,35 @@ RANKING = record(
     cart_sessions=BIGINT,
 )
 
+_CARTS = ExactWindows(
+    "cart",
+    "1 hour",
+    groups=["product_id"],
+    inputs=["session_id"],
+    measures=lambda: {"cart_sessions": F.count_distinct("session_id")},
+    counts=lambda: is_type("add_to_cart") & F.isnotnull("product_id") & F.isnotnull("session_id"),
+)
+
 
 def track_trending(
-    streams: Streams,
-    activity: DataFrame,
-    products: DataFrame,
-    lake: Lake,
-    places: int = 10,
-    lateness: str | None = None,
+    streams: Streams, activity: DataFrame, products: DataFrame, lake: Lake, places: int = 10
 ) -> Table:
     """Keep each hour's top products in a table, named from `products` where it knows them.
 
     Counts only ever rise, so an hour's new top is among its old top and the counts that have just
-    changed. The long tail stays in the state store and is never read back.
+    changed.
     """
-    cart_adds = activity.where(is_type("add_to_cart")).dropna(subset=["product_id", "session_id"])
-    counts = (
-        in_windows(cart_adds, "1 hour", lateness)
-        .select("window", "product_id", "session_id")
-        .dropDuplicates()
-        .groupBy("window", "product_id")
-        .agg(F.count("*").alias("cart_sessions"))
-        .select(F.col("window.start").alias("hour_start"), "product_id", "cart_sessions")
-    )
     table = lake.aggregated("trending_products", RANKING, "hour_start")
     names = products.select("product_id", "product_name", "category")
 
-    def apply(changed: DataFrame) -> None:
+    def apply(batch: DataFrame) -> None:
         table.recover()
-        with cached(changed):
-            hours = changed.select("hour_start").distinct()
-            leaders = table.read().join(hours, "hour_start", "semi").select(changed.columns)
+        with cached(batch):
+            hour = F.col("window_start").alias("hour_start")
+            changed = _CARTS.recount(batch, lake).select(hour, "product_id", "cart_sessions")
+            leaders = table.read().join(batch.select(hour).distinct(), "hour_start", "semi")
             contenders = (
-                changed.union(leaders)
+                changed.union(leaders.select(changed.columns))
                 .groupBy("hour_start", "product_id")
                 .agg(F.max("cart_sessions").alias("cart_sessions"))
             )
@@ -61,5 +57,5 @@ def track_trending(
             top = top_per_key(contenders, ["hour_start"], best_first, places)
             table.upsert(top.join(names, "product_id", "left"), ["hour_start", "place"])
 
-    streams.each_batch("trending_products", counts, apply, mode="update")
+    streams.each_batch("trending_products", _CARTS.entries(activity), apply)
     return table

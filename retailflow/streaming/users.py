@@ -3,36 +3,35 @@
 from pyspark.sql import DataFrame
 
 from retailflow.operators.dedupe import LOG_ORDER, latest_per_key
-from retailflow.operators.joins import union_all
 from retailflow.schemas import INSTANT, POSITION, USER_ACCOUNT, record
 from retailflow.sources.lake import Lake
-from retailflow.sources.scratch import cached
-from retailflow.sources.tables import Table, by_hash_of, empty_frame
+from retailflow.sources.live_table import LiveTable
+from retailflow.sources.tables import by_hash_of
 from retailflow.streaming.runtime import Streams
 from retailflow.warehouse import merge
 from retailflow.warehouse.model import DIM_USER
 
 # A user's row carries the time and log position of the event it was taken from.
 LIVE_USER = record(USER_ACCOUNT, record(last_event_ts=INSTANT), POSITION)
-_VERSION = ("last_event_ts", *LOG_ORDER)
 
 
-def user_table(lake: Lake) -> Table:
+def user_table(lake: Lake) -> LiveTable:
+    """Readers take each user's newest event, so late or replayed events change nothing."""
     buckets = [by_hash_of("user_id", DIM_USER.buckets)]
-    return lake.table("aggregated", "users", LIVE_USER, partition_by=buckets, sort_by=["user_id"])
+    base = lake.table("aggregated", "users", LIVE_USER, partition_by=buckets, sort_by=["user_id"])
+    return lake.live(base, ["user_id"], version=["last_event_ts", *LOG_ORDER])
 
 
-def apply_activity(table: Table, activity: DataFrame) -> None:
-    """Update users from events newer than their row's, so late or replayed events do nothing."""
-    latest = latest_per_key(activity.dropna(subset=["user_id", "event_ts"]), ["user_id"])
-    latest = latest.withColumnRenamed("event_ts", "last_event_ts").select(LIVE_USER.names)
-    with cached(merge.plan_merge(table, latest, "user_id", merge.is_newer(_VERSION))) as plan:
-        merge.apply_merge(table, plan, "user_id")
-
-
-def track_users(streams: Streams, activity: DataFrame, accounts: DataFrame, lake: Lake) -> Table:
+def track_users(
+    streams: Streams, activity: DataFrame, accounts: DataFrame, lake: Lake
+) -> LiveTable:
     """Start the dimension from `accounts` and keep it current. Any event beats an account row."""
     table = user_table(lake)
-    merge.seed(table, union_all([empty_frame(lake.spark, LIVE_USER), accounts]), "user_id")
-    streams.each_batch("users", activity, lambda batch: apply_activity(table, batch))
+    merge.seed(table.base, accounts, "user_id")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        latest = latest_per_key(batch.dropna(subset=["user_id", "event_ts"]), ["user_id"])
+        table.write(number, latest.withColumnRenamed("event_ts", "last_event_ts"))
+
+    streams.each_numbered_batch("users", activity, apply)
     return table

@@ -1,8 +1,8 @@
 """Cut each user's activity into visits, whatever session ids their devices claim.
 
 Spark's session windows cannot update a visit once it is written, and they bring all of a user's
-events to one task. Here events are kept in a table, and each batch merges its events into the
-stored visits and recounts only the visits that they touch.
+events to one task. Here events are kept in a table by hour, and each batch merges its events into
+the stored visits and recounts only the visits that they touch, from the hours that those span.
 """
 
 import datetime as dt
@@ -10,15 +10,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions.clock import MINUTE, days_in_reach, time_slot, utc_date
+from retailflow.functions.clock import HOUR, MINUTE, shifted, time_slot
 from retailflow.functions.labels import is_type
 from retailflow.operators.joins import union_all
 from retailflow.operators.spans import merge_spans, to_spans
-from retailflow.period import Period, days_of, on_days
+from retailflow.period import hours_of
 from retailflow.schemas import BIGINT, FLAG, INSTANT, TEXT, record
 from retailflow.sources.lake import Lake
+from retailflow.sources.live_table import LiveTable
 from retailflow.sources.scratch import cached
-from retailflow.sources.tables import Table
+from retailflow.sources.tables import DerivedPartition
 from retailflow.streaming.runtime import Streams
 
 VISIT_GAP = 30 * MINUTE
@@ -33,40 +34,41 @@ VISIT = record(
     reached_checkout=FLAG,
 )
 _BOUNDS = ("user_id", "visit_start", "visit_end")
+_SHORT_VISIT = 2 * HOUR
+
+
+def visit_table(lake: Lake) -> LiveTable:
+    """Short visits lie by the hour they end. The few long ones lie together, under null."""
+    is_short = F.col("visit_end") <= shifted("visit_start", _SHORT_VISIT)
+    hour = DerivedPartition("epoch_hour", BIGINT, F.when(is_short, time_slot("visit_end", HOUR)))
+    return lake.live(lake.table("aggregated", "visits", VISIT, partition_by=[hour]), _BOUNDS)
 
 
 def track_visits(
     streams: Streams, activity: DataFrame, lake: Lake, gap: dt.timedelta = VISIT_GAP
-) -> Table:
+) -> LiveTable:
     """Keep one current row per visit. A late event may extend a visit or join two into one."""
-    footprints = lake.daily("state", "footprints", FOOTPRINT, "event_ts")
-    # By the day they end, so that a batch can skip the visits that were over before its events.
-    visits = lake.daily("aggregated", "visits", VISIT, "visit_end")
+    footprints = lake.hourly("state", "footprints", FOOTPRINT, "event_ts", sort_by=["user_id"])
+    visits = visit_table(lake)
     events = (
         activity.dropna(subset=["user_id", "event_ts"])
         .withColumn("is_checkout", is_type("checkout_start"))
         .select(FOOTPRINT.names)
     )
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            days = days_of(batch, days_in_reach("event_ts", gap))
-            if not days:
-                return
             # A replayed batch appends its events twice, which distinct counts do not notice.
             footprints.append(batch)
-            visits.recover()
-            with cached(_touched(batch, visits.read(Period(days[0]).contains()), gap)) as touched:
-                recount(touched)
-
-    def recount(touched: DataFrame) -> None:
-        spanned = F.explode(F.sequence(utc_date("visit_start"), utc_date("visit_end")))
-        nearby = footprints.read(on_days(days_of(touched, spanned)))
-        counted = _counted(touched.select(*_BOUNDS).distinct(), nearby, gap)
-        outdated = touched.where(F.isnotnull("stored")).select("stored.*")
-        visits.upsert(counted, ["user_id", "visit_start"], replaces=outdated)
-
-    streams.each_batch("visits", events, apply)
+            reach = shifted("event_ts", -gap), shifted("event_ts", gap + _SHORT_VISIT)
+            stored = visits.read_before(number, [None, *hours_of(batch, *reach)])
+            with cached(_touched(batch, stored, gap)) as touched:
+                nearby = footprints.read_partitions(hours_of(touched, "visit_start", "visit_end"))
+                counted = _counted(touched.select(*_BOUNDS).distinct(), nearby, gap)
+                outdated = touched.where(F.isnotnull("stored")).select("stored.*")
+                visits.write(number, counted, removed=outdated)
+
+    streams.each_numbered_batch("visits", events, apply)
     return visits
 
 

@@ -1,19 +1,26 @@
 """Live sales, funnel and payment figures per window of event time.
 
-The `*_windows` functions take processed rows, batch or streaming. The `track_*` functions keep
-their result in a table. By default an event counts however late it is, so state is never dropped;
-pass a `lateness` to have older windows forgotten and their late events ignored.
+Exact distinct counts need every id of a window for as long as it can get events, which by default
+is for ever. So `ExactWindows` keeps events in a table by hour, and recounts the windows that a
+batch touches. Figures of a fixed size, and windows that close, are kept in Spark's state instead.
 """
 
-from collections.abc import Mapping, Sequence
+import dataclasses
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions import money, sketches
+from retailflow.functions.clock import duration_micros, utc_date
 from retailflow.functions.labels import has_failed, is_paid
-from retailflow.operators.joins import union_all
+from retailflow.functions.money import Amount
+from retailflow.operators.dedupe import LOG_ORDER
+from retailflow.period import Period, days_of
 from retailflow.sources.lake import Lake
+from retailflow.sources.scratch import cached
 from retailflow.sources.tables import Table
 from retailflow.streaming.runtime import Streams
 
@@ -30,39 +37,117 @@ ALERT_WINDOW, ALERT_SLIDE = "30 minutes", "5 minutes"
 ALERT_MIN_ATTEMPTS = 5
 ALERT_FAILURE_RATE = 0.2
 
+# More than lies between the earliest readable time and 1970.
+_TWO_THOUSAND_YEARS_IN_MICROS = 2000 * 366 * 86_400 * 10**6
 
-def sales_windows(
-    purchases: DataFrame, length: str = SALES_WINDOW, lateness: str | None = None
-) -> DataFrame:
-    """Paid orders, revenue, items and distinct buyers per window, country and currency."""
-    return _with_exact_distincts(
-        in_windows(purchases.where(is_paid()), length, lateness),
-        SALES_GROUPS,
-        {
-            "order_count": F.count("order_id"),
-            "total_revenue": money.total("order_total"),
-            "avg_order_value": money.mean("order_total"),
-            "items_sold": F.sum("item_count"),
-            "unique_buyers": "user_id",
-        },
-    )
 
+@dataclass(frozen=True)
+class ExactWindows:
+    """A table of `measures` per window and group, over the processed rows that `counts` picks.
 
-def funnel_windows(
-    activity: DataFrame, length: str = FUNNEL_WINDOW, lateness: str | None = None
-) -> DataFrame:
-    """Events, distinct sessions and users, and bounces per window, type, country and device."""
-    return _with_exact_distincts(
-        in_windows(activity, length, lateness),
-        FUNNEL_GROUPS,
-        {
-            "event_count": F.count("event_id"),
-            "unique_sessions": "session_id",
-            "unique_users": "user_id",
-            "avg_session_sec": F.avg("session_duration_sec"),
-            "bounce_count": F.count_if("is_bounce"),
-        },
-    )
+    `inputs` names the columns that the measures read.
+    """
+
+    name: str
+    length: str
+    groups: Sequence[str]
+    inputs: Sequence[str]
+    measures: Callable[[], Mapping[str, Column]]
+    counts: Callable[[], Column] = lambda: F.lit(True)
+
+    def of_length(self, length: str) -> Self:
+        return dataclasses.replace(self, length=length)
+
+    def compute(self, events: DataFrame) -> DataFrame:
+        """The windows of a batch of rows. A broker record counts once, however often it landed."""
+        return self._totals(self.entries(events))
+
+    def track(
+        self, streams: Streams, events: DataFrame, lake: Lake, lateness: str | None = None
+    ) -> Table:
+        """Keep the table current from a stream.
+
+        With a `lateness`, a window no longer changes once another starts that long after its end.
+        """
+        table = self._table(lake, events)
+
+        def apply(batch: DataFrame) -> None:
+            table.recover()
+            with cached(_still_open(batch, table, lateness) if lateness else batch) as entries:
+                table.upsert(self.recount(entries, lake), ["window_start", *self.groups])
+
+        streams.each_batch(self.name, self.entries(events), apply)
+        return table
+
+    def restore(self, events: DataFrame, lake: Lake, period: Period) -> Table:
+        """Replace a period's days from processed rows, for history that the broker has deleted."""
+        table, entries = self._table(lake, events), self.entries(events)
+        entries = entries.where(period.contains(utc_date("window_start")))
+        history = self._history(lake, entries)
+        if history.exists():
+            # The live job must know these events if a late one makes it recount their window.
+            history.append(entries)
+        table.replace(self._totals(entries), days_of(table.read_stored().where(period.contains())))
+        return table
+
+    def recount(self, entries: DataFrame, lake: Lake) -> DataFrame:
+        """Remember a batch of `entries`, and return the new figures of the groups that it touches.
+
+        Only the hours of those windows are read. A replayed batch is stored twice but counts once.
+        """
+        history = self._history(lake, entries)
+        history.append(entries)
+        key = F.struct("window_start", *self.groups)
+        touched = entries.select(key.alias("touched")).distinct()
+        nearby = history.read_partitions(history.partitions_of(entries))
+        return self._totals(nearby.join(touched, key == F.col("touched"), "semi"))
+
+    def entries(self, events: DataFrame) -> DataFrame:
+        """The rows that count, with their window and no more columns than are needed."""
+        windowed = in_windows(events.where(self.counts()), self.length, None)
+        return windowed.select(*_bounds(), *self.groups, *self.inputs, *LOG_ORDER)
+
+    def _totals(self, entries: DataFrame) -> DataFrame:
+        per_group = entries.distinct().groupBy("window_start", "window_end", *self.groups)
+        return per_group.agg(*(measure.alias(name) for name, measure in self.measures().items()))
+
+    def _table(self, lake: Lake, events: DataFrame) -> Table:
+        return lake.aggregated(self.name, self.compute(events).schema)
+
+    def _history(self, lake: Lake, entries: DataFrame) -> Table:
+        return lake.hourly("state", f"{self.name}_events", entries.schema, "window_start")
+
+
+# Paid orders, revenue, items and distinct buyers per window, country and currency.
+SALES = ExactWindows(
+    "sales",
+    SALES_WINDOW,
+    SALES_GROUPS,
+    inputs=("order_id", "order_total", "item_count", "user_id"),
+    measures=lambda: {
+        "order_count": F.count("order_id"),
+        "total_revenue": money.total("order_total"),
+        "avg_order_value": money.mean("order_total"),
+        "items_sold": F.sum("item_count"),
+        "unique_buyers": F.count_distinct("user_id"),
+    },
+    counts=is_paid,
+)
+
+# Events, distinct sessions and users, and bounces per window, type, country and device.
+FUNNEL = ExactWindows(
+    "funnel",
+    FUNNEL_WINDOW,
+    FUNNEL_GROUPS,
+    inputs=("event_id", "session_id", "user_id", "session_duration_sec", "is_bounce"),
+    measures=lambda: {
+        "event_count": F.count("event_id"),
+        "unique_sessions": F.count_distinct("session_id"),
+        "unique_users": F.count_distinct("user_id"),
+        "avg_session_sec": F.avg("session_duration_sec"),
+        "bounce_count": F.count_if("is_bounce"),
+    },
+)
 
 
 def estimated_funnel_windows(
@@ -100,14 +185,6 @@ def payment_failure_windows(purchases: DataFrame, lateness: str | None = None) -
     )
 
 
-def track_sales(streams: Streams, purchases: DataFrame, lake: Lake, **options) -> Table:
-    return _track(streams, lake, "sales", sales_windows(purchases, **options), SALES_GROUPS)
-
-
-def track_funnel(streams: Streams, activity: DataFrame, lake: Lake, **options) -> Table:
-    return _track(streams, lake, "funnel", funnel_windows(activity, **options), FUNNEL_GROUPS)
-
-
 def track_estimated_funnel(streams: Streams, activity: DataFrame, lake: Lake, **options) -> Table:
     totals = estimated_funnel_windows(activity, **options)
     return _track(streams, lake, "estimated_funnel", totals, FUNNEL_GROUPS)
@@ -127,10 +204,38 @@ def append_closed_sales(
 ) -> Table:
     """Append each sales window once, when paid event time has passed its end by `lateness`.
 
-    Written rows never change, and state stays bounded. Events for closed windows are dropped,
-    which the job logs as a warning.
+    Written rows never change, and the state holds one row per buyer of each open window. Events for
+    closed windows are dropped, which the job logs as a warning.
     """
-    totals = sales_windows(purchases, length, lateness)
+    # Spark's first watermark is 1970. Moving all times by whole windows keeps earlier ones in time.
+    window = duration_micros(length)
+    shift = F.ceil(_TWO_THOUSAND_YEARS_IN_MICROS / window) * window
+
+    def moved(instant: str, by: Column) -> Column:
+        return F.timestamp_micros(F.unix_micros(instant) + by)
+
+    paid = purchases.where(is_paid()).withColumn("event_ts", moved("event_ts", shift))
+    per_buyer = (
+        in_windows(paid, length, lateness)
+        .groupBy("window", *SALES_GROUPS, "user_id")
+        .agg(
+            F.count("order_id").alias("orders"),
+            Amount.of("order_total").sum().packed().alias("revenue"),
+            F.count(money.finite("order_total")).alias("amounts"),
+            F.sum("item_count").alias("items"),
+        )
+    )
+    revenue = Amount.unpacked("revenue").sum()
+    measures = {
+        "order_count": F.sum("orders"),
+        "total_revenue": revenue.value(),
+        "avg_order_value": money.average(revenue, F.sum("amounts")),
+        "items_sold": F.sum("items"),
+        "unique_buyers": F.count("user_id"),
+    }
+    totals = _per_window(per_buyer, SALES_GROUPS, measures).withColumns(
+        {bound: moved(bound, -shift) for bound in ("window_start", "window_end")}
+    )
     table = lake.aggregated("closed_sales", totals.schema)
     streams.append("closed_sales", totals, table)
     return table
@@ -149,6 +254,12 @@ def in_windows(
     return timed.select("*", F.window("event_ts", length, slide)).drop("event_ts")
 
 
+def _still_open(entries: DataFrame, table: Table, lateness: str) -> DataFrame:
+    (newest,) = table.read().agg(F.unix_micros(F.max("window_start"))).first()
+    closed = F.unix_micros("window_end") + duration_micros(lateness) <= F.lit(newest)
+    return entries.where(~closed.eqNullSafe(True))
+
+
 def _track(
     streams: Streams, lake: Lake, name: str, totals: DataFrame, groups: Sequence[str]
 ) -> Table:
@@ -157,26 +268,8 @@ def _track(
     return table
 
 
-def _with_exact_distincts(
-    windowed: DataFrame, groups: Sequence[str], measures: Mapping[str, Column | str]
-) -> DataFrame:
-    """Aggregate per window and group. A measure given as a column name counts its distinct values.
-
-    Streams have no distinct count, and a set of ids per group would put a busy group's ids in one
-    state value. Instead each (window, group, id) is a state key of its own, spread over all
-    partitions, and its first sighting joins the events as a row to be counted.
-    """
-    distinct = [name for name, measure in measures.items() if isinstance(measure, str)]
-    if not windowed.isStreaming:
-        counts = {name: F.count_distinct(measures[name]) for name in distinct}
-        return _per_window(windowed, groups, {**measures, **counts})
-    ids = F.posexplode(F.array(*(measures[name] for name in distinct))).alias("_kind", "_id")
-    first_sightings = windowed.select("window", *groups, ids).dropDuplicates()
-    counts = {
-        name: F.count(F.when(F.col("_kind") == kind, F.col("_id")))
-        for kind, name in enumerate(distinct)
-    }
-    return _per_window(union_all([windowed, first_sightings]), groups, {**measures, **counts})
+def _bounds() -> list[Column]:
+    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
 def _per_window(
@@ -185,9 +278,4 @@ def _per_window(
     totals = windowed.groupBy("window", *groups).agg(
         *(measure.alias(name) for name, measure in measures.items())
     )
-    return totals.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        *groups,
-        *measures,
-    )
+    return totals.select(*_bounds(), *groups, *measures)

@@ -1,17 +1,20 @@
+import datetime as dt
 import logging
 import time
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from retailflow import schemas
+from retailflow.period import ALL_DAYS
 from retailflow.session import run_together
 from retailflow.sources.dataset import Dataset
 from retailflow.sources.lake import Lake
 from retailflow.sql_specs import library_specs
-from retailflow.streaming import ingest, queries, screening, windows
+from retailflow.streaming import ingest, queries, screening, visits, windows
 from retailflow.streaming.runtime import running
 from tests.support import shop
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows, tuples_of
@@ -131,7 +134,7 @@ def test_closed_windows_are_final_and_leave_the_state(spark, tmp_path, caplog):
     second = job.after(purchase(2, user_id="bob"), purchase(6), purchase(8), purchase(20))
     assert tuples_of(second) == [(at(0), 1, 1), (at(5), 2, 1), (at(10), 1, 0)]
     assert "dropped late events" in caplog.text
-    assert state_rows == [2, 2]
+    assert state_rows == [1, 1]
 
 
 def test_window_length_is_a_parameter(spark, tmp_path):
@@ -186,16 +189,95 @@ def test_each_activity_event_passes_once_despite_floods_and_replays(spark, tmp_p
     assert tuples_of(passed, "event_id", "user_id") == [(id_, "ann") for id_ in [None, None, *ids]]
 
 
-def test_activity_ids_are_forgotten_after_the_horizon(spark, tmp_path):
+def test_a_horizon_of_send_time_bounds_the_state_whatever_the_batches(spark, tmp_path):
     def pass_on(spark, data_dir, output_dir):
         decoded = ingest.decoded_stream(Dataset(spark, data_dir).topics, schemas.ACTIVITY_TOPIC)
         with running(f"{output_dir}/checkpoints") as streams:
-            screening.pass_new_activity(streams, decoded, Lake(spark, output_dir), "1 millisecond")
-        return [state.numRowsTotal for state in streams.queries[0].lastProgress.stateOperators]
+            passed = screening.pass_new_activity(streams, decoded, Lake(spark, output_dir), "1 day")
+        (state,) = streams.queries[0].lastProgress.stateOperators
+        return tuples_of(passed.read(), "event_id", "kafka_timestamp"), state.numRowsTotal
 
-    job = Job(spark, tmp_path, pass_on)
-    assert job.after(activity(), activity(), activity()) == [3, 3]
-    assert job.after(activity()) == [1, 1]
+    def sent(event_id: str, hours: int) -> dict:
+        return shop.records([activity(event_id=event_id)])[0] | {"kafka_timestamp": at(60 * hours)}
+
+    sends = [[sent("a", 0), sent("b", 1)], [sent("a", 23)], [sent("a", 200)], [sent("late", 2)]]
+    expected = [("a", at(0)), ("a", at(12_000)), ("b", at(60)), ("late", at(120))]
+    live = Job(spark, tmp_path / "live", pass_on)
+    assert [live.receive(activity_topic=batch) for batch in sends][-1] == (expected, 2)
+    caught_up, _ = Job(spark, tmp_path / "all", pass_on).receive(activity_topic=sum(sends, []))
+    assert caught_up == expected
+
+
+def test_windows_before_1970_close_like_any_other(spark, tmp_path):
+    def close_windows(spark, data_dir, output_dir):
+        purchases = ingest.purchase_stream(Dataset(spark, data_dir).topics)
+        with running(f"{output_dir}/checkpoints") as streams:
+            table = windows.append_closed_sales(streams, purchases, Lake(spark, output_dir))
+        return tuples_of(table.read(), "window_start", "total_revenue")
+
+    times = ["0001-01-01T00:00:00", "1970-01-01T00:07:00+01:00", "2025-03-20T12:00:00"]
+    closed = Job(spark, tmp_path, close_windows).after(*(purchase(timestamp=t) for t in times))
+    assert closed == [(dt.datetime(1, 1, 1), 20.0), (dt.datetime(1969, 12, 31, 23, 5), 20.0)]
+
+
+def test_restored_windows_equal_live_ones_and_take_late_events(spark, tmp_path):
+    job = Job(spark, tmp_path, queries.stream_lake_ingest)
+    job.after(purchase(1), purchase(2, user_id="bob"), purchase(-24 * 60))
+    live = spark.read.parquet(f"{job.lake.root}/aggregated/sales").drop("date")
+    expected, landed_twice = tuples_of(live), job.lake.purchases().union(job.lake.purchases())
+    other = Job(spark, tmp_path / "other", queries.stream_sales_windows)
+    other.after(purchase(500))
+    assert tuples_of(windows.SALES.restore(landed_twice, other.lake, ALL_DAYS).read()) == expected
+    assert tuples_of(other.after(purchase(3)), "order_count", "unique_buyers") == [(1, 1), (3, 2)]
+
+
+def test_a_small_batch_leaves_the_base_alone_and_reads_only_its_hours(spark, tmp_path):
+    def check(name: str) -> None:
+        accounts = [{"user_id": f"u{number}"} for number in range(1_000)]
+        job = Job(spark, tmp_path / name, getattr(queries, name), user_accounts=accounts)
+        job.after(activity(-600, "checkout_start"), purchase(-590))
+        lake = job.output / "lake"
+        base = set(lake.glob("aggregated/users/*/*.parquet"))
+        # Deliberately corrupted for the test: a job that read these earlier files would fail.
+        earlier = [*lake.glob("state/*/*/*.parquet"), *lake.glob("screened/*/*/*.parquet")]
+        contents = {file: file.read_bytes() for file in earlier}
+        for file in earlier:
+            file.write_bytes(bytes(len(contents[file])))
+        result = job.after(*(activity(n, "checkout_start") for n in range(100)), purchase(5))
+        for file in earlier:
+            file.write_bytes(contents[file])
+        assert_matches_sql(result, job.data, SPECS[name])
+        assert (base or earlier) and set(lake.glob("aggregated/users/*/*.parquet")) == base
+
+    names = "user_dimension_upsert user_visits checkout_outcomes funnel_windows dedupe_purchases"
+    run_together(spark, *(partial(check, f"stream_{name}") for name in names.split()))
+
+
+def test_a_long_visit_is_found_from_its_middle_after_it_was_folded(spark, tmp_path):
+    def track(spark, data_dir, output_dir):
+        events = ingest.activity_stream(Dataset(spark, data_dir).topics)
+        with running(f"{output_dir}/checkpoints") as streams:
+            table = visits.track_visits(streams, events, Lake(spark, output_dir, fold_every=1))
+        return tuples_of(table.read(), "user_id", "visit_start", "visit_end", "events")
+
+    job = Job(spark, tmp_path, track)
+    job.after(*(activity(25 * n) for n in range(40)))
+    job.after(activity(user_id="bob"))
+    assert job.after(activity(30)) == [("ann", at(0), at(975), 41), ("bob", at(0), at(0), 1)]
+
+
+def test_windows_read_each_record_once_and_thin_out_a_busy_account(spark, tmp_path, capsys):
+    data = shop.write_dataset(tmp_path, activity_topic=shop.records(activity() for _ in range(500)))
+    events = ingest.activity_stream(Dataset(spark, data).topics)
+    with running(f"{tmp_path}/checkpoints") as streams:
+        table = windows.FUNNEL.track(streams, events, Lake(spark, f"{tmp_path}/lake"))
+    assert tuples_of(table.read(), "event_count", "unique_users") == [(500, 1)]
+    (progress,) = streams.queries[0].recentProgress
+    assert (progress.numInputRows, progress.stateOperators) == (500, [])
+
+    windows.FUNNEL.compute(Dataset(spark, data).activity()).explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert all("HashAggregate" in below for step, below in pairwise(steps) if "Exchange" in step)
 
 
 def test_a_lateness_closes_windows_but_loses_no_event(spark, tmp_path):
@@ -245,7 +327,7 @@ def test_continuous_ingestion_follows_topics_that_start_out_empty(spark, tmp_pat
         deadline = time.monotonic() + 120
         while lake.order_items().isEmpty() and time.monotonic() < deadline:
             time.sleep(0.5)
-        assert [query.exception() for query in streams.queries] == [None] * 7
+        assert [query.exception() for query in streams.queries] == [None] * 4
         raise InterruptedError
     assert tuples_of(lake.order_items(), "order_id", "hour") == [("live", 12)]
     assert not any(query.isActive for query in streams.queries)

@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from retailflow.schemas import DATE, INT, TEXT, record
-from retailflow.sources import scratch
+from retailflow.sources import files, scratch
+from retailflow.sources.live_table import LiveTable
 from retailflow.sources.tables import Table, by_hash_of
 from tests.support.compare import tuples_of
 from tests.support.shop import frame
@@ -85,6 +86,54 @@ def test_a_swap_that_stops_halfway_is_finished_once_by_the_next_write(table, row
     assert tuples_of(table.read()) == [START[0], ("a", FIRST, 7), *START[2:], ("z", FIRST, 8)]
 
 
+def test_replacing_a_day_empties_the_inner_folders_that_get_no_rows(spark, tmp_path, rows):
+    table = Table(spark, f"{tmp_path}/table", SCHEMA, ["date", "key"])
+    table.append(rows(*START))
+    table.replace(rows(("a", FIRST, 5)), [FIRST])
+    assert tuples_of(table.read()) == [("a", FIRST, 5), *START[2:]]
+    assert tuples_of(table.read_partitions([SECOND, THIRD, None])) == START[2:]
+
+
+def test_a_batch_is_appended_once_wherever_an_earlier_try_stopped(table, rows, monkeypatch):
+    batch, move = [("x", FIRST, 7), ("y", THIRD, 8)], files.move
+
+    def move_some(spark, source: str, target: str) -> None:
+        if str(THIRD) in target:
+            raise InterruptedError
+        move(spark, source, target)
+
+    with pytest.raises(PySparkException, match="stopped"):
+        table.append_once(rows(*batch).withColumn("value", F.raise_error("stopped").cast("int")), 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_some)
+        table.append_once(rows(*batch), 0)
+    for _ in range(2):
+        table.append_once(rows(*batch), 0)
+        assert tuples_of(table.read()) == START + batch
+
+
+def test_a_live_table_reads_the_same_across_replays_and_folds(table, rows):
+    live, base_files = LiveTable(table, ["key", "date"], fold_every=2), files_of(table, FIRST)
+    batches = [
+        ([("a", FIRST, 5)], [("b", SECOND, 2)]),
+        ([("a", FIRST, 6), ("d", THIRD, 4)], [("a", FIRST, 5)]),
+        ([], [("d", THIRD, 4)]),
+        ([], []),
+        ([], []),
+    ]
+    expected = set(START)
+    for number, (changed, removed) in enumerate(batches):
+        before = {row for row in expected if row[1] == FIRST}
+        outdated = {key for key, *_ in changed + removed}
+        expected = {row for row in expected if row[0] not in outdated} | set(changed)
+        for _ in range(2):
+            live.write(number, rows(*changed), rows(*removed))
+            assert sorted(tuples_of(live.read()), key=str) == sorted(expected, key=str)
+        assert set(tuples_of(live.read_before(number, [FIRST]))) == before
+        assert (files_of(table, FIRST) == base_files) == (number < 2)
+    assert set(tuples_of(table.read())) == expected
+
+
 def test_derived_partitions_are_hidden_from_readers(spark, tmp_path, rows):
     table = Table(spark, f"{tmp_path}/table", SCHEMA, [by_hash_of("key", 2)])
     table.overwrite(rows(*START))
