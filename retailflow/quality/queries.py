@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from retailflow import schemas
 from retailflow.functions.clock import parse_instant
-from retailflow.quality import audits, duplicates, orders, validation
+from retailflow.operators import summaries
+from retailflow.quality import audits, constraints, duplicates, orders, validation
 from retailflow.session import run_together
 from retailflow.sources.dataset import Dataset
 from retailflow.sources.scratch import output_folder
 from retailflow.sources.tables import store
+from retailflow.warehouse.model import DAILY_SALES
 
 
 def validate_activity(
@@ -65,6 +67,15 @@ def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fact_keys(Dataset(spark, data_dir).landed())
 
 
+def warehouse_constraint_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The rows per day that lack a value the warehouse requires, or repeat a key of its sales."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    daily_sales = DAILY_SALES.fit(summaries.daily_sales(data.purchases()))
+    return constraints.report(data, daily_sales, f"{folder}/constraint_violations")
+
+
 def order_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated prices, counts and totals that are off by more than a cent."""
     return orders.arithmetic_errors(Dataset(spark, data_dir).landed_purchases())

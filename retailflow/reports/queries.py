@@ -121,6 +121,7 @@ def category_contribution(
 def top_customers(spark: SparkSession, data_dir: str, today: dt.date = SNAPSHOT_DAY) -> DataFrame:
     """The hundred biggest spenders since 90 days ago, as the warehouse would list them."""
     data = Dataset(spark, data_dir)
-    orders = facts.order_facts(facts.current_orders(fit_text(data.purchases())))
-    users = dimensions.current_users(data.accounts(), fit_text(data.activity()))
-    return finance.top_customers(orders, users, today)
+    orders = facts.order_facts(facts.storable_orders(data.purchases()))
+    top = finance.top_spenders(orders, today)
+    histories = (finance.among(top, rows) for rows in (data.accounts(), fit_text(data.activity())))
+    return finance.with_profiles(top, dimensions.current_users(*histories))

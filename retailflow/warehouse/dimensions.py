@@ -1,6 +1,8 @@
 """Build and merge the product, user and calendar dimensions, and the history of user segments."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.clock import HOUR, date_key, time_slot
@@ -11,7 +13,7 @@ from retailflow.schemas import USER_ACCOUNT
 from retailflow.sources.scratch import materialize
 from retailflow.sources.tables import Table
 from retailflow.warehouse import merge
-from retailflow.warehouse.model import DIM_DATE, PRICE, fit_text
+from retailflow.warehouse.model import DIM_DATE, DIM_PRODUCT, DIM_USER, PRICE, fit_text
 
 USER_DETAILS = ("user_segment", "account_age_days", "country_code", "city")
 PRODUCT_DETAILS = ("product_name", "category", "subcategory", "brand", "sku", "base_price")
@@ -27,28 +29,29 @@ def current_users(accounts: DataFrame, activity: DataFrame) -> DataFrame:
 def merge_users(table: Table, activity: DataFrame) -> DataFrame:
     """Merge each user's latest details into the user dimension. Returns the applied plan."""
     identified = fit_text(activity).where(F.col("user_id").isNotNull())
-    latest = latest_per_key(identified, ["user_id"]).select(USER_ACCOUNT.names)
-    plan = merge.plan_merge(table, latest, "user_id", merge.differs(USER_DETAILS))
-    plan = materialize(plan, "user-merge")
-    merge.apply_merge(table, plan, "user_id")
-    return plan
+    latest = DIM_USER.fit(latest_per_key(identified, ["user_id"]))
+    return _apply_newer(table, _plan_newer(table, latest, "user_id", USER_DETAILS), "user_id")
 
 
 def merge_products(table: Table, lines: DataFrame) -> DataFrame:
     """Merge each product's latest order line into the product dimension. Returns the plan."""
     named = fit_text(lines).dropna(subset=["product_id", "product_name"])
     latest = (
-        latest_per_key(named, ["product_id"], "line_index")
+        DIM_PRODUCT.with_origin(latest_per_key(named, ["product_id"], "line_index"))
         .withColumn("base_price", F.col("unit_price").try_cast(PRICE))
-        .select("product_id", *PRODUCT_DETAILS)
+        .select("product_id", *PRODUCT_DETAILS, "origin")
     )
-    plan = merge.plan_merge(table, latest, "product_id", merge.differs(PRODUCT_DETAILS))
-    now = F.current_timestamp()
-    created_at = F.when(F.col("stored").isNull(), now).otherwise(F.col("stored.created_at"))
-    plan = plan.withColumns({"created_at": created_at, "updated_at": now})
-    plan = materialize(plan, "product-merge")
-    merge.apply_merge(table, plan, "product_id")
-    return plan
+
+    def now_if(actions: list[str], stamp: str) -> Column:
+        is_now = F.col("action").isin(actions)
+        return F.when(is_now, F.current_timestamp()).otherwise(F.col(f"stored.{stamp}"))
+
+    stamps = {
+        "created_at": now_if([merge.INSERTED], "created_at"),
+        "updated_at": now_if([merge.INSERTED, merge.UPDATED], "updated_at"),
+    }
+    plan = _plan_newer(table, latest, "product_id", PRODUCT_DETAILS)
+    return _apply_newer(table, plan.withColumns(stamps), "product_id")
 
 
 def calendar(dated: DataFrame) -> DataFrame:
@@ -101,3 +104,14 @@ def segment_history(activity: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def _plan_newer(table: Table, latest: DataFrame, key: str, details: Sequence[str]) -> DataFrame:
+    return merge.plan_merge(table, latest, key, merge.is_newer(["origin"]) & merge.differs(details))
+
+
+def _apply_newer(table: Table, plan: DataFrame, key: str) -> DataFrame:
+    """Store a newer event even if it changes no detail, so that a late one cannot outrank it."""
+    plan = materialize(plan, "dimension-merge")
+    table.upsert(plan.where(merge.is_newer(["origin"])), [key])
+    return plan

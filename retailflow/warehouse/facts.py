@@ -15,8 +15,8 @@ from retailflow.sources.tables import Table, by_day_of
 from retailflow.warehouse import merge, model
 
 # The ids without which a row cannot enter a fact table.
-ORDER_IDS = ("order_id", "event_id")
-ACTIVITY_IDS = ("event_id",)
+ORDER_IDS = model.FACT_ORDERS.not_null
+ACTIVITY_IDS = model.FACT_USER_ACTIVITY.not_null
 
 ORDER_STATE = record(
     order_id=TEXT,
@@ -45,6 +45,11 @@ def current_orders(purchases: DataFrame) -> DataFrame:
     return latest_per_key(purchases.dropna(subset=ORDER_IDS), ["order_id"])
 
 
+def storable_orders(purchases: DataFrame) -> DataFrame:
+    """The `current_orders` when text that is too long for the warehouse counts as null."""
+    return current_orders(model.fit_text(purchases))
+
+
 def real_lines(orders: DataFrame) -> DataFrame:
     """The orders' lines without the null elements of `items`."""
     return order_lines(orders.withColumn("items", F.array_compact("items")))

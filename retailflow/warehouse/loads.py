@@ -3,14 +3,15 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators import summaries
-from retailflow.operators.joins import union_labelled
+from retailflow.operators.joins import union_all, union_labelled
 from retailflow.period import Period, days_of
 from retailflow.session import run_together
 from retailflow.sources.dataset import EventTables, event_dates
+from retailflow.sources.scratch import materialize
 from retailflow.warehouse import dimensions, facts, merge, model
 from retailflow.warehouse.store import Warehouse
 
@@ -39,16 +40,12 @@ def load_calendar(warehouse: Warehouse, events: EventTables) -> None:
 
 def load_orders(warehouse: Warehouse, events: EventTables) -> DataFrame:
     """Rebuild the order fact, and return the rows it rejected."""
-    orders = facts.order_facts(facts.current_orders(model.fit_text(events.purchases())))
-    return _load_fact(
-        warehouse, model.FACT_ORDERS, orders, facts.rejected(events.purchases(), facts.ORDER_IDS)
-    )
+    return _load_orders(warehouse, events, facts.storable_orders(events.purchases()))
 
 
-def load_lines(warehouse: Warehouse, events: EventTables) -> None:
-    """Rebuild the line fact from the same events that the order fact holds."""
-    lines = facts.line_facts(facts.current_orders(model.fit_text(events.purchases())))
-    warehouse.table(model.FACT_ORDER_ITEMS).overwrite(lines)
+def load_lines(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Rebuild the line fact from the same `storable_orders` that the order fact holds."""
+    warehouse.table(model.FACT_ORDER_ITEMS).overwrite(facts.line_facts(orders))
 
 
 def load_activity(warehouse: Warehouse, events: EventTables) -> DataFrame:
@@ -69,26 +66,28 @@ def load_star(
     Returns the stored and the rejected rows of each table, counted from what was written.
     """
     warehouse.create()
-    refused_activity, refused_orders, *_ = run_together(
+
+    def load_both_order_facts() -> None:
+        orders = materialize(facts.storable_orders(events.purchases()), "current-orders")
+        run_together(
+            warehouse.spark,
+            lambda: _load_orders(warehouse, events, orders),
+            lambda: load_lines(warehouse, orders),
+        )
+
+    run_together(
         warehouse.spark,
         lambda: load_activity(warehouse, events),
-        lambda: load_orders(warehouse, events),
-        lambda: load_lines(warehouse, events),
+        load_both_order_facts,
         lambda: load_users(warehouse, events, accounts),
         lambda: load_products(warehouse, events, catalog),
         lambda: load_calendar(warehouse, events),
     )
     warehouse.check_keys()
     warehouse.refresh(model.STAR_TABLES)
-    refused = {
-        model.FACT_USER_ACTIVITY.name: refused_activity,
-        model.FACT_ORDERS.name: refused_orders,
-    }
 
     def counts(table: model.TableModel) -> DataFrame:
-        rows = warehouse.read(table).select(F.lit(None).cast("string").alias("reason"))
-        if table.name in refused:
-            rows = rows.union(refused[table.name].select("reason"))
+        rows = union_all([warehouse.read(table).select(), warehouse.rejected(table).read()])
         return rows.agg(
             F.count_if(F.col("reason").isNull()).alias("row_count"),
             F.count("reason").alias("rejected_rows"),
@@ -97,6 +96,32 @@ def load_star(
     return union_labelled("table_name", {table.name: counts(table) for table in model.STAR_TABLES})
 
 
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Each star table's rows and the sum of one of its columns, and all `rejected` rows.
+
+    Two loads of the same events agree in these figures, however the events were divided.
+    """
+    controlled = {
+        model.FACT_USER_ACTIVITY.name: "session_duration_sec",
+        model.FACT_ORDERS.name: "item_count",
+        model.FACT_ORDER_ITEMS.name: "quantity",
+        model.DIM_USER.name: "account_age_days",
+        model.DIM_PRODUCT.name: "base_price",
+        model.DIM_DATE.name: "date_key",
+    }
+
+    def totals(rows: DataFrame, value: Column) -> DataFrame:
+        total = F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)")
+        return rows.agg(F.count("*").alias("row_count"), total.alias("control_total"))
+
+    figures = {
+        table.name: totals(warehouse.read(table), F.col(controlled[table.name]))
+        for table in model.STAR_TABLES
+    }
+    refused = union_all(warehouse.rejected(table).read().select() for table in model.STAR_TABLES)
+    return union_labelled("table_name", figures | {"rejected": totals(refused, F.lit(0))})
+
+
 def replace_summary_days(
     warehouse: Warehouse, table: model.TableModel, summary: DataFrame, days: Sequence[dt.date]
 ) -> None:
@@ -121,6 +146,11 @@ def with_fitted_market(purchases: DataFrame) -> DataFrame:
     return model.fit_text(purchases, only=["country_code", "payment_currency"])
 
 
+def _load_orders(warehouse: Warehouse, events: EventTables, orders: DataFrame) -> DataFrame:
+    refused = facts.rejected(events.purchases(), facts.ORDER_IDS)
+    return _load_fact(warehouse, model.FACT_ORDERS, facts.order_facts(orders), refused)
+
+
 def _load_fact(
     warehouse: Warehouse, table: model.TableModel, rows: DataFrame, refused: DataFrame
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.sources.tables import Table
+from retailflow.operators.joins import union_all
+from retailflow.sources.tables import Table, empty_frame
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -25,14 +26,15 @@ def apply_merge(table: Table, plan: DataFrame, key: str) -> None:
 
 
 def seed(table: Table, rows: DataFrame, key: str) -> None:
-    """Insert the rows whose keys the table lacks. Safe to call before every run."""
+    """Insert the rows whose keys the table lacks, with null in any column that they lack."""
     table.recover()
-    table.upsert(rows.join(table.read(), key, "left_anti"), [key])
+    complete = union_all([empty_frame(table.spark, table.schema), rows])
+    table.upsert(complete.join(table.read(), key, "left_anti"), [key])
 
 
-def with_actions(table: Table, plan: DataFrame, key: str, default: str = UNCHANGED) -> DataFrame:
-    """The merged table with each row's `action`; `default` for keys that the source lacked."""
-    return table.read().join(plan.select(key, "action"), key, "left").fillna({"action": default})
+def with_actions(rows: DataFrame, plan: DataFrame, key: str, default: str = UNCHANGED) -> DataFrame:
+    """The merged rows with their `action`; `default` for keys that the source lacked."""
+    return rows.join(plan.select(key, "action"), key, "left").fillna({"action": default})
 
 
 def differs(columns: Sequence[str]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from retailflow import schemas
 from retailflow.operators import summaries
+from retailflow.operators.dedupe import EVENT_ORDER, LOG_ORDER
 from retailflow.schemas import BIGINT, DATE, FLAG, INSTANT, INT, SMALLINT, TEXT, record
 
 # The text columns of the warehouse, by the most characters they hold.
@@ -58,22 +59,35 @@ class TableModel:
     """A warehouse table, partitioned by `day_column`, or else into `buckets` by its key.
 
     A partition is the unit that a merge rewrites. A large one is still written by many tasks.
+
+    `chosen_by` names the columns by which one event is chosen for a key. The files hold them as an
+    `origin` that readers do not see, so that a merge can choose again without the earlier events.
     """
 
     name: str
     schema: StructType
-    primary_key: str | None = None
+    primary_key: Sequence[str] = ()
+    not_null: Sequence[str] = ()
+    chosen_by: Sequence[str] = ()
     day_column: str | None = None
     buckets: int | None = None
     sort_by: Sequence[str] = ()
 
+    @property
+    def stored_schema(self) -> StructType:
+        origin = schemas.only(schemas.PROCESSED_LINE, *self.chosen_by)
+        return record(self.schema, origin=origin) if self.chosen_by else self.schema
+
+    def with_origin(self, events: DataFrame) -> DataFrame:
+        return events.withColumn("origin", F.struct(*self.chosen_by)) if self.chosen_by else events
+
     def fit(self, rows: DataFrame) -> DataFrame:
         """The rows in this table's columns and types. A value that does not fit becomes null."""
         casts = (
             f"try_cast({field.name} as {field.dataType.simpleString()}) as {field.name}"
-            for field in self.schema
+            for field in self.stored_schema
         )
-        return fit_text(rows.selectExpr(*casts))
+        return fit_text(self.with_origin(rows).selectExpr(*casts))
 
 
 def declaration(field: StructField) -> str:
@@ -85,13 +99,21 @@ def declaration(field: StructField) -> str:
 DIM_PRODUCT = TableModel(
     "dim_product",
     schemas.CATALOG_PRODUCT,
-    primary_key="product_id",
+    primary_key=["product_id"],
+    not_null=["product_id", "product_name"],
+    chosen_by=[*EVENT_ORDER, "line_index"],
     buckets=4,
     sort_by=["category", "subcategory"],
 )
 
 DIM_USER = TableModel(
-    "dim_user", schemas.USER_ACCOUNT, primary_key="user_id", buckets=16, sort_by=["user_id"]
+    "dim_user",
+    schemas.USER_ACCOUNT,
+    primary_key=["user_id"],
+    not_null=["user_id"],
+    chosen_by=EVENT_ORDER,
+    buckets=16,
+    sort_by=["user_id"],
 )
 
 DIM_DATE = TableModel(
@@ -109,7 +131,8 @@ DIM_DATE = TableModel(
         day_name=TEXT,
         is_weekend=FLAG,
     ),
-    primary_key="date_key",
+    primary_key=["date_key"],
+    not_null=["date_key", "full_date"],
     sort_by=["full_date"],
 )
 
@@ -144,7 +167,9 @@ FACT_ORDERS = TableModel(
         customer_total_spend=REVENUE,
         created_at=INSTANT,
     ),
-    primary_key="order_id",
+    primary_key=["order_id"],
+    not_null=["order_id", "event_id"],
+    chosen_by=EVENT_ORDER,
     day_column="order_date",
     sort_by=["payment_status"],
 )
@@ -169,7 +194,8 @@ FACT_ORDER_ITEMS = TableModel(
         payment_status=TEXT,
         country_code=TEXT,
     ),
-    primary_key="item_surrogate_key",
+    primary_key=["item_surrogate_key"],
+    not_null=["order_id"],
     day_column="order_date",
     sort_by=["category"],
 )
@@ -202,22 +228,27 @@ FACT_USER_ACTIVITY = TableModel(
         city=TEXT,
         ab_test_variant=TEXT,
     ),
-    primary_key="event_id",
+    primary_key=["event_id"],
+    not_null=["event_id"],
+    chosen_by=LOG_ORDER,
     day_column="date_key",
     sort_by=["event_ts", "event_type"],
 )
 
 
-def _summary(name: str, curated: StructType, **decimals: DecimalType) -> TableModel:
+def _summary(
+    name: str, curated: StructType, key: Sequence[str] = (), **decimals: DecimalType
+) -> TableModel:
     """A curated summary's warehouse table: counts become ints and doubles the given decimals."""
     types = {field.name: INT if field.dataType == BIGINT else field.dataType for field in curated}
     schema = record(**(types | decimals))
-    return TableModel(name, schema, day_column="date", sort_by=[curated.names[1]])
+    return TableModel(name, schema, key, key, day_column="date", sort_by=[curated.names[1]])
 
 
 DAILY_SALES = _summary(
     "daily_sales",
     summaries.DAILY_SALES,
+    key=["date", "country_code", "payment_currency"],
     gross_revenue=REVENUE,
     total_discounts=REVENUE,
     net_revenue=REVENUE,

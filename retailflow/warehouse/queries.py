@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.sources.catalog import scratch_database
 from retailflow.sources.dataset import Dataset
-from retailflow.sources.scratch import output_folder
+from retailflow.sources.scratch import materialize, output_folder
 from retailflow.sources.tables import store
-from retailflow.warehouse import dimensions, facts, loads, merge, model, rollup
+from retailflow.warehouse import colocation, dimensions, facts, loads, merge, model, rollup
 from retailflow.warehouse.store import Warehouse
 
 
@@ -26,14 +26,14 @@ def dim_product_upsert(
     """The product catalog brought up to date from order lines, with what happened to each row."""
     data, warehouse = _open(spark, data_dir, output_dir)
     plan = loads.load_products(warehouse, data, data.products())
-    return merge.with_actions(warehouse.table(model.DIM_PRODUCT), plan, "product_id")
+    return merge.with_actions(warehouse.read(model.DIM_PRODUCT), plan, "product_id")
 
 
 def dim_user_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The accounts brought up to date from activity, with what happened to each row."""
     data, warehouse = _open(spark, data_dir, output_dir)
     plan = loads.load_users(warehouse, data, data.accounts())
-    return merge.with_actions(warehouse.table(model.DIM_USER), plan, "user_id")
+    return merge.with_actions(warehouse.read(model.DIM_USER), plan, "user_id")
 
 
 def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def fact_order_items(
 ) -> DataFrame:
     """The line fact: each product of each order once."""
     data, warehouse = _open(spark, data_dir, output_dir)
-    loads.load_lines(warehouse, data)
+    loads.load_lines(warehouse, facts.storable_orders(data.purchases()))
     return warehouse.read(model.FACT_ORDER_ITEMS)
 
 
@@ -80,7 +80,7 @@ def fact_orders_merge(
     merge.seed(table, facts.order_states(data.purchases()), "order_id")
     plan = facts.merge_order_states(table, data.unlanded_purchases())
     plan = plan.replace(merge.UNCHANGED, "ignored", "action")
-    return merge.with_actions(table, plan, "order_id", default="untouched")
+    return merge.with_actions(table.read(), plan, "order_id", default="untouched")
 
 
 def user_segment_history(
@@ -97,5 +97,17 @@ def star_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.revenue_rollup(data.purchases(), data.products())
 
 
+def colocate_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = colocation.PARTS
+) -> DataFrame:
+    """Store the facts by user and by order, and sum up each user's activity and orders."""
+    data = Dataset(spark, data_dir)
+    orders = materialize(facts.storable_orders(data.purchases()), "current-orders")
+    activity = facts.activity_facts(data.activity())
+    colocated = colocation.ColocatedFacts(spark, output_folder(spark, output_dir))
+    colocated.store(facts.order_facts(orders), facts.line_facts(orders), activity, parts)
+    return colocated.customer_overview()
+
+
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Dataset, Warehouse]:
     return Dataset(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))

@@ -6,11 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import union_labelled
+from retailflow.operators.dedupe import LOG_ORDER
+from retailflow.operators.joins import union_labelled, without_known
+from retailflow.schemas import PROCESSED_ACTIVITY, PROCESSED_PURCHASE, TEXT, record
 from retailflow.sources import catalog, files
-from retailflow.sources.tables import Spread, Table, by_hash_of, store
+from retailflow.sources.tables import Spread, Table, by_hash_of
+from retailflow.warehouse.colocation import ColocatedFacts
 from retailflow.warehouse.model import (
     ALL_TABLES,
+    FACT_USER_ACTIVITY,
     STAR_TABLES,
     SUMMARY_TABLES,
     TableModel,
@@ -33,22 +37,38 @@ class Warehouse:
     def table(self, model: TableModel) -> Table:
         partition_by = [model.day_column] if model.day_column else []
         if model.buckets:
-            partition_by = [by_hash_of(model.primary_key, model.buckets)]
+            partition_by = [by_hash_of(*model.primary_key, model.buckets)]
         return Table(
             self.spark,
             f"{self.root}/{model.name}",
-            model.schema,
+            model.stored_schema,
             partition_by,
             model.sort_by,
             Spread.ONE_FILE if model in SUMMARY_TABLES else Spread.BY_SIZE,
         )
 
+    @property
+    def colocated(self) -> ColocatedFacts:
+        return ColocatedFacts(self.spark, f"{self.root}/colocated")
+
     def read(self, model: TableModel) -> DataFrame:
-        return self.table(model).read()
+        return self.table(model).read().drop("origin")
 
     def reject(self, model: TableModel, rows: DataFrame) -> DataFrame:
-        """Keep the rows that the latest load of a table refused, and return them as stored."""
-        return store(rows, f"{self.root}/rejected/{model.name}")
+        """Keep the rows that a full load of a table refused, and return them as stored."""
+        self.rejected(model).overwrite(rows)
+        return self.rejected(model).read()
+
+    def add_rejected(self, model: TableModel, rows: DataFrame) -> None:
+        """Add the refused records that are not kept yet."""
+        table = self.rejected(model)
+        # Repeats of a record share a file, so that a stop cannot leave only some of them.
+        table.append(without_known(rows, table.read(), LOG_ORDER).repartition(*LOG_ORDER))
+
+    def rejected(self, model: TableModel) -> Table:
+        """The events that a table has refused, each with its `reason`."""
+        events = PROCESSED_ACTIVITY if model is FACT_USER_ACTIVITY else PROCESSED_PURCHASE
+        return Table(self.spark, f"{self.root}/rejected/{model.name}", record(events, reason=TEXT))
 
     def create(self, models: Iterable[TableModel] = ALL_TABLES) -> None:
         """Declare the database and its tables, unless they exist."""
@@ -62,7 +82,7 @@ class Warehouse:
                 self.spark,
                 catalog.qualified(self.database, model.name),
                 table.path,
-                [declaration(field) for field in table.stored_schema],
+                [declaration(field) for field in table.stored_schema if field.name != "origin"],
                 table.partition_columns,
             )
 
@@ -78,17 +98,16 @@ class Warehouse:
 
     def check_keys(self, models: Iterable[TableModel] = STAR_TABLES) -> None:
         """Raise `KeyViolation` unless all primary keys are unique and filled."""
-        keys = union_labelled(
-            "table_name",
-            {
-                model.name: self.read(model).selectExpr(f"string({model.primary_key}) as key")
-                for model in models
-            },
-        )
+
+        def keys_of(model: TableModel) -> DataFrame:
+            parts = (F.col(name).cast("string") for name in model.primary_key)
+            return self.read(model).select(F.array(*parts).alias("key"))
+
+        keys = union_labelled("table_name", {model.name: keys_of(model) for model in models})
         broken = (
             keys.groupBy("table_name", "key")
             .count()
-            .where(F.col("key").isNull() | (F.col("count") > 1))
+            .where(F.exists("key", F.isnull) | (F.col("count") > 1))
             .groupBy("table_name")
             .count()
             .collect()

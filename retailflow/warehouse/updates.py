@@ -1,61 +1,83 @@
-"""Bring a loaded star schema up to date from recent days alone, instead of from all history.
+"""Bring a loaded star schema up to date from newly sent events alone, instead of from all history.
 
-The days read are open towards the future. So if an order, user or product has any event in them,
-its latest event is among them, and no older event needs to be looked at.
+Each stored row carries the `origin` of the event that it was taken from. So a new event, however
+late, is held against the stored row by the same rule that a full load holds events to.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import without_known
-from retailflow.period import Period
+from retailflow.operators.enrich import order_lines
+from retailflow.operators.joins import union_all
 from retailflow.session import run_together
-from retailflow.sources.dataset import EventTables, event_dates
+from retailflow.sources.dataset import Dataset, LandedEvents
+from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import materialize
+from retailflow.sources.tables import Table
 from retailflow.warehouse import dimensions, facts, model
 from retailflow.warehouse.store import Warehouse
 
 
-def update_star(warehouse: Warehouse, events: EventTables, since: dt.date) -> None:
-    """Merge in the events dated `since` or later. Running it again changes nothing.
+def update_star(warehouse: Warehouse, events: Dataset | Lake, since: dt.date) -> None:
+    """Merge the landed rows that were sent on the day `since` or later, whatever their own time."""
+    recent = LandedEvents(events.landed()).sent(first=since)
+    merge_events(warehouse, recent.activity(), recent.purchases())
 
-    Choose `since` early enough to cover late arrivals. An event of unreadable time belongs to no
-    day, so only a full load picks it up.
+
+def merge_events(warehouse: Warehouse, activity: DataFrame, purchases: DataFrame) -> None:
+    """Merge processed rows into all dimensions and facts.
+
+    The result is that of a full load, but for load times and surrogate keys. Events that are merged
+    again change nothing, so merges may overlap, and one that has stopped is simply repeated.
     """
-    period = Period(first=since)
-    activity, lines = events.activity(period), events.order_items(period)
+    users, products = warehouse.table(model.DIM_USER), warehouse.table(model.DIM_PRODUCT)
     warehouse.create()
     run_together(
         warehouse.spark,
-        lambda: _add_activity(warehouse, activity),
-        lambda: _replace_orders(warehouse, events.purchases(period)),
-        lambda: dimensions.merge_users(warehouse.table(model.DIM_USER), activity),
-        lambda: dimensions.merge_products(warehouse.table(model.DIM_PRODUCT), lines),
-        lambda: _extend_calendar(warehouse, event_dates(events, period)),
+        lambda: _merge_activity(warehouse, activity),
+        lambda: _merge_orders(warehouse, purchases),
+        lambda: dimensions.merge_users(users, activity),
+        lambda: dimensions.merge_products(products, order_lines(purchases)),
+        lambda: _extend_calendar(warehouse, union_all([activity, purchases]).select("date")),
     )
     warehouse.refresh(model.STAR_TABLES)
 
 
-def _add_activity(warehouse: Warehouse, activity: DataFrame) -> None:
-    """Append the events that the fact lacks. A stored event is not replaced by a retry."""
+def _merge_activity(warehouse: Warehouse, activity: DataFrame) -> None:
+    """Append new events. A day is rewritten only for a copy from lower in the log than its own."""
     table = warehouse.table(model.FACT_USER_ACTIVITY)
-    recent = materialize(facts.activity_facts(activity), "recent-activity")
-    table.append(without_known(recent, table.read(), facts.ACTIVITY_IDS))
-    warehouse.reject(model.FACT_USER_ACTIVITY, facts.rejected(activity, facts.ACTIVITY_IDS))
+    is_earlier = F.col("origin") < F.col("stored.origin")
+    winners = _winners(table, facts.activity_facts(activity), "event_id", is_earlier)
+    displacing = winners.dropna(subset="stored")
+    table.upsert(displacing, ["event_id"], replaces=displacing.select("stored.*"))
+    table.append(winners.where(F.isnull("stored")))
+    warehouse.add_rejected(model.FACT_USER_ACTIVITY, facts.rejected(activity, facts.ACTIVITY_IDS))
 
 
-def _replace_orders(warehouse: Warehouse, purchases: DataFrame) -> None:
-    """Store these orders and their lines, and remove their older states from earlier days."""
-    recent = materialize(facts.current_orders(model.fit_text(purchases)), "recent-orders")
+def _merge_orders(warehouse: Warehouse, purchases: DataFrame) -> None:
+    """Store new and newer orders with their lines, and remove their older states from any day."""
     orders, lines = warehouse.table(model.FACT_ORDERS), warehouse.table(model.FACT_ORDER_ITEMS)
-    orders.recover()
+    is_later = F.col("origin") > F.col("stored.origin")
+    candidates = facts.storable_orders(purchases)
+    winners = _winners(orders, model.FACT_ORDERS.with_origin(candidates), "order_id", is_later)
+    # The lines go first: until its own row is stored, an order wins again after a stop.
     lines.recover()
-    line_rows = facts.line_facts(recent, lines.read().join(recent, "order_id", "anti"))
-    for table, rows in [(orders, facts.order_facts(recent)), (lines, line_rows)]:
-        table.upsert(rows, ["order_id"], replaces=table.read().join(recent, "order_id", "semi"))
-    warehouse.reject(model.FACT_ORDERS, facts.rejected(purchases, facts.ORDER_IDS))
+    line_rows = facts.line_facts(winners, lines.read().join(winners, "order_id", "anti"))
+    lines.upsert(line_rows, ["order_id"], replaces=lines.read().join(winners, "order_id", "semi"))
+    outdated = winners.dropna(subset="stored").select("stored.*")
+    orders.upsert(facts.order_facts(winners), ["order_id"], replaces=outdated)
+    warehouse.add_rejected(model.FACT_ORDERS, facts.rejected(purchases, facts.ORDER_IDS))
+
+
+def _winners(table: Table, candidates: DataFrame, key: str, wins: Column) -> DataFrame:
+    """The candidates whose key is new, or that win against the table's row, given as `stored`."""
+    table.recover()
+    candidates = materialize(candidates, "candidates")
+    rivals = table.read().join(candidates.select(key), key, "semi")
+    met = candidates.join(rivals.select(key, F.struct("*").alias("stored")), key, "left")
+    return materialize(met.where(F.isnull("stored") | wins), "winners")
 
 
 def _extend_calendar(warehouse: Warehouse, dated: DataFrame) -> None:

@@ -1,7 +1,11 @@
 """Quality checks on a few events. The faults in them are made up for the tests."""
 
+import pytest
+
 from retailflow import schemas
-from retailflow.quality import duplicates, orders, validation
+from retailflow.operators import summaries
+from retailflow.quality import audits, constraints, duplicates, orders, validation
+from retailflow.warehouse.model import DAILY_SALES
 from tests.support import shop
 from tests.support.compare import tuples_of
 from tests.support.shop import activity, line, purchase
@@ -49,3 +53,42 @@ def test_copies_conflict_even_if_a_value_only_moves_to_another_field(dataset_of)
         ("no device", None, 2, True),
         ("single", None, 1, False),
     ]
+
+
+def test_absurd_amounts_are_reported_and_expectations_are_not_rounded(dataset_of):
+    thirds = line(price=3000.0, quantity=1, discount_pct=0.333333333333)
+    data = dataset_of(
+        purchase(order_id="tax", tax=5e18),
+        purchase(order_id="total", order_total=2e18),
+        purchase(order_id="price", items=[line(price=2e16)]),
+        purchase(order_id="thirds", items=[thirds]),
+    )
+    errors = orders.arithmetic_errors(data.landed_purchases())
+    assert dict(tuples_of(errors, "order_id", "expected")) == pytest.approx(
+        {"tax": 5e18, "total": 20.0, "price": 3.6e16, "thirds": 2000.000000001}, rel=1e-15
+    )
+
+
+def test_gaps_lie_between_the_offsets_of_one_partition(dataset_of):
+    positions = [(0, 5), (0, 6), (0, 6), (0, 9), (1, 7), (1, 10**12)]
+    data = dataset_of(*(activity(kafka_partition=p, kafka_offset=o) for p, o in positions))
+    columns = ("kafka_partition", "first_missing", "last_missing", "missing_count")
+    assert tuples_of(audits.lost_offsets(data.landed()), *columns) == [
+        (0, 7, 8, 2),
+        (1, 8, 10**12 - 1, 10**12 - 8),
+    ]
+
+
+def test_codes_that_are_too_long_break_the_key_of_the_sales_summary(dataset_of):
+    data = dataset_of(
+        *(purchase(geo=shop.GEO | {"country_code": code}) for code in ("XA", "XAB", "XAC")),
+        purchase(order_id=None, items=[line(product_name="n" * 201), None, line()]),
+    )
+    found = constraints.violations(data, DAILY_SALES.fit(summaries.daily_sales(data.purchases())))
+    assert tuples_of(found.drop("date")) == [
+        ("daily_sales", "not_null", "country_code", 2),
+        ("daily_sales", "primary_key", None, 2),
+        ("dim_product", "not_null", "product_name", 1),
+        ("fact_order_items", "not_null", "order_id", 2),
+        ("fact_orders", "not_null", "order_id", 1),
+    ]

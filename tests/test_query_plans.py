@@ -92,3 +92,10 @@ def test_a_filter_on_decoded_fields_does_not_parse_a_message_again(spark, shop_d
 def test_a_bulk_send_to_a_broker_does_not_gather_a_key_in_one_task(spark, awkward_dir, capsys):
     messages = Dataset(spark, awkward_dir).topics.read("purchases")
     assert "Exchange" not in plan_of(topics.to_broker_rows(messages, in_order=False), capsys)
+
+
+def test_only_the_top_customers_histories_are_ranked(spark, shop_dir, capsys):
+    QUERIES["top_customers"](spark, shop_dir).explain()
+    plan = capsys.readouterr().out
+    above, below = re.split(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit", plan)
+    assert "LeftSemi" not in above and below.count("LeftSemi") == 2

@@ -1,16 +1,18 @@
 import datetime as dt
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
-from retailflow.operators.enrich import with_event_time
+from retailflow.plans import queries as plans
 from retailflow.sources.catalog import scratch_database
-from retailflow.sources.dataset import Dataset
-from retailflow.warehouse import facts, loads, model, queries, updates
+from retailflow.sources.dataset import Dataset, LandedEvents
+from retailflow.warehouse import dimensions, facts, loads, model, queries, rollup, updates
+from retailflow.warehouse.colocation import ColocatedFacts
 from retailflow.warehouse.store import KeyViolation, Warehouse
 from tests.support import shop
 from tests.support.compare import rows_of, tuples_of
-from tests.support.shop import activity, line, purchase
+from tests.support.shop import activity, at, line, purchase
 
 
 def test_loading_the_star_again_changes_nothing_that_sql_sees(spark, tmp_path, awkward_dir):
@@ -37,26 +39,25 @@ def test_updating_from_recent_days_gives_what_a_full_load_gives(
     spark, tmp_path, awkward_dir, monkeypatch
 ):
     monkeypatch.setattr(facts, "_COLLISION_BITS", 58)
-    everything, since = Dataset(spark, awkward_dir), dt.date(2025, 3, 13)
-    earlier = shop.write_dataset(tmp_path / "earlier")
-    for name, landed in everything.landed().items():
-        old = with_event_time(landed).where(f"date IS NULL OR date < '{since}'")
-        old.select(landed.columns).write.mode("append").parquet(f"{earlier}/{name}.parquet")
+    data, since = Dataset(spark, awkward_dir), dt.date(2025, 3, 1)
+    everything, seeds = LandedEvents(data.landed()), (data.accounts(), data.products())
     rebuilt, updated = (Warehouse(spark, f"{tmp_path}/{name}") for name in ("rebuilt", "updated"))
-    loads.load_star(rebuilt, everything)
-    loads.load_star(updated, Dataset(spark, earlier))
+    loads.load_star(rebuilt, everything, *seeds)
+    loads.load_star(updated, everything.sent(before=since), *seeds)
 
     def contents(warehouse: Warehouse) -> dict[str, list]:
         tables = {table.name: warehouse.read(table) for table in model.STAR_TABLES}
-        # Of an activity event's copies, an update keeps the one that was stored first.
-        tables["fact_user_activity"] = tables["fact_user_activity"].select("event_id")
+        for name in ("rejected/fact_orders", "rejected/fact_user_activity"):
+            tables[name] = spark.read.parquet(f"{warehouse.root}/{name}")
         open_columns = ("created_at", "updated_at", "item_surrogate_key")
-        return {name: tuples_of(rows.drop(*open_columns)) for name, rows in tables.items()}
+        fixed = {name: rows.drop(*open_columns) for name, rows in tables.items()}
+        return {name: sorted(map(str, rows_of(rows))) for name, rows in fixed.items()}
 
     expected = contents(rebuilt)
-    assert all(rows != expected[name] for name, rows in contents(updated).items())
+    complete = [name for name, rows in contents(updated).items() if rows == expected[name]]
+    assert complete == ["dim_date"]
     for _ in range(2):
-        updates.update_star(updated, everything, since)
+        updates.update_star(updated, data, since)
         assert contents(updated) == expected
         updated.check_keys()
 
@@ -76,7 +77,8 @@ def test_rows_without_usable_ids_are_rejected_with_a_reason(spark, tmp_path, dat
 @pytest.mark.parametrize("user_ids", [["ann", "ann"], [None]])
 def test_broken_primary_keys_are_noticed(spark, tmp_path, user_ids):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.table(model.DIM_USER).append(shop.frame(spark, zip(user_ids), model.DIM_USER.schema))
+    users = warehouse.table(model.DIM_USER)
+    users.append(shop.frame(spark, zip(user_ids), users.schema))
     with pytest.raises(KeyViolation, match="dim_user"):
         warehouse.check_keys()
 
@@ -127,3 +129,93 @@ def test_surrogate_keys_stay_unique_when_hashes_collide(
     keys = [key for (key,) in tuples_of(lines, "item_surrogate_key")]
     assert len(set(keys)) == len(keys) > 1000
     assert min(keys) > 0
+
+
+def test_a_late_event_cannot_outrank_a_newer_one_that_changed_nothing(spark, tmp_path, dataset_of):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for days, segment in [(0, "vip"), (2, "vip"), (1, "new")]:
+        events = dataset_of(activity(days * 24 * 60, user_segment=segment))
+        updates.update_star(warehouse, events, shop.NOON.date())
+    assert tuples_of(warehouse.read(model.DIM_USER), "user_segment") == [("vip",)]
+    assert tuples_of(warehouse.read(model.DIM_DATE), "day_of_month") == [(20,), (21,), (22,)]
+
+
+def test_both_order_facts_come_from_one_ranking(spark, tmp_path, dataset_of, monkeypatch):
+    rankings, rank = [], facts.current_orders
+    monkeypatch.setattr(facts, "current_orders", lambda rows: rankings.append(rows) or rank(rows))
+    loads.load_star(Warehouse(spark, str(tmp_path)), dataset_of(purchase()))
+    assert len(rankings) == 1
+
+
+def test_a_segment_that_returns_starts_a_new_period(dataset_of):
+    seen = [(0, "new"), (1, "new"), (2, "new"), (2, "vip"), (3, None), (200, "new")]
+    data = dataset_of(*(activity(minutes, user_segment=segment) for minutes, segment in seen))
+    assert tuples_of(dimensions.segment_history(data.activity())) == [
+        ("ann", 1, "new", at(0), at(2), False),
+        ("ann", 2, "vip", at(2), at(200), False),
+        ("ann", 3, "new", at(200), None, True),
+    ]
+
+
+def test_the_rollup_tells_subtotals_from_unknown_products(spark, dataset_of):
+    data = dataset_of(purchase(items=[line(), line(), line("unlisted")]), purchase())
+    catalog = shop.frame(spark, [line(category="Home")], model.DIM_PRODUCT.schema)
+    march = dt.date(2025, 3, 1)
+    assert tuples_of(rollup.revenue_rollup(data.purchases(), catalog)) == [
+        (1, "USD", None, None, None, 54.0, 6, 2),
+        (2, "USD", march, None, None, 54.0, 6, 2),
+        (3, "USD", march, None, None, 18.0, 2, 1),
+        (3, "USD", march, "Home", None, 36.0, 4, 2),
+        (4, "USD", march, None, None, 18.0, 2, 1),
+        (4, "USD", march, "Home", "Potter", 36.0, 4, 2),
+    ]
+
+
+def test_a_lookup_reads_one_part_also_after_their_number_changed(spark, tmp_path, dataset_of):
+    data = dataset_of(*(purchase(user_id=f"u{n % 20}", order_id=f"o{n}") for n in range(40)))
+    for parts in (8, 5):
+        assert queries.colocate_facts(spark, data.root, str(tmp_path), parts).count() == 20
+    colocated = ColocatedFacts(spark, str(tmp_path))
+    orders = colocated.look_up(model.FACT_ORDERS, "u3")
+    lines = colocated.look_up(model.FACT_ORDER_ITEMS, "o23")
+    assert tuples_of(orders, "order_id") == [("o23",), ("o3",)]
+    assert tuples_of(lines, "user_id") == [("u3",)]
+    assert len(orders.inputFiles()) == len(lines.inputFiles()) == 1
+
+
+class RecordingTarget:
+    """Stands in for a database."""
+
+    def __init__(self, refusing: bool = False):
+        self.refusing, self.transactions, self.staged = refusing, [], {}
+
+    def append(self, table: str, rows) -> None:
+        if self.refusing:
+            raise ConnectionError
+        self.staged[table] = rows_of(rows)
+
+    def execute(self, statements: list[str]) -> None:
+        self.transactions.append(statements)
+
+    def verbs(self) -> list[set[str]]:
+        return [{statement.split()[0] for statement in own} for own in self.transactions]
+
+
+def test_an_outside_warehouse_gets_its_day_in_one_transaction_or_not_at_all(spark, dataset_of):
+    data, target = dataset_of(purchase(), purchase(-24 * 60)), RecordingTarget()
+    load = partial(plans.external_warehouse_load, spark, data.root, day=shop.NOON.date())
+    assert tuples_of(load(target=target), "table_name", "staged_rows", "executed") == [
+        ("retail.category_performance", 1, True),
+        ("retail.daily_sales", 1, True),
+        ("retail.funnel_metrics", 0, True),
+    ]
+    assert target.verbs() == [{"CREATE"}, {"DELETE", "INSERT"}, {"DROP"}]
+    delete, insert, *others = target.transactions[1]
+    assert delete == "DELETE FROM retail.daily_sales WHERE date = DATE '2025-03-20'"
+    ((sales,),) = (rows for table, rows in target.staged.items() if table in insert)
+    assert sales["gross_revenue"] == Decimal("20.00") and len(others) == 4
+
+    with pytest.raises(ConnectionError):
+        load(target=(failing := RecordingTarget(refusing=True)))
+    assert failing.verbs() == [{"CREATE"}, {"DROP"}]
+    assert tuples_of(load(), "executed") == [(False,)] * 3
