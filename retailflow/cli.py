@@ -14,6 +14,7 @@ from retailflow.deployment import Deployment
 from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MODELS, REPORTS
 from retailflow.session import build_session
 from retailflow.sources.lake import PROCESSED_LAYOUTS
+from retailflow.warehouse import colocation
 
 _QUERY_PACKAGES = ("streaming", "plans", "quality", "warehouse", "reports", "behavior", "models")
 
@@ -34,9 +35,15 @@ _COMMANDS = {
     Deployment.backfill: {**_DAYS, "--name": {"default": "backfill"}},
     Deployment.load_warehouse: {"--accounts": {}, "--products": {}},
     Deployment.update_warehouse: {"since": _DAY},
+    Deployment.export: {"day": _DAY},
+    Deployment.colocate: {"--parts": {"type": int, "default": colocation.PARTS}},
+    Deployment.look_up: {"fact": {"choices": colocation.FACTS}, "key": {}},
     Deployment.reload_sales: _DAYS,
     Deployment.load_exports: {"folder": {}},
-    Deployment.compact: {"table": {"choices": PROCESSED_LAYOUTS}, "target_root": {}, **_DAYS},
+    Deployment.compact: {"table": {"choices": PROCESSED_LAYOUTS}, **_DAYS},
+    Deployment.reprocess: _DAYS,
+    Deployment.restore_windows: _DAYS,
+    Deployment.erase: {"requests": {}},
     Deployment.republish: {"--folder": {}},
     Deployment.replay_dead_letters: {"--folder": {}},
     Deployment.report: {"name": {"choices": REPORTS}, "--today": _DAY},

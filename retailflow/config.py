@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.schemas import OUTBOX
 from retailflow.sources.lake import Lake
-from retailflow.sources.topics import Broker, TopicFolder, Topics, stream_files
+from retailflow.sources.live_table import FOLD_EVERY
+from retailflow.sources.topics import (
+    BYTES_PER_ORDERED_SEND,
+    Broker,
+    TopicFolder,
+    Topics,
+    stream_files,
+)
+from retailflow.warehouse.external import JdbcTarget
 from retailflow.warehouse.store import Warehouse
 
 
@@ -26,13 +34,18 @@ class Config:
     trigger_interval: str = "30 seconds"
     records_per_trigger: int = 50_000
     files_per_trigger: int | None = None
-    publish_bytes_per_trigger: int = 128 * 1024 * 1024
+    publish_bytes_per_send: int = BYTES_PER_ORDERED_SEND
+    max_message_bytes: int | None = 1_000_000
     window_lateness: str | None = None
+    retry_horizon: str | None = None
+    fold_every: int = FOLD_EVERY
     processed_database: str = "retail_processed"
     curated_database: str = "retail_curated"
     warehouse_database: str = "retail"
     broker_topics: Mapping[str, str] = field(default_factory=dict)
     broker_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    external_url: str | None = field(default=None, repr=False)
+    external_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if (self.topic_folder is None) == (self.bootstrap_servers is None):
@@ -54,16 +67,22 @@ class Config:
             self.records_per_trigger,
             self.broker_topics,
             self.broker_options,
+            self.publish_bytes_per_send,
         )
 
     def outbox_stream(self, spark: SparkSession) -> DataFrame:
+        """A batch takes all waiting files, since their order says nothing about their ids."""
         if self.outbox is None:
             raise ValueError("Publishing needs the outbox setting")
-        size_limit = self.publish_bytes_per_trigger if self.bootstrap_servers else None
-        return stream_files(spark, self.outbox, OUTBOX, self.files_per_trigger, size_limit)
+        return stream_files(spark, self.outbox, OUTBOX)
 
     def lake(self, spark: SparkSession) -> Lake:
-        return Lake(spark, self.lake_root, self.processed_database)
+        return Lake(spark, self.lake_root, self.processed_database, fold_every=self.fold_every)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         return Warehouse(spark, self.warehouse_root, self.warehouse_database)
+
+    def external_warehouse(self, spark: SparkSession) -> JdbcTarget | None:
+        if self.external_url is None:
+            return None
+        return JdbcTarget(spark, self.external_url, self.external_options)

@@ -10,14 +10,22 @@ from retailflow import schemas
 from retailflow.config import Config
 from retailflow.operators.joins import union_labelled
 from retailflow.period import Period
-from retailflow.plans import compaction, crawler, curation, end_to_end, exports, publishing
+from retailflow.plans import (
+    compaction,
+    crawler,
+    curation,
+    end_to_end,
+    erasure,
+    exports,
+    publishing,
+    reprocessing,
+)
 from retailflow.quality import validation
 from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MODELS, REPORTS
-from retailflow.sources.lake import Lake
 from retailflow.sources.topics import TopicFolder, Topics
-from retailflow.streaming import ingest
+from retailflow.streaming import ingest, windows
 from retailflow.streaming.runtime import Streams, running
-from retailflow.warehouse import loads, model, updates
+from retailflow.warehouse import colocation, loads, model, updates
 
 
 class Deployment:
@@ -36,8 +44,9 @@ class Deployment:
 
     def publish(self, once: bool = False) -> None:
         """Send the outbox's events to their topics."""
+        outbox = self.config.outbox_stream(self.spark)
         with self._streams(once) as streams:
-            publishing.publish(streams, self.config.outbox_stream(self.spark), self.topics)
+            publishing.publish(streams, outbox, self.topics, self.config.max_message_bytes)
 
     def ingest(self, once: bool = False) -> None:
         """Stream both topics into the raw, processed and windowed tables."""
@@ -56,8 +65,9 @@ class Deployment:
     def track(self, table: str, once: bool = False) -> None:
         """Keep one of the further live tables current from the topics."""
         start, inputs = LIVE_TABLES[table]
+        options = {"horizon": self.config.retry_horizon} if table == "new_activity" else {}
         with self._streams(once) as streams:
-            start(streams, *map(self._input, inputs), self.lake)
+            start(streams, *map(self._input, inputs), self.lake, **options)
 
     def crawl(self, layer: str) -> None:
         """Register a lake layer's new folders and columns in the catalog."""
@@ -90,8 +100,28 @@ class Deployment:
         return loads.load_star(self.warehouse, self.lake, *seeds)
 
     def update_warehouse(self, since: dt.date) -> None:
-        """Merge the events of recent days into the dimensions and facts."""
-        updates.update_star(self.warehouse, self.lake, since)
+        """Merge the events that were sent since a day into the dimensions and facts.
+
+        Only raw tables know when an event was sent. A lake without them goes by the event's day.
+        """
+        lake, period = self.lake, Period(first=since)
+        if lake.lacks_raw_layer():
+            updates.merge_events(self.warehouse, lake.activity(period), lake.purchases(period))
+        else:
+            updates.update_star(self.warehouse, lake, since)
+
+    def export(self, day: dt.date) -> DataFrame:
+        """Replace a curated day in the outside SQL warehouse, or without one show the plan."""
+        target = self.config.external_warehouse(self.spark)
+        return curation.export_day(self.lake, day, self.config.warehouse_database, target)
+
+    def colocate(self, parts: int = colocation.PARTS) -> None:
+        """Copy the three facts into parts by user and by order."""
+        self.warehouse.colocated.store(*map(self.warehouse.read, colocation.FACTS.values()), parts)
+
+    def look_up(self, fact: str, key: str) -> DataFrame:
+        """Show one user's orders or activity, or one order's lines, from the colocated facts."""
+        return self.warehouse.colocated.look_up(colocation.FACTS[fact], key)
 
     def reload_sales(self, first: dt.date | None = None, last: dt.date | None = None) -> None:
         """Repair a range of days in the warehouse's sales summary."""
@@ -104,16 +134,27 @@ class Deployment:
         exports.load_exports(files, f"{self.lake.root}/imported")
 
     def compact(
-        self,
-        table: str,
-        target_root: str,
-        first: dt.date | None = None,
-        last: dt.date | None = None,
+        self, table: str, first: dt.date | None = None, last: dt.date | None = None
     ) -> None:
-        """Copy a processed table, or some of its days, into large files in another lake."""
+        """Rewrite a processed table, or some of its days, into large files."""
         period = Period(first, last) if first or last else None
-        target = Lake(self.spark, target_root).processed(table)
-        compaction.compact(self.lake.processed(table), target.path, period)
+        compaction.compact(self.lake.processed(table), period)
+        self.lake.refresh()
+
+    def reprocess(self, first: dt.date | None = None, last: dt.date | None = None) -> None:
+        """Rebuild a range of days of the processed tables from the raw ones."""
+        reprocessing.reprocess(self.lake, Period(first, last))
+
+    def restore_windows(self, first: dt.date | None = None, last: dt.date | None = None) -> None:
+        """Rebuild a range of days of the sales and funnel windows from the processed tables."""
+        lake, period = self.lake, Period(first, last)
+        windows.SALES.restore(lake.purchases(period), lake, period)
+        windows.FUNNEL.restore(lake.activity(period), lake, period)
+
+    def erase(self, requests: str) -> None:
+        """Erase the users in a Parquet table of `user_id`s from events, dimensions and facts."""
+        self.warehouse.create()
+        erasure.erase_users(self.lake, self.warehouse, self.spark.read.parquet(requests))
 
     def republish(self, folder: str | None = None) -> None:
         """Send the raw tables' events again, to a topic folder or else to the broker."""
@@ -122,7 +163,9 @@ class Deployment:
     def replay_dead_letters(self, folder: str | None = None) -> DataFrame:
         """Send the events of failed sends, to a topic folder or else to the broker."""
         unusable = f"{self.lake.root}/quarantine/unusable_letters"
-        letters = publishing.replay_dead_letters(self.topics, self._resend_target(folder), unusable)
+        letters = publishing.replay_dead_letters(
+            self.topics, self._resend_target(folder), unusable, self.config.max_message_bytes
+        )
         return letters.groupBy("outcome").count()
 
     def report(self, name: str, today: dt.date | None = None) -> DataFrame:

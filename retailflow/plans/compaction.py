@@ -1,7 +1,5 @@
 """Rewrite the many small files that streaming leaves into few files of a useful size."""
 
-import dataclasses
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from retailflow.functions.clock import parse_instant
 from retailflow.operators.joins import union_all
 from retailflow.period import Period
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import Spread, Table
+from retailflow.sources.tables import Table
 
 FILE_BYTES = 128 * 1024 * 1024
 
@@ -17,55 +15,55 @@ FILE_BYTES = 128 * 1024 * 1024
 def file_counts(table: Table) -> DataFrame:
     """How many `files` hold rows in each partition, and their `bytes`. Reads no column."""
     return (
-        _with_place_in_file(table)
+        _with_place_in_file(table.read_stored(), table.exists())
         .where(F.col("_row") == 0)
         .groupBy(*table.partition_columns)
         .agg(F.count("*").alias("files"), F.sum("_file_bytes").alias("bytes"))
     )
 
 
-def compact(
-    source: Table, target_path: str, period: Period | None = None, file_bytes: int = FILE_BYTES
-) -> Table:
-    """Copy a table's partitions, or those of a period, into files of about `file_bytes` each.
+def compact(table: Table, period: Period | None = None, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Rewrite a table's days, or those of a period, in place into files of about `file_bytes`.
 
-    The copy is a table of its own, because a stream's table only shows the files that the stream
-    wrote. The source is never touched, so a stop loses nothing, and a rerun replaces the same
-    partitions of the copy.
+    Days that have no more files than they need are left alone. Pause the table's writer meanwhile.
+    A stop loses nothing, and the next run finishes the work. Returns the earlier `file_counts`.
     """
-    if target_path.rstrip("/") == source.path.rstrip("/"):
-        raise ValueError("A table cannot be compacted into itself")
-    target = dataclasses.replace(source, path=target_path, spread=Spread.AS_GIVEN)
-    chosen = period.contains() if period else F.lit(True)
-    partition = F.struct(*source.partition_columns)
+    table.recover()
+    before = materialize(file_counts(table), "file-counts")
+    needed = F.ceil(F.col("bytes") / file_bytes)
+    fragmented = before.where((F.col("files") > needed) & (period.contains() if period else True))
+    if not (days := table.partitions_of(fragmented)):
+        return before
 
     # Each output file is one task. A partition gets a run of task numbers as long as it needs.
     # The window holds one row for each folder.
+    partition = F.struct(*table.partition_columns)
     plan = (
-        file_counts(source)
-        .where(chosen)
-        .select(partition.alias("_partition"), F.ceil(F.col("bytes") / file_bytes).alias("_tasks"))
+        before.where(table.falls_in(days))
+        .select(partition.alias("_partition"), needed.alias("_tasks"))
         .withColumn("_last_task", F.sum("_tasks").over(Window.orderBy("_partition")) - 1)
     )
     plan = materialize(plan, "compaction-plan")
     (task_count,) = plan.agg(F.sum("_tasks")).first()
-    if task_count:
-        # Dealing rows out by their place in the source file is even, and the same on a retry.
+
+    def deal_out(staged: DataFrame) -> DataFrame:
+        # Dealing rows out by their place in the staged file is even, and the same on a retry.
         turn = F.col("_file_bytes") + F.col("_row")
         task = (F.col("_last_task") - turn % F.col("_tasks")).cast("int")
-        rows = _with_place_in_file(source).where(chosen)
-        planned = rows.join(plan, partition == F.col("_partition"))
-        target.replace(planned.repartitionById(task_count, task))
-    return target
+        planned = _with_place_in_file(staged).join(plan, partition == F.col("_partition"))
+        return planned.repartitionById(task_count, task).select(staged.columns)
+
+    table.rewrite(table.read_partitions(days), days, deal_out)
+    return before
 
 
-def compaction_report(source: Table, target: Table) -> DataFrame:
-    """Per day of a table of landed events: what the copy holds, and the files before and after."""
+def compaction_report(table: Table, before: DataFrame) -> DataFrame:
+    """Per day of a table of landed events: what it holds, and its files `before` and now."""
     event_ts = parse_instant("timestamp").alias("event_ts")
     parts = [
-        target.read().select("date", "event_id", event_ts, F.lit(True).alias("is_row")),
-        file_counts(source).select("date", F.col("files").alias("files_before")),
-        file_counts(target).select("date", F.col("files").alias("files_after")),
+        table.read().select("date", "event_id", event_ts, F.lit(True).alias("is_row")),
+        before.select("date", F.col("files").alias("files_before")),
+        file_counts(table).select("date", F.col("files").alias("files_after")),
     ]
     return (
         union_all(parts)
@@ -81,9 +79,8 @@ def compaction_report(source: Table, target: Table) -> DataFrame:
     )
 
 
-def _with_place_in_file(table: Table) -> DataFrame:
+def _with_place_in_file(rows: DataFrame, has_files: bool = True) -> DataFrame:
     origin = {"_file_bytes": "_metadata.file_size", "_row": "_metadata.row_index"}
-    has_files = table.exists()
-    return table.read_stored().withColumns(
+    return rows.withColumns(
         {name: F.col(field) if has_files else F.lit(0) for name, field in origin.items()}
     )

@@ -1,18 +1,18 @@
 """Discover partitioned Parquet folders and keep catalog tables in step with them.
 
-A crawl handles only metadata: folder names, and the file footers of folders not seen before.
+A crawl handles only metadata: folder names, and the file footers of folders not seen before. The
+catalog remembers when each day's folder last changed, and a crawl looks only into those that have.
 """
 
 import itertools
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -32,6 +32,10 @@ PARTITION_TYPES = {"date": "date", "year": "int", "month": "int", "day": "int",
 DEPRECATED = "Deprecated: the newest folders no longer have this column"
 
 _PARTITIONS_PER_STATEMENT = 1000
+# Begins the name of the table property that holds an outermost folder's time of change.
+_SEEN = "crawled."
+# Begins the name of a column that holds a key's value where that could not name a folder.
+_STAND_IN = "odd_"
 
 COLUMN_CHANGE = record(
     column_name=TEXT, data_type=TEXT, state=TEXT, total_rows=BIGINT, filled_rows=BIGINT
@@ -50,42 +54,44 @@ class Crawl:
     columns: StructType
 
 
-def crawl_layer(spark: SparkSession, database: str, layer_folder: str) -> list[Crawl]:
+def crawl_layer(
+    spark: SparkSession, database: str, layer_folder: str, only: Collection | None = None
+) -> list[Crawl]:
     """Crawl every table folder of a lake layer."""
-    folders = [f"{layer_folder}/{name}" for name in files.entries(spark, layer_folder)]
-    return run_together(spark, *(partial(crawl_table, spark, database, path) for path in folders))
+    folders = (f"{layer_folder}/{name}" for name in files.entries(spark, layer_folder))
+    crawls = (partial(crawl_table, spark, database, folder, only) for folder in folders)
+    return run_together(spark, *crawls)
 
 
-def crawl_table(spark: SparkSession, database: str, folder: str) -> Crawl:
+def crawl_table(
+    spark: SparkSession, database: str, folder: str, only: Collection | None = None
+) -> Crawl:
     """Register a folder as the table of its name, or add its new partitions and columns.
 
-    Columns that the new partitions lack are marked as deprecated and keep their old values. The
-    partitions are added last, so a crawl that stops halfway is simply repeated.
+    Columns that the new partitions lack are marked as deprecated and keep their old values. Where
+    keys have stand-in columns, the view `<table>_restored` shows their true values. A caller who
+    knows which days have changed names them in `only`, as stores without folder times need. A
+    crawl that stops halfway is simply repeated.
     """
     folder = files.absolute(spark, folder)
     table = posixpath.basename(folder)
     name = catalog.qualified(database, table)
-    registered = _registered_partitions(spark, name)
-    new = [path for path in _partition_paths(spark, folder) if _partition(path) not in registered]
-    if registered:
+    seen = _seen_folders(spark, name)
+    changed = {
+        outer: time
+        for outer, time in files.modification_times(spark, folder).items()
+        if "=" in outer and (not time or seen.get(outer) != time)
+    }
+    if seen and only is not None:
+        wanted = {None if value is None else str(value) for value in only}
+        changed = {outer: changed[outer] for outer in changed if _partition(outer)[0][1] in wanted}
+    new = _new_paths(spark, name, folder, sorted(changed), seen)
+    columns = _register(spark, database, table, folder, new, bool(seen)) if new else StructType()
+    if changed and (seen or new):
+        times = (f"{literal(_SEEN + outer)} = '{time}'" for outer, time in changed.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({', '.join(times)})")
+    if seen:
         spark.catalog.refreshTable(name)
-    if not new:
-        return Crawl(table, [], StructType())
-
-    tune(spark)
-    # A stream may be in the middle of a file, which then has no footer yet.
-    reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True, recursiveFileLookup=True)
-    columns = reader.parquet(*(files.escape_pattern(f"{folder}/{path}") for path in new)).schema
-    keys = [key for key, _ in _partition(new[0])]
-    if registered:
-        _update_columns(spark, name, columns, keys)
-        for paths in itertools.batched(new, _PARTITIONS_PER_STATEMENT):
-            clauses = " ".join(_partition_clause(folder, path) for path in paths)
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
-    else:
-        catalog.create_database(spark, database)
-        _declare(spark, name, folder, columns, keys)
-    log.info("%s: registered %d new partitions", name, len(new))
     return Crawl(table, [_partition(path) for path in new], columns)
 
 
@@ -115,12 +121,17 @@ def folder_contents(
     for table, folder in {folder["table_name"]: folder for folder in folders}.items():
         rows = spark.table(catalog.qualified(database, table))
         own_keys = [key for key in keys.names if key in folder]
-        parts.append(rows.select(F.lit(table).alias("table_name"), *own_keys))
-    return (
-        union_all(parts)
-        .groupBy("table_name", *keys.names)
-        .agg(F.min("crawl").alias("crawl"), F.count_if(F.isnull("crawl")).alias("row_count"))
+        stand_ins = [_STAND_IN + key for key in own_keys if _STAND_IN + key in rows.columns]
+        parts.append(rows.select(F.lit(table).alias("table_name"), *own_keys, *stand_ins))
+    contents = union_all(parts)
+    restorable = [key for key in keys.names if _STAND_IN + key in contents.columns]
+    counted = contents.groupBy("table_name", *keys.names).agg(
+        F.min("crawl").alias("crawl"),
+        F.count_if(F.isnull("crawl")).alias("row_count"),
+        *(F.max(_STAND_IN + key).alias(_STAND_IN + key) for key in restorable),
     )
+    true_values = {k: F.when(F.isnotnull(k), F.coalesce(_STAND_IN + k, k)) for k in restorable}
+    return counted.withColumns(true_values).select(*layout.names, "row_count")
 
 
 def column_changes(spark: SparkSession, database: str, earlier: Crawl, later: Crawl) -> DataFrame:
@@ -143,12 +154,40 @@ def column_changes(spark: SparkSession, database: str, earlier: Crawl, later: Cr
     return rows.agg(columns).select(F.inline("columns"))
 
 
+def _register(
+    spark: SparkSession, database: str, table: str, folder: str, new: list[str], is_known: bool
+) -> StructType:
+    """Add the partitions at these paths, and return the columns of their files."""
+    tune(spark)
+    # A writer may be in the middle of a file, which then has no footer yet.
+    reader = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True, recursiveFileLookup=True)
+    columns = reader.parquet(*(files.escape_pattern(f"{folder}/{path}") for path in new)).schema
+    name, keys = catalog.qualified(database, table), [key for key, _ in _partition(new[0])]
+    if is_known:
+        _update_columns(spark, name, columns, keys)
+        for paths in itertools.batched(new, _PARTITIONS_PER_STATEMENT):
+            clauses = " ".join(_partition_clause(folder, path) for path in paths)
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+    else:
+        catalog.create_database(spark, database)
+        _declare(spark, name, folder, columns, keys)
+    if restorable := [key for key in keys if _STAND_IN + key in columns.names]:
+        pairs = {quoted(key): f"{quoted(_STAND_IN + key)}, {quoted(key)}" for key in restorable}
+        restored = ", ".join(f"coalesce({pair}) AS {key}" for key, pair in pairs.items())
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {catalog.qualified(database, f'{table}_restored')} AS "
+            f"SELECT * EXCEPT ({', '.join(pairs.values())}), {restored} FROM {name}"
+        )
+    log.info("%s: registered %d new partitions", name, len(new))
+    return columns
+
+
 def _declare(
     spark: SparkSession, name: str, folder: str, columns: StructType, keys: list[str]
 ) -> None:
     declared = [_declaration(field) for field in columns]
     declared += [f"{quoted(key)} {PARTITION_TYPES.get(key, 'string')}" for key in keys]
-    # Declared straight on a folder that a stream writes, a table would lose its partition keys.
+    # Declared straight on a folder that a file sink writes, a table would lose its partition keys.
     catalog.create_table(spark, name, scratch_folder(spark, "empty-table"), declared, keys)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
     spark.catalog.recoverPartitions(name)
@@ -177,23 +216,35 @@ def _declaration(field: StructField) -> str:
     return f"{quoted(field.name)} {field.dataType.simpleString()}"
 
 
-def _partition_paths(spark: SparkSession, folder: str) -> list[str]:
-    """The `key=value/...` paths of the innermost folders. Their files are not listed."""
-    levels, inner = [], files.any_entry(spark, folder)
+def _seen_folders(spark: SparkSession, name: str) -> dict[str, int]:
+    """The outermost folders that finished crawls have visited, with their times of change."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    properties = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+    return {key.removeprefix(_SEEN): int(time) for key, time in properties if key.startswith(_SEEN)}
+
+
+def _new_paths(
+    spark: SparkSession, name: str, folder: str, outermost: list[str], seen: Collection[str]
+) -> list[str]:
+    """The `key=value/...` paths of unregistered innermost folders. Their files are not listed."""
+    levels, inner = [], outermost and files.any_entry(spark, f"{folder}/{outermost[0]}")
     while inner and "=" in posixpath.basename(inner):
         levels.append("*=*")
         inner = files.any_entry(spark, inner)
-    return files.matching(spark, folder, "/".join(levels)) if levels else []
+    if not levels:
+        return [outer for outer in outermost if outer not in seen]
+    new = []
+    for outer in outermost:
+        known = _registered_partitions(spark, name, outer) if outer in seen else set()
+        inside = files.matching(spark, f"{folder}/{outer}", "/".join(levels))
+        new += [path for own in inside if _partition(path := f"{outer}/{own}") not in known]
+    return new
 
 
-def _registered_partitions(spark: SparkSession, name: str) -> set[Partition]:
-    if not spark.catalog.tableExists(name):
-        return set()
-    try:
-        return {_partition(path) for (path,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    except AnalysisException:
-        # The first crawl declared the table, but stopped before it had registered any partition.
-        return set()
+def _registered_partitions(spark: SparkSession, name: str, outer: str) -> set[Partition]:
+    listed = spark.sql(f"SHOW PARTITIONS {name} {_partition_spec(outer)}")
+    return {_partition(path) for (path,) in listed.collect()}
 
 
 def _partition(path: str) -> Partition:
@@ -203,9 +254,13 @@ def _partition(path: str) -> Partition:
     )
 
 
-def _partition_clause(folder: str, path: str) -> str:
+def _partition_spec(path: str) -> str:
     spec = ", ".join(
         f"{quoted(key)} = {literal(files.NULL_PARTITION if value is None else value)}"
         for key, value in _partition(path)
     )
-    return f"PARTITION ({spec}) LOCATION {literal(f'{folder}/{path}')}"
+    return f"PARTITION ({spec})"
+
+
+def _partition_clause(folder: str, path: str) -> str:
+    return f"{_partition_spec(path)} LOCATION {literal(f'{folder}/{path}')}"

@@ -18,7 +18,8 @@ from retailflow.functions import money
 from retailflow.operators import summaries
 from retailflow.operators.dedupe import LOG_ORDER
 from retailflow.operators.joins import union_all, union_labelled
-from retailflow.period import ALL_DAYS, Period, days_of, on_days
+from retailflow.period import ALL_DAYS, Period, days_frame, days_of, on_days
+from retailflow.quality import constraints
 from retailflow.quality.duplicates import repeat_counts
 from retailflow.schemas import DATE, record
 from retailflow.session import run_together
@@ -26,6 +27,7 @@ from retailflow.sources.dataset import EventTables, event_dates
 from retailflow.sources.lake import Lake
 from retailflow.sources.tables import Table
 from retailflow.warehouse import model
+from retailflow.warehouse.external import DayLoad, SqlTarget, load_day
 from retailflow.warehouse.loads import replace_summary_days
 from retailflow.warehouse.store import Warehouse
 
@@ -118,6 +120,8 @@ def run_daily(events: EventTables, lake: Lake, warehouse: Warehouse, day: dt.dat
     """
     period = Period.single(day)
     curate(events, lake, [day], warehouse)
+    loaded_sales = warehouse.read(model.DAILY_SALES).where(period.contains())
+    constraints.log_totals(constraints.summary_violations(loaded_sales, model.DAILY_SALES))
 
     def figures(summary: Summary) -> DataFrame:
         loaded = warehouse.table(summary.warehouse_table).read(period.contains())
@@ -144,6 +148,15 @@ def run_daily(events: EventTables, lake: Lake, warehouse: Warehouse, day: dt.dat
     return stored
 
 
+def export_day(lake: Lake, day: dt.date, schema: str, target: SqlTarget | None) -> DataFrame:
+    """Replace a curated day in an outside SQL warehouse. Without one, only list what that takes."""
+    loads = [
+        DayLoad(summary.warehouse_table, summary.table(lake).read_partitions([day]), day, schema)
+        for summary in SUMMARIES
+    ]
+    return load_day(loads, target)
+
+
 def backfill(
     events: EventTables,
     lake: Lake,
@@ -162,8 +175,7 @@ def backfill(
     open_days = [day for day in days_of(event_dates(events, period)) if day not in finished]
     for days in itertools.batched(open_days, days_per_step):
         curate(events, lake, days, warehouse)
-        done = F.lit([day.isoformat() for day in days]).cast("array<date>")
-        progress.append(lake.spark.tvf.explode(done).toDF("date"))
+        progress.append(days_frame(lake.spark, days))
         log.info("%s: finished %s to %s", name, days[0], days[-1])
     return _contents_by_day(lake, progress.read()).where(period.contains())
 
@@ -184,6 +196,20 @@ def restate_sales(landed: EventTables, arrivals: DataFrame, lake: Lake) -> list[
     return days
 
 
+def daily_totals(lake: Lake) -> DataFrame:
+    """Each curated day's orders, revenue by orders and by lines, and funnel events."""
+    return (
+        union_all(summary.table(lake).read() for summary in SUMMARIES)
+        .groupBy("date")
+        .agg(
+            F.sum("orders").alias("orders"),
+            money.total(SALES.control).alias("gross_revenue"),
+            money.total(CATEGORIES.control).alias("line_revenue"),
+            F.sum(FUNNEL.control).alias("funnel_events"),
+        )
+    )
+
+
 def _contents_by_day(lake: Lake, days: DataFrame) -> DataFrame:
     stored = {summary.name: summary.table(lake).read() for summary in SUMMARIES}
 

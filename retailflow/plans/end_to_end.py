@@ -1,17 +1,26 @@
 """From unsent events to warehouse rows, doing only the work that is new since the last run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailflow.config import Config
 from retailflow.operators.joins import union_all
-from retailflow.period import days_of
+from retailflow.period import days_frame, days_of
 from retailflow.plans import crawler, curation, publishing
+from retailflow.schemas import BIGINT, DATE, record
 from retailflow.sources.lake import PROCESSED_LAYOUTS, Lake
+from retailflow.sources.tables import Table
 from retailflow.streaming import ingest
 from retailflow.streaming.runtime import Streams, running
 from retailflow.warehouse.store import Warehouse
 
 
+def curation_log(lake: Lake) -> Table:
+    """The `date`s that each `batch` of `curate_arrivals` has finished."""
+    schema = record(date=DATE, batch=BIGINT)
+    return lake.table("audit", "curated_arrivals", schema, partition_by=["batch"])
+
+
 def curate_arrivals(streams: Streams, lake: Lake, warehouse: Warehouse) -> None:
     """Register, curate and load every day whose processed tables have gained rows, however old.
 
@@ -19,13 +28,17 @@ def curate_arrivals(streams: Streams, lake: Lake, warehouse: Warehouse) -> None:
     day restated and days without news are not read.
     """
 
-    def apply(arrivals: DataFrame) -> None:
+    def apply(arrivals: DataFrame, number: int) -> None:
+        days = days_of(arrivals)
         if lake.processed_database:
-            crawler.crawl_layer(lake.spark, lake.processed_database, f"{lake.root}/processed")
-        curation.curate(lake, lake, days_of(arrivals), warehouse)
+            layer = f"{lake.root}/processed"
+            crawler.crawl_layer(lake.spark, lake.processed_database, layer, only=[None, *days])
+        curation.curate(lake, lake, days, warehouse)
+        done = days_frame(lake.spark, days).withColumn("batch", F.lit(number))
+        curation_log(lake).replace(done)
 
     dates = union_all(lake.processed(name).stream().select("date") for name in PROCESSED_LAYOUTS)
-    streams.each_batch("curate", dates, apply)
+    streams.each_numbered_batch("curate", dates, apply)
 
 
 def run_all(spark: SparkSession, config: Config) -> None:
@@ -36,7 +49,7 @@ def run_all(spark: SparkSession, config: Config) -> None:
     """
     topics, lake = config.topics(spark, starting_offsets="earliest"), config.lake(spark)
     with running(config.checkpoint_root) as streams:
-        publishing.publish(streams, config.outbox_stream(spark), topics)
+        publishing.publish(streams, config.outbox_stream(spark), topics, config.max_message_bytes)
         streams.catch_up()
         ingest.ingest_processed(streams, topics, lake, keep_unidentified=True, preview_rows=0)
         streams.catch_up()

@@ -1,10 +1,8 @@
 """Load JSON export files, each holding one event or a list of events, into typed tables."""
 
-import posixpath
+import uuid
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from retailflow.functions.columns import once
 from retailflow.operators.decode import decode_json
 from retailflow.session import run_together
 from retailflow.sources.scratch import materialize
-from retailflow.sources.tables import store
+from retailflow.sources.tables import Table
 
 # The two event schemas agree on the fields they share, so one pass can decode either kind.
 _ANY_EVENT = schemas.record(
@@ -25,7 +23,7 @@ _ORIGIN = ("file_name", "event_index")
 
 @dataclass(frozen=True)
 class LoadedExports:
-    """The three written tables. Events carry their `file_name` and `event_index`."""
+    """The three tables, with all loads so far. Events carry their `file_name` and `event_index`."""
 
     activity: DataFrame
     purchases: DataFrame
@@ -37,14 +35,17 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
     name = F.substring_index("path", "/", -1).alias("file_name")
     # A scan skips files of no length, but they are broken exports and have to be reported.
-    names = [unquote(posixpath.basename(path)) for path in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    listed = _listed_names(scan)
     empty = listed.join(scan.select(name), "file_name", "anti").withColumn("file_text", F.lit(""))
     return scan.select(name, F.col("content").cast("string").alias("file_text")).union(empty)
 
 
 def load_exports(files: DataFrame, output_folder: str) -> LoadedExports:
-    """Split export files into activity and purchase tables. A faulty file is set aside whole."""
+    """Add export files to the activity and purchase tables. A faulty file is set aside whole.
+
+    A file replaces whatever an earlier load took from a file of its name. Each load is a partition,
+    so only loads that had such a file are rewritten.
+    """
     # A broken file stays as a single row that has its text and no event index.
     elements = (
         files.withColumn("events", once(json_text.split_objects(F.col("file_text"))))
@@ -57,10 +58,30 @@ def load_exports(files: DataFrame, output_folder: str) -> LoadedExports:
     activity = events.where(~is_purchase).select(*_ORIGIN, *schemas.ACTIVITY_EVENT.names)
     purchases = events.where(is_purchase).select(*_ORIGIN, *schemas.PURCHASE_EVENT.names)
     broken = decoded.where(F.isnotnull("file_text")).select(schemas.EXPORT_FILE.names)
+    load = uuid.uuid4().hex
+
+    def add_to(name: str, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("load", F.lit(load))
+        table = Table(rows.sparkSession, f"{output_folder}/{name}", rows.schema, ["load"])
+        table.recover()
+        earlier = table.read().join(decoded.select("file_name").distinct(), "file_name", "semi")
+        table.upsert(rows, ["file_name"], replaces=earlier)
+        return table.read().drop("load")
+
     stored = run_together(
         files.sparkSession,
-        lambda: store(activity, f"{output_folder}/exported_activity"),
-        lambda: store(purchases, f"{output_folder}/exported_purchases"),
-        lambda: store(broken, f"{output_folder}/broken_exports"),
+        lambda: add_to("exported_activity", activity),
+        lambda: add_to("exported_purchases", purchases),
+        lambda: add_to("broken_exports", broken),
     )
     return LoadedExports(*stored)
+
+
+def _listed_names(scan: DataFrame) -> DataFrame:
+    """The `file_name`s that Spark has listed for a scan, without taking them out of the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    name = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
+    return listed.select(F.url_decode(name).alias("file_name"))

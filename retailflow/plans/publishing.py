@@ -5,7 +5,7 @@ Messages are keyed by user, so each user's events share a partition. New ones al
 
 import logging
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ from retailflow.schemas import ACTIVITY_TOPIC, DEAD_LETTER_TOPIC, PURCHASE_TOPIC
 from retailflow.session import run_together
 from retailflow.sources.scratch import cached, materialize
 from retailflow.sources.tables import store
-from retailflow.sources.topics import PARTITION_COUNTS, Topics
+from retailflow.sources.topics import PARTITION_COUNTS, SOURCE, TopicFolder, Topics
 from retailflow.streaming.runtime import Streams
 
 log = logging.getLogger(__name__)
@@ -30,33 +30,49 @@ UNKNOWN_USER_KEY = "unknown"
 DEAD_LETTER_KEY = "dlq"
 
 _ROUTING_FIELDS = schemas.only(schemas.EVENT_HEADER, "event_id", "event_type", "user_id")
-_MAX_PARTITIONS = 1024
+_MALFORMED_ERROR = "The payload is not one well-formed JSON object"
+_REFUSED_ERROR = "The payload is larger than its topic accepts"
+# The letter of a refused payload ends in that payload, byte for byte.
+_REFUSED_PAYLOAD = rf'(?s)\A\{{"error":"{_REFUSED_ERROR}",[^,]*,"original_event":(.*)\}}\z'
 
 
-def route(outbox: DataFrame) -> DataFrame:
-    """Outbox rows as messages with a `topic`. A payload that is no JSON object is a dead letter."""
-    is_malformed = F.col("decode_error") == MALFORMED
+def route(outbox: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Outbox rows as messages with a `topic`.
+
+    A payload that is no JSON object, or that the topics would refuse for having over `max_bytes`,
+    becomes a dead letter. Sent as it is, one such record would fail its batch on every restart.
+    """
     now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    letter = json_text.serialize(
-        F.col("payload").alias("original_event"),
-        F.lit("The payload is not one well-formed JSON object").alias("error"),
-        F.date_format(now_in_utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("dlq_timestamp"),
+    now = F.date_format(now_in_utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("dlq_timestamp")
+    as_text = json_text.serialize(
+        F.col("payload").alias("original_event"), F.lit(_MALFORMED_ERROR).alias("error"), now
+    )
+    template = f'{{"error":"{_REFUSED_ERROR}","dlq_timestamp":"%s","original_event":%s}}'
+    letter = F.when(F.col("decode_error") == MALFORMED, as_text).when(
+        _exceeds("payload", max_bytes), F.format_string(template, now, "payload")
     )
-    return decode_json(outbox, "payload", _ROUTING_FIELDS).select(
-        F.when(is_malformed, DEAD_LETTER_TOPIC).otherwise(_event_topic()).alias("topic"),
-        F.col("outbox_id").alias("sequence"),
-        F.when(is_malformed, DEAD_LETTER_KEY).otherwise(_user_key()).alias("message_key"),
-        F.when(is_malformed, letter).otherwise(F.col("payload")).alias("message_value"),
+    is_dead = F.isnotnull("letter")
+    return (
+        decode_json(outbox, "payload", _ROUTING_FIELDS)
+        .withColumn("letter", letter)
+        .select(
+            F.when(is_dead, DEAD_LETTER_TOPIC).otherwise(_event_topic()).alias("topic"),
+            F.col("outbox_id").alias("sequence"),
+            F.when(is_dead, DEAD_LETTER_KEY).otherwise(_user_key()).alias("message_key"),
+            F.coalesce("letter", "payload").alias("message_value"),
+        )
     )
 
 
-def publish(streams: Streams, outbox: DataFrame, topics: Topics) -> None:
+def publish(
+    streams: Streams, outbox: DataFrame, topics: Topics, max_bytes: int | None = None
+) -> None:
     """Publish a stream of outbox rows. A batch only counts as done once all of it is sent."""
 
     def send(messages: DataFrame) -> None:
         with cached(messages):
             sent = Counter(dict(messages.groupBy("topic").count().collect()))
-            _send_routed(messages, topics, PARTITION_COUNTS, in_order=True)
+            _send_routed(messages, PARTITION_COUNTS, partial(topics.send, in_order=True))
         log.info(
             "Published activity=%d purchases=%d errors=%d",
             sent[ACTIVITY_TOPIC],
@@ -64,7 +80,7 @@ def publish(streams: Streams, outbox: DataFrame, topics: Topics) -> None:
             sent[DEAD_LETTER_TOPIC],
         )
 
-    streams.each_batch("publish", route(outbox), send)
+    streams.each_batch("publish", route(outbox, max_bytes), send)
 
 
 def as_messages(landed: DataFrame, topic: str) -> DataFrame:
@@ -72,17 +88,15 @@ def as_messages(landed: DataFrame, topic: str) -> DataFrame:
     # Rows at one position are alike, and ranking them is far cheaper than `dropDuplicates`.
     records = first_per_key(landed.dropna(subset="event_id"), LOG_ORDER, ["kafka_timestamp"])
     return records.select(
-        _log_sequence().alias("sequence"),
         _user_key().alias("message_key"),
-        json_text.serialize(*schemas.EVENT_SCHEMAS[topic].names).alias("message_value"),
-        F.col("kafka_partition").alias("source_partition"),
-        F.col("kafka_offset").alias("source_offset"),
+        json_text.serialize_event(schemas.EVENT_SCHEMAS[topic]).alias("message_value"),
+        *_source_position(),
     )
 
 
 def republish(landed: Mapping[str, DataFrame], topics: Topics) -> None:
     """Send landed tables, given by topic, out again, for history that the broker has deleted."""
-    sends = [partial(topics.send, name, as_messages(rows, name)) for name, rows in landed.items()]
+    sends = [partial(topics.resend, name, as_messages(rows, name)) for name, rows in landed.items()]
     run_together(topics.spark, *sends)
 
 
@@ -92,65 +106,95 @@ def published_ids(topics: Topics) -> DataFrame:
     return decode_json(records, "message_value", record(event_id=TEXT)).select("event_id").dropna()
 
 
-def triage_letters(letters: DataFrame, delivered_ids: DataFrame) -> DataFrame:
-    """Each dead letter with its event's ids, its `error`, its `target_topic` and an `outcome`.
+def triage_letters(
+    letters: DataFrame, delivered_ids: DataFrame, max_bytes: int | None = None
+) -> DataFrame:
+    """Each dead letter with its event's `payload` and ids, `error`, `target_topic` and `outcome`.
 
-    A letter is `unusable` without an event id, `delivered` if the event arrived after all, a
-    `repeat` of an earlier letter, or else to be `replayed`.
+    A letter is `unusable` without an event id, `delivered` if the event arrived after all,
+    `too_large` beyond `max_bytes`, a `repeat` of an earlier letter, or else to be `replayed`.
     """
     layout = record(original_event=_ROUTING_FIELDS, error=TEXT)
+    verbatim = F.nullif(F.regexp_extract("message_value", _REFUSED_PAYLOAD, 1), F.lit(""))
+    payload = F.coalesce(verbatim, F.get_json_object("message_value", "$.original_event"))
     opened = decode_json(letters, "message_value", layout).select(
-        *schemas.POSITION.names, "message_value", "original_event.*", "error"
+        *LOG_ORDER, "message_value", "original_event.*", "error", payload.alias("payload")
     )
     opened = materialize(opened, "dead-letters")
     has_id, position = F.col("event_id").isNotNull(), F.struct(*LOG_ORDER)
-    firsts = opened.where(has_id).groupBy("event_id").agg(F.min(position).alias("first_letter"))
+    too_large = _exceeds("payload", max_bytes)
+    firsts = opened.where(has_id).groupBy("event_id")
+    firsts = firsts.agg(F.min(F.when(~too_large, position)).alias("first"), F.count("*").alias("n"))
     lost = without_known(firsts, delivered_ids, ["event_id"])
     outcome = first_match(
         [
             (~has_id, "unusable"),
-            (F.isnull("first_letter"), "delivered"),
-            (F.col("first_letter") < position, "repeat"),
+            (F.isnull("n"), "delivered"),
+            (too_large, "too_large"),
+            (F.col("first") < position, "repeat"),
         ],
         default="replayed",
     )
     return (
         salted_join(opened, lost, "event_id", LOG_ORDER, "left")
         .withColumns({"outcome": outcome, "target_topic": F.when(has_id, _event_topic())})
-        .drop("first_letter")
+        .drop("first", "n")
     )
 
 
-def replay_dead_letters(source: Topics, target: Topics, unusable_path: str) -> DataFrame:
+def replay_dead_letters(
+    source: Topics, target: Topics, unusable_path: str, max_bytes: int | None = None
+) -> DataFrame:
     """Publish each dead-lettered event that never arrived, and return `triage_letters`.
 
     Events that `target` already holds are not sent, so a rerun publishes nothing twice.
     """
-    letters = triage_letters(source.read(DEAD_LETTER_TOPIC), published_ids(source))
+    letters = triage_letters(source.read(DEAD_LETTER_TOPIC), published_ids(source), max_bytes)
     letters = materialize(letters, "triaged-letters")
     lost = letters.where(F.col("outcome") == "replayed")
     messages = without_known(lost, published_ids(target), ["event_id"]).select(
         F.col("target_topic").alias("topic"),
-        _log_sequence().alias("sequence"),
         _user_key().alias("message_key"),
-        F.get_json_object("message_value", "$.original_event").alias("message_value"),
+        F.col("payload").alias("message_value"),
+        *_source_position(),
     )
     unusable = letters.where(F.col("outcome") == "unusable")
     run_together(
         source.spark,
-        lambda: _send_routed(messages, target, schemas.EVENT_SCHEMAS),
+        lambda: _send_routed(messages, schemas.EVENT_SCHEMAS, target.resend),
         lambda: store(unusable.select(*schemas.POSITION.names, "message_value"), unusable_path),
     )
     return letters
 
 
+def outbox_outcomes(published: TopicFolder, letters: DataFrame) -> DataFrame:
+    """What became of each `outbox_id`, from the logs it was published to and their `letters`."""
+    records = union_all(published.read(topic) for topic in schemas.EVENT_SCHEMAS)
+    sent = decode_json(records, "message_value", _ROUTING_FIELDS)
+    rows = union_all([sent, letters.withColumnRenamed("message_value", "dead_letter")])
+    is_sound = ~F.col("error").eqNullSafe(_MALFORMED_ERROR)
+    outcome = F.when(is_sound, F.coalesce("outcome", F.lit("sent"))).otherwise("malformed")
+    return rows.select(
+        F.col("kafka_offset").alias("outbox_id"),
+        "event_id",
+        F.when(is_sound, _event_topic()).alias("target_topic"),
+        F.when(is_sound, _user_key()).alias("message_key"),
+        outcome.alias("outcome"),
+        "dead_letter",
+    )
+
+
 def _send_routed(
-    messages: DataFrame, topics: Topics, names: Iterable[str], in_order: bool = False
+    messages: DataFrame, topics: Iterable[str], send: Callable[[str, DataFrame], None]
 ) -> None:
-    def send(topic: str) -> None:
-        topics.send(topic, messages.where(F.col("topic") == topic).drop("topic"), in_order)
+    def send_to(topic: str) -> None:
+        send(topic, messages.where(F.col("topic") == topic).drop("topic"))
+
+    run_together(messages.sparkSession, *(partial(send_to, topic) for topic in topics))
+
 
-    run_together(topics.spark, *(partial(send, topic) for topic in names))
+def _exceeds(text: str, max_bytes: int | None) -> Column:
+    return (F.octet_length(text) > F.lit(max_bytes)).eqNullSafe(True)
 
 
 def _event_topic() -> Column:
@@ -162,9 +206,5 @@ def _user_key() -> Column:
     return F.coalesce("user_id", F.lit(UNKNOWN_USER_KEY))
 
 
-def _log_sequence() -> Column:
-    """A record's position as one number that sorts the same way."""
-    partition = F.col("kafka_partition")
-    too_many = F.raise_error(f"Cannot send on from a topic of over {_MAX_PARTITIONS} partitions")
-    checked = F.when(partition.between(0, _MAX_PARTITIONS - 1), partition).otherwise(too_many)
-    return F.col("kafka_offset") * _MAX_PARTITIONS + checked
+def _source_position() -> list[Column]:
+    return [F.col(own).alias(name) for own, name in zip(schemas.POSITION.names, SOURCE.names)]

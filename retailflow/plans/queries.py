@@ -12,14 +12,15 @@ from retailflow.operators.decode import decode_json
 from retailflow.operators.joins import union_labelled
 from retailflow.period import ALL_DAYS, Period, on_days
 from retailflow.plans import curation, end_to_end, exports, publishing
-from retailflow.schemas import BIGINT, INT, TEXT, record
+from retailflow.schemas import TEXT, record
 from retailflow.sources.catalog import scratch_database
 from retailflow.sources.dataset import Dataset
 from retailflow.sources.lake import Lake
 from retailflow.sources.scratch import materialize, output_folder
-from retailflow.sources.topics import LOG_TABLES, TopicFolder, stream_files
+from retailflow.sources.topics import LOG_TABLES, SOURCE, TopicFolder, stream_files
 from retailflow.streaming import windows
 from retailflow.streaming.runtime import running
+from retailflow.warehouse.external import SqlTarget
 from retailflow.warehouse.store import Warehouse
 
 # The day that the daily job curates in a dataset unless it is given another.
@@ -59,17 +60,19 @@ def funnel_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def sales_window_history(
-    spark: SparkSession, data_dir: str, length: str = windows.SALES_WINDOW
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_DAYS
 ) -> DataFrame:
-    """The live sales windows, computed in batch for history that the broker no longer holds."""
-    return windows.sales_windows(Dataset(spark, data_dir).purchases(), length)
+    """Fill the table of live sales windows for days that the broker no longer holds."""
+    data, lake = _open(spark, data_dir, output_dir)
+    return windows.SALES.restore(data.purchases(period), lake, period).read()
 
 
 def funnel_window_history(
-    spark: SparkSession, data_dir: str, length: str = windows.FUNNEL_WINDOW
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_DAYS
 ) -> DataFrame:
-    """The live funnel windows, computed in batch for history that the broker no longer holds."""
-    return windows.funnel_windows(Dataset(spark, data_dir).activity(), length)
+    """Fill the table of live funnel windows for days that the broker no longer holds."""
+    data, lake = _open(spark, data_dir, output_dir)
+    return windows.FUNNEL.restore(data.activity(period), lake, period).read()
 
 
 def daily_curation_run(
@@ -82,6 +85,20 @@ def daily_curation_run(
         return curation.run_daily(*_open(spark, data_dir, root), warehouse, day)
 
 
+def external_warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: dt.date = PROCESSING_DAY,
+    target: SqlTarget | None = None,
+    schema: str = Config.warehouse_database,
+) -> DataFrame:
+    """Curate one day for an outside SQL warehouse, and list each table's rows and statements."""
+    data, lake = _open(spark, data_dir, output_dir)
+    curation.curate(data, lake, [day])
+    return curation.export_day(lake, day, schema, target)
+
+
 def curated_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_DAYS
 ) -> DataFrame:
@@ -115,11 +132,7 @@ def late_arrival_restatement(
 
 def publish_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the outbox to topic logs, and list where each of its rows ended up."""
-    root = output_folder(spark, output_dir)
-    topics = TopicFolder(spark, f"{root}/topics")
-    outbox = stream_files(spark, Dataset(spark, data_dir).path("event_outbox"), schemas.OUTBOX)
-    with running(f"{root}/checkpoints") as streams:
-        publishing.publish(streams, outbox, topics)
+    topics = _publish(spark, data_dir, output_folder(spark, output_dir))
     records = union_labelled("topic", {topic: topics.read(topic) for topic in LOG_TABLES})
     return decode_json(records, "message_value", record(event_id=TEXT)).select(
         F.col("kafka_offset").alias("outbox_id"),
@@ -131,6 +144,22 @@ def publish_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def refused_send_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_bytes: int = 1_500,
+    raised_max_bytes: int = 4_096,
+) -> DataFrame:
+    """Publish under a size limit, replay what it refused under a higher one, and list each fate."""
+    root = output_folder(spark, output_dir)
+    topics = _publish(spark, data_dir, root, max_bytes)
+    letters = publishing.replay_dead_letters(
+        topics, TopicFolder(spark, f"{root}/replayed"), f"{root}/unusable_letters", raised_max_bytes
+    )
+    return publishing.outbox_outcomes(topics, letters)
+
+
 def republish_landed_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -138,7 +167,7 @@ def republish_landed_events(
     topics = TopicFolder(spark, f"{output_folder(spark, output_dir)}/republished")
     landed = Dataset(spark, data_dir).landed()
     publishing.republish(landed, topics)
-    layout = record(schemas.TOPIC_RECORD, source_partition=INT, source_offset=BIGINT)
+    layout = record(schemas.TOPIC_RECORD, SOURCE)
     logs = union_labelled("topic", {topic: topics.read(topic, layout) for topic in landed})
     return logs.select("topic", "source_partition", "source_offset", "message_key", "message_value")
 
@@ -195,5 +224,15 @@ def outbox_to_warehouse_run(
     return curation.SALES.table(config.lake(spark)).read().drop("processing_date")
 
 
+def _publish(
+    spark: SparkSession, data_dir: str, root: str, max_bytes: int | None = None
+) -> TopicFolder:
+    topics = TopicFolder(spark, f"{root}/topics")
+    outbox = stream_files(spark, Dataset(spark, data_dir).path("event_outbox"), schemas.OUTBOX)
+    with running(f"{root}/checkpoints") as streams:
+        publishing.publish(streams, outbox, topics, max_bytes)
+    return topics
+
+
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Dataset, Lake]:
     return Dataset(spark, data_dir), Lake(spark, f"{output_folder(spark, output_dir)}/lake")

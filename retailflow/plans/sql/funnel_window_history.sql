@@ -4,6 +4,6 @@ SELECT time_bucket(INTERVAL 10 MINUTE, event_ts) AS window_start,
     count(event_id) AS event_count, count(DISTINCT session_id) AS unique_sessions,
     count(DISTINCT user_id) AS unique_users, avg(session_duration_sec) AS avg_session_sec,
     count(*) FILTER (is_bounce) AS bounce_count
-FROM activity_rows
+FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM activity_rows)
 WHERE event_ts IS NOT NULL
 GROUP BY 1, 3, 4, 5

@@ -11,7 +11,7 @@ from retailflow.models import (
     unusual_orders,
     value_clusters,
 )
-from retailflow.quality import audits, orders
+from retailflow.quality import audits, constraints, orders
 from retailflow.reports import finance, sales, traffic
 from retailflow.streaming import checkouts, counters, screening, trending, users, visits, windows
 from retailflow.warehouse import dimensions, rollup
@@ -72,12 +72,13 @@ ANALYSES = {
     "unusual_order_scores": (unusual_orders.score_purchases, ["purchases", "activity"]),
     "user_segment_history": (dimensions.segment_history, ["activity"]),
     "star_revenue_rollup": (rollup.revenue_rollup, ["purchases", "dim_product"]),
-    "sales_window_history": (windows.sales_windows, ["purchases"]),
-    "funnel_window_history": (windows.funnel_windows, ["activity"]),
+    "sales_window_history": (windows.SALES.compute, ["purchases"]),
+    "funnel_window_history": (windows.FUNNEL.compute, ["activity"]),
 }
 AUDITS = {
     "event_id_quality_report": (audits.event_ids, ["lake"]),
     "warehouse_key_audit": (audits.fact_keys, ["landed"]),
+    "warehouse_constraint_audit": (constraints.violations, ["lake", "daily_sales"]),
     "dimension_orphan_audit": (audits.unknown_ids, ["lake", "dim_product", "dim_user"]),
     "offset_gap_audit": (audits.lost_offsets, ["landed"]),
     "arrival_delay_profile": (audits.send_delays, ["landed"]),

@@ -13,7 +13,6 @@ from retailflow.deployment import Deployment
 from retailflow.plans import curation
 from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MODELS, REPORTS
 from retailflow.session import run_together
-from retailflow.sources.lake import Lake
 from retailflow.sources.topics import LOG_TABLES, TopicFolder
 from retailflow.sql_specs import library_specs
 from retailflow.warehouse import model
@@ -119,11 +118,7 @@ def test_every_live_table_can_be_tracked(spark, deployment):
         assert any(lake.glob(f"**/{table}/**/*.parquet")), table
 
 
-def test_maintenance_commands_copy_everything(spark, config_file, deployment, tmp_path):
-    cli.main(["--config", config_file, "compact", "order_items", str(tmp_path)])
-    compacted = Lake(spark, str(tmp_path)).order_items()
-    assert tuples_of(compacted) == tuples_of(deployment.lake.order_items())
-
+def test_resent_events_go_to_a_folder_of_their_own(spark, config_file, tmp_path):
     for command in ("republish", "replay-dead-letters"):
         with pytest.raises(ValueError, match="single sender"):
             cli.main(["--config", config_file, command])
@@ -132,6 +127,33 @@ def test_maintenance_commands_copy_everything(spark, config_file, deployment, tm
         assert not sent.isEmpty()
 
 
+def test_maintenance_commands_work_in_place_and_sql_sees_it(spark, tmp_path, capsys):
+    data = shop.write_dataset(tmp_path / "data", user_accounts=[{"user_id": "bob"}])
+    path = write_config(tmp_path, topic_folder=data)
+    deployment = Deployment(spark, Config.load(path))
+
+    def after(*commands: str) -> list[tuple]:
+        for command in commands:
+            cli.main(["--config", path, *command.split()])
+        lines = spark.table(f"{deployment.config.processed_database}.order_items")
+        return tuples_of(lines.groupBy("_metadata.file_path").count(), "count")
+
+    for user in ("ann", "bob"):
+        shop.deliver(data, purchase_topic=shop.records([shop.purchase(user_id=user)]))
+        rows_per_file = after("ingest --once", "curate-arrivals")
+    assert rows_per_file == [(1,), (1,)]
+    lines = tuples_of(deployment.lake.order_items())
+    assert after("compact order_items") == after("reprocess", "restore-windows") == [(2,)]
+    assert tuples_of(deployment.lake.order_items()) == lines
+
+    after("update-warehouse 2025-03-20", "colocate --parts 2", "look-up fact_orders bob")
+    assert "bob" in capsys.readouterr().out
+    assert after(f"erase {data}/user_accounts.parquet", "look-up fact_orders bob") == [(1,)]
+    assert "bob" not in capsys.readouterr().out
+    after("export 2025-03-20")
+    assert "DELETE FROM" in capsys.readouterr().out
+
+
 def test_the_whole_run_takes_in_a_grown_outbox_after_a_stop(
     spark, tmp_path, awkward_tables, monkeypatch
 ):

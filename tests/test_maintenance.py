@@ -1,16 +1,24 @@
-"""Crawling, compaction and the loading of export folders."""
+"""Crawling, compaction, erasure, reprocessing and the loading of export folders."""
 
 import datetime as dt
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.operators import enrich
 from retailflow.period import Period
-from retailflow.plans import compaction, crawler, exports
+from retailflow.plans import compaction, crawler, erasure, exports, reprocessing
+from retailflow.schemas import DATE, TEXT, record
+from retailflow.sources import files as folders
 from retailflow.sources.catalog import scratch_database
+from retailflow.sources.lake import Lake, with_folder_safe_category
 from retailflow.sources.tables import Spread, Table
+from retailflow.streaming import queries as streaming
+from retailflow.warehouse import loads
+from retailflow.warehouse.store import Warehouse
 from tests.support import shop
 from tests.support.compare import rows_of, tuples_of
 
@@ -47,6 +55,39 @@ def test_a_later_crawl_adds_new_folders_without_opening_old_ones(spark, tmp_path
     assert tuples_of(spark.sql(f"SELECT * FROM {database}.items")) == tuples_of(everything)
 
 
+def test_a_later_crawl_does_not_list_unchanged_days(spark, tmp_path, database, monkeypatch):
+    def add(day: dt.date, category: str) -> None:
+        schema = "id int, date date, category string"
+        add_folders(spark, tmp_path / "items", [(1, day, category)], schema, "date", "category")
+
+    def noted(spark, folder: str, pattern: str) -> list[str]:
+        listed.append(Path(folder).name)
+        return matching(spark, folder, pattern)
+
+    listed, matching = [], folders.matching
+    for day in (FIRST, None):
+        add(day, "old")
+    crawler.crawl_layer(spark, database, str(tmp_path))
+    for day in (SECOND, THIRD, None):
+        add(day, "new")
+    monkeypatch.setattr(folders, "matching", noted)
+    (crawl,) = crawler.crawl_layer(spark, database, str(tmp_path), only=[FIRST, SECOND, None])
+    assert listed == [f"date={SECOND}", f"date={folders.NULL_PARTITION}"]
+    assert len(crawl.new_partitions) == 2
+    crawler.crawl_layer(spark, database, str(tmp_path))
+    assert listed[2:] == [f"date={THIRD}"] and spark.table(f"{database}.items").count() == 5
+
+
+def test_a_category_too_long_for_a_folder_keeps_its_text(spark, tmp_path, database, dataset_of):
+    names = [None, "", "Tea", "sha256-0", "茶" * 100, "茶" * 101]
+    lines = dataset_of(shop.purchase(items=[shop.line(category=n) for n in names])).order_items()
+    Lake(spark, str(tmp_path)).processed("order_items").append(with_folder_safe_category(lines))
+    crawls = crawler.crawl_layer(spark, database, f"{tmp_path}/processed")
+    found = crawler.folder_contents(spark, database, [crawls], record(date=DATE, category=TEXT))
+    assert tuples_of(found, "category", "row_count") == [(None, 2), *((n, 1) for n in names[2:])]
+    assert tuples_of(spark.table(f"{database}.order_items_restored"), "category") == [*zip(names)]
+
+
 def test_columns_are_added_deprecated_and_revived_in_place(spark, tmp_path, database):
     def crawl_with(day: dt.date, column: str, value) -> list[str]:
         add_folders(spark, tmp_path / "orders", [(value, day)], f"{column}, date date", "date")
@@ -65,29 +106,44 @@ def test_columns_are_added_deprecated_and_revived_in_place(spark, tmp_path, data
     ]
 
 
-def test_compaction_keeps_every_row_and_splits_only_large_days(spark, tmp_path):
+def test_compaction_keeps_every_row_and_splits_only_large_days(spark, tmp_path, monkeypatch):
     day = F.when(F.col("id") < 20, FIRST).when(F.col("id") >= 40, SECOND)
     text = F.sha2(F.expr("string(id % 3000)"), 512)
     rows = spark.range(4_000).select(text.alias("text"), day.alias("date"))
     source = Table(spark, f"{tmp_path}/source", rows.schema, ["date"], spread=Spread.AS_GIVEN)
     source.append(rows.repartition(20))
 
-    partly = compaction.compact(source, f"{tmp_path}/copy", Period.single(FIRST))
-    assert partly.read().count() == 20
-    copy = compaction.compact(source, f"{tmp_path}/copy", file_bytes=200_000)
-    assert tuples_of(copy.read()) == tuples_of(rows)
-    file_counts = tuples_of(compaction.file_counts(copy), "date", "files")
-    assert file_counts == [(None, 1), (FIRST, 1), (SECOND, 3)]
-    assert max(file.stat().st_size for file in tmp_path.glob("copy/*/*.parquet")) < 200_000
-    with pytest.raises(ValueError):
-        compaction.compact(source, source.path)
+    def file_counts() -> dict:
+        return dict(tuples_of(compaction.file_counts(source), "date", "files"))
+
+    before = file_counts()
+    compaction.compact(source, Period.single(FIRST))
+    assert before[FIRST] > 1 and file_counts() == before | {FIRST: 1}
+    finished = set(tmp_path.glob(f"source/date={FIRST}/*.parquet"))
+
+    def lose_a_day_and_stop(*_):
+        for file in tmp_path.glob(f"source/date={SECOND}/*.parquet"):
+            file.unlink()
+        raise InterruptedError
+
+    compaction.compact(source, file_bytes=200_000)
+    assert tuples_of(source.read()) == tuples_of(rows)
+    assert file_counts() == {None: 1, FIRST: 1, SECOND: 3}
+    assert max(file.stat().st_size for file in tmp_path.glob("source/*/*.parquet")) < 200_000
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_replace", lose_a_day_and_stop)
+        compaction.compact(source)
+    compaction.compact(source)
+    assert tuples_of(source.read()) == tuples_of(rows) and file_counts()[SECOND] == 1
+    assert set(tmp_path.glob(f"source/date={FIRST}/*.parquet")) == finished
 
 
 def test_a_folder_of_exports_loads_whole_events_and_reports_empty_files(spark, tmp_path):
     view, order = shop.activity(search_query="thé"), shop.purchase()
     listed = json.dumps([view, order], indent=2, ensure_ascii=False).replace("\n", "\r\n")
     # The cut-off and empty files are made up for the test.
-    contents = {"a b%.json": listed, "cut.json": listed[:-9], "em pty.json": "", "none.json": "[]"}
+    contents = {"a b%.json": listed, "cut.json": listed[:-9], "em+p ty.json": "", "no.json": "[]"}
     (tmp_path / "in").mkdir()
     for name, text in contents.items():
         (tmp_path / "in" / name).write_bytes(text.encode())
@@ -96,4 +152,66 @@ def test_a_folder_of_exports_loads_whole_events_and_reports_empty_files(spark, t
     loaded = exports.load_exports(files, str(tmp_path))
     assert rows_of(loaded.activity) == [{"file_name": "a b%.json", "event_index": 0} | view]
     assert rows_of(loaded.purchases) == [{"file_name": "a b%.json", "event_index": 1} | order]
-    assert tuples_of(loaded.broken) == [("cut.json", listed[:-9]), ("em pty.json", "")]
+    assert tuples_of(loaded.broken) == [("cut.json", listed[:-9]), ("em+p ty.json", "")]
+
+
+def test_a_later_load_replaces_only_the_files_that_it_names(spark, tmp_path):
+    def load(**contents: str) -> tuple[list, list]:
+        files = shop.frame(spark, contents.items(), "file_name string, file_text string")
+        loaded = exports.load_exports(files, str(tmp_path))
+        return tuples_of(loaded.activity, "file_name", "event_id"), tuples_of(loaded.broken)
+
+    first, second, third = (json.dumps(shop.activity(event_id=name)) for name in "123")
+    assert load(a=first, b="cut off") == ([("a", "1")], [("b", "cut off")])
+    for _ in range(2):
+        assert load(c=second) == ([("a", "1"), ("c", "2")], [("b", "cut off")])
+    assert load(a="[]", b=third) == ([("b", "3"), ("c", "2")], [])
+
+
+@pytest.fixture
+def ingest(spark, tmp_path):
+    """Streams further events into one lake, and returns that."""
+    data = shop.write_dataset(tmp_path / "data")
+
+    def run(browsed: list[dict], bought: list[dict]) -> Lake:
+        topics = {"activity_topic": shop.records(browsed), "purchase_topic": shop.records(bought)}
+        streaming.stream_lake_ingest(spark, shop.deliver(data, **topics), str(tmp_path))
+        return Lake(spark, f"{tmp_path}/lake")
+
+    return run
+
+
+def test_erased_users_leave_the_files_and_ingestion_goes_on(spark, tmp_path, ingest):
+    people = [(0, "ann"), (0, "bob"), (0, None), (90, "bob"), (-24 * 60, "ann")]
+    events = [[make(t, user_id=u) for t, u in people] for make in (shop.activity, shop.purchase)]
+    lake, warehouse = ingest(*events), Warehouse(spark, f"{tmp_path}/warehouse")
+    loads.load_star(warehouse, lake)
+    tables = erasure.user_tables(lake, warehouse).values()
+    expected = [tuples_of(table.read().where("user_id IS DISTINCT FROM 'bob'")) for table in tables]
+    untouched = set(tmp_path.rglob("*=2025*19/**/*.parquet"))
+    for _ in range(2):
+        requests = shop.frame(spark, zip(["bob", "bob", None, "stranger"]), "user_id string")
+        erasure.erase_users(lake, warehouse, requests)
+        assert [tuples_of(table.read()) for table in tables] == expected
+    assert len(untouched) > 8 and set(tmp_path.rglob("*=2025*19/**/*.parquet")) == untouched
+    stored = [file for table in tables for file in Path(table.path).rglob("*.parquet")]
+    assert not any("bob" in pq.ParquetFile(file).read()["user_id"].to_pylist() for file in stored)
+    assert ingest([], [shop.purchase()]).purchases().count() == 4
+
+
+def test_reprocessing_mends_only_its_days_and_ingestion_goes_on(ingest, monkeypatch):
+    sound = enrich.order_lines
+    with monkeypatch.context() as patch:
+        patch.setattr(enrich, "order_lines", lambda rows: sound(rows).replace("Kitchen", "wrong"))
+        lake = ingest([], [shop.purchase(), shop.purchase(-24 * 60)])
+    for _ in range(2):
+        reprocessing.reprocess(lake, Period.single(shop.NOON.date()))
+    lines = ingest([], [shop.purchase()]).order_items()
+    assert tuples_of(lines, "day", "category") == [(19, "wrong"), (20, "Kitchen"), (20, "Kitchen")]
+
+
+def test_a_lake_without_raw_tables_is_not_reprocessed(spark, tmp_path, dataset_of):
+    lake = Lake(spark, str(tmp_path))
+    lake.processed("purchases").append(dataset_of(shop.purchase()).purchases())
+    with pytest.raises(ValueError, match="no raw tables"):
+        reprocessing.reprocess(lake, Period())

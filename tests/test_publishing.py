@@ -2,6 +2,8 @@ import json
 from collections import defaultdict
 
 from retailflow import schemas
+from retailflow.config import Config
+from retailflow.deployment import Deployment
 from retailflow.operators.decode import decode_json
 from retailflow.plans import queries
 from retailflow.sources import topics
@@ -103,3 +105,64 @@ def test_broker_rows_map_to_topic_records_and_back(spark):
     shuffled = shop.frame(spark, messages, MESSAGE)
     sent = [row.value for row in topics.to_broker_rows(shuffled, in_order=True).collect()]
     assert sent == sorted(sent)
+
+
+def test_a_key_keeps_its_order_over_several_sends_to_a_broker(spark, tmp_path, monkeypatch):
+    outbox = [
+        {"outbox_id": number, "payload": json.dumps(shop.activity(event_id=f"{number:02}"))}
+        for number in range(30)
+    ]
+    data = shop.write_dataset(tmp_path / "data")
+    for turn in (2, 0, 1):
+        shop.deliver(data, event_outbox=outbox[turn::3])
+    config = Config(
+        **dict.fromkeys(["lake_root", "warehouse_root", "checkpoint_root"], str(tmp_path)),
+        bootstrap_servers="kafka.example:9092",
+        outbox=f"{data}/event_outbox.parquet",
+        files_per_trigger=1,
+        publish_bytes_per_send=5_000,
+    )
+    sends = []
+    monkeypatch.setattr(Broker, "_write", lambda _, topic, rows: sends.append(rows.collect()))
+    Deployment(spark, config).publish(once=True)
+    assert [row.value for rows in sends for row in rows] == [row["payload"] for row in outbox]
+    assert max(map(len, sends)) <= 8
+
+
+def test_any_partition_is_republished_once_and_no_number_is_quoted(spark, tmp_path):
+    odd = shop.purchase(tax=float("nan"), items=[shop.line(price=float("inf")), None], geo=None)
+    positions = [{"kafka_partition": p, "kafka_offset": o} for p, o in [(1500, 2**62), (476, 1)]]
+    rows = shop.landed(odd | position for position in positions)
+    data = shop.write_dataset(tmp_path / "data", purchases=rows[:1])
+    queries.republish_landed_events(spark, data, str(tmp_path))
+    sent = queries.republish_landed_events(spark, shop.deliver(data, purchases=rows), str(tmp_path))
+    assert tuples_of(sent, "source_partition", "source_offset") == [(476, 1), (1500, 2**62)]
+    expected = odd | {"tax": None, "items": [shop.line(price=None), None]}
+    assert json.loads(sent.first().message_value) == expected
+    log = TopicFolder(spark, f"{tmp_path}/republished").read(schemas.PURCHASE_TOPIC)
+    assert len(set(tuples_of(log, "kafka_offset"))) == 2
+
+
+def test_refused_records_are_replayed_verbatim_once_they_fit(spark, tmp_path):
+    def payload(event_id: str | None, size: int) -> str:
+        return json.dumps({"event_id": event_id, "user_id": "100%s"}, indent=1).ljust(size)
+
+    fates = [
+        (payload("a", 1500), "sent"),
+        (payload("a", 1501), "delivered"),
+        (payload(None, 2000), "unusable"),
+        (payload("b", 4097), "too_large"),
+        (payload("b", 4096), "replayed"),
+        (payload("b", 2000), "repeat"),
+        ("made-up broken payload " * 99, "malformed"),
+    ]
+    outbox = [{"outbox_id": n, "payload": text} for n, (text, _) in enumerate(fates)]
+    data = shop.write_dataset(tmp_path / "data", event_outbox=outbox)
+    for _ in range(2):
+        rows = rows_of(queries.refused_send_recovery(spark, data, str(tmp_path)).sort("outbox_id"))
+        assert [row["outcome"] for row in rows] == [outcome for _, outcome in fates]
+    letter = json.loads(rows[4]["dead_letter"])
+    assert letter.keys() == {"original_event", "error", "dlq_timestamp"}
+    assert letter["original_event"] == json.loads(fates[4][0])
+    replayed = TopicFolder(spark, f"{tmp_path}/replayed").read(schemas.ACTIVITY_TOPIC)
+    assert tuples_of(replayed, "message_key", "message_value") == [("100%s", fates[4][0])]

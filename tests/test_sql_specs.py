@@ -19,6 +19,7 @@ PARTLY_STATED = {
     "fact_order_items": ("fact_order_items_content", ["item_surrogate_key"]),
     "stream_quarantine": ("stream_quarantine_reasons", ["dlq_timestamp"]),
     "republish_landed_events": ("republish_landed_events_keys", ["message_value"]),
+    "refused_send_recovery": ("refused_send_outcomes", ["dead_letter"]),
     "publish_events": (
         "publish_events_routing",
         ["message_value", "kafka_partition", "kafka_offset"],
