@@ -2,9 +2,11 @@
 
 import datetime as dt
 
-from retailflow.behavior import audience, products, sessions
+import pytest
+
+from retailflow.behavior import audience, products, sessions, statistics
 from tests.support.compare import tuples_of
-from tests.support.shop import activity, line, purchase
+from tests.support.shop import activity, at, line, purchase
 
 A_DAY = 24 * 60
 
@@ -59,3 +61,57 @@ def test_a_user_leaves_the_weekly_count_on_the_eighth_day(dataset_of):
     days = audience.active_users(data.activity()).orderBy("date").collect()
     assert [day.weekly_users for day in days] == [1] * 7 + [0, 2]
     assert [day.new_users for day in days] == [1] + [0] * 7 + [1]
+
+
+def test_a_session_has_its_first_channel_its_last_user_and_each_payment_once(dataset_of):
+    paid = purchase(9)
+    data = dataset_of(
+        activity(5, "add_to_cart", session_duration_sec=301, page_views_in_session=6),
+        activity(1, user_id="guest", referrer="https://google.example"),
+        *(paid, paid, purchase(10, order_total=5.5), purchase(11, "failed")),
+    )
+    assert tuples_of(sessions.session_summaries(data.activity(), data.purchases())) == [
+        ("s1", "ann", at(1), at(5), "organic_search", 2, 1, True, 2, 25.5)
+    ]
+
+
+def test_a_search_converts_only_through_what_follows_it(dataset_of):
+    data = dataset_of(
+        activity(0, "search", search_query=" Tea \t POT"),
+        activity(1, "add_to_cart"),
+        activity(2, "search", search_query="kettle"),
+        purchase(2),
+        activity(0, "search", search_query="tea pot", session_id="s2"),
+        activity(0, "search", search_query=" "),
+    )
+    assert tuples_of(sessions.search_conversion(data.activity(), data.purchases())) == [
+        ("kettle", 1, 1, 0, 1),
+        ("tea pot", 2, 2, 1, 1),
+    ]
+
+
+def test_cohorts_start_on_the_monday_of_the_first_paid_order(dataset_of):
+    data = dataset_of(
+        purchase(-30 * A_DAY, "failed"),
+        purchase(-4 * A_DAY),
+        purchase(-10 * A_DAY, user_id="bob"),
+        purchase(-3 * A_DAY),
+        purchase(0),
+    )
+    assert tuples_of(audience.weekly_retention(data.purchases())) == [
+        (dt.date(2025, 3, 10), 0, 2, 2, 2, 1.0),
+        (dt.date(2025, 3, 10), 1, 2, 1, 2, 0.5),
+    ]
+
+
+def test_a_variant_is_tested_against_control_without_users_who_saw_both(dataset_of):
+    def group(variant: str, converting: int) -> list[dict]:
+        kinds = ["add_to_cart"] * converting + ["page_view"] * (9 - converting)
+        users = [*(f"{variant}{n}" for n in range(8)), "saw both"]
+        return [activity(0, k, user_id=u, ab_test_variant=variant) for k, u in zip(kinds, users)]
+
+    data = dataset_of(*group("control", 2), *group("variant_a", 6))
+    assert tuples_of(statistics.cart_rate_test(data.activity())) == [
+        ("control", 8, 2, 0.25, None, None, None),
+        ("variant_a", 8, 6, 0.75, 0.5, pytest.approx(2.0), True),
+    ]

@@ -3,9 +3,9 @@
 import datetime as dt
 
 from retailflow.operators import summaries
-from retailflow.reports import finance, sales, traffic
+from retailflow.reports import finance, queries, sales, traffic
 from tests.support.compare import tuples_of
-from tests.support.shop import activity, purchase
+from tests.support.shop import activity, line, purchase
 
 TODAY = dt.date(2025, 3, 20)
 A_DAY = 24 * 60
@@ -61,3 +61,60 @@ def test_size_classes_share_out_a_currency(dataset_of):
         ("USD", "small", 2, 50.0, 5.0, 11.1),
         ("USD", "whale", 1, 950.0, 95.0, 11.1),
     ]
+
+
+def test_a_session_counts_for_each_channel_that_brought_it(dataset_of):
+    events = dataset_of(
+        activity(session_duration_sec=301, page_views_in_session=6),
+        activity(referrer="email_campaign"),
+        activity(session_id="s2", is_bounce=True),
+        activity(session_id="s3", is_bounce=True),
+        activity(session_id=None),
+    )
+    assert tuples_of(traffic.channels(events, TODAY)) == [
+        ("direct", 3, 1, 2, 33.33, 66.67),
+        ("email", 1, 0, 0, 0.0, 0.0),
+    ]
+
+
+def test_top_customers_count_each_order_in_its_latest_state(spark, dataset_of):
+    events = dataset_of(
+        purchase(-3 * A_DAY, order_total=10.005),
+        purchase(0, "pending", order_id="settled", order_total=5.0),
+        purchase(1, order_id="settled", order_total=30.0),
+        purchase(-91 * A_DAY, order_total=999.0),
+        purchase(user_id="bob"),
+        activity(0, user_segment="new"),
+        activity(1, user_segment="vip"),
+    )
+    assert tuples_of(queries.top_customers(spark, events.root)) == [
+        ("ann", "vip", "XA", 2, 40.01, 20.005, dt.date(2025, 3, 17), TODAY, 3),
+        ("bob", None, None, 1, 20.0, 20.0, TODAY, TODAY, 0),
+    ]
+
+
+def test_a_coupon_needs_more_than_five_different_orders(dataset_of):
+    events = dataset_of(
+        *(purchase(coupon_code="SAVE", subtotal=20.0) for _ in range(5)),
+        purchase(coupon_code="SAVE", subtotal=0.0, discount_amount=5.0),
+        *(purchase(coupon_code="RARE", order_id=f"o{n % 5}") for n in range(9)),
+    )
+    assert tuples_of(sales.coupons(events, TODAY)) == [("SAVE", 6, 2.5, 8.3, 120.0, 100.0)]
+
+
+def test_category_discounts_are_means_of_daily_means(spark, dataset_of):
+    events = dataset_of(
+        purchase(items=[line("P1"), line("P2"), line("P3", category="Toys", final_price=27.0)]),
+        purchase(-A_DAY, items=[line(discount_pct=0.4)]),
+    )
+    assert tuples_of(queries.category_contribution(spark, events.root)) == [
+        ("Kitchen", 54.0, 6, 66.67, 25.0),
+        ("Toys", 27.0, 2, 33.33, 10.0),
+    ]
+
+
+def test_growth_and_shares_hold_for_amounts_beyond_any_decimal(spark, dataset_of):
+    events = dataset_of(purchase(-A_DAY, order_total=2e30), purchase(order_total=3e30))
+    growth = queries.daily_revenue_growth(spark, events.root)
+    assert tuples_of(growth, "daily_revenue", "revenue_growth_pct") == [(2e30, None), (3e30, 50.0)]
+    assert tuples_of(sales.order_sizes(events, TODAY), "revenue_share_pct") == [(100.0,)]
