@@ -78,9 +78,9 @@ def judge_pages(
         (F.count_if(F.col("verdict") == BLOCK) / F.count("*")).alias("distrust"),
     )
     hosts = materialize(hosts, "hosts")
-    all_seeds = [own.select("host", "trust", "distrust") for own in (hosts, seeds) if own]
+    listed = [] if seeds is None else [seeds.select("host", "trust", "distrust")]
     edges = host_edges(pages, propagation.link_parents)
-    scores = host_reputation(edges, union_all(all_seeds), propagation)
+    scores = host_reputation(edges, union_all([hosts, *listed]), propagation)
     scores = hosts.select("host", "pages").join(scores, "host", "left").fillna(0.0)
     judged = salted_join(ruled, scores, "host", ["page_id", "path"], counted_in="pages")
     distrusted = F.col("distrust") - F.col("trust") > propagation.block_above
