@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.config import Config
 from retailflow.deployment import Deployment
-from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MODELS, REPORTS
+from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MERGED_ON_READ, MODELS, REPORTS
 from retailflow.session import build_session
 from retailflow.sources.lake import PROCESSED_LAYOUTS
 from retailflow.warehouse import colocation
@@ -29,6 +29,7 @@ _COMMANDS = {
     Deployment.ingest: _ONCE,
     Deployment.ingest_processed: _ONCE,
     Deployment.track: {"table": {"choices": LIVE_TABLES}, **_ONCE},
+    Deployment.current: {"table": {"choices": MERGED_ON_READ}},
     Deployment.crawl: {"layer": {"choices": ["processed", "curated"]}},
     Deployment.curate: {"day": _DAY},
     Deployment.curate_arrivals: {},

@@ -21,7 +21,7 @@ from retailflow.plans import (
     reprocessing,
 )
 from retailflow.quality import validation
-from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MODELS, REPORTS
+from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MERGED_ON_READ, MODELS, REPORTS
 from retailflow.sources.topics import TopicFolder, Topics
 from retailflow.streaming import ingest, windows
 from retailflow.streaming.runtime import Streams, running
@@ -69,6 +69,10 @@ class Deployment:
         with self._streams(once) as streams:
             start(streams, *map(self._input, inputs), self.lake, **options)
 
+    def current(self, table: str) -> DataFrame:
+        """Show the current rows of a live table that keeps its recent changes apart."""
+        return MERGED_ON_READ[table](self.lake).read()
+
     def crawl(self, layer: str) -> None:
         """Register a lake layer's new folders and columns in the catalog."""
         config = self.config

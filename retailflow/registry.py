@@ -53,6 +53,12 @@ LIVE_TABLES = {
     "quarantine": (screening.split_unusable, ["topics"]),
     "send_counts": (counters.track_sends, ["topics"]),
 }
+# The live tables whose files are a base and its changes. Called with the lake.
+MERGED_ON_READ = {
+    "checkouts": checkouts.checkout_table,
+    "visits": visits.visit_table,
+    "users": users.user_table,
+}
 
 # Called with the inputs alone, since they cover all history.
 ANALYSES = {

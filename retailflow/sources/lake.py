@@ -14,7 +14,7 @@
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +66,10 @@ class Lake:
         """A table partitioned by the hour of its `instant` column."""
         return self.table(layer, name, schema, partition_by=[by_hour_of(instant)], **layout)
 
-    def live(self, base: Table, key: Sequence[str], version: Sequence[str] = ()) -> LiveTable:
-        return LiveTable(base, key, version, self.fold_every)
+    def live(self, table: Table, key: Sequence[str], version: Sequence[str] = ()) -> LiveTable:
+        """A live table with the layout of `table`, whose folder holds `base` and `changes`."""
+        base = replace(table, path=f"{table.path}/base")
+        return LiveTable(base, f"{table.path}/changes", key, version, self.fold_every)
 
     def raw(self, topic: str) -> Table:
         schema = record(schemas.DELIVERY, schemas.EVENT_SCHEMAS[topic], schemas.CALENDAR)

@@ -17,7 +17,7 @@ FOLD_EVERY = 100
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A `base` table, and beside it the changes of the last `fold_every` batches.
+    """A `base` table, and under `changes_path` the changes of the last `fold_every` batches.
 
     A batch writes only its own changes, and readers take the newest version of each `key`. The
     batches take turns in a ring of folders, so a replayed batch replaces itself. Before each new
@@ -27,6 +27,7 @@ class LiveTable:
     """
 
     base: Table
+    changes_path: str
     key: Sequence[str]
     version: Sequence[str] = ()
     fold_every: int = FOLD_EVERY
@@ -55,8 +56,7 @@ class LiveTable:
     @property
     def _ring(self) -> Table:
         schema = record(self.base.schema, removed=FLAG, batch=BIGINT, turn=INT)
-        path = f"{self.base.path}_changes"
-        return Table(self.base.spark, path, schema, ["turn"], spread=Spread.AS_GIVEN)
+        return Table(self.base.spark, self.changes_path, schema, ["turn"], spread=Spread.AS_GIVEN)
 
     def _fold(self, before: int) -> None:
         self.base.recover()

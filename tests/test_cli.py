@@ -11,7 +11,7 @@ from retailflow import cli, schemas
 from retailflow.config import Config
 from retailflow.deployment import Deployment
 from retailflow.plans import curation
-from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MODELS, REPORTS
+from retailflow.registry import ANALYSES, AUDITS, LIVE_TABLES, MERGED_ON_READ, MODELS, REPORTS
 from retailflow.session import run_together
 from retailflow.sources.topics import LOG_TABLES, TopicFolder
 from retailflow.sql_specs import library_specs
@@ -116,6 +116,7 @@ def test_every_live_table_can_be_tracked(spark, deployment):
     lake = Path(deployment.lake.root)
     for table in LIVE_TABLES:
         assert any(lake.glob(f"**/{table}/**/*.parquet")), table
+    assert not any(deployment.current(table).isEmpty() for table in MERGED_ON_READ)
 
 
 def test_resent_events_go_to_a_folder_of_their_own(spark, config_file, tmp_path):

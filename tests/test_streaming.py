@@ -237,7 +237,7 @@ def test_a_small_batch_leaves_the_base_alone_and_reads_only_its_hours(spark, tmp
         job = Job(spark, tmp_path / name, getattr(queries, name), user_accounts=accounts)
         job.after(activity(-600, "checkout_start"), purchase(-590))
         lake = job.output / "lake"
-        base = set(lake.glob("aggregated/users/*/*.parquet"))
+        base = set(lake.glob("aggregated/*/base/*/*.parquet"))
         # Deliberately corrupted for the test: a job that read these earlier files would fail.
         earlier = [*lake.glob("state/*/*/*.parquet"), *lake.glob("screened/*/*/*.parquet")]
         contents = {file: file.read_bytes() for file in earlier}
@@ -247,7 +247,7 @@ def test_a_small_batch_leaves_the_base_alone_and_reads_only_its_hours(spark, tmp
         for file in earlier:
             file.write_bytes(contents[file])
         assert_matches_sql(result, job.data, SPECS[name])
-        assert (base or earlier) and set(lake.glob("aggregated/users/*/*.parquet")) == base
+        assert (base or earlier) and set(lake.glob("aggregated/*/base/*/*.parquet")) == base
 
     names = "user_dimension_upsert user_visits checkout_outcomes funnel_windows dedupe_purchases"
     run_together(spark, *(partial(check, f"stream_{name}") for name in names.split()))

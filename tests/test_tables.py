@@ -113,7 +113,8 @@ def test_a_batch_is_appended_once_wherever_an_earlier_try_stopped(table, rows, m
 
 
 def test_a_live_table_reads_the_same_across_replays_and_folds(table, rows):
-    live, base_files = LiveTable(table, ["key", "date"], fold_every=2), files_of(table, FIRST)
+    live = LiveTable(table, f"{table.path}-changes", ["key", "date"], fold_every=2)
+    base_files = files_of(table, FIRST)
     batches = [
         ([("a", FIRST, 5)], [("b", SECOND, 2)]),
         ([("a", FIRST, 6), ("d", THIRD, 4)], [("a", FIRST, 5)]),
