@@ -56,7 +56,7 @@ class LogBilinear:
         to_predicted = by_pair @ target
         return {
             "context": (to_predicted @ positions.mT).sum(axis=0) + penalty * context,
-            "positions": context.T @ to_predicted + penalty * self.symbols * positions / 16,
+            "positions": context.T @ to_predicted + penalty * positions,
             "target": (by_pair.mT @ (context @ positions)).sum(axis=0) + penalty * target,
             "bias": by_pair[0].sum(axis=0) + penalty * bias,
         }
