@@ -97,7 +97,12 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose `text` is mostly in one of `languages` (default: any learned)."""
+    """The rows, unchanged, whose `text` is mostly in one of `languages` (default: any learned).
+
+    A model without languages has nothing against any text with a letter.
+    """
+    if not model.languages and languages is None:
+        return documents.where(text_or_empty("text").rlike(_LETTER))
     found = identify("text", model)
     wanted = found["lang"].isin(*(model.languages if languages is None else languages))
     return documents.where(wanted & (found["score"] >= min_score))

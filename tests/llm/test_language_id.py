@@ -6,6 +6,7 @@ import pytest
 from retailflow.llm import language_id, queries
 from retailflow.llm.byte_network import ByteNetwork
 from retailflow.llm.frames import read_table
+from retailflow.llm.language_id import identify
 from tests.llm.support import LANGUAGES, frame, prose
 from tests.support.compare import tuples_of
 
@@ -53,7 +54,7 @@ def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark,
     chance = random.Random(1)
     long_text = f"{prose(chance, 25_000, 'aa')} {prose(chance, 75_000, 'bb')}"
     texts = [None, "", " 12 + 3 😀", "жу", long_text]
-    found = language_id.identify("text", model).alias("found")
+    found = identify("text", model).alias("found")
     rows = tuples_of(frame(spark, enumerate(texts)).select("doc_id", found), "doc_id", "found.*")
     assert model.languages == LANGUAGES
     assert [lang for _, lang, _ in rows] == ["und", "und", "und", "cc", "bb"]
@@ -82,5 +83,6 @@ def test_the_sample_is_bounded_and_independent_of_order_and_ids(spark, examples)
 
 @pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([(1, "ka", "aa")], ("aa", 1))])
 def test_no_language_or_a_single_one_still_gives_a_model(spark, rows, expected):
-    found = language_id.identify("text", language_id.fit_languages(frame(spark, rows)))
-    assert tuple(frame(spark, [(1, "some text")]).select(found).first()[0]) == expected
+    model = language_id.fit_languages(frame(spark, rows))
+    kept = language_id.keep_identified(frame(spark, [(1, "some text"), (2, "12")]), model)
+    assert [tuple(row[0]) for row in kept.select(identify("text", model)).collect()] == [expected]
