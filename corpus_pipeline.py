@@ -16,8 +16,8 @@ from retailflow.sources.scratch import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mostly in one language.
 
-    The languages are learned from the rows that have a `lang`, so without any, no row stays. A row
-    is judged by its text alone, and repeated rows alike.
+    The languages are learned from the rows that have a `lang`; without any, every text with a
+    letter stays. A row is judged by its text alone, and repeated rows alike.
     """
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
