@@ -35,7 +35,7 @@ class Config:
     records_per_trigger: int = 50_000
     files_per_trigger: int | None = None
     publish_bytes_per_send: int = BYTES_PER_ORDERED_SEND
-    max_message_bytes: int | None = 1_000_000
+    max_message_bytes: int | None = None
     window_lateness: str | None = None
     retry_horizon: str | None = None
     fold_every: int = FOLD_EVERY

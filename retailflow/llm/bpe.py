@@ -43,6 +43,20 @@ def decode(ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
     return sliced_udf(TextDecoder(tokenizer).decode, "string")(as_column(ids).cast("array<int>"))
 
 
+def round_trip(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
+    """A struct with the text's `ids`, and the text that they are `decoded` to.
+
+    Unlike `decode` after `encode`, it needs only one Python process for each task.
+    """
+    encoder, decoder = TextEncoder(tokenizer, MergeTransducer(tokenizer)), TextDecoder(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return sliced_udf(there_and_back, "ids array<int>, decoded string")(text_or_empty(text))
+
+
 def sufficient_lookahead(merges: Sequence[Merge], sizes: Sequence[int]) -> int:
     """How many bytes must follow a token's end before no further bytes can change the token.
 

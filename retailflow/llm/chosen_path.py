@@ -13,6 +13,7 @@ Nodes too large for a task branch as DataFrames. The others finish their subtree
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -78,11 +79,11 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     while True:
         members = _children(members, forest)
         nodes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("group"))
-        large = nodes.where(F.col("size") > forest.task_node_size).join(pivots, "group")
-        large = materialize(large, "large-nodes")
+        large = materialize(nodes.where(F.col("size") > forest.task_node_size), "large-nodes")
         if not (count := large.count()):
             break
-        large = broadcast_if_small(large, count, 2 * SKETCH_TOKENS)
+        few = partial(broadcast_if_small, count=count, row_bytes=2 * SKETCH_TOKENS)
+        large = few(materialize(few(large).join(pivots, "group"), "pivots"))
         in_tasks.append(members.join(large, "path", "anti"))
         measured = _beyond_crowd(members.join(large, "path"), count)
         groups.append(measured.where(F.col("beyond") <= forest.radius).select("group", "id"))

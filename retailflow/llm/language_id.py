@@ -12,14 +12,16 @@ from retailflow.functions.columns import ColumnOrName
 from retailflow.llm.adam import Adam
 from retailflow.llm.batches import flat_bytes, places, runs, sliced_udf
 from retailflow.llm.byte_network import ByteNetwork, cut_windows
-from retailflow.llm.frames import text_or_empty
+from retailflow.llm.frames import broadcast_if_small, text_or_empty
 from retailflow.operators.dedupe import top_per_key
+from retailflow.sources.scratch import materialize
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
 _LETTER = r"\p{L}"
 _EXCERPT_CHARS = 512
+_OVERDRAW = 3
 _WINDOWS_PER_STEP = 96
 _WINDOWS_PER_BATCH = 4096
 
@@ -112,13 +114,17 @@ def _sample_excerpts(labelled: DataFrame, sample_size: int, seed: int) -> pa.Tab
     """Up to `sample_size` rows of `lang` and `excerpt`, sorted by language."""
     rows = labelled.select(F.col("lang").cast("string"), text_or_empty("text").alias("text"))
     rows = rows.where(F.col("lang").isNotNull())
-    languages = rows.select("lang").distinct().count()
+    sizes = materialize(rows.groupBy(F.xxhash64("lang").alias("key")).count(), "language-sizes")
+    languages = sizes.count()
     # Up to a rank of 1,000, Spark keeps only each map task's best rows before it shuffles.
     lots = -(-sample_size // (1000 * max(languages, 1)))
     quota = max(sample_size // (max(languages, 1) * lots), 1)
     draw = F.xxhash64("text", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpts = rows.where(F.col("text").rlike(_LETTER)).select(
+    # The lowest draws win, so all but a few times the quota can be left behind before the shuffle.
+    sized = rows.join(broadcast_if_small(sizes, languages, 32), F.xxhash64("lang") == F.col("key"))
+    may_win = (draw / 2.0**64 + 0.5) * F.col("count") <= _OVERDRAW * max(quota * lots, 1000)
+    excerpts = sized.where(may_win & F.col("text").rlike(_LETTER)).select(
         "lang",
         F.pmod(draw, F.lit(lots)).alias("lot"),
         draw.alias("draw"),

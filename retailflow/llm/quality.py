@@ -9,6 +9,7 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from retailflow.operators.dedupe import top_per_key
 from retailflow.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_BREAK = r"[\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 _ORDINARY_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # Capitals, digits and the punctuation of prose. Ordinary letters, white space and all other
@@ -180,26 +182,22 @@ def _words(text: Column) -> Column:
 def _characters(text: Column) -> Column:
     """The counts of the character `classes`, of `word_chars` and of `symbols`."""
 
-    def counted(packed: Column, marked: Column) -> Column:
+    def counted(spaces: Column, marked: Column) -> Column:
         def among_marked(pattern: str) -> Column:
             return F.length(marked) - F.length(F.regexp_replace(marked, f"{pattern}+", ""))
 
-        others = F.length(marked) - among_marked(f"[{''.join(_MARKED_CLASSES)}]")
-        white, letters = F.length(text) - F.length(packed), F.length(packed) - F.length(marked)
+        letters, white = F.length(text) - F.length(marked) - spaces, spaces + among_marked(_BREAK)
+        others = F.length(marked) - among_marked(f"[{_BREAK}{''.join(_MARKED_CLASSES)}]")
         return F.struct(
             F.array(letters, white, *map(among_marked, _MARKED_CLASSES), others).alias("classes"),
-            F.length(packed).alias("word_chars"),
+            (F.length(text) - white).alias("word_chars"),
             among_marked(_SYMBOL).alias("symbols"),
         )
 
-    # Each step leaves far fewer characters for the next.
-    packed = text
-    for white_space in " \t\n\v\f\r":
-        packed = F.replace(packed, F.lit(white_space))
-    return _let(
-        packed,
-        lambda p: _let(F.regexp_replace(p, _ORDINARY_LETTERS, ""), lambda m: counted(p, m)),
-    )
+    # The first pattern is cheap, and leaves the others few characters to look at.
+    marked = F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), _ORDINARY_LETTERS, "")
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return _let(spaces, lambda count: _let(marked, lambda rest: counted(count, rest)))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -208,15 +206,10 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + n] for n in range(_REPEAT_WINDOW)))
-
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            before, after = F.get(ranked, rank - 1), F.get(ranked, rank + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    """Hashes narrow the windows down to a few, and only those are spelled out and compared."""
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+    def window(start: Column) -> list[Column]:
+        return [words[start + n] for n in range(_REPEAT_WINDOW)]
 
     def covered(starts: Column) -> Column:
         def added(start: Column, n: Column) -> Column:
@@ -224,13 +217,29 @@ def _repeated_words(words: Column) -> Column:
 
         return _sum(F.transform(starts, added))
 
-    def counted(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, n: F.struct(w.alias("window"), n.alias("start")))
-        repeats = _let(_let(F.sort_array(placed), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats)
+    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
+    likely = _sharing_a_key(starts, lambda start: F.xxhash64(*window(start)))
+    repeated = _sharing_a_key(likely, lambda start: F.concat_ws(" ", *window(start)))
+    count = F.when(F.size(words) > _REPEAT_WINDOW, _let(F.sort_array(repeated), covered))
+    return F.coalesce(count, F.lit(0))
+
+
+def _sharing_a_key(values: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The elements of an array whose key another one has too, or null if there are none."""
+
+    def with_twins(ranked: Column) -> Column:
+        def has_twin(entry: Column, rank: Column) -> Column:
+            before, after = F.get(ranked, rank - 1), F.get(ranked, rank + 1)
+            return (entry["key"] == before["key"]) | (entry["key"] == after["key"])
+
+        return F.filter(ranked, has_twin)["value"]
+
+    def compared(own: Column, keys: Column) -> Column:
+        keyed = F.zip_with(keys, own, lambda k, v: F.struct(k.alias("key"), v.alias("value")))
+        has_twins = F.size(F.array_distinct(keys)) < F.size(keys)
+        return F.when(has_twins, _let(F.sort_array(keyed), with_twins))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window_at)
-    return F.coalesce(F.when(F.size(words) > _REPEAT_WINDOW, _let(windows, counted)), F.lit(0))
+    return _let(values, lambda own: _let(F.transform(own, key_of), partial(compared, own)))
 
 
 def _class_distance(counts: Column, references: Column) -> Column:

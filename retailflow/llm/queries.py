@@ -72,13 +72,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Each row's token `ids`, and the digests that show them to decode to its text."""
-    tokenizer = load_tokenizer(tokenizer_path)
-    encoded = documents.select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
+    both = bpe.round_trip("text", load_tokenizer(tokenizer_path)).alias("both")
+    encoded = documents.select("doc_id", both).select("doc_id", "both.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

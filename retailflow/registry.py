@@ -56,7 +56,7 @@ LIVE_TABLES = {
 # The live tables whose files are a base and its changes. Called with the lake.
 MERGED_ON_READ = {
     "checkouts": checkouts.checkout_table,
-    "visits": visits.visit_table,
+    "visits": visits.Visits,
     "users": users.user_table,
 }
 

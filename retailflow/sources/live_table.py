@@ -36,10 +36,15 @@ class LiveTable:
         """The current rows."""
         return self._current(self.base.read(), self._ring.read())
 
+    def read_partitions(self, partitions: Collection) -> DataFrame:
+        """The current rows of some base partitions."""
+        changes = self._ring.read(self.base.falls_in(partitions))
+        return self._current(self.base.read_partitions(partitions), changes)
+
     def read_before(self, batch: int, partitions: Collection) -> DataFrame:
-        """The rows of some base partitions as they were before a batch, even a replayed one."""
+        """For the writer: those rows as they were before a batch, even a replayed one."""
         self.base.recover()
-        changes = self._ring.read((F.col("batch") < batch) & self.base.falls_in(partitions))
+        changes = self._ring.read(self.base.falls_in(partitions) & (F.col("batch") < batch))
         return self._current(self.base.read_partitions(partitions), changes)
 
     def write(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:

@@ -162,16 +162,17 @@ class Table:
         note = f"{notes}/{batch % 2}"
         if files.exists(self.spark, note) and files.read_note(self.spark, note) == str(batch):
             return
-        complete = files.matching(self.spark, tries, f"{batch}-*/ready")
-        if complete:
-            own, stage = None, f"{tries}/{posixpath.dirname(complete[0])}"
-        else:
-            own = OwnFolder(self.spark, tries, str(batch))
-            stage = own.path
+        markers = files.matching(self.spark, tries, f"{batch}-*/ready")
+        stages = (f"{tries}/{posixpath.dirname(marker)}" for marker in markers)
+        unfinished = [path for path in stages if "applied" not in files.entries(self.spark, path)]
+        own = None if unfinished else OwnFolder(self.spark, tries, str(batch))
+        stage = own.path if own else unfinished[0]
+        if own:
             self._writer(self.arranged(rows)).parquet(f"{stage}/rows")
             files.write_note(self.spark, f"{stage}/ready")
         self._move_in(f"{stage}/rows")
         files.write_note(self.spark, note, str(batch))
+        files.write_note(self.spark, f"{stage}/applied")
         if own:
             own.remove()
 

@@ -6,8 +6,9 @@ the stored visits and recounts only the visits that they touch, from the hours t
 """
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.clock import HOUR, MINUTE, shifted, time_slot
@@ -19,7 +20,7 @@ from retailflow.schemas import BIGINT, FLAG, INSTANT, TEXT, record
 from retailflow.sources.lake import Lake
 from retailflow.sources.live_table import LiveTable
 from retailflow.sources.scratch import cached
-from retailflow.sources.tables import DerivedPartition
+from retailflow.sources.tables import DerivedPartition, Table
 from retailflow.streaming.runtime import Streams
 
 VISIT_GAP = 30 * MINUTE
@@ -37,39 +38,66 @@ _BOUNDS = ("user_id", "visit_start", "visit_end")
 _SHORT_VISIT = 2 * HOUR
 
 
-def visit_table(lake: Lake) -> LiveTable:
-    """Short visits lie by the hour they end. The few long ones lie together, under null."""
-    is_short = F.col("visit_end") <= shifted("visit_start", _SHORT_VISIT)
-    hour = DerivedPartition("epoch_hour", BIGINT, F.when(is_short, time_slot("visit_end", HOUR)))
-    return lake.live(lake.table("aggregated", "visits", VISIT, partition_by=[hour]), _BOUNDS)
+@dataclass(frozen=True)
+class Visits:
+    """One current row per visit. A late event may extend a visit or join two into one.
+
+    A long visit is stored without its counts, which are taken when it is read. An account that
+    never pauses would otherwise have its whole history recounted by every batch.
+    """
+
+    lake: Lake
+    gap: dt.timedelta = VISIT_GAP
+
+    def read(self) -> DataFrame:
+        long_visits = self._stored.read_partitions([None])
+        return self._stored.read().where(_is_short()).union(self._with_counts(long_visits))
+
+    def add(self, batch: DataFrame, number: int) -> None:
+        """Merge a stream's batch of `FOOTPRINT` rows into the visits."""
+        with cached(batch):
+            # A replayed batch appends its events twice, which distinct counts do not notice.
+            self._footprints.append(batch)
+            reach = shifted("event_ts", -self.gap), shifted("event_ts", self.gap + _SHORT_VISIT)
+            nearby = self._stored.read_before(number, [None, *hours_of(batch, *reach)])
+            with cached(_touched(batch, nearby, self.gap)) as touched:
+                bounds = touched.select(*_BOUNDS).distinct()
+                current = [self._with_counts(bounds.where(_is_short())), bounds.where(~_is_short())]
+                outdated = touched.where(F.isnotnull("stored")).select("stored.*")
+                self._stored.write(number, union_all(current), removed=outdated)
+
+    def _with_counts(self, visits: DataFrame) -> DataFrame:
+        footprints = self._footprints.read_partitions(hours_of(visits, "visit_start", "visit_end"))
+        return _counted(visits.select(*_BOUNDS), footprints, self.gap)
+
+    @property
+    def _footprints(self) -> Table:
+        return self.lake.hourly("state", "footprints", FOOTPRINT, "event_ts", sort_by=["user_id"])
+
+    @property
+    def _stored(self) -> LiveTable:
+        """Short visits lie by the hour they end. The few long ones lie together, under null."""
+        end_hour = F.when(_is_short(), time_slot("visit_end", HOUR))
+        layout = [DerivedPartition("epoch_hour", BIGINT, end_hour)]
+        table = self.lake.table("aggregated", "visits", VISIT, partition_by=layout)
+        return self.lake.live(table, _BOUNDS)
 
 
 def track_visits(
     streams: Streams, activity: DataFrame, lake: Lake, gap: dt.timedelta = VISIT_GAP
-) -> LiveTable:
-    """Keep one current row per visit. A late event may extend a visit or join two into one."""
-    footprints = lake.hourly("state", "footprints", FOOTPRINT, "event_ts", sort_by=["user_id"])
-    visits = visit_table(lake)
+) -> Visits:
     events = (
         activity.dropna(subset=["user_id", "event_ts"])
         .withColumn("is_checkout", is_type("checkout_start"))
         .select(FOOTPRINT.names)
     )
+    visits = Visits(lake, gap)
+    streams.each_numbered_batch("visits", events, visits.add)
+    return visits
 
-    def apply(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # A replayed batch appends its events twice, which distinct counts do not notice.
-            footprints.append(batch)
-            reach = shifted("event_ts", -gap), shifted("event_ts", gap + _SHORT_VISIT)
-            stored = visits.read_before(number, [None, *hours_of(batch, *reach)])
-            with cached(_touched(batch, stored, gap)) as touched:
-                nearby = footprints.read_partitions(hours_of(touched, "visit_start", "visit_end"))
-                counted = _counted(touched.select(*_BOUNDS).distinct(), nearby, gap)
-                outdated = touched.where(F.isnotnull("stored")).select("stored.*")
-                visits.write(number, counted, removed=outdated)
 
-    streams.each_numbered_batch("visits", events, apply)
-    return visits
+def _is_short() -> Column:
+    return F.col("visit_end") <= shifted("visit_start", _SHORT_VISIT)
 
 
 def _touched(batch: DataFrame, visits: DataFrame, gap: dt.timedelta) -> DataFrame:

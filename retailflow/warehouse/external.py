@@ -30,7 +30,7 @@ class SqlTarget(Protocol):
 
 @dataclass(frozen=True)
 class JdbcTarget:
-    """A database whose JDBC jar is on the class path. `properties` may hold user and password."""
+    """A database whose JDBC jar is in Spark's `jars`. `properties` may hold user and password."""
 
     spark: SparkSession
     url: str = field(repr=False)

@@ -123,6 +123,8 @@ def test_odd_and_very_long_rows_make_an_exact_round_trip(spark, tokenizer):
     assert queries.encoded_documents(frame(spark, [])).isEmpty()
 
 
-def test_null_and_unknown_ids_are_skipped(spark, tokenizer):
+def test_null_text_has_no_ids_and_null_or_unknown_ids_no_text(spark, tokenizer):
+    texts = frame(spark, [(1, None), (2, "a b")])
+    assert tuples_of(texts.select(bpe.encode("text", tokenizer))) == [([],), ([64, 275],)]
     lists = spark.createDataFrame([(None,), ([64, None, -1, 99_999, 65],)], "ids array<long>")
     assert tuples_of(lists.select(bpe.decode("ids", tokenizer))) == [("",), ("ab",)]

@@ -1,6 +1,8 @@
 import datetime as dt
 import logging
 import time
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -32,6 +34,17 @@ def forget_last_commits(output: Path) -> None:
             file.unlink()
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt files for a while, so that a job fails if it reads them."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 class Job:
     """A streaming query that is stopped and started again for every delivery of records."""
 
@@ -238,14 +251,9 @@ def test_a_small_batch_leaves_the_base_alone_and_reads_only_its_hours(spark, tmp
         job.after(activity(-600, "checkout_start"), purchase(-590))
         lake = job.output / "lake"
         base = set(lake.glob("aggregated/*/base/*/*.parquet"))
-        # Deliberately corrupted for the test: a job that read these earlier files would fail.
         earlier = [*lake.glob("state/*/*/*.parquet"), *lake.glob("screened/*/*/*.parquet")]
-        contents = {file: file.read_bytes() for file in earlier}
-        for file in earlier:
-            file.write_bytes(bytes(len(contents[file])))
-        result = job.after(*(activity(n, "checkout_start") for n in range(100)), purchase(5))
-        for file in earlier:
-            file.write_bytes(contents[file])
+        with unreadable(earlier):
+            result = job.after(*(activity(n, "checkout_start") for n in range(100)), purchase(5))
         assert_matches_sql(result, job.data, SPECS[name])
         assert (base or earlier) and set(lake.glob("aggregated/*/base/*/*.parquet")) == base
 
@@ -266,6 +274,18 @@ def test_a_long_visit_is_found_from_its_middle_after_it_was_folded(spark, tmp_pa
     assert job.after(activity(30)) == [("ann", at(0), at(975), 41), ("bob", at(0), at(0), 1)]
 
 
+def test_an_account_that_never_pauses_costs_a_batch_no_earlier_hour(spark, tmp_path):
+    def footprints(*minutes: int):
+        rows = [("kiosk", at(minute), f"e{minute % 500}") for minute in minutes]
+        return shop.frame(spark, rows, visits.FOOTPRINT)
+
+    table = visits.Visits(Lake(spark, str(tmp_path)))
+    table.add(footprints(*range(0, 500, 25)), 0)
+    with unreadable(tmp_path.glob("state/*/*/*.parquet")):
+        table.add(footprints(500, 510), 1)
+    assert tuples_of(table.read()) == [("kiosk", at(0), at(510), 21, 0, False)]
+
+
 def test_windows_read_each_record_once_and_thin_out_a_busy_account(spark, tmp_path, capsys):
     data = shop.write_dataset(tmp_path, activity_topic=shop.records(activity() for _ in range(500)))
     events = ingest.activity_stream(Dataset(spark, data).topics)
