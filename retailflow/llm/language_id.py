@@ -20,7 +20,6 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 128
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 512
 _OVERDRAW = 3
 _WINDOWS_PER_STEP = 96
 _WINDOWS_PER_BATCH = 4096
@@ -55,14 +54,19 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, sample_size: int = 20_000, steps: int = 500, seed: int = 0
+    labelled: DataFrame,
+    sample_size: int = 20_000,
+    excerpt_chars: int = 512,
+    steps: int = 500,
+    seed: int = 0,
 ) -> LanguageModel:
     """Train on the `text` and `lang` of at most `sample_size` rows, shared equally by language.
 
-    A sampled text gives one excerpt from a random place. Rows without a language or a letter are
-    ignored, and copies of a text count once. The model does not depend on the order of the rows.
+    A sampled text gives one excerpt of `excerpt_chars` from a random place. Rows without a language
+    or a letter are ignored, and copies of a text count once. The model does not depend on the order
+    of the rows.
     """
-    sample = _sample_excerpts(labelled, sample_size, seed)
+    sample = _sample_excerpts(labelled, sample_size, excerpt_chars, seed)
     labels = sample["lang"].to_numpy()
     firsts, counts = runs(labels)
     random = np.random.default_rng(seed)
@@ -110,7 +114,7 @@ def keep_identified(
     return documents.where(wanted & (found["score"] >= min_score))
 
 
-def _sample_excerpts(labelled: DataFrame, sample_size: int, seed: int) -> pa.Table:
+def _sample_excerpts(labelled: DataFrame, sample_size: int, chars: int, seed: int) -> pa.Table:
     """Up to `sample_size` rows of `lang` and `excerpt`, sorted by language."""
     rows = labelled.select(F.col("lang").cast("string"), text_or_empty("text").alias("text"))
     rows = rows.where(F.col("lang").isNotNull())
@@ -120,7 +124,7 @@ def _sample_excerpts(labelled: DataFrame, sample_size: int, seed: int) -> pa.Tab
     lots = -(-sample_size // (1000 * max(languages, 1)))
     quota = max(sample_size // (max(languages, 1) * lots), 1)
     draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
+    start = F.pmod(draw, F.greatest(F.length("text") - chars + 1, F.lit(1))) + 1
     # The lowest draws win, so all but a few times the quota can be left behind before the shuffle.
     sized = rows.join(broadcast_if_small(sizes, languages, 32), F.xxhash64("lang") == F.col("key"))
     may_win = (draw / 2.0**64 + 0.5) * F.col("count") <= _OVERDRAW * max(quota * lots, 1000)
@@ -128,7 +132,7 @@ def _sample_excerpts(labelled: DataFrame, sample_size: int, seed: int) -> pa.Tab
         "lang",
         F.pmod(draw, F.lit(lots)).alias("lot"),
         draw.alias("draw"),
-        F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("excerpt"),
+        F.substring("text", start.cast("int"), F.lit(chars)).alias("excerpt"),
     )
     chosen = top_per_key(excerpts, ["lang", "lot"], ["draw"], quota).drop("place").distinct()
     sample = chosen.orderBy("draw", "lang").limit(sample_size).toArrow()
