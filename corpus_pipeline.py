@@ -1,16 +1,23 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
+    spark-submit corpus_pipeline.py CORPUS OUTPUT
+
 A stage takes the session, the documents that the stage before has kept, and the corpus folder.
 All but the last return some of those rows with every column unchanged, whatever it is called.
 Every stage turns no rows into no rows.
 """
 
+import argparse
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.llm import decontamination, language_id, near_duplicates, quality
 from retailflow.llm.frames import read_table
 from retailflow.llm.queries import encoded_documents
-from retailflow.sources.scratch import materialize
+from retailflow.session import build_session
+from retailflow.sources import files
+from retailflow.sources.scratch import OwnFolder, output_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +61,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`. Each result goes to shared storage as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's `documents`, each reading the Parquet that the last one wrote.
+
+    Results go to scratch space, or stay in `output_dir` in a folder for each try of a stage. A run
+    goes on after the stages that are finished there, so every corpus needs its own `output_dir`.
+    """
+    docs, root = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if finished := files.matching(spark, root, f"{name}-*/_finished"):
+            folder = f"{root}/{posixpath.dirname(finished[0])}"
+        else:
+            folder = OwnFolder(spark, root, name).path
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+            files.write_note(spark, f"{folder}/_finished")
+        docs = spark.read.parquet(files.escape_pattern(folder))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result; a rerun resumes there")
+    folders = parser.parse_args()
+    encoded = run(build_session("corpus-pipeline"), folders.corpus, folders.output)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

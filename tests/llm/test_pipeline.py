@@ -1,5 +1,8 @@
 import random
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 import corpus_pipeline
 from retailflow.sources.scratch import materialize
 from tests.llm.support import LANGUAGES, ODD_TEXTS, edited, frame, prose, write_corpus
@@ -33,3 +36,21 @@ def test_a_corpus_of_which_nothing_is_kept_gives_an_empty_table(spark, tmp_path)
     data = write_corpus(tmp_path, documents=[(1, text, None) for text in ODD_TEXTS])
     result = corpus_pipeline.run(spark, data)
     assert result.isEmpty() and "ids" in result.columns
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data, started = write_corpus(tmp_path / "corpus", documents=enumerate("abcd")), []
+
+    def run(*conditions: str):
+        def keeping(condition: str):
+            return lambda _, docs, __: started.append(condition) or docs.where(condition)
+
+        stages = zip(("first", "second"), map(keeping, conditions))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages))
+        return corpus_pipeline.run(spark, data, str(tmp_path / "output"))
+
+    failing = "assert_true(doc_id < 3) IS NULL"
+    with pytest.raises(SparkRuntimeException):
+        run("doc_id > 0", failing)
+    assert tuples_of(run("doc_id > 0", "doc_id < 3"), "text") == [("b",), ("c",)]
+    assert started == ["doc_id > 0", failing, "doc_id < 3"]
