@@ -82,11 +82,10 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = ChatFormat(
     often as they occur. Null ids form one conversation. A null role, text or list of parts is
     empty, a part of unknown type is its text, and an attachment of unknown size costs one token.
     """
-    number = F.col("turn").cast("long")
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.floor(number / chat_format.section_turns).alias("section"),
-        number,
+        _section(chat_format).alias("section"),
+        F.col("turn").cast("long"),
         text_or_empty("role").alias("role"),
         "parts",
     )
@@ -96,6 +95,14 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = ChatFormat(
     return ordered.mapInArrow(partial(_format, chat_format=chat_format), from_arrow_schema(SEGMENT))
 
 
+def divided_conversations(turns: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
+    """Each `conv_id` with a turn outside the first section.
+
+    The rows of any other conversation come out of `format_conversations` together and in order.
+    """
+    return turns.where(~_section(chat_format).eqNullSafe(0)).select("conv_id").distinct()
+
+
 def escape(text: str) -> str:
     return _OPENS_MARK.sub(r"\\[", text.replace("\\", "\\\\"))
 
@@ -172,6 +179,10 @@ class SegmentBuilder:
         self.length += len(text)
 
 
+def _section(chat_format: ChatFormat) -> Column:
+    return F.floor(F.col("turn").cast("long") / chat_format.section_turns)
+
+
 def _size(part: dict, field: str) -> float:
     """A measure of an attachment, or 0 where it is missing or cannot be true."""
     value = part.get(field) or 0

@@ -24,10 +24,10 @@ from retailflow.llm import (
 )
 from retailflow.llm.batches import python_rows, record_batches
 from retailflow.llm.chat import parse_turns, unescape
-from retailflow.llm.frames import read_table
+from retailflow.llm.frames import broadcast_if_small, read_table
 from retailflow.llm.pieces import load_tokenizer
 from retailflow.llm.url_filter import ALLOW, BLOCK, Rule
-from retailflow.sources.scratch import output_folder
+from retailflow.sources.scratch import materialize, output_folder
 
 END_OF_DOCUMENT_ID = 2
 URL_RULES = (
@@ -148,13 +148,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcript_digests(turns: DataFrame) -> DataFrame:
     """Format turns of plain `text`, and digest what is read back from each conversation's output.
 
-    A digest cannot be split, so a conversation's segments stream through one task in order.
+    A digest cannot be split, so the segments of a conversation that several tasks have formatted
+    are shuffled once more, to stream through one task in order.
     """
-    segments = chat.format_conversations(turns.withColumn("parts", chat.text_parts("text")))
+    turns = turns.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
+    divided = materialize(chat.divided_conversations(turns).toDF("divided"), "long-conversations")
+    divided = broadcast_if_small(divided, divided.count(), 64)
+
+    def formatted(how: str) -> DataFrame:
+        own = turns.join(divided, F.col("conv_id").eqNullSafe(F.col("divided")), how)
+        return chat.format_conversations(own)
+
+    def digested(segments: DataFrame) -> DataFrame:
+        needed = segments.select("conv_id", "text", "loss_spans")
+        return needed.mapInArrow(_digest_transcripts, from_arrow_schema(_TRANSCRIPT_DIGEST))
+
     order = ["conv_id", F.asc_nulls_last("section"), "segment"]
-    ordered = segments.repartition("conv_id").sortWithinPartitions(*order)
-    needed = ordered.select("conv_id", "text", "loss_spans")
-    return needed.mapInArrow(_digest_transcripts, from_arrow_schema(_TRANSCRIPT_DIGEST))
+    gathered = formatted("semi").repartition("conv_id").sortWithinPartitions(*order)
+    return digested(formatted("anti")).union(digested(gathered))
 
 
 def _held_out(folds: int) -> Column:

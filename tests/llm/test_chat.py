@@ -74,6 +74,7 @@ def test_digests_of_the_output_equal_those_of_the_turns(spark):
         1: [(-3, "assistant", "<turn>\\"), *[(2, "assistant", "é")] * 2, (2, "user", "a")],
         2: [(0, "assistant", "long " * 500_000), (1, None, "x"), (None, "assistant", "last")],
         3: [(turn, "assistant", str(turn)) for turn in range(3_000)],
+        4: [(turn, "assistant", f"{turn} " * 400_000) for turn in range(5)],
     }
     expected = []
     for conv_id, turns in conversations.items():
