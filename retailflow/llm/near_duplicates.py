@@ -25,8 +25,10 @@ from retailflow.sources.scratch import materialize
 _DIGEST_ROW_BYTES = 96
 # A text takes at least this much of a block, which bounds the number of short texts in one.
 _LEAST_LOAD = 256
-# About so many texts of a cell go to each of its blocks, to tie their copies together.
-_PROBES = 16
+# A cell with more texts is cut into lots, so that many tasks share a crowd of copies.
+_SMALLEST_LOT = 64
+# About so many texts of each lot also visit another, to tie the lots of a crowd together.
+_VISITORS = 16
 
 
 @dataclass(frozen=True)
@@ -144,60 +146,82 @@ def _cells(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 def _components(documents: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each text `id` that has a confirmed link within one of its cells.
 
-    A cell of several blocks is first linked block by block, which joins most of it into one
-    component. Only the texts outside that component have to meet the other blocks too.
+    A large cell is first linked lot by lot, which joins most of it into one component. Only its
+    strays, the texts outside that component, have to meet the other lots too.
     """
-    wanted = cells.select("digest", "id").distinct()
-    wanted = broadcast_if_small(wanted, cells.count(), _DIGEST_ROW_BYTES)
-    bodies = documents.select(_digest(), text_or_empty("text").cast("binary").alias("text"))
-    bodies = bodies.join(wanted, "digest").select("id", "text").dropDuplicates(["id"])
-
-    def links_within(tiles: DataFrame) -> DataFrame:
-        rows = tiles.join(bodies, "id").repartition("tile").sortWithinPartitions("tile")
-        confirm = partial(_confirm, similarity=similarity)
-        return materialize(rows.mapInArrow(confirm, "a long, b long"), "confirmed-links")
-
-    links = links_within(_own_blocks(cells))
+    cells = _with_lots(cells)
+    links = _links_within(documents, cells, _lot_tiles(), similarity)
     components = connected_components(links).withColumnRenamed("node", "id")
-    divided = cells.where(F.col("blocks") > 1)
-    if divided.isEmpty():
+    divided = cells.where(F.col("lots") > 1)
+    if divided.isEmpty() or (unsettled := _with_strays(divided, components)).isEmpty():
         return components
-    more = links_within(_stray_tiles(divided, components))
+    # With lots as large as the strays, these add no more rows than the cell has for each block.
+    more = _links_within(documents, _with_lots(unsettled, "strays"), _stray_tiles(), similarity)
     return connected_components(links.union(more)).withColumnRenamed("node", "id")
 
 
-def _block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(blocks)), F.col(blocks))
-
-
-def _every(blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(blocks) - 1)
+def _with_lots(cells: DataFrame, *least_texts: str) -> DataFrame:
+    """Add a cell's number of `lots`. They grow with its square root, but never beyond a block."""
+    texts = F.greatest(F.lit(_SMALLEST_LOT), F.sqrt("size"), *least_texts)
+    return cells.withColumn("lots", F.greatest("blocks", F.ceil(F.col("size") / texts)))
 
 
-def _own_blocks(cells: DataFrame) -> DataFrame:
-    is_probe = (_block("size") < _PROBES) & (F.col("load") <= 1 / _PROBES)
-    blocks = F.when(is_probe, _every("blocks")).otherwise(F.array(_block("blocks")))
-    placed = cells.select("id", "cell", F.explode(blocks).alias("block"))
-    return placed.select("id", F.xxhash64("cell", "block").alias("tile"))
-
-
-def _stray_tiles(cells: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which each text outside its cell's largest component meets the whole cell."""
+def _with_strays(cells: DataFrame, components: DataFrame) -> DataFrame:
+    """The cells that have `strays`, with their `stray_blocks` and whether a text `is_stray`."""
     members = cells.join(components, "id", "left")
     members = members.withColumn("component", F.coalesce("component", "id"))
     members = materialize(members, "divided-cells")
-    parts = members.groupBy("cell", "size", "component").agg(F.sum("load").alias("load"))
+    parts = members.groupBy("cell", "size", "component").agg(
+        F.sum("load").alias("load"), F.count("*").alias("texts")
+    )
+    largest = F.max(F.struct("load", "texts", "component"))
     outlines = parts.groupBy("cell", "size").agg(
-        F.max_by("component", F.struct("load", "component")).alias("largest"),
-        F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
+        largest["component"].alias("largest"),
+        (F.sum("texts") - largest["texts"]).alias("strays"),
+        F.ceil(F.sum("load") - largest["load"]).alias("stray_blocks"),
     )
-    outlines = materialize(outlines.where(F.col("stray_blocks") > 0), "cell-outlines")
+    outlines = materialize(outlines.where(F.col("strays") > 0), "cell-outlines")
     members = salted_join(members.drop("size"), outlines, "cell", ["id"], counted_in="size")
-    hosting = F.transform(_every("stray_blocks"), lambda n: F.xxhash64("cell", n, _block("blocks")))
-    touring = F.transform(_every("blocks"), lambda n: F.xxhash64("cell", _block("stray_blocks"), n))
     is_stray = F.col("component") != F.col("largest")
-    tiles = F.when(is_stray, F.array_union(hosting, touring)).otherwise(hosting)
-    return members.select("id", F.explode(tiles).alias("tile"))
+    return materialize(members.withColumn("is_stray", is_stray), "unsettled-cells")
+
+
+def _draw(choices: str, purpose: str) -> Column:
+    """A number below the column `choices`, drawn anew for each text and purpose."""
+    return F.pmod(F.xxhash64("id", F.lit(purpose)), F.col(choices))
+
+
+def _every(choices: str) -> Column:
+    return F.sequence(F.lit(0), F.col(choices) - 1)
+
+
+def _lot_tiles() -> Column:
+    """The tile of a text's own lot, and for a visitor that of a second one."""
+    home, away = (F.xxhash64("cell", _draw("lots", purpose)) for purpose in ("home", "away"))
+    visits = _draw("size", "visit") < _VISITORS * F.col("lots")
+    return F.when(visits & (home != away), F.array(home, away)).otherwise(F.array(home))
+
+
+def _stray_tiles() -> Column:
+    """A text's tiles, if each block of a cell's strays is to meet each lot of the whole cell."""
+    lot, block = _draw("lots", "home"), _draw("stray_blocks", "tour")
+    hosting = F.transform(_every("stray_blocks"), lambda n: F.xxhash64("cell", n, lot))
+    touring = F.transform(_every("lots"), lambda n: F.xxhash64("cell", block, n))
+    return F.when(F.col("is_stray"), F.array_union(hosting, touring)).otherwise(hosting)
+
+
+def _links_within(
+    documents: DataFrame, members: DataFrame, tiles: Column, similarity: Similarity
+) -> DataFrame:
+    """Fetch the texts of `members`, and confirm links between those that share one of `tiles`."""
+    wanted = members.select("digest", "id").distinct()
+    wanted = broadcast_if_small(wanted, members.count(), _DIGEST_ROW_BYTES)
+    bodies = documents.select(_digest(), text_or_empty("text").cast("binary").alias("text"))
+    bodies = bodies.join(wanted, "digest").select("id", "text").dropDuplicates(["id"])
+    rows = members.join(bodies, "id").select("id", "text", F.explode(tiles).alias("tile"))
+    rows = rows.repartition("tile").sortWithinPartitions("tile")
+    confirm = partial(_confirm, similarity=similarity)
+    return materialize(rows.mapInArrow(confirm, "a long, b long"), "confirmed-links")
 
 
 def _confirm(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

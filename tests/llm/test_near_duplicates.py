@@ -60,6 +60,19 @@ def test_components_equal_those_of_all_pairs(spark, texts, similarity):
     assert tuples_of(labelled) == by_all_pairs(texts, similarity.shingle_words)
 
 
+def test_a_crowd_in_many_lots_stays_whole_and_keeps_texts_tied_to_one_member(spark):
+    chance = random.Random(2)
+    original = " ".join(f"w{n}" for n in range(300))
+    crowd = [edited(chance, original, 1) for _ in range(3_000)]
+    anchors = [edited(chance, original, 12) for _ in range(10)]
+    tied = [edited(chance, anchor, 12) for anchor in anchors]
+    apart = [edited(chance, original, 24) for _ in range(10)]
+    documents = frame(spark, enumerate(crowd + anchors + tied + apart))
+    labelled = near_duplicates.label_duplicates(documents, Similarity(2))
+    expected = [(n, 0 if n < 3_020 else n) for n in range(3_030)]
+    assert tuples_of(labelled, "doc_id", "component_id") == expected
+
+
 def test_components_match_their_statement(spark, corpus_dir, specs):
     found = queries.near_duplicate_components(spark, corpus_dir)
     assert_matches_sql(found, corpus_dir, specs["near_duplicate_components"])
