@@ -90,6 +90,8 @@ def _nearby_minimum(links: DataFrame, seed: int, salted: bool) -> DataFrame:
         .groupBy(F.col("a").alias("node"))
         .agg(F.min(ranked("b"))["node"].alias("component"))
     )
+    # Adaptive execution splits the join on a hub only if neither side is a fresh aggregate.
+    firsts = materialize(firsts, "first-neighbours")
     two_hops = _relabel(firsts.withColumn("beyond", F.col("component")), "beyond", firsts, salted)
     nearby = F.least(ranked("component"), ranked("beyond"))["node"]
     return two_hops.select("node", nearby.alias("component"))
