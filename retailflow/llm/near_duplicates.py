@@ -149,15 +149,18 @@ def _components(documents: DataFrame, cells: DataFrame, similarity: Similarity)
     A large cell is first linked lot by lot, which joins most of it into one component. Only its
     strays, the texts outside that component, have to meet the other lots too.
     """
+
+    def connected(links: DataFrame) -> DataFrame:
+        return materialize(connected_components(links).toDF("id", "component"), "components")
+
     cells = _with_lots(cells)
-    links = _links_within(documents, cells, _lot_tiles(), similarity)
-    components = connected_components(links).withColumnRenamed("node", "id")
+    components = connected(_links_within(documents, cells, _lot_tiles(), similarity))
     divided = cells.where(F.col("lots") > 1)
     if divided.isEmpty() or (unsettled := _with_strays(divided, components)).isEmpty():
         return components
     # With lots as large as the strays, these add no more rows than the cell has for each block.
     more = _links_within(documents, _with_lots(unsettled, "strays"), _stray_tiles(), similarity)
-    return connected_components(links.union(more)).withColumnRenamed("node", "id")
+    return connected(more.union(components))
 
 
 def _with_lots(cells: DataFrame, *least_texts: str) -> DataFrame:
