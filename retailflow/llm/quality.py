@@ -58,19 +58,19 @@ class QualityRules:
 
 
 def fit_profiles(
-    documents: DataFrame, common_words: int = 24, min_documents: int = 10, max_languages: int = 256
+    documents: DataFrame, common_words: int = 24, min_documents: int = 10
 ) -> list[LanguageProfile]:
     """The reference of each `lang`, from the `text` of all its documents.
 
     Class shares are medians over documents, so a minority of junk does not move them. Null is a
-    language like any other. One with fewer than `min_documents` non-empty texts, or beyond the
-    `max_languages` largest, gets no profile; see `assess` for its documents.
+    language like any other. One with fewer than `min_documents` non-empty texts gets no profile;
+    see `assess` for its documents.
     """
     rows = documents.select(
         F.coalesce(F.col("lang").cast("string"), F.lit(_UNLABELLED)).alias("lang"),
         text_or_empty("text").alias("text"),
     )
-    classes = _typical_classes(rows, min_documents, max_languages)
+    classes = _typical_classes(rows, min_documents)
     words = _common_words(rows.where(F.col("lang").isin(*classes)), common_words)
     return [LanguageProfile(lang, classes[lang], words.get(lang, {})) for lang in sorted(classes)]
 
@@ -138,7 +138,7 @@ def _with_verdict(found: Column, rules: QualityRules) -> Column:
     return found.withField("base_failed", failed).withField("kept", kept)
 
 
-def _typical_classes(rows: DataFrame, min_documents: int, limit: int) -> dict[str, list[float]]:
+def _typical_classes(rows: DataFrame, min_documents: int) -> dict[str, list[float]]:
     counts = _characters(F.col("text"))["classes"].alias("counts")
     counted = rows.where(F.col("text") != "").select("lang", F.length("text").alias("size"), counts)
     # An exact median holds one counter per distinct value, and rounding leaves at most 10,001.
@@ -147,8 +147,6 @@ def _typical_classes(rows: DataFrame, min_documents: int, limit: int) -> dict[st
         counted.groupBy("lang")
         .agg(F.count("*").alias("documents"), F.array(*map(F.median, shares)).alias("shares"))
         .where((F.col("documents") >= min_documents) & (F.array_max("shares") > 0))
-        .orderBy(F.desc("documents"), "lang")
-        .limit(limit)
     )
     return {row.lang: [s / sum(row.shares) for s in row.shares] for row in typical.collect()}
 

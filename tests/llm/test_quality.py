@@ -69,6 +69,18 @@ def test_junk_goes_while_prose_stays_whatever_its_label(spark):
     assert tuples_of(kept) == tuples_of(documents.where("doc_id = 1"))
 
 
+def test_the_smallest_of_hundreds_of_languages_is_judged_like_the_largest(spark):
+    chance = random.Random(0)
+    rows = [(1, prose(chance, 20), f"l{n % 300}") for n in range(300 * 15)]
+    rows += [(2, prose(chance, 200, "cc"), "rare") for _ in range(10)]
+    rows += [(3, prose(chance, 200, "cc").replace(" ", " || "), "rare")]
+    documents = frame(spark, rows)
+    profiles = quality.fit_profiles(documents)
+    assert len(profiles) == 301
+    kept = quality.keep_good(documents.where("lang = 'rare'"), profiles)
+    assert tuples_of(kept, "doc_id") == [(2,)] * 10
+
+
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, corpus_dir, capsys):
     verdicts = queries.quality_verdicts(spark, corpus_dir)
     labelled = verdicts.join(read_table(spark, corpus_dir, "labels"), "doc_id")
