@@ -155,7 +155,7 @@ def score_documents(documents: DataFrame, model: CorpusModel) -> DataFrame:
     rows = documents.select("doc_id", partly).select("doc_id", "partly.*")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
-    # The frequent tokens are settled, so no token of the training texts is a hot key here.
+    # Frequent tokens are settled. Adaptive execution splits a hot one that is long or unseen.
     others = rows.select("row", F.explode("others").alias("token")).join(model.counts, "token")
     found = others.groupBy("row").agg(
         F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_counts")
