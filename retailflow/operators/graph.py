@@ -1,13 +1,14 @@
 """Connected components and PageRank as loops of joins.
 
 Each pass is written to shared storage, so plans stay short and a lost executor costs one pass.
+What later passes do not need is freed as the loop goes on.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.joins import ROWS_PER_SALT, salted_join
-from retailflow.sources.scratch import materialize
+from retailflow.sources.scratch import LoopState, materialize, materialized
 
 _STEPS_PER_PASS = 6
 
@@ -19,15 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     merged nodes, until none is left (local contraction; Lacki, Mirrokni and Wlodarczyk, 2018).
     The graph shrinks by a constant factor each time, so even a long chain takes few passes.
     """
-    passes = []
-    links = materialize(_distinct_links(links), "links")
+    passes, remaining = [], LoopState("links")
+    links = remaining.advance(_distinct_links(links))
     while link_count := links.count():
         # Few links cannot make a hot key, and then counting keys for the salt would be wasted.
         salted = link_count > ROWS_PER_SALT
-        merged = materialize(_nearby_minimum(links, len(passes), salted), "merged-nodes")
+        merged = _nearby_minimum(links, len(passes), salted)
         for end in ("a", "b"):
             links = _relabel(links, end, merged, salted)
-        links = materialize(_distinct_links(links), "links")
+        links = remaining.advance(_distinct_links(links))
         passes.append((merged, salted))
     labels = links.toDF("node", "component")
     for merged, salted in reversed(passes):
@@ -51,11 +52,11 @@ def page_rank(
     # A weightless loop keeps each node in the result, and hands it its own previous score.
     moves = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))), "moves")
     scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
-    change = F.col("score") - F.col("previous")
+    state, change = LoopState("scores"), F.col("score") - F.col("previous")
     while True:
         for _ in range(_STEPS_PER_PASS):
             scores = _step(scores, moves, damping, jump)
-        scores = materialize(scores, "scores")
+        scores = state.advance(scores)
         total, drift, most = scores.agg(F.sum("score"), F.avg(change), F.max(F.abs(change))).first()
         if total is None or most <= tolerance * jump:
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
@@ -79,6 +80,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     )
 
 
+@materialized("merged-nodes")
 def _nearby_minimum(links: DataFrame, seed: int, salted: bool) -> DataFrame:
     """For each node the first, in a shuffled order, of its first neighbour and that one's first."""
 

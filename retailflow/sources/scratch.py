@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,11 @@ from retailflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Step = Callable[..., DataFrame]
+
+# What frees the frames that are materialized now. Without one they last until the application ends.
+_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
+
 
 class OwnFolder:
     """A new, uniquely named folder under `parent`: the only kind that this library removes."""
@@ -23,6 +30,7 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._location)
@@ -41,10 +49,15 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, shared_root(spark), purpose)
-    folder.remove_at_exit()
-    return folder.path
+    """A new shared folder that lasts until the application ends, whatever scope it is made in."""
+    return _new_folder(spark, purpose).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the frames that are materialized inside the block when it ends."""
+    with ExitStack() as owner, _owned_by(owner):
+        yield
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -56,12 +69,42 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into shared storage and return it with its lineage cut.
 
     Unlike a cache it survives the loss of executors, and its real size is known when Spark
-    chooses how to join it.
+    chooses how to join it. It lasts as long as the `scratch_scope` around it, if there is one.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _new_folder(rows.sparkSession, purpose))
+
+
+def materialized(purpose: str) -> Callable[[Step], Step]:
+    """Make a function `materialize` its result, and free the scratch space it took on the way."""
+
+    def decorate(step: Step) -> Step:
+        @wraps(step)
+        def run(*args, **kwargs) -> DataFrame:
+            with ExitStack() as on_the_way:
+                with _owned_by(on_the_way):
+                    rows = step(*args, **kwargs)
+                return materialize(rows, purpose)
+
+        return run
+
+    return decorate
+
+
+class LoopState:
+    """The frame that a loop carries from pass to pass. Only the newest one takes up space."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._newest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next state, and then free the one before it."""
+        folder = _new_folder(rows.sparkSession, self._purpose)
+        stored = _written(rows, folder)
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
+        return stored
 
 
 @contextmanager
@@ -72,3 +115,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _owned_by(owner: ExitStack) -> Iterator[None]:
+    before = _owner.set(owner)
+    try:
+        yield
+    finally:
+        _owner.reset(before)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_root(spark), purpose)
+    folder.remove_at_exit()
+    return folder
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    if owner := _owner.get():
+        owner.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_pattern(folder.path))

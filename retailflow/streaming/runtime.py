@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from retailflow.session import tune
+from retailflow.sources.scratch import scratch_scope
 from retailflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,12 @@ class Streams:
         mode: str = "append",
     ) -> None:
         """Like `each_batch`, with each batch's number. A replayed batch has the same one again."""
-        self._start(name, rows, rows.writeStream.outputMode(mode).foreachBatch(apply))
+
+        def apply_and_free(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                apply(batch, number)
+
+        self._start(name, rows, rows.writeStream.outputMode(mode).foreachBatch(apply_and_free))
 
     def catch_up(self) -> None:
         """Call before starting outputs that read the earlier ones, so they find all their input."""

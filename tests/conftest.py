@@ -5,6 +5,7 @@ import pytest
 
 from retailflow.session import build_session
 from retailflow.sources.dataset import Dataset
+from retailflow.sources.scratch import SHARED_FOLDER_SETTING
 from tests.support import shop
 from tests.support.awkward import AwkwardShop
 
@@ -32,6 +33,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def watched_spark(spark, tmp_path_factory):
+    """A session with scratch space of its own."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("scratch")))
+    return session
+
+
+@pytest.fixture
+def scratch_in_use(watched_spark):
+    """Lists the purposes of the folders in the scratch space of `watched_spark`."""
+    root = Path(watched_spark.conf.get(SHARED_FOLDER_SETTING))
+    return lambda: sorted(folder.name.rpartition("-")[0] for folder in root.iterdir())
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
