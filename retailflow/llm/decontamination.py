@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.batches import sliced_udf
-from retailflow.llm.frames import text_or_empty
-from retailflow.sources.scratch import materialize
+from retailflow.llm.frames import DIGEST_ROW_BYTES, broadcast_if_small, text_digest, text_or_empty
+from retailflow.operators.joins import salted_join, union_all
+from retailflow.sources.scratch import materialize, materialized
 
 _MATCHES = "array<struct<distance int, item_id long>>"
 _ARROW_MATCHES = pa.list_(pa.struct({"distance": pa.int32(), "item_id": pa.int64()}))
@@ -57,21 +58,27 @@ def find_leaks(
     id. Null texts, on either side, match nothing. Repeated documents each get their row, repeated
     items are listed once, and null ids are passed on.
     """
-    rows = documents.select("doc_id", "text", F.array().cast(_MATCHES).alias("matches"))
-    for number, found in enumerate(_block_matches(items, rules)):
-        rows = materialize(rows, "leaks") if number else rows
-        rows = rows.withColumn("matches", F.array_union("matches", found))
-    return rows.select("doc_id", F.sort_array("matches").alias("matches"))
+    first, *others = _item_blocks(items, rules)
+    rows = documents.select("doc_id", text_digest(), _matches(first, rules).alias("matches"))
+    if others:
+        leaking = _leaking_texts(documents, others, rules)
+        rows = salted_join(rows, leaking, "digest", ["doc_id"], "left")
+        rows = rows.withColumn("matches", F.coalesce(F.concat("matches", "found"), "matches"))
+    return rows.select("doc_id", F.sort_array(F.array_distinct("matches")).alias("matches"))
 
 
 def drop_leaks(
     documents: DataFrame, items: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The rows of `documents`, unchanged, in which `find_leaks` finds no item."""
-    for number, found in enumerate(_block_matches(items, rules)):
-        documents = materialize(documents, "unleaked") if number else documents
-        documents = documents.where(F.size(found) == 0)
-    return documents
+    first, *others = _item_blocks(items, rules)
+    if others:
+        leaking = _leaking_texts(documents, others, rules).select("digest")
+        leaking = broadcast_if_small(leaking, leaking.count(), DIGEST_ROW_BYTES)
+        # Where the join has to shuffle, adaptive execution splits a large group of copies.
+        rows = documents.select(F.struct("*").alias("row"), text_digest())
+        documents = rows.join(leaking, "digest", "anti").select("row.*")
+    return documents.where(F.size(_matches(first, rules)) == 0)
 
 
 def normalise(text: str) -> str:
@@ -202,11 +209,29 @@ def _joined_spans(places: Sequence[int], before: int, after: int) -> list[list[i
     return spans
 
 
-def _block_matches(items: DataFrame, rules: MatchRules) -> Iterator[Column]:
-    """For each block of items, a column with its matches in `text`."""
+def _item_blocks(items: DataFrame, rules: MatchRules) -> list[DataFrame]:
+    """The distinct items in one or more blocks, each small enough to send to every task."""
     items = items.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text"))
     items = items.distinct()
-    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // rules.block_chars)
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield sliced_udf(ItemIndex(own.collect(), rules).search, _MATCHES)(text_or_empty("text"))
+    blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // rules.block_chars)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]
+
+
+def _matches(block: DataFrame, rules: MatchRules) -> Column:
+    """The items of one block in the column `text`."""
+    return sliced_udf(ItemIndex(block.collect(), rules).search, _MATCHES)(text_or_empty("text"))
+
+
+@materialized("leaking-texts")
+def _leaking_texts(documents: DataFrame, blocks: list[DataFrame], rules: MatchRules) -> DataFrame:
+    """The `digest` of each text that holds items of these blocks, with the matches `found` in it.
+
+    A pass writes only its hits, so further blocks cost scans of the texts but no copies of them.
+    """
+
+    def hits(block: DataFrame) -> DataFrame:
+        found = documents.select("text", F.explode(_matches(block, rules)).alias("match"))
+        return materialize(found.select(text_digest(), "match").distinct(), "leaks")
+
+    return union_all(map(hits, blocks)).groupBy("digest").agg(F.collect_set("match").alias("found"))

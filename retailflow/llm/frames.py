@@ -7,6 +7,8 @@ from retailflow.functions.columns import ColumnOrName, as_column
 from retailflow.session import tune
 
 BROADCAST_BYTES = 32 << 20
+# A digest and a few numbers, as a row of a broadcast.
+DIGEST_ROW_BYTES = 96
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +22,11 @@ def text_or_empty(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
+def text_digest() -> Column:
+    """A `digest` of the column `text`, which stands for it in joins and groups."""
+    return F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest")
+
+
 def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int) -> DataFrame:
     """Ask for a broadcast of `count` fixed-size rows if they fit. Otherwise a join shuffles."""
     return F.broadcast(rows) if count * row_bytes <= BROADCAST_BYTES else rows

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.batches import runs, sliced_udf, whole_groups
 from retailflow.llm.chosen_path import Forest, candidate_groups
-from retailflow.llm.frames import broadcast_if_small, text_or_empty
+from retailflow.llm.frames import DIGEST_ROW_BYTES, broadcast_if_small, text_digest, text_or_empty
 from retailflow.llm.shingles import shingle_set, sketch, spanning_links
 from retailflow.operators.graph import connected_components
 from retailflow.operators.joins import salted_join
 from retailflow.sources.scratch import materialize
 
-_DIGEST_ROW_BYTES = 96
 # A text takes at least this much of a block, which bounds the number of short texts in one.
 _LEAST_LOAD = 256
 # A cell with more texts is cut into lots, so that many tasks share a crowd of copies.
@@ -68,22 +67,18 @@ def drop_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     So a repeated row stays once. Rows without words belong to no component, and all stay.
     """
     leaders = _leaders(documents, _sketches(documents, similarity), similarity)
-    leaders = broadcast_if_small(leaders, leaders.count(), _DIGEST_ROW_BYTES)
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", _digest())
+    leaders = broadcast_if_small(leaders, leaders.count(), DIGEST_ROW_BYTES)
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", text_digest())
     leading = rows.join(leaders.where("leads"), "digest")
     leading = leading.where(F.col("doc_id").eqNullSafe(F.col("leader_id")))
     alone = rows.join(leaders, "digest", "anti")
     return alone.select("row.*").union(leading.dropDuplicates(["digest"]).select("row.*"))
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(text_or_empty("text"), 256)).alias("digest")
-
-
 def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
     summarise = partial(_summarise, shingle_words=similarity.shingle_words)
     summary = sliced_udf(summarise, "n_shingles long, sketch binary")(text_or_empty("text"))
-    rows = documents.select("doc_id", _digest(), summary.alias("summary"))
+    rows = documents.select("doc_id", text_digest(), summary.alias("summary"))
     return materialize(rows.select("doc_id", "digest", "summary.*"), "sketches")
 
 
@@ -218,8 +213,8 @@ def _links_within(
 ) -> DataFrame:
     """Fetch the texts of `members`, and confirm links between those that share one of `tiles`."""
     wanted = members.select("digest", "id").distinct()
-    wanted = broadcast_if_small(wanted, members.count(), _DIGEST_ROW_BYTES)
-    bodies = documents.select(_digest(), text_or_empty("text").cast("binary").alias("text"))
+    wanted = broadcast_if_small(wanted, members.count(), DIGEST_ROW_BYTES)
+    bodies = documents.select(text_digest(), text_or_empty("text").cast("binary").alias("text"))
     bodies = bodies.join(wanted, "digest").select("id", "text").dropDuplicates(["id"])
     rows = members.join(bodies, "id").select("id", "text", F.explode(tiles).alias("tile"))
     rows = rows.repartition("tile").sortWithinPartitions("tile")

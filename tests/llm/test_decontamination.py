@@ -78,6 +78,18 @@ def test_planted_items_are_found_among_odd_rows(spark, block_chars):
     assert tuples_of(kept) == tuples_of(frame(spark, clean))
 
 
+def test_many_blocks_of_items_store_no_texts(watched_spark, scratch_in_use):
+    chance, rules = random.Random(1), MatchRules(block_chars=300)
+    items = [(n, prose(chance, 30)) for n in range(6)]
+    clean = [(n, prose(chance, 300)) for n in range(20)]
+    copies = [(100 + n, items[n % 6][1]) for n in range(60)]
+    documents, benchmark = frame(watched_spark, clean + copies), frame(watched_spark, items, ITEM)
+    kept = decontamination.drop_leaks(documents, benchmark, rules)
+    assert tuples_of(kept, "doc_id", "text") == clean
+    assert scratch_in_use() == ["leaking-texts"]
+    assert watched_spark.read.parquet(*kept.inputFiles()).columns == ["digest", "found"]
+
+
 def test_either_table_may_be_empty(spark):
     rows = [(1, "a made-up test item of some length")]
     for items in ([], [(1, "short")]):
