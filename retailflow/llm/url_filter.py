@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.frames import text_or_empty
 from retailflow.operators.joins import ROWS_PER_SALT, salted_join, union_all
-from retailflow.sources.scratch import materialize
+from retailflow.sources.scratch import LoopState, materialize, materialized
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -101,6 +101,7 @@ def host_edges(pages: DataFrame, link_parents: bool = True) -> DataFrame:
     return edges.where(F.col("source") != F.col("target")).distinct()
 
 
+@materialized("host-reputation")
 def host_reputation(
     edges: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
@@ -130,6 +131,7 @@ def host_reputation(
     exits = degrees.select("node", lanes.alias("lanes"))
     restarts = summed(restart(ALLOW, "trust"), restart(BLOCK, "distrust"), exits)
     scores = restarts = materialize(restarts, "host-seeds")
+    state = LoopState("host-scores")
     for step in range(1, propagation.steps + 1):
         lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
         leaving = scores.where(F.col("score") > 0).withColumn("lane", lane)
@@ -137,7 +139,7 @@ def host_reputation(
         flows = moves.join(leaving, ["node", "lane"]).select("next", share).toDF("node", "score")
         scores = summed(restarts, flows)
         if step % _STEPS_PER_PASS == 0:
-            scores = materialize(scores, "host-scores")
+            scores = state.advance(scores)
 
     def total(walk: str) -> Column:
         own = F.sum(F.when(F.col("node.walk") == walk, F.col("score")))
