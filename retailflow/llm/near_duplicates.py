@@ -20,7 +20,7 @@ from retailflow.llm.frames import DIGEST_ROW_BYTES, broadcast_if_small, text_dig
 from retailflow.llm.shingles import shingle_set, sketch, spanning_links
 from retailflow.operators.graph import connected_components
 from retailflow.operators.joins import salted_join
-from retailflow.sources.scratch import materialize
+from retailflow.sources.scratch import materialize, materialized
 
 # A text takes at least this much of a block, which bounds the number of short texts in one.
 _LEAST_LOAD = 256
@@ -88,6 +88,7 @@ def _summarise(texts: pa.Array, shingle_words: int) -> pa.StructArray:
     return pa.array(summaries, pa.struct({"n_shingles": pa.int64(), "sketch": pa.binary()}))
 
 
+@materialized("leaders")
 def _leaders(documents: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each `digest` that has `copies` or links.
 
@@ -100,7 +101,7 @@ def _leaders(documents: DataFrame, sketches: DataFrame, similarity: Similarity)
         .sortWithinPartitions("digest")
     )
     texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()), "distinct-texts")
-    cells = _cells(candidate_groups(texts, similarity.forest), texts, similarity)
+    cells = _cells(texts, similarity)
     members = (
         texts.join(_components(documents, cells, similarity), "id", "left")
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
@@ -109,22 +110,22 @@ def _leaders(documents: DataFrame, sketches: DataFrame, similarity: Similarity)
     members = materialize(members, "duplicated-texts")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
     firsts = members.groupBy("component").agg(first, F.count("*").alias("size"))
-    leaders = salted_join(members, firsts, "component", ["digest"], counted_in="size").select(
+    return salted_join(members, firsts, "component", ["digest"], counted_in="size").select(
         "digest",
         "copies",
         F.col("first.doc_id").alias("leader_id"),
         (F.col("first.digest") == F.col("digest")).alias("leads"),
     )
-    return materialize(leaders, "leaders")
 
 
-def _cells(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Merge overlapping groups into cells, since every tree finds much the same ones again.
+@materialized("cells")
+def _cells(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Find groups of candidates and merge them into cells, as every tree finds much the same ones.
 
     Each text has a row for its `cell`, with the cell's `size` and its number of `blocks`. Merging
     goes one step only, so that a long chain of groups does not become one cell.
     """
-    groups = materialize(groups.distinct(), "candidate-groups")
+    groups = materialize(candidate_groups(texts, similarity.forest).distinct(), "candidate-groups")
     homes = groups.groupBy("id").agg(F.min("group").alias("cell"))
     merged = groups.join(homes, "id").groupBy("group")
     merged = merged.agg(F.min("cell").alias("cell"), F.count("*").alias("size"))
@@ -135,7 +136,7 @@ def _cells(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     sizes = placed.groupBy("cell").agg(
         F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks")
     )
-    return materialize(salted_join(placed, sizes, "cell", ["id"], counted_in="size"), "cells")
+    return salted_join(placed, sizes, "cell", ["id"], counted_in="size")
 
 
 def _components(documents: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,18 +145,19 @@ def _components(documents: DataFrame, cells: DataFrame, similarity: Similarity)
     A large cell is first linked lot by lot, which joins most of it into one component. Only its
     strays, the texts outside that component, have to meet the other lots too.
     """
-
-    def connected(links: DataFrame) -> DataFrame:
-        return materialize(connected_components(links).toDF("id", "component"), "components")
-
     cells = _with_lots(cells)
-    components = connected(_links_within(documents, cells, _lot_tiles(), similarity))
+    components = _connected(_links_within(documents, cells, _lot_tiles(), similarity))
     divided = cells.where(F.col("lots") > 1)
     if divided.isEmpty() or (unsettled := _with_strays(divided, components)).isEmpty():
         return components
     # With lots as large as the strays, these add no more rows than the cell has for each block.
     more = _links_within(documents, _with_lots(unsettled, "strays"), _stray_tiles(), similarity)
-    return connected(more.union(components))
+    return _connected(more.union(components))
+
+
+@materialized("components")
+def _connected(links: DataFrame) -> DataFrame:
+    return connected_components(links).toDF("id", "component")
 
 
 def _with_lots(cells: DataFrame, *least_texts: str) -> DataFrame:
@@ -164,6 +166,7 @@ def _with_lots(cells: DataFrame, *least_texts: str) -> DataFrame:
     return cells.withColumn("lots", F.greatest("blocks", F.ceil(F.col("size") / texts)))
 
 
+@materialized("unsettled-cells")
 def _with_strays(cells: DataFrame, components: DataFrame) -> DataFrame:
     """The cells that have `strays`, with their `stray_blocks` and whether a text `is_stray`."""
     members = cells.join(components, "id", "left")
@@ -180,8 +183,7 @@ def _with_strays(cells: DataFrame, components: DataFrame) -> DataFrame:
     )
     outlines = materialize(outlines.where(F.col("strays") > 0), "cell-outlines")
     members = salted_join(members.drop("size"), outlines, "cell", ["id"], counted_in="size")
-    is_stray = F.col("component") != F.col("largest")
-    return materialize(members.withColumn("is_stray", is_stray), "unsettled-cells")
+    return members.withColumn("is_stray", F.col("component") != F.col("largest"))
 
 
 def _draw(choices: str, purpose: str) -> Column:
