@@ -28,12 +28,13 @@ class Classifier:
     """Predicts the boolean `label` from text, boolean and numeric `features`.
 
     Features are hashed, so there is no vocabulary to learn, and a null or unseen value still
-    gets a score.
+    gets a score. `penalty` pulls the weights to zero.
     """
 
     name: str
     features: Sequence[str]
     label: str
+    penalty: float = 0.02
 
     def train(self, examples: DataFrame) -> PipelineModel:
         # One featureless example of each class keeps the model defined when data has only one.
@@ -44,7 +45,11 @@ class Classifier:
                 inputCols=list(self.features), outputCol="_features", numFeatures=_HASHED_FEATURES
             ),
             LogisticRegression(
-                featuresCol="_features", labelCol="_label", regParam=0.02, maxIter=25, tol=1e-4
+                featuresCol="_features",
+                labelCol="_label",
+                regParam=self.penalty,
+                maxIter=25,
+                tol=1e-4,
             ),
         ]
         return Pipeline(stages=stages).fit(union_all([labelled, priors]))

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.models import (
+    chargebacks,
     propensity,
     recommendations,
     repeat_purchase,
@@ -66,5 +67,14 @@ def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_review_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the orders from each score up were later disputed as fraud."""
-    chargebacks = Dataset(spark, data_dir).chargebacks()
-    return unusual_orders.review_yield(unusual_order_scores(spark, data_dir), chargebacks)
+    disputes = Dataset(spark, data_dir).chargebacks()
+    return unusual_orders.review_yield(unusual_order_scores(spark, data_dir), disputes)
+
+
+def chargeback_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: dt.date = MONTH_START
+) -> DataFrame:
+    """Each order paid since the cutoff with its chance of a fraud dispute, and whether one came."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    inputs = data.purchases(), data.activity(), data.chargebacks()
+    return chargebacks.score_orders(*inputs, cutoff, folder)

@@ -33,6 +33,7 @@ _PRIOR_CHANGES, _PRIOR_CHANCES = 0.1, 2.0
 
 _TRAITS = {"place": "country_code", "device": "device_type"}
 _SIGNALS = ("amount", *_TRAITS, "retry")
+SURPRISES = tuple(f"{signal}_surprise" for signal in _SIGNALS)
 # A buyer in one country on one kind of device.
 _HAUNT = ("user_id", *_TRAITS.values())
 
@@ -76,13 +77,17 @@ def score_purchases(purchases: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def fraud_disputes(chargebacks: DataFrame) -> DataFrame:
+    return chargebacks.where(F.lower("reason") == "fraud").select("order_id", "reason")
+
+
 def review_yield(scored: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """What a review of all paid orders from each whole `min_score` up would have found.
 
     `precision` is the share of those orders that were disputed as fraud, and `recall` their share
     of all such orders. Scores beyond twice the `FLAG_SCORE` are taken together.
     """
-    disputed = chargebacks.where(F.lower("reason") == "fraud").select("order_id", "reason")
+    disputed = fraud_disputes(chargebacks)
     orders = (
         union_all([scored.where(is_paid()).select("order_id", "score"), disputed])
         .groupBy("order_id")

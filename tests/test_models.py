@@ -8,7 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from retailflow.models import propensity, queries, recommendations, repeat_purchase, unusual_orders
+from retailflow.models import (
+    chargebacks,
+    propensity,
+    queries,
+    recommendations,
+    repeat_purchase,
+    unusual_orders,
+)
 from retailflow.models.value_clusters import MEASURES
 from retailflow.operators.dedupe import distinct_events
 from retailflow.sources.dataset import Dataset
@@ -198,6 +205,44 @@ def test_flagged_orders_are_disputed_far_more_often_than_others(spark, large_dir
     assert flagged["precision"] > 3 * everything["precision"]
 
 
+def test_fraud_disputes_of_new_orders_are_predicted(spark, large_dir):
+    scored = pd.DataFrame(rows_of(queries.chargeback_prediction(spark, large_dir)))
+    assert scored.order_id.is_unique
+    assert roc_auc(scored, "is_fraud") >= 0.65
+    assert scored.score.mean() == pytest.approx(scored.is_fraud.mean(), abs=0.01)
+
+
+def test_fraud_is_learned_only_from_disputes_before_the_cutoff(spark, tmp_path):
+    day, cutoff = 24 * 60, shop.NOON.date()
+    ages = {"old": 90, "disputed": 30, "disputed later": 15, "new": 0}
+    events = [purchase(-age * day, order_id=name) for name, age in ages.items() for _ in range(2)]
+    events += [purchase(-day, "failed", order_id="unpaid"), purchase(-day, order_id=None)]
+    opened = [("disputed", -1, "FRAUD"), ("disputed", -2, "fraud"), ("old", -50, "not_received")]
+    opened += [("disputed later", 0, "fraud"), ("new", 9, "fraud"), (None, -1, "fraud")]
+    disputes = [
+        {"chargeback_id": n, "order_id": name, "opened_at": shop.at(days * day), "reason": reason}
+        for n, (name, days, reason) in enumerate(opened)
+    ]
+    data_dir = shop.write_dataset(tmp_path, purchases=shop.landed(events), chargebacks=disputes)
+    data = Dataset(spark, data_dir)
+    inputs = data.purchases(), data.activity(), data.chargebacks()
+    examples = chargebacks.training_orders(*inputs, cutoff)
+    examples = examples.withColumn("exposure", F.round(F.exp("log_exposure"), 2))
+    assert set(tuples_of(examples, "order_id", "is_fraud", "exposure")) == {
+        ("old", False, 1.0),
+        ("disputed", True, 0.5),
+        ("disputed later", False, 0.25),
+    }
+    scored = queries.chargeback_prediction(spark, data_dir, cutoff=cutoff)
+    assert tuples_of(scored, "order_id", "is_fraud") == [("new", True)]
+
+
+def test_fraud_disputes_are_predicted_on_odd_and_empty_data(spark, awkward_dir, empty_dir):
+    scores = tuples_of(queries.chargeback_prediction(spark, awkward_dir), "score")
+    assert scores and all(0 <= score <= 1 for (score,) in scores)
+    assert queries.chargeback_prediction(spark, empty_dir).isEmpty()
+
+
 def test_one_user_is_enough_for_any_number_of_taste_groups(spark):
     layout = "user_id string, product_id string, times long"
     assert recommendations.suggest(shop.frame(spark, [("a", "P1", 1)], layout), 100).isEmpty()
