@@ -23,7 +23,6 @@ SESSION_SETTINGS = {
 
 # Settings that change no result, and so are also given to sessions that others have built.
 RUNTIME_DEFAULTS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A write pays per file. Late events make hundreds of tiny partitions, and at the default of
     # 1 MB one task would write them all, one after the other.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
@@ -52,21 +51,25 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def tune(spark: SparkSession) -> None:
-    """Apply the `RUNTIME_DEFAULTS`, except where the session's owner has chosen a value."""
+    """Prepare a session for event jobs. Values that its owner has chosen stay."""
     if spark in _tuned_sessions:
         return
     cores = str(spark.sparkContext.defaultParallelism)
     # Partition folders are listed by one task per core rather than by one task per folder.
-    defaults = RUNTIME_DEFAULTS | {_LISTING_TASKS: cores}
-    if is_local(spark):
-        # A stream opens a state store for each partition, and 200 take one machine minutes.
-        defaults["spark.sql.shuffle.partitions"] = cores
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_where_unset(spark, RUNTIME_DEFAULTS | {_LISTING_TASKS: cores})
+    tune_shuffles(spark)
     _tuned_sessions.add(spark)
 
 
+def tune_shuffles(spark: SparkSession) -> None:
+    """The part of `tune` that also suits jobs without streams or partitioned tables."""
+    defaults = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    if is_local(spark):
+        # Each partition costs a task, and in a stream a state store. 200 slow one machine down.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    _set_where_unset(spark, defaults)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that one job's tail does not idle the cluster.
 
@@ -76,3 +79,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         targets = (inheritable_thread_target(spark)(action) for action in actions)
         running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
