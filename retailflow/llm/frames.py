@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import ColumnOrName, as_column
-from retailflow.session import tune
+from retailflow.session import tune_shuffles
 
 BROADCAST_BYTES = 32 << 20
 # A digest and a few numbers, as a row of a broadcast.
@@ -13,7 +13,7 @@ DIGEST_ROW_BYTES = 96
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a corpus folder, such as `documents` or `pages`."""
-    tune(spark)
+    tune_shuffles(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
