@@ -17,7 +17,7 @@ from retailflow.llm.frames import read_table
 from retailflow.llm.queries import encoded_documents
 from retailflow.session import build_session
 from retailflow.sources import files
-from retailflow.sources.scratch import OwnFolder, output_folder
+from retailflow.sources.scratch import OwnFolder, output_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +66,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Results go to scratch space, or stay in `output_dir` in a folder for each try of a stage. A run
     goes on after the stages that are finished there, so every corpus needs its own `output_dir`.
+    A stage's intermediate tables are freed as soon as its result is written.
     """
     docs, root = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
     for name, stage in STAGES:
@@ -73,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             folder = f"{root}/{posixpath.dirname(finished[0])}"
         else:
             folder = OwnFolder(spark, root, name).path
-            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
             files.write_note(spark, f"{folder}/_finished")
         docs = spark.read.parquet(files.escape_pattern(folder))
     return docs

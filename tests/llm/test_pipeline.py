@@ -32,10 +32,13 @@ def test_each_stage_removes_its_own_cases_and_changes_nothing_else(spark, tmp_pa
     assert encoded == {doc_id: tokenizer.encode(text).ids for doc_id, text, _ in clean}
 
 
-def test_a_corpus_of_which_nothing_is_kept_gives_an_empty_table(spark, tmp_path):
+def test_a_corpus_of_which_nothing_is_kept_leaves_only_empty_results(
+    watched_spark, scratch_in_use, tmp_path
+):
     data = write_corpus(tmp_path, documents=[(1, text, None) for text in ODD_TEXTS])
-    result = corpus_pipeline.run(spark, data)
+    result = corpus_pipeline.run(watched_spark, data)
     assert result.isEmpty() and "ids" in result.columns
+    assert scratch_in_use() == ["output"]
 
 
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
