@@ -1,11 +1,12 @@
 """Choose one row per key, by a rule that gives the same row on every run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import ColumnOrName
+from retailflow.operators.joins import key_hashes, sieve
 
 LOG_ORDER = ("kafka_offset", "kafka_partition")
 EVENT_ORDER = ("event_ts", *LOG_ORDER)
@@ -36,6 +37,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *tie_breaks: str) -> Da
     return first_per_key(rows, keys, newest_first)
 
 
+def split_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may repeat, and those whose key does not. Only hashes are shuffled."""
+    repeated = key_hashes(rows, key).groupBy("_hash").count().where(F.col("count") > 1)
+    return sieve(rows, key, repeated)
+
+
+def settle_repeats(
+    rows: DataFrame, key: str, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The result of `choose`, which keeps one row per key, for wide rows whose keys seldom repeat.
+
+    Rows that surely have their key to themselves stay in the tasks that read them.
+    """
+    contested, single = split_repeats(rows, key)
+    return single.unionByName(choose(contested))
+
+
 def distinct_events(
     events: DataFrame, columns: Sequence[str], where: Column | None = None
 ) -> DataFrame:

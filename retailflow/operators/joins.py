@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Only the heaviest keys are split, which bounds the broadcast. Any other key holds less than
@@ -12,6 +12,11 @@ HOT_KEYS = 10_000
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 4_096
 
+# A sieve has at most this many 64-bit words, which bounds its broadcast. Holding two million keys,
+# it mistakes under 1% of the others for them.
+SIEVE_WORDS = 1 << 19
+_BITS_PER_KEY = 4
+
 
 def salted_join(
     rows: DataFrame,
@@ -51,6 +56,27 @@ def salted_join(
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def sieve(rows: DataFrame, key: str, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose key may be among some `key_hashes`, and those whose key is not.
+
+    No row is shuffled, so an exact join or ranking has to move only the first part. The hashes are
+    broadcast as a Bloom filter of bounded size: any number will do, and more of them only enlarge
+    the first part. Each part reads `rows` again, so they must be the same on every read.
+    """
+    word, bits = _place_in_sieve(F.col("_hash"))
+    words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _place_in_sieve(F.xxhash64(key))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_caught = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    caught, passed = marked.where(is_caught), marked.where(~is_caught)
+    return caught.drop(*words.columns), passed.drop(*words.columns)
+
+
+def key_hashes(rows: DataFrame, key: str) -> DataFrame:
+    """Each row's key as an eight-byte `_hash`, for a `sieve` on a key of the same type."""
+    return rows.select(F.xxhash64(key).alias("_hash"))
+
+
 def without_known(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in a much larger `history`.
 
@@ -70,3 +96,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack frames, with each one's name in a leading `label` column."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def _place_in_sieve(hashed: Column) -> tuple[Column, Column]:
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % SIEVE_WORDS
+    return word, reduce(lambda some, other: some.bitwiseOR(other), bits)

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.operators.joins import salted_join
+from retailflow.operators.joins import key_hashes, salted_join, sieve, union_all
 from retailflow.schemas import EVENT_SCHEMAS
 from retailflow.session import run_together
 from retailflow.sources.lake import PROCESSED_LAYOUTS, Lake
@@ -47,17 +47,22 @@ def erase_users(lake: Lake, warehouse: Warehouse, requests: DataFrame) -> None:
 
 
 def _erase_from(table: Table, users: DataFrame) -> None:
+    requested = key_hashes(users.select(F.col("user_id").cast("string")), "user_id")
+
     def others(rows: DataFrame) -> DataFrame:
         numbered = rows.withColumn("row", F.col("_metadata.row_index"))
-        return salted_join(numbered, users, "user_id", ["row"], "anti")
+        suspects, clear = sieve(numbered, "user_id", requested)
+        cleared = salted_join(suspects, users, "user_id", ["row"], "anti")
+        return union_all([clear, table.arranged(cleared)])
 
     table.recover()
+    suspects, _ = sieve(table.read_stored(), "user_id", requested)
     # Reduced to one row per user and partition, even a shared account is no hot key.
-    holders = table.read_stored().select("user_id", *table.partition_columns[:1]).distinct()
+    holders = suspects.select("user_id", *table.partition_columns[:1]).distinct()
     found = holders.join(users, "user_id").drop("user_id")
     if not table.partition_by:
         if not found.isEmpty():
-            table.rewrite(others(table.read()), [])
+            table.rewrite_as_given(others(table.read()), [])
     elif touched := table.partitions_of(found):
-        table.rewrite(others(table.read_partitions(touched)), touched)
+        table.rewrite_as_given(others(table.read_partitions(touched)), touched)
         log.info("%s: erased users from %d partitions", table.path, len(touched))

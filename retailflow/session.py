@@ -26,6 +26,9 @@ RUNTIME_DEFAULTS = {
     # A write pays per file. Late events make hundreds of tiny partitions, and at the default of
     # 1 MB one task would write them all, one after the other.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A task sorts its rows before it writes them to partitions. Events take over ten times their
+    # stored size in memory, so at the default of 128 MB that sort would spill.
+    "spark.sql.files.maxPartitionBytes": "48m",
     # Keep streaming state on the executors' disks, not their heaps, and upload only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -25,7 +25,7 @@ from retailflow.period import Period
 from retailflow.schemas import ACTIVITY_TOPIC, PURCHASE_TOPIC, TEXT, record
 from retailflow.sources import catalog, files
 from retailflow.sources.live_table import FOLD_EVERY, LiveTable
-from retailflow.sources.tables import Spread, Table, by_day_of, by_hour_of
+from retailflow.sources.tables import EVENT_CODEC, Spread, Table, by_day_of, by_hour_of
 
 ORDER_ITEMS = "order_items"
 
@@ -73,11 +73,13 @@ class Lake:
 
     def raw(self, topic: str) -> Table:
         schema = record(schemas.DELIVERY, schemas.EVENT_SCHEMAS[topic], schemas.CALENDAR)
-        return self.table("raw", topic, schema, partition_by=self._levels(["date", "hour"]))
+        levels = self._levels(["date", "hour"])
+        return self.table("raw", topic, schema, partition_by=levels, codec=EVENT_CODEC)
 
     def processed(self, name: str) -> Table:
         schema, partition_by = PROCESSED_LAYOUTS[name]
-        return self.table("processed", name, schema, partition_by=self._levels(partition_by))
+        levels = self._levels(partition_by)
+        return self.table("processed", name, schema, partition_by=levels, codec=EVENT_CODEC)
 
     def aggregated(self, name: str, schema: StructType, instant: str = "window_start") -> Table:
         return self.daily("aggregated", name, schema, instant, spread=Spread.ONE_FILE)

@@ -8,9 +8,10 @@ import json
 import logging
 import posixpath
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ from retailflow.sources.scratch import OwnFolder, cached
 
 log = logging.getLogger(__name__)
 
+# Events consist largely of random ids written as text, which snappy cannot shorten.
+EVENT_CODEC = "zstd"
+# With fewer rows, much of a file is its footer and dictionaries.
+MIN_FILE_ROWS = 500
+
 
 class Spread(Enum):
     """How a write spreads rows over tasks, and so over files.
@@ -70,7 +76,7 @@ def is_among(column: Column, values: Collection) -> Column:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of snappy Parquet files with a fixed schema.
+    """A folder of Parquet files with a fixed schema.
 
     `sort_by` orders the rows of each file, so that filters can skip row groups.
     """
@@ -81,6 +87,7 @@ class Table:
     partition_by: Sequence[str | DerivedPartition] = ()
     sort_by: Sequence[str] = ()
     spread: Spread = Spread.BY_SIZE
+    codec: str = "snappy"
 
     def __post_init__(self) -> None:
         tune(self.spark)
@@ -148,6 +155,18 @@ class Table:
             return stored.repartition(self.spark.sparkContext.defaultParallelism, *partitions)
         return stored.hint("rebalance", *partitions)
 
+    def suited_to(self, rows: DataFrame) -> Self:
+        """This table for a bulk write, without a shuffle if the tasks of `rows` can fill files.
+
+        Each task then writes a file for every partition that it has rows of. Only the partition
+        columns are read to find out how large those files would be.
+        """
+        derived = {part.name: part.value for part in self._derived}
+        places = rows.withColumns(derived).select(self.partition_columns)
+        file_rows = places.groupBy(F.spark_partition_id(), *self.partition_columns).count()
+        (mean,) = file_rows.agg(F.avg("count")).first()
+        return replace(self, spread=Spread.AS_GIVEN) if (mean or 0) >= MIN_FILE_ROWS else self
+
     def append(self, rows: DataFrame) -> None:
         self._writer(self.arranged(rows)).mode("append").parquet(self.path)
 
@@ -170,7 +189,7 @@ class Table:
         if own:
             self._writer(self.arranged(rows)).parquet(f"{stage}/rows")
             files.write_note(self.spark, f"{stage}/ready")
-        self._move_in(f"{stage}/rows")
+        self._move_in(f"{stage}/rows", self._files_in(f"{stage}/rows"))
         files.write_note(self.spark, note, str(batch))
         files.write_note(self.spark, f"{stage}/applied")
         if own:
@@ -223,20 +242,35 @@ class Table:
         content is first staged beside the table, from where `recover` can finish the swap.
         `arrange` spreads the staged rows over tasks, in place of the table's `spread`.
         """
-        stage = OwnFolder(self.spark, self._staging_root, "rewrite")
-        files.write_note(self.spark, f"{stage.path}/folders", json.dumps(self._folders(partitions)))
-        self._own_columns(rows).write.parquet(f"{stage.path}/rows")
+        stage = self._new_stage(partitions)
+        self._own_columns(rows).write.parquet(f"{stage.path}/rows", compression=self.codec)
         files.write_note(self.spark, f"{stage.path}/ready")
         self._apply(stage.path, arrange or self.arranged)
         stage.remove()
 
+    def rewrite_as_given(self, rows: DataFrame, partitions: Iterable) -> None:
+        """A `rewrite` without a shuffle, for rows that are still in the tasks that read them.
+
+        The staged files become the table's own, so readers see these partitions fill up file by
+        file at the end.
+        """
+        stage = self._new_stage(partitions)
+        self._writer(self._as_stored(rows)).parquet(f"{stage.path}/files")
+        files.write_note(self.spark, f"{stage.path}/ready")
+        self._swap_in(stage.path)
+        stage.remove()
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped halfway. Call this before reading in order to write."""
         for name in files.entries(self.spark, self._staging_root):
             stage = f"{self._staging_root}/{name}"
-            if files.entries(self.spark, stage) == ["folders", "ready", "rows"]:
+            content = set(files.entries(self.spark, stage))
+            if content == {"folders", "ready", "rows"}:
                 log.warning("Finishing an interrupted rewrite of %s", self.path)
                 self._apply(stage, self.arranged)
+            elif content - {"overwritten"} == {"folders", "ready", "files"}:
+                log.warning("Finishing an interrupted rewrite of %s", self.path)
+                self._swap_in(stage)
 
     @property
     def _staging_root(self) -> str:
@@ -248,13 +282,36 @@ class Table:
         first = self.partition_by[0]
         return (F.col(first) if isinstance(first, str) else first.value).cast("string")
 
-    def _move_in(self, staged: str) -> None:
+    def _new_stage(self, partitions: Iterable) -> OwnFolder:
+        stage = OwnFolder(self.spark, self._staging_root, "rewrite")
+        files.write_note(self.spark, f"{stage.path}/folders", json.dumps(self._folders(partitions)))
+        return stage
+
+    def _files_in(self, staged: str) -> list[str]:
+        return files.matching(self.spark, staged, "*=*/" * len(self.partition_by) + "part-*")
+
+    def _move_in(self, staged: str, paths: Iterable[str]) -> None:
         def move(path: str) -> None:
             files.move(self.spark, f"{staged}/{path}", f"{self.path}/{path}")
 
-        paths = files.matching(self.spark, staged, "*=*/" * len(self.partition_by) + "part-*")
         run_together(self.spark, *(partial(move, path) for path in paths))
 
+    def _swap_in(self, stage: str) -> None:
+        """Overwrite each partition with the rows of its last staged file, and add the others."""
+        staged = f"{stage}/files"
+        paths = self._files_in(staged)
+        lasts = set({posixpath.dirname(path): path for path in paths}.values())
+        if not files.exists(self.spark, f"{stage}/overwritten"):
+            reader = self.spark.read.schema(self.stored_schema).option("basePath", staged)
+            sources = [files.escape_pattern(f"{staged}/{path}") for path in lasts]
+            rows = reader.parquet(*sources) if sources else empty_frame(self.spark, self.schema)
+            folders = json.loads(files.read_note(self.spark, f"{stage}/folders"))
+            self._replace(self._as_stored(rows), folders)
+            # Once files have left the stage, overwriting again would lose them.
+            files.write_note(self.spark, f"{stage}/overwritten")
+        self._move_in(staged, set(paths) - lasts)
+        files.write_note(self.spark, f"{stage}/applied")
+
     def _apply(self, stage: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
         folders = json.loads(files.read_note(self.spark, f"{stage}/folders"))
         staged = self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
@@ -293,7 +350,7 @@ class Table:
     def _writer(self, stored: DataFrame) -> DataFrameWriter:
         if self.sort_by:
             stored = stored.sortWithinPartitions(*self.partition_columns, *self.sort_by)
-        return stored.write.option("compression", "snappy").partitionBy(*self.partition_columns)
+        return stored.write.option("compression", self.codec).partitionBy(*self.partition_columns)
 
 
 def store(rows: DataFrame, path: str, **layout) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.clock import date_key
 from retailflow.functions.columns import first_match
-from retailflow.operators.dedupe import first_per_key, latest_per_key
+from retailflow.operators.dedupe import first_per_key, latest_per_key, settle_repeats
 from retailflow.operators.enrich import order_lines
 from retailflow.schemas import INSTANT, TEXT, record
 from retailflow.sources.scratch import materialize
@@ -47,7 +47,8 @@ def current_orders(purchases: DataFrame) -> DataFrame:
 
 def storable_orders(purchases: DataFrame) -> DataFrame:
     """The `current_orders` when text that is too long for the warehouse counts as null."""
-    return current_orders(model.fit_text(purchases))
+    identified = model.fit_text(purchases).dropna(subset=ORDER_IDS)
+    return settle_repeats(identified, "order_id", current_orders)
 
 
 def real_lines(orders: DataFrame) -> DataFrame:
@@ -84,7 +85,13 @@ def line_facts(orders: DataFrame, other_lines: DataFrame | None = None) -> DataF
 
 def activity_facts(activity: DataFrame) -> DataFrame:
     """The first copy of each identified event, as rows of the activity fact."""
-    events = first_per_key(model.fit_text(activity).dropna(subset=ACTIVITY_IDS), ACTIVITY_IDS)
+
+    def first_copies(copies: DataFrame) -> DataFrame:
+        # Ranking scatters a day over all tasks, and each of them would write a file for it.
+        return first_per_key(copies, ACTIVITY_IDS).hint("rebalance", "date")
+
+    identified = model.fit_text(activity).dropna(subset=ACTIVITY_IDS)
+    events = settle_repeats(identified, "event_id", first_copies)
     return model.FACT_USER_ACTIVITY.fit(events.withColumn("date_key", date_key("date")))
 
 

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailflow.functions.clock import date_key
 from retailflow.operators import summaries
 from retailflow.operators.joins import union_all, union_labelled
 from retailflow.period import Period, days_of
 from retailflow.session import run_together
 from retailflow.sources.dataset import EventTables, event_dates
 from retailflow.sources.scratch import materialize
+from retailflow.sources.tables import Table
 from retailflow.warehouse import dimensions, facts, merge, model
 from retailflow.warehouse.store import Warehouse
 
@@ -50,9 +52,10 @@ def load_lines(warehouse: Warehouse, orders: DataFrame) -> None:
 
 def load_activity(warehouse: Warehouse, events: EventTables) -> DataFrame:
     """Rebuild the activity fact, and return the rows it rejected."""
-    activity = events.activity()
+    activity, fact = events.activity(), model.FACT_USER_ACTIVITY
     refused = facts.rejected(activity, facts.ACTIVITY_IDS)
-    return _load_fact(warehouse, model.FACT_USER_ACTIVITY, facts.activity_facts(activity), refused)
+    table = warehouse.table(fact).suited_to(activity.withColumn("date_key", date_key("date")))
+    return _load_fact(warehouse, fact, table, facts.activity_facts(activity), refused)
 
 
 def load_star(
@@ -148,15 +151,16 @@ def with_fitted_market(purchases: DataFrame) -> DataFrame:
 
 def _load_orders(warehouse: Warehouse, events: EventTables, orders: DataFrame) -> DataFrame:
     refused = facts.rejected(events.purchases(), facts.ORDER_IDS)
-    return _load_fact(warehouse, model.FACT_ORDERS, facts.order_facts(orders), refused)
+    table = warehouse.table(model.FACT_ORDERS)
+    return _load_fact(warehouse, model.FACT_ORDERS, table, facts.order_facts(orders), refused)
 
 
 def _load_fact(
-    warehouse: Warehouse, table: model.TableModel, rows: DataFrame, refused: DataFrame
+    warehouse: Warehouse, fact: model.TableModel, table: Table, rows: DataFrame, refused: DataFrame
 ) -> DataFrame:
     stored_rejects, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.reject(table, refused),
-        lambda: warehouse.table(table).overwrite(rows),
+        lambda: warehouse.reject(fact, refused),
+        lambda: table.overwrite(rows),
     )
     return stored_rejects

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.operators.dedupe import LOG_ORDER
+from retailflow.operators.dedupe import LOG_ORDER, split_repeats
 from retailflow.operators.joins import union_labelled, without_known
 from retailflow.schemas import PROCESSED_ACTIVITY, PROCESSED_PURCHASE, TEXT, record
 from retailflow.sources import catalog, files
-from retailflow.sources.tables import Spread, Table, by_hash_of
+from retailflow.sources.tables import EVENT_CODEC, Spread, Table, by_hash_of
 from retailflow.warehouse.colocation import ColocatedFacts
 from retailflow.warehouse.model import (
     ALL_TABLES,
@@ -38,13 +38,14 @@ class Warehouse:
         partition_by = [model.day_column] if model.day_column else []
         if model.buckets:
             partition_by = [by_hash_of(*model.primary_key, model.buckets)]
+        layout = {"spread": Spread.ONE_FILE} if model in SUMMARY_TABLES else {"codec": EVENT_CODEC}
         return Table(
             self.spark,
             f"{self.root}/{model.name}",
             model.stored_schema,
             partition_by,
             model.sort_by,
-            Spread.ONE_FILE if model in SUMMARY_TABLES else Spread.BY_SIZE,
+            **layout,
         )
 
     @property
@@ -104,10 +105,13 @@ class Warehouse:
             return self.read(model).select(F.array(*parts).alias("key"))
 
         keys = union_labelled("table_name", {model.name: keys_of(model) for model in models})
+        contested, single = split_repeats(keys, "key")
+        has_null = F.exists("key", F.isnull)
         broken = (
-            keys.groupBy("table_name", "key")
+            contested.union(single.where(has_null))
+            .groupBy("table_name", "key")
             .count()
-            .where(F.exists("key", F.isnull) | (F.col("count") > 1))
+            .where(has_null | (F.col("count") > 1))
             .groupBy("table_name")
             .count()
             .collect()

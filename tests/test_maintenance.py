@@ -19,7 +19,7 @@ from retailflow.sources.tables import Spread, Table
 from retailflow.streaming import queries as streaming
 from retailflow.warehouse import loads
 from retailflow.warehouse.store import Warehouse
-from tests.support import shop
+from tests.support import shop, traffic
 from tests.support.compare import rows_of, tuples_of
 
 FIRST, SECOND, THIRD = (dt.date(2025, 1, day) for day in (1, 2, 3))
@@ -199,6 +199,18 @@ def test_erased_users_leave_the_files_and_ingestion_goes_on(spark, tmp_path, ing
     assert ingest([], [shop.purchase()]).purchases().count() == 4
 
 
+def test_erasure_moves_the_rows_that_stay_about_once(spark, tmp_path):
+    spark = traffic.without_broadcasts(spark)
+    lake, warehouse = Lake(spark, f"{tmp_path}/lake"), Warehouse(spark, f"{tmp_path}/warehouse")
+    table = lake.processed("user_activity")
+    traffic.bulky_activity(spark, 0, 20_000).write.partitionBy("date").parquet(table.path)
+    requests = shop.frame(spark, [("u7",)], "user_id string")
+    moved = traffic.bytes_moved(spark, lambda: erasure.erase_users(lake, warehouse, requests))
+    left = dict(tuples_of(table.read().groupBy("user_id").count()))
+    assert left == {f"u{number}": 200 for number in range(100) if number != 7}
+    assert 1 < moved / traffic.stored_bytes(table.path) < 1.6
+
+
 def test_reprocessing_mends_only_its_days_and_ingestion_goes_on(ingest, monkeypatch):
     sound = enrich.order_lines
     with monkeypatch.context() as patch:

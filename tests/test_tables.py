@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retailflow.schemas import DATE, INT, TEXT, record
 from retailflow.sources import files
 from retailflow.sources.live_table import LiveTable
-from retailflow.sources.tables import Table, by_hash_of
+from retailflow.sources.tables import MIN_FILE_ROWS, Table, by_hash_of
 from tests.support.compare import tuples_of
 from tests.support.shop import frame
 
@@ -85,6 +85,43 @@ def test_a_swap_that_stops_halfway_is_finished_once_by_the_next_write(table, row
     assert tuples_of(table.read()) == [START[0], ("a", FIRST, 7), *START[2:], ("z", FIRST, 8)]
 
 
+@pytest.mark.parametrize("stops_in", ["overwrite", "move"])
+def test_a_swap_of_staged_files_is_finished_wherever_it_stopped(table, rows, monkeypatch, stops_in):
+    added, move_in = [(key, FIRST, 5) for key in "wxyz"], Table._move_in
+    for row in added:
+        table.append(rows(row))
+
+    def lose_partition_and_stop(self, *_):
+        for file in files_of(self, FIRST):
+            file.unlink()
+        raise InterruptedError
+
+    def move_one_and_stop(self, staged, paths):
+        assert len(paths) > 1
+        move_in(self, staged, [min(paths)])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        if stops_in == "overwrite":
+            patch.setattr(Table, "_replace", lose_partition_and_stop)
+        else:
+            patch.setattr(Table, "_move_in", move_one_and_stop)
+        kept = table.read_partitions([FIRST, SECOND]).where("value NOT IN (1, 2)")
+        table.rewrite_as_given(kept.repartitionByRange(5, "key"), [FIRST, SECOND])
+    for _ in range(2):
+        table.recover()
+        assert tuples_of(table.read()) == [START[0], START[3], *added]
+
+
+@pytest.mark.parametrize(("task_rows", "file_count"), [(MIN_FILE_ROWS, 4), (MIN_FILE_ROWS - 1, 1)])
+def test_a_bulk_write_is_shuffled_only_to_avoid_tiny_files(spark, table, task_rows, file_count):
+    numbers = spark.range(4 * task_rows, numPartitions=4)
+    bulk = numbers.withColumns({"key": F.lit("k"), "date": F.lit(THIRD), "value": F.lit(0)})
+    table.suited_to(bulk).append(bulk)
+    assert len(files_of(table, THIRD)) == file_count
+    assert table.read_partitions([THIRD]).count() == 4 * task_rows
+
+
 def test_replacing_a_day_empties_the_inner_folders_that_get_no_rows(spark, tmp_path, rows):
     table = Table(spark, f"{tmp_path}/table", SCHEMA, ["date", "key"])
     table.append(rows(*START))

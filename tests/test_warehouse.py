@@ -1,16 +1,18 @@
 import datetime as dt
 from decimal import Decimal
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
+from retailflow.operators import joins
 from retailflow.plans import queries as plans
 from retailflow.sources.catalog import scratch_database
 from retailflow.sources.dataset import Dataset, LandedEvents
 from retailflow.warehouse import dimensions, facts, loads, model, queries, rollup, updates
 from retailflow.warehouse.colocation import ColocatedFacts
 from retailflow.warehouse.store import KeyViolation, Warehouse
-from tests.support import shop
+from tests.support import shop, traffic
 from tests.support.compare import rows_of, tuples_of
 from tests.support.shop import activity, at, line, purchase
 
@@ -62,6 +64,25 @@ def test_updating_from_recent_days_gives_what_a_full_load_gives(
         updated.check_keys()
 
 
+def test_loading_activity_shuffles_only_the_events_that_repeat(spark, tmp_path):
+    spark = traffic.without_broadcasts(spark)
+    sent = traffic.bulky_activity(spark, 0, 20_000).union(traffic.bulky_activity(spark, 0, 100))
+    warehouse, events = Warehouse(spark, str(tmp_path)), SimpleNamespace(activity=lambda: sent)
+    moved = traffic.bytes_moved(spark, lambda: loads.load_activity(warehouse, events))
+    table = warehouse.table(model.FACT_USER_ACTIVITY)
+    assert table.read().count() == 20_000
+    assert 1 < moved / traffic.stored_bytes(table.path) < 1.6
+
+
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_first_copies_are_exact_however_full_the_sieve_is(dataset_of, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    sent = [activity(event_id=f"e{n % 90:02}", session_duration_sec=n) for n in range(130)]
+    firsts = facts.activity_facts(dataset_of(*sent, activity(event_id=None)).activity())
+    expected = [(f"e{n:02}", n) for n in range(90)]
+    assert tuples_of(firsts, "event_id", "session_duration_sec") == expected
+
+
 def test_rows_without_usable_ids_are_rejected_with_a_reason(spark, tmp_path, dataset_of):
     events = dataset_of(
         purchase(order_id=None), purchase(event_id="e" * 51), activity(event_id=None)
