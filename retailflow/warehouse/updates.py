@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.operators.enrich import order_lines
-from retailflow.operators.joins import union_all
+from retailflow.operators.joins import key_hashes, sieve, union_all
 from retailflow.session import run_together
 from retailflow.sources.dataset import Dataset, LandedEvents
 from retailflow.sources.lake import Lake
@@ -72,12 +72,18 @@ def _merge_orders(warehouse: Warehouse, purchases: DataFrame) -> None:
 
 
 def _winners(table: Table, candidates: DataFrame, key: str, wins: Column) -> DataFrame:
-    """The candidates whose key is new, or that win against the table's row, given as `stored`."""
+    """The candidates whose key is new, or that win against the table's row, given as `stored`.
+
+    The keys that both sides may have are found from hashes, so only their rows are shuffled.
+    """
     table.recover()
-    candidates = materialize(candidates, "candidates")
-    rivals = table.read().join(candidates.select(key), key, "semi")
-    met = candidates.join(rivals.select(key, F.struct("*").alias("stored")), key, "left")
-    return materialize(met.where(F.isnull("stored") | wins), "winners")
+    candidates, stored = materialize(candidates, "candidates"), table.read()
+    shared = key_hashes(stored, key).join(key_hashes(candidates, key), "_hash", "semi")
+    shared = materialize(shared, "shared-keys")
+    rivals, _ = sieve(stored, key, shared)
+    contested, new = sieve(candidates, key, shared)
+    met = contested.join(rivals.select(key, F.struct("*").alias("stored")), key, "left")
+    return materialize(union_all([met.where(F.isnull("stored") | wins), new]), "winners")
 
 
 def _extend_calendar(warehouse: Warehouse, dated: DataFrame) -> None:

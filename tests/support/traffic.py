@@ -1,6 +1,9 @@
 """Bulky rows, and the bytes that a job moves on this machine."""
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +43,20 @@ def bytes_moved(spark: SparkSession, job: Callable[[], object]) -> int:
     """What a job shuffles and writes."""
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
-
-    def shuffle_files() -> set[Path]:
-        folders = map(Path, blocks.localDirsString())
-        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+    folders, shuffled = [Path(folder) for folder in blocks.localDirsString()], {}
 
     def written() -> int:
         return sum(system.getBytesWritten() for system in statistics())
 
-    old_files, written_before = shuffle_files(), written()
-    job()
-    # Unlike `stat`, this gives 0 for a file that Spark has cleaned up meanwhile.
-    sizes = (spark._jvm.java.io.File(str(file)).length() for file in shuffle_files() - old_files)
+    start, written_before, is_done = time.time(), written(), False
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job)
+        # Spark cleans up shuffle files as it goes, so they are noted while the job runs.
+        while not is_done:
+            is_done = bool(wait([running], timeout=0.01).done)
+            for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+                with suppress(FileNotFoundError):
+                    shuffled[file] = file.stat()
+        running.result()
+    sizes = (status.st_size for status in shuffled.values() if status.st_mtime >= start)
     return sum(sizes) + written() - written_before

@@ -7,8 +7,10 @@ import pytest
 
 from retailflow.operators import joins
 from retailflow.plans import queries as plans
+from retailflow.schemas import PROCESSED_PURCHASE
 from retailflow.sources.catalog import scratch_database
 from retailflow.sources.dataset import Dataset, LandedEvents
+from retailflow.sources.tables import empty_frame
 from retailflow.warehouse import dimensions, facts, loads, model, queries, rollup, updates
 from retailflow.warehouse.colocation import ColocatedFacts
 from retailflow.warehouse.store import KeyViolation, Warehouse
@@ -64,6 +66,18 @@ def test_updating_from_recent_days_gives_what_a_full_load_gives(
         updated.check_keys()
 
 
+def test_an_update_does_not_shuffle_the_stored_events(spark, tmp_path):
+    spark = traffic.without_broadcasts(spark)
+    warehouse = Warehouse(spark, str(tmp_path))
+    table = warehouse.table(model.FACT_USER_ACTIVITY)
+    table.append(facts.activity_facts(traffic.bulky_activity(spark, 0, 20_000)))
+    recent = traffic.bulky_activity(spark, 19_950, 20_050)
+    merge = partial(updates.merge_events, warehouse, recent, empty_frame(spark, PROCESSED_PURCHASE))
+    moved = traffic.bytes_moved(spark, merge)
+    assert tuples_of(table.read(), "origin.kafka_offset") == list(zip(range(20_050)))
+    assert 0 < moved / traffic.stored_bytes(table.path) < 0.5
+
+
 def test_loading_activity_shuffles_only_the_events_that_repeat(spark, tmp_path):
     spark = traffic.without_broadcasts(spark)
     sent = traffic.bulky_activity(spark, 0, 20_000).union(traffic.bulky_activity(spark, 0, 100))
