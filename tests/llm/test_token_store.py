@@ -55,6 +55,9 @@ def test_damage_is_noticed_and_spoils_only_its_block():
 
 
 def test_documents_follow_each_other_by_id_across_shards(spark, tmp_path, tokenizer):
+    # By default, Spark would give so little text to a single task, which writes a single shard.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     chance = random.Random(0)
     texts = [*ODD_TEXTS, *(prose(chance, 200) for _ in range(400)), "so long " * 300_000]
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
